@@ -1,0 +1,517 @@
+"""The jobs as commands: each opens its inputs, runs, and returns a report.
+
+A command's parameters after the session are its options, as described in ``options``.
+"""
+
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import SparkSession
+
+from dwellmap import filesystem
+from dwellmap.operators.corpus import Corpus
+from dwellmap.operators.sampling import COHORT_SIZE
+from dwellmap.operators.text import StopList, TextCleaner
+from dwellmap.operators.topics import TopicSettings
+from dwellmap.operators.views import event_views, with_item_id
+from dwellmap.plans import (
+    cohorts,
+    experiments,
+    exports,
+    ingest,
+    maintenance,
+    popularity,
+    scoring,
+    topics,
+    training,
+)
+from dwellmap.plans.cycle import run_cycle
+from dwellmap.queries import all_queries
+from dwellmap.sources import catalog as catalog_files
+from dwellmap.sources.archive import EventArchive
+from dwellmap.sources.calendar import hours_of_day
+from dwellmap.sources.cohorts import read_cohort
+from dwellmap.sources.state import (
+    ARTICLE_STATS,
+    ARTICLE_VECTORS,
+    DEVICE_VECTORS,
+    SERVING_TABLES,
+    Report,
+    Snapshot,
+    StateStore,
+)
+from dwellmap.sources.tables import open_catalog, open_events, open_log
+from dwellmap.streaming import upserts, windows
+from dwellmap.streaming.base import StreamJob
+from dwellmap.streaming.ingest import EventIngest
+
+COMMANDS: list[Callable[..., Report | None]] = []
+
+SEGMENTS = TopicSettings.topic_count
+FILES_PER_BATCH = 1_000
+
+Groups = Sequence[Sequence[str]]
+
+
+def command(function: Callable[..., Report | None]) -> Callable[..., Report | None]:
+    """Offer a function on the command line, under its name with hyphens."""
+    COMMANDS.append(function)
+    return function
+
+
+def _light_cleaner(spark: SparkSession, stop_words: str) -> TextCleaner:
+    return TextCleaner(StopList(catalog_files.read_stop_words(spark, stop_words, "wide")), stem=False)
+
+
+def _full_cleaner(spark: SparkSession, stop_words: str, lemma_forms: str | None) -> TextCleaner:
+    lemmas = catalog_files.read_lemma_forms(spark, lemma_forms) if lemma_forms else None
+    return TextCleaner(StopList(catalog_files.read_stop_words(spark, stop_words, "basic")), lemmas)
+
+
+def _reading(
+    spark: SparkSession, events: str, log: str, catalog: str, run_time: datetime, outages: Sequence[date]
+) -> training.RecentReading:
+    sources = open_events(spark, events), open_log(spark, log), open_catalog(spark, catalog)
+    return training.RecentReading(*sources, run_time, outages=outages)
+
+
+def _corpus(spark: SparkSession, events: str, catalog: str, stop_words: str) -> Corpus:
+    return topics.engaged_corpus(
+        open_events(spark, events).read(),
+        open_catalog(spark, catalog),
+        _light_cleaner(spark, stop_words),
+    )
+
+
+def _report(run: Snapshot | None) -> Report:
+    return run.report if run else {"stopped": "the cohort has no engaged view"}
+
+
+def _run_stream(spark: SparkSession, job: StreamJob, every: timedelta | None) -> None:
+    if every is None:
+        job.catch_up()
+    else:
+        job.start(every)
+        spark.streams.awaitAnyTermination()
+
+
+@command
+def adopt(spark: SparkSession, tables: str, state: str) -> Report:
+    """Start a new store from whichever state tables a folder holds."""
+    paths = {table: f"{tables}/{table.name}.parquet" for table in SERVING_TABLES}
+    present = {table: path for table, path in paths.items() if filesystem.exists(spark, path)}
+    StateStore(spark, state).adopt(present)
+    return {"tables": [table.name for table in present]}
+
+
+@command
+def train(
+    spark: SparkSession,
+    run_time: datetime,
+    events: str,
+    log: str,
+    catalog: str,
+    stop_words: str,
+    cohort: str,
+    state: str,
+    lemma_forms: str | None = None,
+    segments: int = SEGMENTS,
+    outages: Sequence[date] = (),
+    indexed: bool = False,
+) -> Report:
+    """Retrain a cohort's segments from three days plus today, and republish scores."""
+    if indexed:
+        job, cleaner = training.train_segments_indexed, _light_cleaner(spark, stop_words)
+    else:
+        job, cleaner = training.train_segments, _full_cleaner(spark, stop_words, lemma_forms)
+    reading = _reading(spark, events, log, catalog, run_time, outages)
+    devices, store = read_cohort(spark, cohort), StateStore(spark, state)
+    return _report(job(reading, devices, cleaner, store, TopicSettings(segments)))
+
+
+@command
+def train_arms(
+    spark: SparkSession,
+    run_time: datetime,
+    events: str,
+    log: str,
+    catalog: str,
+    stop_words: str,
+    arm: Groups,
+    device_list: Groups,
+    lemma_forms: str | None = None,
+    outages: Sequence[date] = (),
+) -> Report:
+    """Train experiment arms on the same events, each on the device list of its name."""
+    lists = {name: read_cohort(spark, path) for name, path in device_list}
+    arms = [
+        experiments.Arm(name, int(segments), StateStore(spark, state), lists.get(name))
+        for name, segments, state in arm
+    ]
+    reading = _reading(spark, events, log, catalog, run_time, outages)
+    runs = experiments.train_arms(reading, _full_cleaner(spark, stop_words, lemma_forms), arms)
+    return {name: _report(run) for name, run in runs.items()}
+
+
+@command
+def cycle(
+    spark: SparkSession,
+    step: Groups,
+    events: str,
+    log: str,
+    catalog: str,
+    stop_words: str,
+    cohort: str,
+    state: str,
+    lemma_forms: str | None = None,
+    segments: int = SEGMENTS,
+    outages: Sequence[date] = (),
+) -> Report:
+    """Run trainings and scorings in turn, going on with the first that has not finished."""
+    steps = [(job, datetime.fromisoformat(run_time)) for job, run_time in step]
+    runs = run_cycle(
+        _reading(spark, events, log, catalog, steps[0][1], outages),
+        read_cohort(spark, cohort),
+        _full_cleaner(spark, stop_words, lemma_forms),
+        StateStore(spark, state),
+        steps,
+        TopicSettings(segments),
+    )
+    return {" ".join(name): _report(run) for name, run in zip(step, runs)}
+
+
+@command
+def rebuild_scores(
+    spark: SparkSession,
+    run_time: datetime,
+    events: str,
+    log: str,
+    catalog: str,
+    cohort: str,
+    state: str,
+    outages: Sequence[date] = (),
+) -> Report:
+    """Recompute scores from a cohort's engaged reads and the stored segments."""
+    reading = _reading(spark, events, log, catalog, run_time, outages)
+    devices, store = read_cohort(spark, cohort), StateStore(spark, state)
+    return training.rebuild_segment_scores(reading, devices, store).report
+
+
+@command
+def score(
+    spark: SparkSession,
+    run_time: datetime,
+    log: str,
+    state: str,
+    segments: int = SEGMENTS,
+    assignment: str = "stored",
+) -> Report:
+    """Fold the last three hours of reading into the stored cells, and republish scores."""
+    settings = scoring.ScoringSettings(segments, assignment)
+    store = StateStore(spark, state)
+    return scoring.score_articles(open_log(spark, log), store, run_time, settings).report
+
+
+@command
+def score_arms(spark: SparkSession, run_time: datetime, log: str, arm: Groups) -> Report:
+    """Score experiment arms from the same recent reading."""
+    arms = [experiments.Arm(name, int(count), StateStore(spark, state)) for name, count, state in arm]
+    runs = experiments.score_arms(open_log(spark, log), arms, run_time)
+    return {name: run.report for name, run in runs.items()}
+
+
+@command
+def cold_start(
+    spark: SparkSession, run_time: datetime, log: str, state: str, segments: int = SEGMENTS
+) -> Report:
+    """Give a new store its first scores from the whole log."""
+    store = StateStore(spark, state)
+    return scoring.score_cold_start(open_log(spark, log), store, run_time, segments).report
+
+
+@command
+def score_backlog(
+    spark: SparkSession,
+    run_time: datetime,
+    log: str,
+    state: str,
+    segments: int = SEGMENTS,
+    chunks: int = 4,
+) -> None:
+    """Fold the whole log into the stored cells chunk by chunk."""
+    lines, store = open_log(spark, log).read(), StateStore(spark, state)
+    scoring.score_in_chunks(lines, store, run_time, chunks, scoring.ScoringSettings(segments))
+
+
+@command
+def backfill(
+    spark: SparkSession, first: datetime, last: datetime, log: str, state: str, segments: int = SEGMENTS
+) -> None:
+    """Apply the half-hourly scoring runs of a period that the store has not had."""
+    store, settings = StateStore(spark, state), scoring.ScoringSettings(segments)
+    scoring.backfill_scoring_runs(open_log(spark, log), store, first, last, settings)
+
+
+@command
+def refresh_segments(
+    spark: SparkSession, run_time: datetime, state: str, segments: int = SEGMENTS
+) -> Report:
+    """Derive segments from the stored mixtures, and store the new and moved devices."""
+    return maintenance.refresh_segments(StateStore(spark, state), run_time, segments).report
+
+
+@command
+def repair_stats(spark: SparkSession, run_time: datetime, state: str) -> Report:
+    """Reset every corrupt cell, and republish its item's scores."""
+    return maintenance.repair_stats(StateStore(spark, state), run_time).report
+
+
+@command
+def publish_scores(spark: SparkSession, run_time: datetime, state: str) -> None:
+    """Republish the scores of all items from their stored cells."""
+    maintenance.publish_scores(StateStore(spark, state), run_time)
+
+
+@command
+def init_vectors(
+    spark: SparkSession, run_time: datetime, events: str, state: str, seed: int = 1
+) -> Report:
+    """Give every device and item in the events a usable stored vector."""
+    active, store = with_item_id(open_events(spark, events).read()), StateStore(spark, state)
+    return {
+        table.name: maintenance.init_vectors(active, table, store, run_time, seed=seed).report
+        for table in (DEVICE_VECTORS, ARTICLE_VECTORS)
+    }
+
+
+@command
+def add_popularity(spark: SparkSession, through: date, events: str, state: str) -> Report:
+    """Add the days that are new onto each article's running popularity totals."""
+    store = StateStore(spark, state)
+    return popularity.add_popularity_days(open_events(spark, events), store, through).report
+
+
+@command
+def ingest_log(
+    spark: SparkSession, day: date, log: str, archive: str, hours: Sequence[int] = ()
+) -> Report:
+    """Load a day of the raw log into the event archive, replacing an earlier load."""
+    target = EventArchive(spark, archive)
+    ingest.ingest_raw_log(open_log(spark, log), target, day, hours)
+    return {"events": target.events([day]).count(), "malformed": target.quarantine([day]).count()}
+
+
+@command
+def audit_log(spark: SparkSession, log: str, output: str, day: date | None = None) -> Report:
+    """Write the log's rejected lines and entries with their reasons, and count them."""
+    lines = open_log(spark, log).read(hours_of_day(day) if day else None)
+    return dict(ingest.audit_raw_log(lines, output).groupBy("outcome").sum("record_count").collect())
+
+
+@command
+def load_cohorts(spark: SparkSession, device_list: Groups, output: str) -> Report:
+    """Save device lists as Parquet cohorts without blanks and repeats."""
+    members = cohorts.load_cohorts(spark, dict(device_list), output)
+    return dict(members.groupBy("cohort").count().collect())
+
+
+@command
+def sample_cohort(
+    spark: SparkSession, events: str, output: str, size: int = COHORT_SIZE, seed: int = 1
+) -> None:
+    """Draw and save a random cohort of engaged readers."""
+    cohorts.sample_cohort(event_views(open_events(spark, events).read()), output, size, seed)
+
+
+@command
+def top_up_cohort(
+    spark: SparkSession,
+    day: date,
+    cohort_name: str,
+    device_list: Groups,
+    events: str,
+    output: str,
+    seed: int = 1,
+) -> Report:
+    """Replace the named cohort's lapsed members with active readers whom no list has."""
+    listings = cohorts.read_listings(spark, dict(device_list))
+    source = open_events(spark, events)
+    refreshed = cohorts.top_up_cohort(listings, cohort_name, source, day, output, seed)
+    return dict(refreshed.groupBy("origin").count().collect())
+
+
+@command
+def fit_topics(
+    spark: SparkSession,
+    events: str,
+    catalog: str,
+    stop_words: str,
+    model: str,
+    cohort: str | None = None,
+    segments: int = SEGMENTS,
+) -> None:
+    """Fit and save a topic model of all readers, or of one cohort."""
+    corpus = _corpus(spark, events, catalog, stop_words)
+    if cohort:
+        corpus = corpus.of_cohort(read_cohort(spark, cohort))
+    topics.fit_topics(corpus, model, TopicSettings(segments))
+
+
+@command
+def infer_readers(
+    spark: SparkSession,
+    run_time: datetime,
+    events: str,
+    catalog: str,
+    stop_words: str,
+    model: str,
+    state: str,
+    cohort: str | None = None,
+) -> None:
+    """Store a saved model's mixtures for all readers, or for those outside a cohort."""
+    corpus = _corpus(spark, events, catalog, stop_words)
+    if cohort:
+        corpus = corpus.outside_cohort(read_cohort(spark, cohort))
+    topics.infer_readers(corpus, model, StateStore(spark, state), run_time)
+
+
+@command
+def infer_articles(
+    spark: SparkSession, run_time: datetime, catalog: str, stop_words: str, model: str, state: str
+) -> None:
+    """Store a saved model's mixtures for all articles."""
+    cleaner, store = _light_cleaner(spark, stop_words), StateStore(spark, state)
+    topics.infer_articles(open_catalog(spark, catalog), cleaner, model, store, run_time)
+
+
+@command
+def compare_topics(
+    spark: SparkSession,
+    events: str,
+    catalog: str,
+    stop_words: str,
+    cohort: str,
+    candidates: Sequence[int] = (10, 14),
+) -> Report:
+    """Report each number of topics' segment cohesion, and its perplexity outside a cohort."""
+    corpus = _corpus(spark, events, catalog, stop_words)
+    _, segments = topics.compare_topic_counts(corpus, candidates)
+    held_out = topics.heldout_perplexity(corpus, read_cohort(spark, cohort), candidates)
+    return {"segments": segments, "held_out": [model.asDict() for model in held_out.collect()]}
+
+
+@command
+def update_topics(
+    spark: SparkSession,
+    through: date,
+    events: str,
+    catalog: str,
+    stop_words: str,
+    state: str,
+    segments: int = SEGMENTS,
+) -> Report:
+    """Carry the topic model in a store of its own forward, day by day."""
+    saved = topics.update_topics_daily(
+        open_events(spark, events),
+        open_catalog(spark, catalog),
+        _light_cleaner(spark, stop_words),
+        StateStore(spark, state),
+        through,
+        TopicSettings(segments),
+    )
+    return {"days": list(saved)}
+
+
+@command
+def export_stats(spark: SparkSession, state: str, output: str) -> None:
+    """Write each item's cells as one JSON document for the serving store."""
+    exports.export_stats_documents(StateStore(spark, state).read(ARTICLE_STATS), output)
+
+
+@command
+def export_views(spark: SparkSession, events: str, output: str) -> None:
+    """Write all views as a sparse integer matrix, with its two index tables."""
+    exports.export_view_matrix(event_views(open_events(spark, events).read()), output)
+
+
+@command
+def stream_ingest(
+    spark: SparkSession,
+    log: str,
+    output: str,
+    every: timedelta | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Append the arriving log's valid dwell events to a table, exactly once."""
+    _run_stream(spark, EventIngest(open_log(spark, log).stream(files_per_batch), output), every)
+
+
+@command
+def stream_windows(
+    spark: SparkSession,
+    log: str,
+    output: str,
+    sliding: bool = False,
+    close_through: datetime | None = None,
+    every: timedelta | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Write the arriving log's hourly views, or its sliding dwell per article."""
+    kind = windows.SlidingDwell if sliding else windows.HourlyViews
+    job = kind(open_log(spark, log).stream(files_per_batch), output)
+    if close_through:
+        job.close_through(close_through)
+    else:
+        _run_stream(spark, job, every)
+
+
+@command
+def stream_scores(
+    spark: SparkSession,
+    log: str,
+    state: str,
+    segments: int = SEGMENTS,
+    every: timedelta | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Keep cells and scores current from the arriving log."""
+    lines, store = open_log(spark, log).stream(files_per_batch), StateStore(spark, state)
+    _run_stream(spark, upserts.ArticleScores(lines, store, scoring.ScoringSettings(segments)), every)
+
+
+@command
+def stream_popularity(
+    spark: SparkSession,
+    events: str,
+    state: str,
+    every: timedelta | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Keep each article's smoothed mean dwell current from arriving event files."""
+    arriving = open_events(spark, events).stream(files_per_batch)
+    _run_stream(spark, upserts.ArticlePopularity(arriving, StateStore(spark, state)), every)
+
+
+@command
+def stream_words(
+    spark: SparkSession,
+    catalog: str,
+    stop_words: str,
+    state: str,
+    every: timedelta | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Keep each item's cleaned words current from arriving catalog files."""
+    articles = catalog_files.stream_catalog(spark, catalog, files_per_batch)
+    stop_list = _light_cleaner(spark, stop_words).stop_list
+    _run_stream(spark, upserts.ArticleWords(articles, StateStore(spark, state), stop_list), every)
+
+
+@command
+def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
+    """Run a ready-made query on a folder of tables, and show or write its result."""
+    result = all_queries()[name](spark, tables)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()

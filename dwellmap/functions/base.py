@@ -13,6 +13,15 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column) -> Column:
+    """The same value, as a column that Spark will not copy into later filters and join keys.
+
+    Spark inlines a column's expression wherever a filter mentions it, however costly it is. It
+    does not look through a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def is_finite(number: ColumnOrName) -> Column:
     """True for a real number, false for NaN and infinities, null for null.
 

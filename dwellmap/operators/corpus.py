@@ -1,18 +1,28 @@
 """Reader documents: the words of the articles that a device engaged with, as counts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.operators.catalog import item_texts
+from dwellmap.operators.keyed import join_per_key
 from dwellmap.operators.text import TextCleaner
-from dwellmap.operators.views import restrict_to_items, with_item_id
+from dwellmap.operators.views import (
+    exclude_cohort,
+    restrict_to_cohort,
+    restrict_to_items,
+    with_item_id,
+)
 from dwellmap.runtime import materialize
 
 # The vocabulary's cap. It also bounds every count vector and the topic matrix.
 VOCABULARY_SIZE = 262_144
 
+# A device with more reads than this is too heavy to have its document counted in one task.
+HEAVY_READS = 2_000
+
 
 def fit_vocabulary(term_totals: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` terms with the highest ``total_count``, numbered from 0 by ``term_index``.
@@ -25,22 +35,30 @@ def fit_vocabulary(term_totals: DataFrame, size: int = VOCABULARY_SIZE) -> DataF
     return term_totals.orderBy(*by_frequency).limit(size).withColumn("term_index", index)
 
 
-def index_terms(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace ``term`` by its ``term_index``, which is null outside the vocabulary."""
-    return counts.join(vocabulary.select("term", "term_index"), "term", "left").drop("term")
+def count_terms(texts: DataFrame, *key: str, weight: Column | None = None) -> DataFrame:
+    """The ``term_count`` of each ``term`` in each key's ``tokens``; a list counts ``weight`` times."""
+    weight = F.lit(1) if weight is None else weight
+    terms = texts.select(*key, weight.alias("weight"), F.explode("tokens").alias("term"))
+    return terms.groupBy(*key, "term").agg(F.sum("weight").alias("term_count"))
 
 
-def count_vectors(counts: DataFrame, *key: str) -> DataFrame:
-    """Pack each document's ``term_count`` per distinct ``term_index`` into two aligned lists.
+def count_vectors(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
+    """Each key's ``tokens`` as ascending ``term_indexes`` and their ``term_counts``.
 
-    ``token_count`` is the document's length and ``known_tokens`` the part of it that has an index.
-    The lists cannot outgrow the vocabulary, however much a device reads.
+    ``token_count`` is the document's length and ``known_tokens`` the part of it that is in the
+    vocabulary. Terms are counted before they are packed, so the lists cannot outgrow the vocabulary.
     """
+    counts = (
+        texts.select(key, F.explode_outer("tokens").alias("term"))
+        .join(vocabulary.select("term", "term_index"), "term", "left")
+        .groupBy(key, "term_index")
+        .agg(F.count("term").alias("term_count"))
+    )
     is_known = F.isnotnull("term_index")
     entries = F.sort_array(F.collect_list(F.when(is_known, F.struct("term_index", "term_count"))))
-    return counts.groupBy(*key).agg(
-        F.zeroifnull(F.sum("term_count")).alias("token_count"),
-        F.zeroifnull(F.sum(F.when(is_known, F.col("term_count")))).alias("known_tokens"),
+    return counts.groupBy(key).agg(
+        F.sum("term_count").alias("token_count"),
+        F.sum(F.when(is_known, F.col("term_count")).otherwise(0)).alias("known_tokens"),
         entries["term_index"].alias("term_indexes"),
         entries["term_count"].alias("term_counts"),
     )
@@ -51,32 +69,39 @@ class Corpus:
     """All reader documents, held as who read what and what each item says.
 
     ``reads`` has a ``device_id`` and an ``item_id`` for each time an item enters a document, and
-    ``item_terms`` comes from ``TextCleaner.item_terms``. Documents are the product of the two and
-    many times their size, so whatever can be done per item is done before they are multiplied.
+    ``items`` each item's ``tokens``. Documents are the product of the two and many times their
+    size, so whatever can be done per item is done before they are multiplied.
     """
 
     reads: DataFrame
-    item_terms: DataFrame
+    items: DataFrame
+    heavy_reads: int = HEAVY_READS
 
     @classmethod
     def build(cls, reads: DataFrame, catalog: DataFrame, cleaner: TextCleaner) -> "Corpus":
         """Clean the latest catalog version of each item that was read, once."""
         reads = materialize(reads, "reads")
         texts = item_texts(restrict_to_items(with_item_id(catalog), reads))
-        return cls(reads, materialize(cleaner.item_terms(texts), "item_terms"))
+        tokens = cleaner.item_tokens(texts).select("item_id", "tokens")
+        return cls(reads, materialize(tokens, "tokens"))
 
     def with_reads(self, reads: DataFrame) -> "Corpus":
         """The documents that other reads make of the same items."""
         return replace(self, reads=reads)
 
+    def of_cohort(self, cohort: DataFrame) -> "Corpus":
+        """The documents of a cohort's devices."""
+        return self.with_reads(restrict_to_cohort(self.reads, cohort))
+
+    def outside_cohort(self, cohort: DataFrame) -> "Corpus":
+        """The documents of all other devices."""
+        return self.with_reads(exclude_cohort(self.reads, cohort))
+
     def term_totals(self) -> DataFrame:
         """Each term's ``total_count`` over all documents."""
         times_read = self.reads.groupBy("item_id").agg(F.count("*").alias("times_read"))
-        return (
-            self.item_terms.join(times_read, "item_id")
-            .groupBy("term")
-            .agg(F.sum(F.col("occurrences") * F.col("times_read")).alias("total_count"))
-        )
+        totals = count_terms(self.items.join(times_read, "item_id"), weight=F.col("times_read"))
+        return totals.withColumnRenamed("term_count", "total_count")
 
     def vocabulary(self, size: int = VOCABULARY_SIZE) -> DataFrame:
         """The corpus's ``fit_vocabulary``, computed now."""
@@ -84,23 +109,31 @@ class Corpus:
 
     def documents(self, *per: str, weight: Column | None = None) -> DataFrame:
         """Each device's ``term_count`` by ``term``; a read counts ``weight`` times, or once."""
-        return self._multiply(self.item_terms, "inner", [*per, "device_id", "term"], weight)
-
-    def wordless_devices(self, *per: str) -> DataFrame:
-        """The devices none of whose items has a term."""
-        key = [*per, "device_id"]
-        with_words = restrict_to_items(self.reads, self.item_terms).select(key).distinct()
-        return self.reads.select(key).distinct().join(with_words, key, "left_anti")
+        return self._per_device(lambda texts: count_terms(texts, *per, "device_id", weight=weight))
 
     def device_vectors(self, vocabulary: DataFrame) -> DataFrame:
         """The ``count_vectors`` of all devices, with empty lists for those without a known term."""
-        indexed = index_terms(self.item_terms, vocabulary)
-        counts = self._multiply(indexed, "left", ["device_id", "term_index"])
-        return count_vectors(counts, "device_id")
-
-    def _multiply(
-        self, item_terms: DataFrame, how: str, key: list[str], weight: Column | None = None
-    ) -> DataFrame:
-        count = F.col("occurrences") if weight is None else F.col("occurrences") * weight
-        attached = self.reads.join(item_terms, "item_id", how)
-        return attached.groupBy(key).agg(F.sum(count).alias("term_count"))
+        return self._per_device(lambda texts: count_vectors(texts, vocabulary, "device_id"))
+
+    def wordless_devices(self, *per: str) -> DataFrame:
+        """The devices none of whose items has a token."""
+        lengths = self._attach_tokens(self.reads).groupBy(*per, "device_id")
+        has_words = F.bool_or(F.size("tokens") > 0).eqNullSafe(True).alias("has_words")
+        return lengths.agg(has_words).where("NOT has_words").drop("has_words")
+
+    def _attach_tokens(self, reads: DataFrame) -> DataFrame:
+        return reads.join(self.items, "item_id", "left")
+
+    def _per_device(self, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply an aggregation by device to every read's tokens.
+
+        An ordinary device's articles are sent to one task as whole lists and counted there, which
+        shuffles a row per read instead of one per word. A heavy device's reads are spread over all
+        tasks instead, and only their partial counts are brought together.
+        """
+        heavy = self.reads.groupBy("device_id").count().where(F.col("count") > self.heavy_reads)
+        ordinary_reads = join_per_key(self.reads, heavy, "device_id", "left_anti")
+        heavy_reads = join_per_key(self.reads, heavy, "device_id", "left_semi")
+        return count(self._attach_tokens(ordinary_reads).repartition("device_id")).unionByName(
+            count(self._attach_tokens(heavy_reads).repartition("device_id", "item_id"))
+        )

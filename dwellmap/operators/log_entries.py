@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmap.functions.base import is_finite
+from dwellmap.functions.base import computed_once, is_finite
 from dwellmap.functions.ids import item_id_trim
 
 # The event that the app sends when a reader leaves an article's card; its case varies.
@@ -91,6 +91,7 @@ def unnest_batches(lines: DataFrame) -> DataFrame:
         "batch",
     ).withColumn("entry", F.explode_outer("batch"))
     dwell_text = F.col("entry.properties.timeSpent")
+    number = F.when(dwell_text.rlike(_DECIMAL_NUMBER), dwell_text).cast("double")
     return entries.select(
         *carried,
         "line_fault",
@@ -99,7 +100,7 @@ def unnest_batches(lines: DataFrame) -> DataFrame:
         F.col("entry.properties.deviceId").alias("device_id"),
         F.col("entry.properties.hashId").alias("hash_id"),
         dwell_text.alias("dwell_text"),
-        F.when(dwell_text.rlike(_DECIMAL_NUMBER), dwell_text).cast("double").alias("time_spent"),
+        computed_once(number).alias("time_spent"),
     ).withColumn("time_spent", F.when(is_finite("time_spent"), F.col("time_spent")))
 
 

@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellmap.functions.base import computed_once
+
 # Step 2 of the paper: double suffixes and the single ones that they become.
 DOUBLE_SUFFIXES = {
     "ational": "ate",
@@ -107,6 +109,4 @@ def stem_words(words: DataFrame) -> DataFrame:
     for step in _STEPS:
         stems = stems.withColumn("stem", F.expr(step))
     final = f"if(length(word) < {SHORTEST_STEMMED_WORD}, word, replace(stem, 'Y', 'y'))"
-    # The one-row generator keeps Spark from inlining all steps into a later filter or join key,
-    # which would grow exponentially.
-    return stems.withColumn("stem", F.explode(F.array(F.expr(final))))
+    return stems.withColumn("stem", computed_once(F.expr(final)))

@@ -62,10 +62,12 @@ def article_words(articles: DataFrame, stop_list: StopList) -> DataFrame:
 
 def merged_words(articles: DataFrame, stop_list: StopList) -> DataFrame:
     """Each article's cleaned ``words``, the title's first, and how many come from the title."""
-    lists = article_words(articles, stop_list)
-    return lists.withColumns(
-        {"words": F.concat("title_words", "content_words"), "title_length": F.size("title_words")}
-    ).drop("title_words", "content_words")
+    return (
+        article_words(articles, stop_list)
+        .withColumn("words", F.concat("title_words", "content_words"))
+        .withColumn("title_token_count", F.size("title_words"))
+        .drop("title_words", "content_words")
+    )
 
 
 def word_frequencies(articles: DataFrame) -> DataFrame:
@@ -105,25 +107,17 @@ class TextCleaner:
     stem: bool = True
 
     def item_tokens(self, texts: DataFrame) -> DataFrame:
-        """Each item's ``tokens`` in reading order, and its ``title_token_count``."""
-        return (
-            self._terms(texts)
-            .groupBy("item_id", "hash_id")
-            .agg(_in_order("term").alias("tokens"), F.max("title_length").alias("title_token_count"))
-        )
-
-    def item_terms(self, texts: DataFrame) -> DataFrame:
-        """The ``occurrences`` of each ``term`` in each item."""
-        terms = self._terms(texts).where(F.isnotnull("position"))
-        return terms.groupBy("item_id", "term").agg(F.count("*").alias("occurrences"))
-
-    def _terms(self, texts: DataFrame) -> DataFrame:
-        """One row per ``position`` in each text; a text without words has one row of nulls."""
+        """Each item's ``tokens`` in reading order, and how many of them come from its title."""
         lists = merged_words(texts, self.stop_list)
         if not self.stem:
-            return lists.select("*", F.posexplode_outer("words").alias("position", "term"))
-        lists = materialize(lists, "words")
-        words = lists.select("*", F.posexplode_outer("words").alias("position", "word"))
+            return lists.withColumnRenamed("words", "tokens")
+        words = materialize(lists, "words").select(
+            "*", F.posexplode_outer("words").alias("position", "word")
+        )
         dictionary = word_dictionary(distinct_keys(words, "word"), self.lemma_forms)
-        terms = materialize(dictionary.selectExpr("word", "lemma AS term"), "dictionary")
-        return words.join(terms, "word", "left")
+        return (
+            words.join(materialize(dictionary.drop("stem"), "dictionary"), "word", "left")
+            .groupBy("item_id", "hash_id", "title_token_count")
+            .agg(_in_order("lemma").alias("tokens"))
+            .select("item_id", "hash_id", "tokens", "title_token_count")
+        )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from dwellmap.operators.text import TextCleaner
 from dwellmap.operators.topics import TopicSettings
 from dwellmap.plans.scoring import ScoringSettings, score_articles
-from dwellmap.plans.training import NothingToTrainError, RecentReading, train_segments
+from dwellmap.plans.training import RecentReading, train_segments
 from dwellmap.sources.state import Snapshot, StateStore
 
 Step = tuple[Literal["train", "score"], datetime]
@@ -32,10 +32,7 @@ def run_cycle(
     """
 
     def train(run_time: datetime) -> Snapshot | None:
-        try:
-            return train_segments(replace(reading, run_time=run_time), cohort, cleaner, store, settings)
-        except NothingToTrainError:
-            return None
+        return train_segments(replace(reading, run_time=run_time), cohort, cleaner, store, settings)
 
     def score(run_time: datetime) -> Snapshot:
         return score_articles(reading.log, store, run_time, ScoringSettings(settings.topic_count))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,8 @@ from dwellmap.sources.state import Snapshot, StateStore, timed_run_id
 
 logger = logging.getLogger(__name__)
 
+Outcome = TypeVar("Outcome")
+
 
 @dataclass(frozen=True)
 class Arm:
@@ -31,15 +34,14 @@ class Arm:
 class ArmsFailedError(RuntimeError):
     """Some arms failed. The others have finished, and are not repeated by a rerun."""
 
-    def __init__(self, errors: Mapping[str, Exception], finished: Mapping[str, Snapshot]):
+    def __init__(self, errors: Mapping[str, Exception]):
         super().__init__("; ".join(f"arm {name} failed: {error}" for name, error in errors.items()))
         self.errors = dict(errors)
-        self.finished = dict(finished)
 
 
-def _run_arms(arms: Sequence[Arm], job: Callable[[Arm], Snapshot]) -> dict[str, Snapshot]:
+def _run_arms(arms: Sequence[Arm], job: Callable[[Arm], Outcome]) -> dict[str, Outcome]:
     """Run a job for all arms at once; a failure in one does not stop the others."""
-    finished: dict[str, Snapshot] = {}
+    finished: dict[str, Outcome] = {}
     errors: dict[str, Exception] = {}
 
     def attempt(arm: Arm) -> None:
@@ -51,7 +53,7 @@ def _run_arms(arms: Sequence[Arm], job: Callable[[Arm], Snapshot]) -> dict[str,
 
     side_by_side(arms[0].store.spark, *(partial(attempt, arm) for arm in arms))
     if errors:
-        raise ArmsFailedError(errors, finished) from next(iter(errors.values()))
+        raise ArmsFailedError(errors) from next(iter(errors.values()))
     return {arm.name: finished[arm.name] for arm in arms}
 
 
@@ -66,7 +68,7 @@ def train_arms(
     cleaner: TextCleaner,
     arms: Sequence[Arm],
     settings: TopicSettings = TopicSettings(),
-) -> dict[str, Snapshot]:
+) -> dict[str, Snapshot | None]:
     """Run ``train_segments`` for each arm, reading the events once for all of them."""
     _check_apart(arms)
     if any(arm.cohort is None for arm in arms):

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from dwellmap.operators import topic_quality, topic_updates
 from dwellmap.operators.catalog import item_texts
-from dwellmap.operators.corpus import Corpus, count_vectors, index_terms
+from dwellmap.operators.corpus import Corpus, count_vectors
 from dwellmap.operators.engagement import engaged_views
-from dwellmap.operators.keyed import distinct_keys, union_all
+from dwellmap.operators.keyed import union_all
 from dwellmap.operators.text import TextCleaner
 from dwellmap.operators.topics import TopicModel, TopicSettings, TrainingSet
-from dwellmap.operators.views import event_views, exclude_cohort, restrict_to_cohort, with_item_id
+from dwellmap.operators.views import event_views
 from dwellmap.runtime import materialize, side_by_side
 from dwellmap.sources.events import EventSource
 from dwellmap.sources.state import (
@@ -78,9 +78,8 @@ def infer_articles(
 
     def infer(run: Run) -> None:
         model = TopicModel.load(run.spark, model_path)
-        terms = index_terms(cleaner.item_terms(item_texts(catalog)), model.vocabulary)
-        counts = distinct_keys(with_item_id(catalog), "item_id").join(terms, "item_id", "left")
-        vectors = count_vectors(counts.withColumnRenamed("occurrences", "term_count"), "item_id")
+        tokens = cleaner.item_tokens(item_texts(catalog))
+        vectors = count_vectors(tokens, model.vocabulary, "item_id")
         _store_mixtures(run, ARTICLE_VECTORS, model, vectors)
 
     return store.run_once(timed_run_id("infer-articles", run_time), infer)
@@ -130,8 +129,7 @@ def heldout_perplexity(
     settings: TopicSettings = TopicSettings(),
 ) -> DataFrame:
     """Fit each number of topics to a cohort, and measure perplexity on all other readers."""
-    members = corpus.with_reads(restrict_to_cohort(corpus.reads, cohort))
-    others = corpus.with_reads(exclude_cohort(corpus.reads, cohort))
+    members, others = corpus.of_cohort(cohort), corpus.outside_cohort(cohort)
     training_set = TrainingSet.build(members, settings.vocabulary_size)
     test = topic_quality.CompletionTest(others, training_set.vocabulary, settings.seed)
     models = _fit_each(training_set, topic_counts, settings)

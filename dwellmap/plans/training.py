@@ -1,6 +1,7 @@
 """The trainer: from recent reading to reader segments and fresh article scores."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import cached_property, partial
@@ -33,12 +34,14 @@ from dwellmap.sources.state import (
     timed_run_id,
 )
 
+logger = logging.getLogger(__name__)
+
 # Training uses this many full days before the run, besides the day of the run.
 LOOKBACK_DAYS = 3
 
 
-class NothingToTrainError(RuntimeError):
-    """The cohort has no reading to learn from. Nothing has been written."""
+class _NothingToLearnError(Exception):
+    """Abandons a run whose cohort has no reading to learn from."""
 
 
 @dataclass(frozen=True)
@@ -97,10 +100,18 @@ def _cohort_corpus(
 ) -> Corpus:
     corpus = Corpus.build(view_ops.restrict_to_cohort(views, cohort), reading.articles(), cleaner)
     if corpus.reads.isEmpty():
-        raise NothingToTrainError(f"The cohort has no engaged view up to {reading.run_time}")
+        raise _NothingToLearnError
     return corpus
 
 
+def _train_once(store: StateStore, run_id: str, train: Callable[[Run], Report]) -> Snapshot | None:
+    try:
+        return store.run_once(run_id, train)
+    except _NothingToLearnError:
+        logger.warning("Stopped %s without writing: the cohort has no engaged view", run_id)
+        return None
+
+
 def _fit_mixtures(corpus: Corpus, settings: TopicSettings) -> DataFrame:
     training_set = TrainingSet.build(corpus, settings.vocabulary_size)
     return training_set.fit(settings).infer(training_set.features)
@@ -129,12 +140,12 @@ def train_segments(
     cleaner: TextCleaner,
     store: StateStore,
     settings: TopicSettings = TopicSettings(),
-) -> Snapshot:
+) -> Snapshot | None:
     """Segment a cohort by the topics of its engaged reading; a run time is applied only once.
 
     Segments are numbered to match the stored ones. The engaged items' cells start afresh from the
     cohort's engaged views. The run keeps each device's mixture, topic and cluster as
-    ``assignments``. Raises ``NothingToTrainError`` if the cohort has no engaged view.
+    ``assignments``. If the cohort has no engaged view, nothing is written and None is returned.
     """
 
     def train(run: Run) -> Report:
@@ -142,7 +153,7 @@ def train_segments(
         mixtures = _fit_mixtures(corpus, settings)
         return _publish(run, reading, corpus.reads, mixtures, settings.topic_count)
 
-    return store.run_once(timed_run_id("train", reading.run_time), train)
+    return _train_once(store, timed_run_id("train", reading.run_time), train)
 
 
 def train_segments_indexed(
@@ -151,7 +162,7 @@ def train_segments_indexed(
     cleaner: TextCleaner,
     store: StateStore,
     settings: TopicSettings = TopicSettings(),
-) -> Snapshot:
+) -> Snapshot | None:
     """Like ``train_segments``, but on all reads above their article's plain mean dwell.
 
     That is several times as many reads, so documents are built on dense integers instead of ids.
@@ -169,13 +180,13 @@ def train_segments_indexed(
         )
         numbered = Corpus(
             encode_ids(corpus.reads, devices, items).withColumnsRenamed(as_ids),
-            encode_ids(corpus.item_terms, items).withColumnsRenamed(as_ids),
+            encode_ids(corpus.items, items).withColumnsRenamed(as_ids),
         )
         fitted = _fit_mixtures(numbered, settings).withColumnRenamed("device_id", "device_index")
         mixtures = decode_ids(fitted, devices)
         return _publish(run, reading, corpus.reads, mixtures, settings.topic_count)
 
-    return store.run_once(timed_run_id("train-indexed", reading.run_time), train)
+    return _train_once(store, timed_run_id("train-indexed", reading.run_time), train)
 
 
 def rebuild_segment_scores(

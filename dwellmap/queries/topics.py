@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dwellmap.operators.keyed import union_all
 from dwellmap.operators.topic_updates import leading_terms
-from dwellmap.operators.views import exclude_cohort, restrict_to_cohort
 from dwellmap.plans import topics
 from dwellmap.queries.common import (
     ARM_SEGMENTS,
@@ -34,8 +33,8 @@ def infer_new_readers(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     corpus, cohort = reader_corpus(tables), tables.cohort(MAIN_COHORT)
     model_path = scratch_folder(spark, "model")
-    topics.fit_topics(corpus.with_reads(restrict_to_cohort(corpus.reads, cohort)), model_path)
-    others = corpus.with_reads(exclude_cohort(corpus.reads, cohort))
+    topics.fit_topics(corpus.of_cohort(cohort), model_path)
+    others = corpus.outside_cohort(cohort)
     run = topics.infer_readers(others, model_path, tables.trial_state(), RUN_TIME)
     return run.output("mixtures").drop("token_count")
 

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from dwellmap import filesystem, schemas
@@ -65,18 +66,28 @@ class EventFolders:
         folders = self._folders(self.days() if days is None else days)
         if not folders:
             return self.spark.createDataFrame([], schemas.EVENTS)
-        names = self._stored_names(folders[-1])
+        return self._load(self.spark.read, folders, like=folders[-1])
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The files of all days as they arrive. One must be there, to tell the column names."""
+        folders = self._folders(self.days()[-1:])
+        if not folders:
+            raise FileNotFoundError(f"No {self.kind} folder under {self.root}")
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return self._load(reader, [f"{self.root}/{_DAY_GLOB}/{self.kind}"], like=folders[-1])
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, paths: list[str], like: str
+    ) -> DataFrame:
+        names = self._stored_names(like)
         declared = StructType(
             [StructField(stored, schemas.EVENTS[name].dataType) for name, stored in names.items()]
         )
+        events = reader.schema(declared).parquet(*paths)
         day_text = F.substring(F.substring_index("_metadata.file_path", "/", -5), 1, 10)
-        return (
-            self.spark.read.schema(declared)
-            .parquet(*folders)
-            .select(
-                *(F.col(stored).alias(name) for name, stored in names.items()),
-                F.replace(day_text, F.lit("/"), F.lit("-")).cast("date").alias("folder_day"),
-            )
+        return events.select(
+            *(F.col(stored).alias(name) for name, stored in names.items()),
+            F.replace(day_text, F.lit("/"), F.lit("-")).cast("date").alias("folder_day"),
         )
 
     def _folders(self, days: Collection[date]) -> list[str]:

@@ -158,14 +158,15 @@ class StateStore:
         return self.latest().read(table, keys)
 
     def adopt(self, paths: Mapping[StateTable, str]) -> None:
-        """Start a new store from existing Parquet tables; a store in use is left as it is."""
+        """Start a new store from existing Parquet tables; a store in use is refused."""
 
         def adopt_all(run: Run) -> None:
+            if self.latest().manifest:
+                raise ValueError(f"{self.root} is already in use")
             for table, path in paths.items():
                 run.adopt(table, path)
 
-        if self._commits.latest()[0] == 0:
-            self.run_once("adopt", adopt_all)
+        self.run_once("adopt", adopt_all)
 
     def unfinished(self, run_ids: Sequence[str]) -> list[str]:
         """Those of the given runs that have not been applied."""

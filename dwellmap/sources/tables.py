@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from dwellmap import filesystem, schemas
 from dwellmap.operators.keyed import lookup
 from dwellmap.runtime import prepare_session, scratch_folder
-from dwellmap.sources.catalog import read_catalog, read_lemma_forms, read_stop_words
+from dwellmap.sources.catalog import (
+    read_catalog,
+    read_catalog_export,
+    read_lemma_forms,
+    read_stop_words,
+)
 from dwellmap.sources.cohorts import cohort_path, read_cohort
 from dwellmap.sources.events import EventFolders, EventSource, EventTable, RoutedEvents
 from dwellmap.sources.raw_log import LogFolders, LogSource, LogTable
 from dwellmap.sources.state import SERVING_TABLES, StateStore, StateTable
 
 
-def open_events(spark: SparkSession, path: str, records_app: bool = True) -> EventSource:
+def open_events(spark: SparkSession, path: str, records_app: bool = True) -> EventTable | EventFolders:
     """The events at a path: one table if it ends in ``.parquet``, else dated folders."""
     if path.endswith(".parquet"):
         return EventTable(spark, path, records_app)
@@ -27,6 +32,11 @@ def open_log(spark: SparkSession, path: str) -> LogSource:
     return LogTable(spark, path) if path.endswith(".parquet") else LogFolders(spark, path)
 
 
+def open_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog at a path: exported documents if it ends in ``.json``, else Parquet."""
+    return read_catalog_export(spark, path) if path.endswith(".json") else read_catalog(spark, path)
+
+
 class Tables:
     """The tables in one folder, each as ``<name>.parquet``. The folder is only ever read.
 

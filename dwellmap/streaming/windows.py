@@ -58,14 +58,16 @@ class WindowedLogJob(StreamJob):
         return self.spark.read.schema(self.lines.schema).parquet(f"{self.folder}/late")
 
     def close_through(self, hour: datetime) -> None:
-        """Declare the log complete up to an hour, so that the next batch writes all its windows.
+        """Catch up, then declare the log complete up to an hour and write all windows with it.
 
-        Newer lines do this by themselves. It is for a log that has ended or gone quiet.
+        Newer lines close windows by themselves. This is for a log that has ended or gone quiet.
         """
+        self.catch_up()
         tick = as_utc(hour) + timedelta(hours=self.window_hours) + self.lateness
         path = f"{self.folder}/clock/{tick:%Y%m%dT%H%M%S}.txt"
         if not filesystem.exists(self.spark, path):
             filesystem.publish_text(self.spark, path, tick.isoformat())
+            self.catch_up()
 
     @cached_property
     def _rows(self) -> DataFrame:

@@ -57,9 +57,10 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
-    """A result has the columns and rows that DuckDB gives for the SQL."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
+    """A result has the columns and rows that DuckDB gives for the SQL. Returns the row count."""
     with duckdb_over(folder) as connection:
-        expected = connection.execute(sql)
-        assert result.columns == [column[0] for column in expected.description]
-        assert_rows(result, expected.fetchall())
+        expected = connection.execute(sql).fetchall()
+        assert result.columns == [column[0] for column in connection.description]
+    assert_rows(result, expected)
+    return len(expected)
