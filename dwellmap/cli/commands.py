@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 from dwellmap import filesystem
 from dwellmap.operators.corpus import Corpus
 from dwellmap.operators.sampling import COHORT_SIZE
+from dwellmap.operators.segments import AlignmentRule
 from dwellmap.operators.text import StopList, TextCleaner
-from dwellmap.operators.topics import TopicSettings
+from dwellmap.operators.topics import TopicSettings, read_vocabulary
 from dwellmap.operators.views import event_views, with_item_id
 from dwellmap.plans import (
     cohorts,
@@ -60,7 +61,8 @@ def command(function: Callable[..., Report | None]) -> Callable[..., Report | No
 
 
 def _light_cleaner(spark: SparkSession, stop_words: str) -> TextCleaner:
-    return TextCleaner(StopList(catalog_files.read_stop_words(spark, stop_words, "wide")), stem=False)
+    stop_list = StopList(catalog_files.read_stop_words(spark, stop_words, "wide"))
+    return TextCleaner(stop_list, stem=False)
 
 
 def _full_cleaner(spark: SparkSession, stop_words: str, lemma_forms: str | None) -> TextCleaner:
@@ -69,7 +71,12 @@ def _full_cleaner(spark: SparkSession, stop_words: str, lemma_forms: str | None)
 
 
 def _reading(
-    spark: SparkSession, events: str, log: str, catalog: str, run_time: datetime, outages: Sequence[date]
+    spark: SparkSession,
+    events: str,
+    log: str,
+    catalog: str,
+    run_time: datetime,
+    outages: Sequence[date],
 ) -> training.RecentReading:
     sources = open_events(spark, events), open_log(spark, log), open_catalog(spark, catalog)
     return training.RecentReading(*sources, run_time, outages=outages)
@@ -118,6 +125,7 @@ def train(
     segments: int = SEGMENTS,
     outages: Sequence[date] = (),
     indexed: bool = False,
+    largest_first: bool = False,
 ) -> Report:
     """Retrain a cohort's segments from three days plus today, and republish scores."""
     if indexed:
@@ -126,7 +134,8 @@ def train(
         job, cleaner = training.train_segments, _full_cleaner(spark, stop_words, lemma_forms)
     reading = _reading(spark, events, log, catalog, run_time, outages)
     devices, store = read_cohort(spark, cohort), StateStore(spark, state)
-    return _report(job(reading, devices, cleaner, store, TopicSettings(segments)))
+    settings, rule = TopicSettings(segments), AlignmentRule(largest_first)
+    return _report(job(reading, devices, cleaner, store, settings, rule))
 
 
 @command
@@ -215,7 +224,10 @@ def score(
 @command
 def score_arms(spark: SparkSession, run_time: datetime, log: str, arm: Groups) -> Report:
     """Score experiment arms from the same recent reading."""
-    arms = [experiments.Arm(name, int(count), StateStore(spark, state)) for name, count, state in arm]
+    arms = [
+        experiments.Arm(name, int(segments), StateStore(spark, state))
+        for name, segments, state in arm
+    ]
     runs = experiments.score_arms(open_log(spark, log), arms, run_time)
     return {name: run.report for name, run in runs.items()}
 
@@ -245,7 +257,12 @@ def score_backlog(
 
 @command
 def backfill(
-    spark: SparkSession, first: datetime, last: datetime, log: str, state: str, segments: int = SEGMENTS
+    spark: SparkSession,
+    first: datetime,
+    last: datetime,
+    log: str,
+    state: str,
+    segments: int = SEGMENTS,
 ) -> None:
     """Apply the half-hourly scoring runs of a period that the store has not had."""
     store, settings = StateStore(spark, state), scoring.ScoringSettings(segments)
@@ -254,10 +271,15 @@ def backfill(
 
 @command
 def refresh_segments(
-    spark: SparkSession, run_time: datetime, state: str, segments: int = SEGMENTS
+    spark: SparkSession,
+    run_time: datetime,
+    state: str,
+    segments: int = SEGMENTS,
+    largest_first: bool = False,
 ) -> Report:
     """Derive segments from the stored mixtures, and store the new and moved devices."""
-    return maintenance.refresh_segments(StateStore(spark, state), run_time, segments).report
+    store, rule = StateStore(spark, state), AlignmentRule(largest_first)
+    return maintenance.refresh_segments(store, run_time, segments, rule).report
 
 
 @command
@@ -305,7 +327,8 @@ def ingest_log(
 def audit_log(spark: SparkSession, log: str, output: str, day: date | None = None) -> Report:
     """Write the log's rejected lines and entries with their reasons, and count them."""
     lines = open_log(spark, log).read(hours_of_day(day) if day else None)
-    return dict(ingest.audit_raw_log(lines, output).groupBy("outcome").sum("record_count").collect())
+    hourly = ingest.audit_raw_log(lines, output)
+    return dict(hourly.groupBy("outcome").sum("record_count").collect())
 
 
 @command
@@ -340,6 +363,14 @@ def top_up_cohort(
     return dict(refreshed.groupBy("origin").count().collect())
 
 
+@command
+def fit_vocabulary(
+    spark: SparkSession, events: str, catalog: str, stop_words: str, vocabulary: str
+) -> None:
+    """Rank the terms of all reader documents, and save them for later fits."""
+    topics.save_vocabulary(_corpus(spark, events, catalog, stop_words), vocabulary)
+
+
 @command
 def fit_topics(
     spark: SparkSession,
@@ -348,13 +379,15 @@ def fit_topics(
     stop_words: str,
     model: str,
     cohort: str | None = None,
+    vocabulary: str | None = None,
     segments: int = SEGMENTS,
 ) -> None:
     """Fit and save a topic model of all readers, or of one cohort."""
     corpus = _corpus(spark, events, catalog, stop_words)
     if cohort:
         corpus = corpus.of_cohort(read_cohort(spark, cohort))
-    topics.fit_topics(corpus, model, TopicSettings(segments))
+    terms = read_vocabulary(spark, vocabulary) if vocabulary else None
+    topics.fit_topics(corpus, model, TopicSettings(segments), terms)
 
 
 @command
@@ -476,7 +509,8 @@ def stream_scores(
 ) -> None:
     """Keep cells and scores current from the arriving log."""
     lines, store = open_log(spark, log).stream(files_per_batch), StateStore(spark, state)
-    _run_stream(spark, upserts.ArticleScores(lines, store, scoring.ScoringSettings(segments)), every)
+    job = upserts.ArticleScores(lines, store, scoring.ScoringSettings(segments))
+    _run_stream(spark, job, every)
 
 
 @command

@@ -41,6 +41,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "tables": _path("a folder that holds tables as <name>.parquet"),
     "state": _path("root folder of the stored state"),
     "model": _path("folder of a saved topic model"),
+    "vocabulary": _path("folder of a saved vocabulary"),
     "archive": _path("root folder of the event archive"),
     "output": _path("where to write; batch jobs refuse a path that exists"),
     "run_time": _time("the time that the run stands for; no job reads the clock"),
@@ -57,9 +58,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "size": _number("number of devices to aim for (default 20000)"),
     "seed": _number("seed of the random choice (default 1)"),
     "files_per_batch": _number("most files that one batch takes (default 1000)"),
-    "every": {"type": seconds, "metavar": "SECONDS", "help": "keep running; else catch up and stop"},
+    "every": {"type": seconds, "metavar": "SECONDS", "help": "keep running; else catch up and end"},
     "assignment": {"choices": ("stored", "hash"), "help": "where devices get their segment from"},
     "indexed": {"action": "store_true", "help": "use above-mean reads, unstemmed, on integer ids"},
+    "largest_first": {"action": "store_true", "help": "large topics pick their numbers first"},
     "sliding": {"action": "store_true", "help": "three-hour dwell per article, not hourly views"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "cohort_name": {"metavar": "NAME", "help": "which of the device lists to refresh"},

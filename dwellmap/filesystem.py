@@ -59,7 +59,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         file_system.delete(draft, False)
-        raise FileExistsError(path)
+        failure = FileExistsError if file_system.exists(target) else OSError
+        raise failure(f"Could not create {path}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

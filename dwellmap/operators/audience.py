@@ -133,10 +133,11 @@ def category_dwell_profile(events: DataFrame) -> DataFrame:
     This is ``divide_maps`` of a device's two sums by category, kept as rows so that no device's
     categories have to fit into one value.
     """
+    sources = {"short_sum": "short_time", "overall_sum": "overall_time_spent"}
     sums = events.groupBy("device_id", "category").agg(
         *(
             F.sum(F.when(is_finite(seconds), F.col(seconds))).alias(total)
-            for seconds, total in (("short_time", "short_sum"), ("overall_time_spent", "overall_sum"))
+            for total, seconds in sources.items()
         )
     )
     in_both = " AND ".join(f"{name} IS NOT NULL" for name in sums.columns)

@@ -35,7 +35,8 @@ def revised_contributions(longer: DataFrame, cap: float | None = DWELL_CAP) -> D
     With a ``cap``, the gain is that of the clamped dwell.
     """
     dwell, previous = (
-        F.col(name) if cap is None else clamp_dwell(name, cap) for name in ("dwell", "previous_dwell")
+        F.col(name) if cap is None else clamp_dwell(name, cap)
+        for name in ("dwell", "previous_dwell")
     )
     return longer.select(
         "device_id",

@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.operators.catalog import item_texts
 from dwellmap.operators.keyed import join_per_key
+from dwellmap.operators.numbering import number_rows
 from dwellmap.operators.text import TextCleaner
 from dwellmap.operators.views import (
     exclude_cohort,
@@ -27,16 +28,15 @@ HEAVY_READS = 2_000
 def fit_vocabulary(term_totals: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` terms with the highest ``total_count``, numbered from 0 by ``term_index``.
 
-    Ties go by term, so the numbering does not depend on how the data is laid out. Every task
-    passes on only its best ``size`` terms, and only the winners are numbered.
+    Ties go by term, so the numbering does not depend on how the data is laid out.
     """
-    by_frequency = [F.desc("total_count"), "term"]
-    index = F.row_number().over(Window.orderBy(*by_frequency)) - 1
-    return term_totals.orderBy(*by_frequency).limit(size).withColumn("term_index", index)
+    ranked = number_rows(term_totals, [F.desc("total_count"), "term"], "term_index")
+    kept = ranked.where(F.col("term_index") <= size)
+    return kept.withColumn("term_index", F.expr("CAST(term_index - 1 AS int)"))
 
 
 def count_terms(texts: DataFrame, *key: str, weight: Column | None = None) -> DataFrame:
-    """The ``term_count`` of each ``term`` in each key's ``tokens``; a list counts ``weight`` times."""
+    """Each key's ``term_count`` per ``term`` of its ``tokens``; a list counts ``weight`` times."""
     weight = F.lit(1) if weight is None else weight
     terms = texts.select(*key, weight.alias("weight"), F.explode("tokens").alias("term"))
     return terms.groupBy(*key, "term").agg(F.sum("weight").alias("term_count"))
@@ -46,7 +46,7 @@ def count_vectors(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFram
     """Each key's ``tokens`` as ascending ``term_indexes`` and their ``term_counts``.
 
     ``token_count`` is the document's length and ``known_tokens`` the part of it that is in the
-    vocabulary. Terms are counted before they are packed, so the lists cannot outgrow the vocabulary.
+    vocabulary. Terms are counted before they are packed, so no list outgrows the vocabulary.
     """
     counts = (
         texts.select(key, F.explode_outer("tokens").alias("term"))

@@ -10,6 +10,9 @@ from dwellmap.operators.scores import score_entries, unpack_scores
 from dwellmap.operators.segments import attach_cluster
 from dwellmap.runtime import materialize
 
+# A page of a ranking is this many feeds long.
+PAGE_SIZE_IN_FEEDS = 4
+
 
 def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("item_id")]
@@ -40,32 +43,45 @@ def _cluster_rankings(scores: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
+def _first_unread_places(devices: DataFrame, read_places: DataFrame, length: int) -> DataFrame:
+    """Per device, some unread places of its ranking, among them the first ``length``.
+
+    The ranking is cut into pages, so that no group holds more of a device's reads than fit on one.
+    A device looks at the first page, and at any page after one that it has all but finished.
+    """
+    page_size = PAGE_SIZE_IN_FEEDS * length
+    pages = read_places.groupBy(
+        "device_id", "cluster_no", F.expr(f"(place - 1) div {page_size}").alias("page")
+    ).agg(F.collect_set("place").alias("seen"))
+    exhausted = pages.where(F.size("seen") > page_size - length)
+    wanted = devices.selectExpr("device_id", "cluster_no", "0L AS page").union(
+        exhausted.selectExpr("device_id", "cluster_no", "page + 1")
+    )
+    on_page = F.expr(f"sequence(page * {page_size} + 1, (page + 1) * {page_size})")
+    unread = F.slice(F.array_except(on_page, F.coalesce("seen", F.array())), 1, length)
+    return wanted.join(pages, ["device_id", "cluster_no", "page"], "left").select(
+        "device_id", "cluster_no", F.explode(unread).alias("place")
+    )
+
+
 def reader_feed(
     clusters: DataFrame, scores: DataFrame, items: DataFrame, reads: DataFrame, length: int
 ) -> DataFrame:
     """Each device's ``length`` best-scoring ``items`` for its cluster that it has not read.
 
-    Devices are never paired with all candidates. Each cluster is ranked once, and a device's n-th
-    unread item sits at place n plus the number of items that it has read above that place. So the
-    work is one row per read and one per feed entry, and the heaviest reader's feed is still exact.
+    Devices are never paired with all candidates. Each cluster is ranked once, and a feed is the
+    first gaps among the places that the device has read. So the work is a row per read and a row
+    per feed entry, and the heaviest reader's feed is still exact.
     """
     rankings = _cluster_rankings(lookup(scores, items, "item_id"), clusters)
     rankings = materialize(rankings, "rankings")
-    read_places = attach_cluster(reads.select("device_id", "item_id").distinct(), clusters).join(
-        rankings, ["cluster_no", "item_id"]
-    )
-    nth_read = F.row_number().over(Window.partitionBy("device_id").orderBy("place"))
-    counts = ", ".join(f"count_if(unread_above < {rank})" for rank in range(1, length + 1))
-    skips = (
-        read_places.select("device_id", (F.col("place") - nth_read).alias("unread_above"))
-        .groupBy("device_id")
-        .agg(F.expr(f"array({counts})").alias("skipped"))
-    )
-    slots = (
-        clusters.join(skips, "device_id", "left")
-        .withColumn("feed_rank", F.expr(f"explode(sequence(1, {length}))"))
-        .withColumn("place", F.expr("feed_rank + coalesce(element_at(skipped, feed_rank), 0)"))
-    )
-    return slots.join(rankings, ["cluster_no", "place"]).select(
-        "device_id", "feed_rank", "cluster_no", "item_id", "score"
+    pairs = lookup(reads.select("device_id", "item_id").distinct(), rankings, "item_id")
+    read_places = attach_cluster(pairs, clusters).join(rankings, ["cluster_no", "item_id"])
+    rank = F.row_number().over(Window.partitionBy("device_id").orderBy("place"))
+    return (
+        _first_unread_places(clusters, read_places, length)
+        .withColumn("feed_rank", rank)
+        .where(F.col("feed_rank") <= length)
+        .join(rankings, ["cluster_no", "place"])
+        .select("device_id", "feed_rank", "cluster_no", "item_id", "score")
     )

@@ -44,7 +44,8 @@ def unpack_scores(scores: DataFrame) -> DataFrame:
     """One row per item and ``cluster_no``; entries whose key is no cluster number are skipped."""
     return (
         score_entries(scores)
-        .select("item_id", cluster_from_key("cluster_key").alias("cluster_no"), "score", "updated_at")
+        .withColumn("cluster_no", cluster_from_key("cluster_key"))
+        .select("item_id", "cluster_no", "score", "updated_at")
         .where(F.isnotnull("cluster_no"))
     )
 

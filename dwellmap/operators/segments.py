@@ -1,18 +1,33 @@
 """Reader segments: from topics to stable cluster numbers, and a cluster for every device."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.functions.base import rounded_ratio
-from dwellmap.functions.ids import hash_slot
+from dwellmap.functions.ids import hash_slot, is_present
 from dwellmap.functions.times import time_literal
 from dwellmap.functions.vectors import all_finite, dominant_topic, winning_margin
+from dwellmap.operators.keyed import lookup
 
 _MAPPING_ROW = "struct<topic: int, cluster_no: int, topic_size: bigint, overlap_pct: double>"
 
 
+@dataclass(frozen=True)
+class AlignmentRule:
+    """How topics compete for stored cluster numbers.
+
+    By default they choose in ascending order, so a tiny topic can take the number that a large one
+    deserves; ``largest_first`` prevents that. With ``merge_collisions``, a topic for which no
+    stored number is left keeps its own even if that is taken, and two topics become one segment.
+    """
+
+    largest_first: bool = False
+    merge_collisions: bool = False
+
+
 def label_vectors(vectors: DataFrame) -> DataFrame:
     """Replace each ``vector`` by its dominant topic, top weight and margin; nulls if damaged."""
     usable = F.when((F.size("vector") > 0) & all_finite("vector"), F.col("vector"))
@@ -87,31 +102,32 @@ def _wish_lists(grid: DataFrame, topic_count: int) -> DataFrame:
     return (
         best.groupBy("topic", "topic_size")
         .agg(F.sort_array(F.collect_list(stored)).alias("stored"))
-        .select(wishes.alias("wishes"))
+        .select("topic", "topic_size", wishes.alias("wishes"))
     )
 
 
 def align_clusters(
-    topics: DataFrame, stored: DataFrame, topic_count: int, merge_collisions: bool = False
+    topics: DataFrame, stored: DataFrame, topic_count: int, rule: AlignmentRule = AlignmentRule()
 ) -> DataFrame:
     """Map new topics to stored cluster numbers, so that segments keep their identity.
 
-    In ascending order, each topic takes the untaken stored number that it overlaps most. When none
-    is left it keeps its own number, or, if that is taken, gets the lowest free one; with
-    ``merge_collisions`` it shares the taken number instead. There is one row per topic in use.
+    Each topic in turn takes the untaken stored number that it overlaps most. When none is left it
+    keeps its own number, or, if that is taken, gets the lowest free one. There is one row per topic
+    in use, and the turns are taken on a single row that holds one short list per topic.
     """
 
     def take_first_free(mapping: Column, wishes: Column) -> Column:
         def is_free(wish: Column) -> Column:
             untaken = ~F.array_contains(mapping.cluster_no, wish.cluster_no)
-            return untaken | wish.overlap_pct.isNull() if merge_collisions else untaken
+            return untaken | wish.overlap_pct.isNull() if rule.merge_collisions else untaken
 
         return F.array_append(mapping, F.get(F.filter(wishes, is_free), 0))
 
+    turn = [-F.col("topic_size"), "topic"] if rule.largest_first else ["topic"]
     wish_lists = _wish_lists(_overlap_grid(topics, stored, topic_count), topic_count)
-    in_turn = wish_lists.agg(F.sort_array(F.collect_list("wishes")).alias("wish_lists"))
+    in_turn = wish_lists.agg(F.sort_array(F.collect_list(F.struct(*turn, "wishes"))).alias("turns"))
     nothing_taken = F.array().cast(f"array<{_MAPPING_ROW}>")
-    return in_turn.select(F.inline(F.aggregate("wish_lists", nothing_taken, take_first_free)))
+    return in_turn.select(F.inline(F.aggregate("turns.wishes", nothing_taken, take_first_free)))
 
 
 def relabel_devices(topics: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -148,6 +164,15 @@ def cluster_churn(compared: DataFrame) -> DataFrame:
     return counts.withColumn("churn_pct", rounded_ratio(changed, "device_count", 1))
 
 
+def device_state(
+    vectors: DataFrame, clusters: DataFrame, devices: DataFrame | None = None
+) -> DataFrame:
+    """The stored vector and cluster of each device that has either: the listed ones, or all."""
+    wanted = None if devices is None else devices.where(is_present("device_id"))
+    vectors, clusters = (lookup(table, wanted, "device_id") for table in (vectors, clusters))
+    return vectors.join(clusters, "device_id", "full")
+
+
 def attach_cluster(rows: DataFrame, clusters: DataFrame, how: str = "inner") -> DataFrame:
     """Give each row its device's ``cluster_no``; by default, rows of other devices are dropped."""
     return rows.join(clusters.select("device_id", "cluster_no"), "device_id", how)

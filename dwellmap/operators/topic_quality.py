@@ -61,7 +61,7 @@ class CompletionTest:
         """
         mixtures = model.infer(self._shown).where("known_tokens > 0").select("device_id", "mixture")
         chance = """coalesce(
-            aggregate(zip_with(mixture, weights, (share, weight) -> share * weight), 0D, (a, b) -> a + b),
+            aggregate(zip_with(mixture, weights, (a, b) -> a * b), 0D, (a, b) -> a + b),
             aggregate(weights, 0D, (a, b) -> a + b) / size(weights))"""
         words = (
             self._hidden.join(mixtures, "device_id", "left")

@@ -42,7 +42,8 @@ def absorb(
     mass = F.expr("aggregate(weights, CAST(coalesce(total_count, 0) AS double), (a, b) -> a + b)")
     terms = topics.join(corpus.term_totals(), "term", "full").withColumn("weights", faded)
     vocabulary = materialize(
-        fit_vocabulary(terms.withColumn("total_count", mass), settings.vocabulary_size), "vocabulary"
+        fit_vocabulary(terms.withColumn("total_count", mass), settings.vocabulary_size),
+        "vocabulary",
     )
 
     weights = vocabulary.select("term_index", "weights").toArrow().sort_by("term_index")["weights"]

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dwellmap import filesystem
 from dwellmap.functions.vectors import dominant_topic, topic_array
 from dwellmap.operators.corpus import VOCABULARY_SIZE, Corpus
 from dwellmap.runtime import scratch_folder, write_table
@@ -20,8 +19,6 @@ from dwellmap.runtime import scratch_folder, write_table
 _MIN_FIT_PARTITIONS = 8
 _DOCUMENTS_PER_PARTITION = 20_000
 
-_VOCABULARY_SCHEMA = "term string, total_count bigint, term_index int"
-
 
 @dataclass(frozen=True)
 class TopicSettings:
@@ -41,6 +38,11 @@ class TopicSettings:
     term_prior: float = 0.1
 
 
+def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    """A vocabulary that was saved alone or with a model."""
+    return spark.read.schema("term string, total_count bigint, term_index int").parquet(path)
+
+
 def as_features(count_vectors: DataFrame, vocabulary_size: int) -> DataFrame:
     """Materialize count vectors with their lists as one sparse Spark ML vector, ``features``.
 
@@ -98,7 +100,8 @@ class TopicModel:
         rows = pa.table(
             {"term_index": pa.array(range(len(matrix)), pa.int32()), "weights": list(matrix)}
         )
-        return self.vocabulary.join(self.vocabulary.sparkSession.createDataFrame(rows), "term_index")
+        weights = self.vocabulary.sparkSession.createDataFrame(rows)
+        return self.vocabulary.join(weights, "term_index")
 
     def save(self, path: str) -> None:
         """Write the model and its vocabulary to a new folder."""
@@ -108,10 +111,7 @@ class TopicModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
         """Read what ``save`` wrote."""
-        if not filesystem.exists(spark, f"{path}/vocabulary"):
-            raise FileNotFoundError(f"No topic model at {path}")
-        vocabulary = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
-        return cls(LocalLDAModel.load(f"{path}/lda"), vocabulary)
+        return cls(LocalLDAModel.load(f"{path}/lda"), read_vocabulary(spark, f"{path}/vocabulary"))
 
 
 @dataclass(frozen=True)
@@ -123,8 +123,12 @@ class TrainingSet:
 
     @classmethod
     def build(cls, corpus: Corpus, vocabulary_size: int = VOCABULARY_SIZE) -> "TrainingSet":
-        """Fix the corpus's vocabulary and count every device's terms over it."""
-        vocabulary = corpus.vocabulary(vocabulary_size)
+        """Fix the corpus's own vocabulary and count every device's terms over it."""
+        return cls.over(corpus, corpus.vocabulary(vocabulary_size))
+
+    @classmethod
+    def over(cls, corpus: Corpus, vocabulary: DataFrame) -> "TrainingSet":
+        """Count every device's terms over a vocabulary that is already fixed."""
         return cls(vocabulary, as_features(corpus.device_vectors(vocabulary), vocabulary.count()))
 
     def fit(self, settings: TopicSettings = TopicSettings()) -> TopicModel:

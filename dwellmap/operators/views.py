@@ -90,12 +90,13 @@ def restrict_to_returning(
 
 
 def longer_views(views: DataFrame, known: DataFrame) -> DataFrame:
-    """The views that are new or longer than the ``known`` one, with that one's ``previous_dwell``."""
+    """The views that are new or longer than the ``known`` one, with its ``previous_dwell``."""
     key = [name for name in views.columns if name != "dwell"]
     previous = known.select(*key, F.col("dwell").alias("previous_dwell"))
-    return views.join(previous, key, "left").where("previous_dwell IS NULL OR dwell > previous_dwell")
+    compared = views.join(previous, key, "left")
+    return compared.where("previous_dwell IS NULL OR dwell > previous_dwell")
 
 
 def head_views(views: DataFrame, count: int = 1) -> DataFrame:
     """The first views in id order, as a repeatable preview."""
-    return views.orderBy("device_id", "item_id").limit(count)
+    return views.orderBy("device_id", "item_id", "dwell").limit(count)

@@ -22,7 +22,7 @@ ACTIVE_DAYS = 14
 
 def read_listings(spark: SparkSession, lists: Mapping[str, str]) -> DataFrame:
     """The rows of several device lists, given as cohort name and path, in one table."""
-    listed = [read_cohort(spark, path).withColumn("cohort", F.lit(name)) for name, path in lists.items()]
+    listed = [read_cohort(spark, lists[name]).withColumn("cohort", F.lit(name)) for name in lists]
     return union_all(listed) if listed else spark.createDataFrame([], schemas.COHORT_LISTINGS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from dwellmap.operators import cells, vectors
 from dwellmap.operators.keyed import lookup
 from dwellmap.operators.scores import stamped_scores
-from dwellmap.operators.segments import device_topics
+from dwellmap.operators.segments import AlignmentRule, device_topics
 from dwellmap.plans import publishing
 from dwellmap.sources.state import (
     ARTICLE_SCORES,
@@ -22,12 +22,17 @@ from dwellmap.sources.state import (
 )
 
 
-def refresh_segments(store: StateStore, run_time: datetime, topic_count: int = 10) -> Snapshot:
+def refresh_segments(
+    store: StateStore,
+    run_time: datetime,
+    topic_count: int = 10,
+    rule: AlignmentRule = AlignmentRule(),
+) -> Snapshot:
     """Derive segments from the stored mixtures, and store the devices that are new or moved."""
 
     def refresh(run: Run) -> Report:
         topics = device_topics(run.read(DEVICE_VECTORS), topic_count)
-        publishing.assign_segments(run, topics, topic_count)
+        publishing.assign_segments(run, topics, topic_count, rule)
         return publishing.publish_segments(run, run_time)
 
     return store.run_once(timed_run_id("refresh", run_time), refresh)

@@ -16,13 +16,15 @@ def publish_cells(run: Run, cells: DataFrame, run_time: datetime) -> None:
     run.upsert(ARTICLE_SCORES, stamped_scores(written, run_time))
 
 
-def assign_segments(run: Run, topics: DataFrame, topic_count: int) -> DataFrame:
+def assign_segments(
+    run: Run, topics: DataFrame, topic_count: int, rule: segments.AlignmentRule
+) -> DataFrame:
     """Give each device with a ``topic`` its stable ``cluster_no`` and its ``outcome``.
 
     The run keeps the result as ``assignments``, and the topics' numbers as ``mapping``.
     """
     stored = run.read(DEVICE_CLUSTERS)
-    mapping = run.keep("mapping", segments.align_clusters(topics, stored, topic_count))
+    mapping = run.keep("mapping", segments.align_clusters(topics, stored, topic_count, rule))
     assigned = segments.relabel_devices(topics, mapping)
     return run.keep("assignments", segments.compare_clusters(assigned, stored))
 

@@ -56,8 +56,8 @@ class ScoringSettings:
             raise ValueError(f"assignment must be 'stored' or 'hash', not {self.assignment!r}")
 
 
-def _place(run: Run, rows: DataFrame, settings: ScoringSettings) -> DataFrame:
-    stored = run.read(DEVICE_CLUSTERS) if settings.assignment == "stored" else None
+def _place(state: Snapshot, rows: DataFrame, settings: ScoringSettings) -> DataFrame:
+    stored = state.read(DEVICE_CLUSTERS) if settings.assignment == "stored" else None
     return resolve_clusters(rows, stored, settings.cluster_count)
 
 
@@ -138,6 +138,19 @@ def score_articles(
     return store.run_once(timed_run_id("score", run_time), score)
 
 
+def preview_run(
+    log: LogSource,
+    store: StateStore,
+    run_time: datetime,
+    settings: ScoringSettings = ScoringSettings(),
+) -> tuple[DataFrame, DataFrame]:
+    """The health figures and the views per device of a scoring run, without making that run."""
+    state, views = store.latest(), digest_for_scoring(recent_lines(log, run_time)).views()
+    per_device = _place(state, cells.views_per_device(views), settings)
+    hit_cells = cells.item_cluster_stats(_place(state, views, settings))
+    return cells.batch_metrics(per_device, hit_cells, state.read(ARTICLE_STATS)), per_device
+
+
 def score_cold_start(
     log: LogSource, store: StateStore, run_time: datetime, cluster_count: int = 10
 ) -> Snapshot:

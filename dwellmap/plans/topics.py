@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from dwellmap.operators import topic_quality, topic_updates
 from dwellmap.operators.catalog import item_texts
-from dwellmap.operators.corpus import Corpus, count_vectors
+from dwellmap.operators.corpus import VOCABULARY_SIZE, Corpus, count_vectors, fit_vocabulary
 from dwellmap.operators.engagement import engaged_views
 from dwellmap.operators.keyed import union_all
+from dwellmap.operators.segment_terms import term_usage
 from dwellmap.operators.text import TextCleaner
 from dwellmap.operators.topics import TopicModel, TopicSettings, TrainingSet
 from dwellmap.operators.views import event_views
-from dwellmap.runtime import materialize, side_by_side
+from dwellmap.runtime import materialize, side_by_side, write_table
 from dwellmap.sources.events import EventSource
 from dwellmap.sources.state import (
     ARTICLE_VECTORS,
@@ -40,9 +41,22 @@ def engaged_corpus(
     return Corpus.build(engaged_views(event_views(events, *per), *per), catalog, cleaner)
 
 
-def fit_topics(corpus: Corpus, path: str, settings: TopicSettings = TopicSettings()) -> TopicModel:
-    """Fit a model and save it with its vocabulary in a new folder."""
-    model = TrainingSet.build(corpus, settings.vocabulary_size).fit(settings)
+def save_vocabulary(corpus: Corpus, path: str, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """Fix the corpus's vocabulary in a new table, with the number of devices that use each term."""
+    terms = fit_vocabulary(term_usage(corpus.documents()), size)
+    return write_table(terms.select("term", "term_index", "total_count", "device_count"), path)
+
+
+def fit_topics(
+    corpus: Corpus,
+    path: str,
+    settings: TopicSettings = TopicSettings(),
+    vocabulary: DataFrame | None = None,
+) -> TopicModel:
+    """Fit a model over a saved vocabulary or the corpus's own, and save both in a new folder."""
+    if vocabulary is None:
+        vocabulary = corpus.vocabulary(settings.vocabulary_size)
+    model = TrainingSet.over(corpus, vocabulary).fit(settings)
     model.save(path)
     return model
 

@@ -16,7 +16,7 @@ from dwellmap.operators.corpus import Corpus
 from dwellmap.operators.engagement import engaged_views, interested_views
 from dwellmap.operators.log_entries import TRAINING_RANGE, LogDigest, digest_log
 from dwellmap.operators.numbering import decode_ids, dense_index, encode_ids
-from dwellmap.operators.segments import attach_cluster
+from dwellmap.operators.segments import AlignmentRule, attach_cluster
 from dwellmap.operators.text import TextCleaner
 from dwellmap.operators.topics import TopicSettings, TrainingSet
 from dwellmap.plans import publishing
@@ -118,11 +118,16 @@ def _fit_mixtures(corpus: Corpus, settings: TopicSettings) -> DataFrame:
 
 
 def _publish(
-    run: Run, reading: RecentReading, reads: DataFrame, mixtures: DataFrame, topic_count: int
+    run: Run,
+    reading: RecentReading,
+    reads: DataFrame,
+    mixtures: DataFrame,
+    topic_count: int,
+    rule: AlignmentRule,
 ) -> Report:
     """Store the mixtures, the changed clusters, and the cells and scores of the items read."""
     mixtures = materialize(mixtures, "mixtures")
-    assignments = publishing.assign_segments(run, mixtures, topic_count)
+    assignments = publishing.assign_segments(run, mixtures, topic_count, rule)
     cells = item_cluster_stats(attach_cluster(reads, assignments))
     segment_report, log_report, *_ = side_by_side(
         run.spark,
@@ -140,6 +145,7 @@ def train_segments(
     cleaner: TextCleaner,
     store: StateStore,
     settings: TopicSettings = TopicSettings(),
+    rule: AlignmentRule = AlignmentRule(),
 ) -> Snapshot | None:
     """Segment a cohort by the topics of its engaged reading; a run time is applied only once.
 
@@ -151,7 +157,7 @@ def train_segments(
     def train(run: Run) -> Report:
         corpus = _cohort_corpus(reading, reading.engaged, cohort, cleaner)
         mixtures = _fit_mixtures(corpus, settings)
-        return _publish(run, reading, corpus.reads, mixtures, settings.topic_count)
+        return _publish(run, reading, corpus.reads, mixtures, settings.topic_count, rule)
 
     return _train_once(store, timed_run_id("train", reading.run_time), train)
 
@@ -162,6 +168,7 @@ def train_segments_indexed(
     cleaner: TextCleaner,
     store: StateStore,
     settings: TopicSettings = TopicSettings(),
+    rule: AlignmentRule = AlignmentRule(),
 ) -> Snapshot | None:
     """Like ``train_segments``, but on all reads above their article's plain mean dwell.
 
@@ -184,7 +191,7 @@ def train_segments_indexed(
         )
         fitted = _fit_mixtures(numbered, settings).withColumnRenamed("device_id", "device_index")
         mixtures = decode_ids(fitted, devices)
-        return _publish(run, reading, corpus.reads, mixtures, settings.topic_count)
+        return _publish(run, reading, corpus.reads, mixtures, settings.topic_count, rule)
 
     return _train_once(store, timed_run_id("train-indexed", reading.run_time), train)
 

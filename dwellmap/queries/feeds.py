@@ -11,7 +11,8 @@ from dwellmap.sources.tables import Tables
 
 def top_articles_per_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's twenty best-scoring items."""
-    return feeds.top_articles(Tables(spark, folder).stored(ARTICLE_SCORES), SEGMENT_COUNT, length=20)
+    published = Tables(spark, folder).stored(ARTICLE_SCORES)
+    return feeds.top_articles(published, SEGMENT_COUNT, length=20)
 
 
 def reader_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dwellmap.queries.state_sql import SCORE_ENTRIES
 
 TOP_ARTICLES_PER_SEGMENT = f"""
 SELECT cluster_key::INT AS cluster_no,
-       (row_number() OVER (PARTITION BY cluster_key ORDER BY score DESC, item_id))::INT AS score_rank,
+       row_number() OVER (PARTITION BY cluster_key ORDER BY score DESC, item_id)::INT AS score_rank,
        item_id, score
 FROM ({SCORE_ENTRIES})
 WHERE regexp_full_match(cluster_key, '[0-9]') AND isfinite(score)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from dwellmap.operators import cells
 from dwellmap.operators.keyed import union_all
 from dwellmap.operators.scores import with_score
-from dwellmap.operators.segments import attach_cluster, resolve_clusters
 from dwellmap.operators.views import with_item_id
 from dwellmap.plans import experiments, scoring
-from dwellmap.queries.common import ARM_SEGMENTS, RUN_TIME, SEGMENT_COUNT
+from dwellmap.queries.common import ARM_SEGMENTS, RUN_TIME, SEGMENT_COUNT, recent_reading
 from dwellmap.runtime import scratch_folder, write_table
 from dwellmap.sources.state import ARTICLE_STATS, DEVICE_CLUSTERS, Snapshot
 from dwellmap.sources.tables import Tables
@@ -34,7 +33,16 @@ def score_articles_by_hash(spark: SparkSession, folder: str) -> DataFrame:
     """``score_articles`` with every reader placed by hash: the control for trained segments."""
     tables = Tables(spark, folder)
     settings = scoring.ScoringSettings(assignment="hash")
-    return _scored_cells(scoring.score_articles(tables.log, tables.trial_state(), RUN_TIME, settings))
+    state = scoring.score_articles(tables.log, tables.trial_state(), RUN_TIME, settings)
+    return _scored_cells(state)
+
+
+def score_eligible_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """``score_articles`` for eligible items only, so that no cells grow for what is not served."""
+    tables = Tables(spark, folder)
+    eligible = recent_reading(tables).articles()
+    state = scoring.score_articles(tables.log, tables.trial_state(), RUN_TIME, only_items=eligible)
+    return _scored_cells(state)
 
 
 def score_articles_cold_start(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,14 +81,14 @@ def backfill_scoring_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoring_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The health figures that a scoring run would report, without changing any cell."""
+    """The health figures that a scoring run would report, without changing any cell.
+
+    The number of views of each device is written beside them.
+    """
     tables = Tables(spark, folder)
-    views = scoring.digest_for_scoring(scoring.recent_lines(tables.log, RUN_TIME)).views()
-    clusters = tables.stored(DEVICE_CLUSTERS)
-    per_device = resolve_clusters(cells.views_per_device(views), clusters, SEGMENT_COUNT)
-    per_device = write_table(per_device, scratch_folder(spark, "views_per_device"))
-    hit_cells = cells.item_cluster_stats(attach_cluster(views, per_device))
-    return cells.batch_metrics(per_device, hit_cells, tables.stored(ARTICLE_STATS))
+    metrics, per_device = scoring.preview_run(tables.log, tables.trial_state(), RUN_TIME)
+    write_table(per_device, scratch_folder(spark, "views_per_device"))
+    return metrics
 
 
 def seed_stats_grid(spark: SparkSession, folder: str) -> DataFrame:

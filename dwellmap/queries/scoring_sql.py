@@ -1,5 +1,6 @@
 """DuckDB SQL for the queries that run the scorer."""
 
+from dwellmap.queries.catalog_sql import ELIGIBLE_ARTICLES
 from dwellmap.queries.common_sql import CLAMPED_DWELL, ITEM_ID, SCORE, half_even
 from dwellmap.queries.log_sql import READING_RUNS, RECENT_VIEWS, SCORED_ENTRIES
 from dwellmap.queries.segments_sql import placed
@@ -55,6 +56,10 @@ SCORE_ARTICLES = folded(placed(RECENT_VIEWS))
 
 SCORE_ARTICLES_BY_HASH = folded(placed(RECENT_VIEWS, use_store=False))
 
+SCORE_ELIGIBLE_ARTICLES = folded(
+    placed(f"SELECT * FROM ({RECENT_VIEWS}) SEMI JOIN ({ELIGIBLE_ARTICLES}) USING (item_id)")
+)
+
 SCORE_ARTICLES_COLD_START = f"""
 SELECT item_id, cluster_no, 6 + sum({CLAMPED_DWELL}) AS dwell_sum, 1 + count(*) AS view_count,
        dwell_sum / view_count AS score

@@ -31,6 +31,13 @@ def align_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return segments.align_clusters(*_topics_and_clusters(Tables(spark, folder)), SEGMENT_COUNT)
 
 
+def align_clusters_by_size(spark: SparkSession, folder: str) -> DataFrame:
+    """``align_clusters`` with the largest topics choosing first, so that no splinter robs one."""
+    topics, stored = _topics_and_clusters(Tables(spark, folder))
+    rule = segments.AlignmentRule(largest_first=True)
+    return segments.align_clusters(topics, stored, SEGMENT_COUNT, rule)
+
+
 def cluster_churn(spark: SparkSession, folder: str) -> DataFrame:
     """How many readers are new or change segment once the topics are renumbered."""
     topics, stored = _topics_and_clusters(Tables(spark, folder))

@@ -33,22 +33,33 @@ SELECT topic, cluster_no, topic_size, cluster_size, coalesce(devices, 0) AS shar
 FROM grid JOIN ({TOPIC_SIZES}) USING (topic) LEFT JOIN shared USING (topic, cluster_no)
 """
 
-ALIGN_CLUSTERS = f"""
-WITH RECURSIVE overlap AS ({CLUSTER_OVERLAP}), queue AS (
-    SELECT topic, topic_size, row_number() OVER (ORDER BY topic) AS turn,
-           ARRAY(
-               SELECT cluster_no FROM overlap WHERE overlap.topic = sizes.topic
-               ORDER BY overlap_pct DESC, cluster_no
-           ) || [topic] || range(10)::INT[] AS wishes
-    FROM ({TOPIC_SIZES}) AS sizes
-), turns(turn, taken) AS (
-    SELECT 0::BIGINT, []::INT[]
-    UNION ALL
-    SELECT queue.turn, list_append(taken, [w FOR w IN wishes IF NOT list_contains(taken, w)][1])
-    FROM turns JOIN queue ON queue.turn = turns.turn + 1
-), mapping AS (SELECT topic, taken[-1] AS cluster_no, topic_size FROM turns JOIN queue USING (turn))
-SELECT mapping.*, overlap_pct FROM mapping LEFT JOIN overlap USING (topic, cluster_no)
-"""
+
+def aligned(order: str) -> str:
+    """The cluster that each topic takes when the topics choose in the given order."""
+    return f"""
+    WITH RECURSIVE overlap AS ({CLUSTER_OVERLAP}), queue AS (
+        SELECT topic, topic_size, row_number() OVER (ORDER BY {order}) AS turn,
+               ARRAY(
+                   SELECT cluster_no FROM overlap WHERE overlap.topic = sizes.topic
+                   ORDER BY overlap_pct DESC, cluster_no
+               ) || [topic] || range(10)::INT[] AS wishes
+        FROM ({TOPIC_SIZES}) AS sizes
+    ), turns(turn, taken) AS (
+        SELECT 0::BIGINT, []::INT[]
+        UNION ALL
+        SELECT queue.turn,
+               list_append(taken, [w FOR w IN wishes IF NOT list_contains(taken, w)][1])
+        FROM turns JOIN queue ON queue.turn = turns.turn + 1
+    ), mapping AS (
+        SELECT topic, taken[-1] AS cluster_no, topic_size FROM turns JOIN queue USING (turn)
+    )
+    SELECT mapping.*, overlap_pct FROM mapping LEFT JOIN overlap USING (topic, cluster_no)
+    """
+
+
+ALIGN_CLUSTERS = aligned("topic")
+
+ALIGN_CLUSTERS_BY_SIZE = aligned("topic_size DESC, topic")
 
 REFRESH_SEGMENTS = f"""
 WITH compared AS (

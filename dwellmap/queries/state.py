@@ -1,10 +1,9 @@
 """Queries that look up, repair and export the stored state."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dwellmap.functions.ids import is_present
 from dwellmap.operators import scores
+from dwellmap.operators.segments import device_state
 from dwellmap.operators.vectors import vector_status_counts
 from dwellmap.operators.views import with_item_id
 from dwellmap.plans import exports, maintenance
@@ -46,12 +45,17 @@ def lookup_article_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.unpack_scores(tables.stored(ARTICLE_SCORES, with_item_id(tables.events.read())))
 
 
+def lookup_article_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored vectors of all items that events mention, however damaged."""
+    tables = Tables(spark, folder)
+    return tables.stored(ARTICLE_VECTORS, with_item_id(tables.events.read()))
+
+
 def lookup_device_state(spark: SparkSession, folder: str) -> DataFrame:
     """The stored vector and segment of every cohort member who has either."""
     tables = Tables(spark, folder)
-    members = tables.cohort_listings.where(is_present("device_id"))
-    vectors, clusters = tables.stored(DEVICE_VECTORS, members), tables.stored(DEVICE_CLUSTERS, members)
-    return vectors.join(clusters, "device_id", "full")
+    vectors, clusters = tables.stored(DEVICE_VECTORS), tables.stored(DEVICE_CLUSTERS)
+    return device_state(vectors, clusters, tables.cohort_listings)
 
 
 def init_device_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,8 @@ FROM ({SCORE_ENTRIES}) SEMI JOIN {READ_ITEMS} USING (item_id)
 WHERE regexp_full_match(cluster_key, '0|[1-9][0-9]{{0,8}}')
 """
 
+LOOKUP_ARTICLE_VECTORS = f"SELECT * FROM article_vectors SEMI JOIN {READ_ITEMS} USING (item_id)"
+
 LOOKUP_DEVICE_STATE = """
 SELECT device_id, vector, cluster_no, updated_at
 FROM device_vectors FULL JOIN device_clusters USING (device_id)
@@ -68,7 +70,8 @@ WITH vectors AS (
     SELECT key_kind, CASE
         WHEN vector IS NULL THEN 'missing'
         WHEN {FINITE_NUMBERS} < len(vector) THEN 'not_finite'
-        WHEN sqrt(coalesce(list_sum([x * x FOR x IN vector]), 0)) >= 10 * len(vector) THEN 'bad_norm'
+        WHEN vector = [] OR sqrt(list_sum([x * x FOR x IN vector])) >= 10 * len(vector)
+            THEN 'bad_norm'
         WHEN len(vector) != 20 THEN 'wrong_length'
         ELSE 'ok' END AS status, count(*) AS key_count
     FROM vectors

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.functions.dwell import dwell_weight
-from dwellmap.operators import corpus, segment_terms, text
+from dwellmap.operators import segment_terms, text
 from dwellmap.operators.audience import cohort_members
 from dwellmap.operators.catalog import item_texts
+from dwellmap.operators.corpus import Corpus
 from dwellmap.operators.keyed import join_per_key
+from dwellmap.plans.topics import save_vocabulary
 from dwellmap.queries.common import full_cleaner, light_cleaner, reader_corpus, recent_reading
-from dwellmap.runtime import scratch_folder, write_table
+from dwellmap.runtime import scratch_folder
 from dwellmap.sources.state import DEVICE_CLUSTERS
 from dwellmap.sources.tables import Tables
 
@@ -42,7 +44,7 @@ def training_documents(spark: SparkSession, folder: str) -> DataFrame:
     reading = recent_reading(tables)
     members = cohort_members(tables.cohort_listings).select("cohort", "device_id")
     reads = join_per_key(reading.engaged, members, "device_id")
-    documents = corpus.Corpus.build(reads, reading.articles(), full_cleaner(tables))
+    documents = Corpus.build(reads, reading.articles(), full_cleaner(tables))
     wordless = documents.wordless_devices("cohort").withColumn("term_count", F.lit(0))
     return documents.documents("cohort").unionByName(wordless, allowMissingColumns=True)
 
@@ -60,9 +62,7 @@ def dwell_weighted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The terms of all reader documents, numbered by frequency and saved for later runs."""
-    usage = segment_terms.term_usage(device_documents(spark, folder))
-    terms = corpus.fit_vocabulary(usage).select("term", "term_index", "total_count", "device_count")
-    return write_table(terms, scratch_folder(spark, "vocabulary"))
+    return save_vocabulary(reader_corpus(Tables(spark, folder)), scratch_folder(spark, "terms"))
 
 
 def device_count_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,7 +171,7 @@ WITH usage AS (
     GROUP BY ALL
 )
 SELECT cluster_no,
-       (row_number() OVER (PARTITION BY cluster_no ORDER BY term_count DESC, term))::INT AS term_rank,
+       row_number() OVER (PARTITION BY cluster_no ORDER BY term_count DESC, term)::INT AS term_rank,
        term, term_count, device_count,
        (term_count / sum(term_count) OVER (PARTITION BY cluster_no))
            / (sum(term_count) OVER (PARTITION BY term) / sum(term_count) OVER ()) AS lift

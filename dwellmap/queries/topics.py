@@ -59,7 +59,8 @@ def compare_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
 def heldout_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """How well the main cohort's 10 and 14 topics predict the reading of everybody else."""
     tables = Tables(spark, folder)
-    return topics.heldout_perplexity(reader_corpus(tables), tables.cohort(MAIN_COHORT), TOPIC_COUNTS)
+    corpus, cohort = reader_corpus(tables), tables.cohort(MAIN_COHORT)
+    return topics.heldout_perplexity(corpus, cohort, TOPIC_COUNTS)
 
 
 def update_topics_daily(spark: SparkSession, folder: str) -> DataFrame:

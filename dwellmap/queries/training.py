@@ -36,7 +36,10 @@ def train_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The main cohort's mixtures and stable segments after a retraining, and who changed."""
     tables = Tables(spark, folder)
     run = training.train_segments(
-        recent_reading(tables), tables.cohort(MAIN_COHORT), full_cleaner(tables), tables.trial_state()
+        recent_reading(tables),
+        tables.cohort(MAIN_COHORT),
+        full_cleaner(tables),
+        tables.trial_state(),
     )
     changed = "outcome != 'same' AS changed"
     return _assignments(spark, run).selectExpr("device_id", *_MODEL_COLUMNS, changed)

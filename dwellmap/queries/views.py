@@ -28,6 +28,11 @@ def returning_reader_views(spark: SparkSession, folder: str) -> DataFrame:
     return filters.filter_dwell_outliers(recent_reading(Tables(spark, folder)).returning_views())
 
 
+def head_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten engaged training views in id order: a look at the input before a long fit."""
+    return views.head_views(recent_reading(Tables(spark, folder)).engaged, count=10)
+
+
 def rated_views(spark: SparkSession, folder: str) -> DataFrame:
     """An implicit rating of up to 5 per reader and item, from the time on its card."""
     return views.rated_views(Tables(spark, folder).events.read())

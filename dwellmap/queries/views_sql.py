@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries that reduce events to views."""
 
 from dwellmap.queries.catalog_sql import eligible_versions
-from dwellmap.queries.common_sql import ALL_VIEWS, DEVICE_HASH, READS, RUN_TIME
+from dwellmap.queries.common_sql import ALL_VIEWS, DEVICE_HASH, READS, RUN_TIME, engaged
 from dwellmap.queries.log_sql import TRAINED_ENTRIES
 
 HISTORY_READS = f"""
@@ -36,6 +36,10 @@ WHERE dwell < 58 AND device_id IN (
 )
 """
 
+HEAD_VIEWS = f"""
+SELECT device_id, item_id, dwell FROM ({engaged(TRAINING_VIEWS)}) ORDER BY ALL LIMIT 10
+"""
+
 RATED_VIEWS = """
 SELECT device_id, coalesce(left(hash_id, -2), '') AS item_id,
        max(least(short_time, 20) / 4) AS rating

@@ -17,7 +17,7 @@ Manifest = dict[str, Any]
 
 
 class ConcurrentRunError(RuntimeError):
-    """Another run committed after this one had started; run this one again."""
+    """Another run got in the way of this one, which has changed nothing and can be repeated."""
 
 
 @dataclass(frozen=True)

@@ -3,11 +3,15 @@
 A run writes only the rows that it changes, as a patch in a folder of its own, and publishes all
 its patches with one manifest. So cells and scores always change together, a failed run changes
 nothing, and a run that has finished is not applied again.
+
+Runs may overlap, as a long training and the scorer do. A run is refused only if a table that it
+read has changed since it began.
 """
 
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -19,7 +23,7 @@ from dwellmap import filesystem
 from dwellmap.functions.times import as_utc
 from dwellmap.operators.keyed import apply_patches, lookup
 from dwellmap.runtime import write_table
-from dwellmap.sources.commits import CommitLog, Manifest
+from dwellmap.sources.commits import CommitLog, ConcurrentRunError, Manifest
 
 logger = logging.getLogger(__name__)
 
@@ -107,6 +111,15 @@ class Snapshot:
 class Run(Snapshot):
     """A run in progress. It reads its own writes; nobody else does until it has finished."""
 
+    def __init__(self, spark: SparkSession, manifest: Manifest):
+        super().__init__(spark, manifest)
+        self._began_with = dict(manifest["tables"])
+        self._has_read: set[str] = set()
+
+    def read(self, table: StateTable, keys: DataFrame | None = None) -> DataFrame:
+        self._has_read.add(table.name)
+        return super().read(table, keys)
+
     def keep(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write one of the run's outputs and return the written table."""
         written = write_table(frame, self.path(name), partition_by)
@@ -135,6 +148,17 @@ class Run(Snapshot):
         """Make an existing Parquet table the content of ``table``. It is read, never changed."""
         self.manifest["tables"][table.name] = [filesystem.qualify(self.spark, path)]
 
+    def on_top_of(self, latest: Manifest) -> Manifest:
+        """The run's manifest, with its patches after those that others have published meanwhile."""
+        tables = dict(self.manifest["tables"])
+        for name, folders in latest.get("tables", {}).items():
+            before = self._began_with.get(name, [])
+            if folders != before:
+                if name in self._has_read:
+                    raise ConcurrentRunError(f"Another run changed {name} after this one read it")
+                tables[name] = folders + tables.get(name, [])[len(before) :]
+        return self.manifest | {"tables": tables}
+
     @staticmethod
     def _conform(table: StateTable, frame: DataFrame) -> DataFrame:
         definitions = (definition.split(maxsplit=1) for definition in table.columns)
@@ -168,14 +192,20 @@ class StateStore:
 
         self.run_once("adopt", adopt_all)
 
+    def finished(self, run_id: str) -> Snapshot | None:
+        """The state right after a run, or None if that run has not been applied."""
+        latest = self.latest()
+        if not self._has_run(run_id, latest.manifest):
+            return None
+        if run_id in latest.manifest["run_ids"]:
+            return latest
+        receipt = filesystem.read_text(self.spark, self._receipt(run_id))
+        return Snapshot(self.spark, json.loads(receipt))
+
     def unfinished(self, run_ids: Sequence[str]) -> list[str]:
         """Those of the given runs that have not been applied."""
-        newest = self._commits.latest()[1].get("run_ids", [])
-        return [
-            run_id
-            for run_id in run_ids
-            if run_id not in newest and not filesystem.exists(self.spark, self._receipt(run_id))
-        ]
+        latest = self.latest().manifest
+        return [run_id for run_id in run_ids if not self._has_run(run_id, latest)]
 
     def run_once(
         self, run_id: str, work: Callable[[Run], Report | None], also_covers: Sequence[str] = ()
@@ -185,30 +215,36 @@ class StateStore:
         Either way, the result is the state right after that run. ``also_covers`` names further
         runs whose work this one includes.
         """
-        version, latest = self._commits.latest()
-        if run_id in latest.get("run_ids", []):
-            return Snapshot(self.spark, latest)
-        if filesystem.exists(self.spark, self._receipt(run_id)):
-            receipt = filesystem.read_text(self.spark, self._receipt(run_id))
-            return Snapshot(self.spark, json.loads(receipt))
-
-        manifest = {
+        if earlier := self.finished(run_id):
+            return earlier
+        draft = {
             "run_ids": [run_id, *also_covers],
             "folder": f"{self.root}/runs/{filesystem.unique_name(run_id)}",
-            "tables": dict(latest.get("tables", {})),
+            "tables": self.latest().manifest.get("tables", {}),
             "outputs": {},
         }
-        manifest["report"] = work(Run(self.spark, manifest)) or {}
-        self._file_receipts(latest)
+        run = Run(self.spark, draft)
+        draft["report"] = work(run) or {}
+        published = self._publish(run)
+        logger.info("Finished %s in %s: %s", run_id, self.root, published.report)
+        return published
+
+    def _publish(self, run: Run) -> Snapshot:
+        version, latest = self._commits.latest()
+        for run_id in run.manifest["run_ids"]:
+            if self._has_run(run_id, latest):
+                raise ConcurrentRunError(f"Another attempt at {run_id} finished first")
+        manifest = run.on_top_of(latest)
+        # Receipts keep a manifest findable by its run ids once a newer one has taken its place.
+        for run_id in latest.get("run_ids", []):
+            with suppress(FileExistsError):
+                filesystem.publish_text(self.spark, self._receipt(run_id), json.dumps(latest))
         self._commits.append(version, manifest)
-        logger.info("Finished %s in %s: %s", run_id, self.root, manifest["report"])
         return Snapshot(self.spark, manifest)
 
-    def _file_receipts(self, manifest: Manifest) -> None:
-        """Keep a manifest findable by its run ids before a newer one takes its place."""
-        for run_id in manifest.get("run_ids", []):
-            if not filesystem.exists(self.spark, self._receipt(run_id)):
-                filesystem.publish_text(self.spark, self._receipt(run_id), json.dumps(manifest))
+    def _has_run(self, run_id: str, latest: Manifest) -> bool:
+        is_latest = run_id in latest.get("run_ids", [])
+        return is_latest or filesystem.exists(self.spark, self._receipt(run_id))
 
     def _receipt(self, run_id: str) -> str:
         return f"{self.root}/finished/{run_id}.json"

@@ -1,7 +1,5 @@
 """A folder that holds all of the app's tables, as an analyst would receive them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +13,14 @@ from dwellmap.sources.catalog import (
     read_stop_words,
 )
 from dwellmap.sources.cohorts import cohort_path, read_cohort
-from dwellmap.sources.events import EventFolders, EventSource, EventTable, RoutedEvents
+from dwellmap.sources.events import EventFolders, EventSource, EventTable
 from dwellmap.sources.raw_log import LogFolders, LogSource, LogTable
 from dwellmap.sources.state import SERVING_TABLES, StateStore, StateTable
 
 
-def open_events(spark: SparkSession, path: str, records_app: bool = True) -> EventTable | EventFolders:
+def open_events(
+    spark: SparkSession, path: str, records_app: bool = True
+) -> EventTable | EventFolders:
     """The events at a path: one table if it ends in ``.parquet``, else dated folders."""
     if path.endswith(".parquet"):
         return EventTable(spark, path, records_app)
@@ -76,10 +76,6 @@ class Tables:
     def cohort_listings(self) -> DataFrame:
         return self.spark.read.schema(schemas.COHORT_LISTINGS).parquet(self.path("cohort_devices"))
 
-    def history(self, cutover: date) -> EventSource:
-        """The events of both storage roots, with the legacy one serving the days before cutover."""
-        return RoutedEvents(self.legacy_events, self.events, cutover)
-
     def stop_words(self, list_name: str) -> DataFrame:
         """The words of one stop list."""
         return read_stop_words(self.spark, self.path("stop_words"), list_name)

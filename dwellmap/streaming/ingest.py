@@ -31,7 +31,9 @@ class EventIngest(StreamJob):
 
     def events(self) -> DataFrame:
         """The valid dwell events written so far."""
-        return self._read("events").select("folder_hour", "device_id", "hash_id", "item_id", "dwell")
+        return self._read("events").select(
+            "folder_hour", "device_id", "hash_id", "item_id", "dwell"
+        )
 
     def quarantine(self) -> DataFrame:
         """The faulty lines and entries written so far, each with its reason as ``outcome``."""
@@ -46,5 +48,7 @@ class EventIngest(StreamJob):
     def _writers(self) -> list[DataStreamWriter]:
         writer = self._rows.writeStream.format("parquet").partitionBy("kind", "day")
         return [
-            writer.options(path=f"{self.folder}/rows", checkpointLocation=f"{self.folder}/checkpoint")
+            writer.options(
+                path=f"{self.folder}/rows", checkpointLocation=f"{self.folder}/checkpoint"
+            )
         ]

@@ -42,7 +42,7 @@ class ArticleScores(UpsertJob):
     """Keeps cells and scores current from the arriving log, counting each hourly view once.
 
     Scores are stamped with the landing time of their batch's newest file. Each batch reports its
-    ``line_count`` and its ``late_lines``. Views are forgotten once their hour can get no more lines.
+    ``line_count`` and its ``late_lines``. Views are forgotten once their hour has closed.
     """
 
     name = "stream-scores"

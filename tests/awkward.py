@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
 from tests.samples import INF, NAN, RUN_TIME, article, entry, log_row, write_tables
@@ -24,8 +25,11 @@ HASH_IDS = [
 ]
 ITEMS = sorted({hash_id.split("-")[0] for hash_id in HASH_IDS} | {"abc-", "stale"})
 
-EDGE_DWELLS = [None, NAN, INF, -INF, -40.0, -1.0, -0.0, 0.0, 1.0, 8.0, 30.0, 58.0, 60.0, 100.0, 900.0]
-LOGGED_DWELLS = [None, True, "", "n/a", "NaN", "7.5", "1e1", -7, -1, -0.875, 0, 31, 100.875, 101, [1]]
+EDGE_DWELLS = [None, NAN, INF, -INF, -40, -1, -0.0, 0, 1, 8, 30, 58, 60, 100, 900]
+LOGGED_DWELLS = [
+    *(None, True, "", "n/a", "NaN", "7.5", "1e1"),
+    *(-7, -1, -0.875, 0, 31, 100.875, 101, [1]),
+]
 CLOCKS = [
     *(None, 0, -1, 14_999_999_999, 15_000_000_000, 1_562_900_000, 1_562_900_000_000_000),
     *(1_562_673_600_000, 1_562_673_600_001, 1_562_932_799_999, 1_562_932_800_000),
@@ -39,7 +43,7 @@ WORDS = (
     "The of don't It's WELL-known $5 “ok” naïve ÉCOLE caresses ponies agreed hopping filing skies"
     " relational generalizations controlling mice geese yyyed byyed toying समाचार 🎉 ... a1 is"
 ).split()
-GAPS = [" ", " ", "  ", "\t", "\r\n", " ", " ", "　", "\u0085", "​"]
+GAPS = [" ", " ", "  ", "\t", "\r\n", "\u00a0", "\u2009", "\u3000", "\u0085", "\u200b"]
 BROKEN_LINES = [
     *("", "  ", "not json", "7", "null", "[]", "{}", '{"batch":null}', '{"batch":[]}'),
     *('{"batch":"retry"}', '{"batch":[null]}', '{"Batch":[{}]}', '{"batch":[{}]} trailing'),
@@ -125,7 +129,8 @@ def awkward_tables(folder: Path, seed: int = 0) -> str:
         "tenant": "en",
         "folder_day": date(2019, 7, 10),
     }
-    listed = [(chance.choice([None, *DEVICES]), chance.choice(["a", "b", "c/d e"])) for _ in range(70)]
+    cohorts = ["a", "b", "c/d e"]
+    listed = [(chance.choice([None, *DEVICES]), chance.choice(cohorts)) for _ in range(70)]
     return write_tables(
         folder,
         dwell_events=[*_events(chance, 4000), wordless_reader],
@@ -145,12 +150,12 @@ def awkward_tables(folder: Path, seed: int = 0) -> str:
             for cluster_no in chance.sample(range(-1, 15), chance.choice([1, 5, 12]))
         ],
         article_scores=[
-            (item, [(key, chance.choice([None, *sums])) for key in chance.sample(keys, size)], stamp)
+            (item, [(k, chance.choice([None, *sums])) for k in chance.sample(keys, size)], stamp)
             for keys in [["0", "1", "9", "10", "-1", "01", "x", "", "1\n", "٣", "2147483647"]]
             for item in ITEMS[2:]
             for size in [chance.choice([0, 8, 11])]
         ],
-        stop_words=[(word, name) for word in ("the", "of", "of", "don't") for name in ("basic", "wide")]
+        stop_words=list(product(("the", "of", "of", "don't"), ("basic", "wide")))
         + [("is", "wide")],
         lemma_forms=[
             *(("mice", "mouse"), ("mice", "mouse"), ("gees", "goose"), ("gees", "gus")),

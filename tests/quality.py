@@ -32,7 +32,8 @@ def assert_topics_separate(counts: pd.DataFrame, topics: Mapping[str, int]) -> N
     labels = np.array([topics[document] for document in counts.index])
     together = labels[:, None] == labels
     assert len(set(labels)) >= 3
-    assert cosines[together & ~np.eye(len(labels), dtype=bool)].mean() >= 2 * cosines[~together].mean()
+    within = cosines[together & ~np.eye(len(labels), dtype=bool)].mean()
+    assert within >= 2 * cosines[~together].mean()
 
 
 def assert_greedy_mapping(

@@ -93,7 +93,8 @@ def article(hash_id: str, title: str | None, content: str | None = None, **chang
 
 def entry(device, hash_id, dwell, name="TimeSpent-Front") -> dict:
     """An element of a log line's batch."""
-    return {"event": name, "properties": {"deviceId": device, "hashId": hash_id, "timeSpent": dwell}}
+    properties = {"deviceId": device, "hashId": hash_id, "timeSpent": dwell}
+    return {"event": name, "properties": properties}
 
 
 def batch(*reads: tuple) -> str:

@@ -50,7 +50,9 @@ def test_json_without_a_filled_batch_array_gives_no_entry(spark):
     assert_rows(faults(spark, lines), [(line, "no_batch") for line in lines])
 
 
-@pytest.mark.parametrize("odd", ["null", "1", '""', f"[{SOUND}]", json.dumps(SOUND), '{"properties":5}'])
+@pytest.mark.parametrize(
+    "odd", ["null", "1", '""', f"[{SOUND}]", json.dumps(SOUND), '{"properties":5}']
+)
 def test_an_element_of_the_wrong_type_spares_its_neighbours(spark, odd):
     rows = parsed(spark, f'{{"batch":[{SOUND},{odd},{SOUND}]}}')
     assert_rows(rows, [SOUND_ROW, NULL_ROW, SOUND_ROW])

@@ -38,7 +38,8 @@ def log(spark, tmp_path) -> LogFolders:
 @pytest.fixture
 def filled(store) -> StateStore:
     put(store, DEVICE_CLUSTERS, [("zero", 0, EARLIER), ("one", 1, EARLIER)])
-    put(store, ARTICLE_STATS, [("a", 0, 20, 2), ("a", 1, NAN, 5), ("a", 7, -2, 2), SCORED_CELLS[-1]])
+    cells = [("a", 0, 20, 2), ("a", 1, NAN, 5), ("a", 7, -2, 2), ("unread", 0, NAN, 4)]
+    put(store, ARTICLE_STATS, cells)
     put(store, ARTICLE_SCORES, [("a", {"9": 1.0}, EARLIER), ("unread", {"0": 2.0}, EARLIER)])
     return store
 

@@ -19,7 +19,7 @@ def align(spark, topics: dict, stored: dict, topic_count: int = 4, **options) ->
         frame(spark, "device_id string, topic int", topics.items()),
         frame(spark, "device_id string, cluster_no int", stored.items()),
         topic_count,
-        **options,
+        segments.AlignmentRule(**options),
     )
     return {row.topic: row.cluster_no for row in mapping.collect()}
 
@@ -38,6 +38,12 @@ def test_a_topic_whose_own_number_is_taken_gets_the_lowest_free_one(spark):
     assert align(spark, topics, stored, merge_collisions=True) == {0: 1, 1: 1}
 
 
+def test_a_splinter_topic_can_be_made_to_choose_last(spark):
+    topics, stored = {"a": 0, "b": 1, "c": 1, "d": 1}, dict.fromkeys("abcd", 7)
+    assert align(spark, topics, stored) == {0: 7, 1: 1}
+    assert align(spark, topics, stored, largest_first=True) == {0: 0, 1: 7}
+
+
 def test_the_last_topic_finds_a_cluster_among_more_clusters_than_topics(spark):
     stored = {f"gone{number}": number for number in range(20, 40)}
     assert align(spark, dict(zip("abcd", range(4))), stored) == {0: 20, 1: 21, 2: 22, 3: 23}
@@ -82,3 +88,12 @@ def test_an_unusable_stored_cluster_falls_back_to_the_hash(spark):
         clusters = frame(spark, "device_id string, cluster_no int", [("dev-1", stored)])
         assert_rows(segments.resolve_clusters(device, clusters, 10), [("dev-1", *expected)])
     assert_rows(segments.resolve_clusters(device, None, 10), [("dev-1", 3, False)])
+
+
+def test_without_a_device_list_all_stored_state_is_returned(spark):
+    vectors = frame(spark, DEVICE_VECTORS.schema, [("a", [1]), ("b", None)])
+    clusters = frame(spark, DEVICE_CLUSTERS.schema, [("b", 3, RUN_TIME), ("", 4, RUN_TIME)])
+    assert_rows(
+        segments.device_state(vectors, clusters),
+        [("a", [1], None, None), ("b", None, 3, RUN_TIME), ("", None, 4, RUN_TIME)],
+    )

@@ -138,7 +138,8 @@ def test_cohorts_are_loaded_verbatim_and_saved_without_repeats(spark, tmp_path):
     listing.write_text(',deviceId\n0,d1\n1,d1\n2, d1 \n3,"x, ""y"""\n4,\n5,007\n')
     write_cohort(read_cohort(spark, str(listing)).where("device_id = 'd1'"), str(tmp_path / "b"))
 
-    members = cohorts.load_cohorts(spark, {"a": str(listing), "b": str(tmp_path / "b")}, str(tmp_path))
+    lists = {"a": str(listing), "b": str(tmp_path / "b")}
+    members = cohorts.load_cohorts(spark, lists, str(tmp_path))
 
     only_in_a = [" d1 ", 'x, "y"', "007"]
     in_both = [("a", "d1", 2, True), ("b", "d1", 1, True)]

@@ -57,7 +57,7 @@ def test_a_failed_write_fails_the_run_and_publishes_none_of_it(spark, store):
 
     def work(run):
         run.upsert(ARTICLE_STATS, frame(spark, ARTICLE_STATS.schema, [("a", 0, 99, 9)]))
-        failing = spark.range(1).selectExpr("raise_error('made-up fault') AS item_id", "NULL vector")
+        failing = spark.range(1).selectExpr("raise_error('made-up fault') item_id", "NULL vector")
         run.upsert(ARTICLE_VECTORS, failing)
 
     with pytest.raises(Exception, match="made-up fault"):
@@ -66,12 +66,32 @@ def test_a_failed_write_fails_the_run_and_publishes_none_of_it(spark, store):
     assert store.unfinished(["doomed"]) == ["doomed"]
 
 
-def test_of_two_overlapping_runs_the_slower_is_refused(store):
-    with pytest.raises(ConcurrentRunError):
-        store.run_once("slow", lambda run: put(store, DEVICE_VECTORS, [("a", [1])]))
+def test_a_run_is_refused_if_what_it_read_has_changed(store):
+    def slow(run):
+        run.upsert(DEVICE_VECTORS, run.read(DEVICE_VECTORS))
+        put(store, DEVICE_VECTORS, [("a", [1])])
+
+    with pytest.raises(ConcurrentRunError, match="device_vectors"):
+        store.run_once("slow", slow)
     assert_rows(store.read(DEVICE_VECTORS), [("a", [1])])
 
 
+def test_a_run_lands_on_top_of_changes_that_it_did_not_read(spark, store):
+    def slow(run):
+        run.read(DEVICE_CLUSTERS)
+        run.upsert(ARTICLE_STATS, frame(spark, ARTICLE_STATS.schema, [("a", 0, 3, 3)]))
+        put(store, ARTICLE_STATS, [("a", 0, 2, 2), ("b", 0, 2, 2)], "quick")
+
+    put(store, ARTICLE_STATS, [(item, 0, 1, 1) for item in "abc"])
+    store.run_once("slow", slow)
+    assert_rows(store.read(ARTICLE_STATS), [("a", 0, 3, 3), ("b", 0, 2, 2), ("c", 0, 1, 1)])
+
+
+def test_of_two_attempts_at_one_run_only_the_first_to_finish_counts(store):
+    with pytest.raises(ConcurrentRunError, match="finished first"):
+        store.run_once("twin", lambda run: put(store, DEVICE_VECTORS, [("a", [1])], "twin"))
+
+
 def test_patches_are_folded_together_before_they_pile_up(spark, store):
     def write(run, number):
         rows = frame(spark, DEVICE_VECTORS.schema, [("shared", [number]), (str(number), [number])])

@@ -72,7 +72,9 @@ def test_an_hourly_view_is_written_once_when_its_hour_closes(land, tmp_path):
 def test_sliding_windows_count_a_reader_once_and_stop_at_midnight(land, tmp_path):
     folder = str(tmp_path / "windows")
     windows.SlidingDwell(land(log_row(batch(("a", "k-1", 90)), -2)), folder).catch_up()
-    lines = land(log_row(batch(("a", "k-1", 4), ("b", "k-1", 10)), -1), log_row(batch(("a", "k-1", 8)), 0))
+    lines = land(
+        log_row(batch(("a", "k-1", 4), ("b", "k-1", 10)), -1), log_row(batch(("a", "k-1", 8)), 0)
+    )
     job = windows.SlidingDwell(lines, folder)
     job.close_through(at(0))
     after_midnight = [(at(hour), "k", 1, 8) for hour in (0, 1, 2)]
@@ -117,7 +119,8 @@ def test_a_lesser_version_never_replaces_a_greater_one(spark, store, tmp_path):
     def job(name, *rows):
         write_rows(tmp_path / f"catalog/{name}.parquet", "articles", rows)
         articles = stream_catalog(spark, str(tmp_path / "catalog"), files_per_batch=1)
-        return upserts.ArticleWords(articles, store, StopList(frame(spark, "word string", [("the",)])))
+        stop_list = StopList(frame(spark, "word string", [("the",)]))
+        return upserts.ArticleWords(articles, store, stop_list)
 
     job("first", article("k-2", "The Second", "try"), article("m-1", "old")).catch_up()
     with stopped_at_commit(1):

@@ -37,7 +37,7 @@ def test_known_stems(spark):
 
 def test_every_suffix_on_every_shape_of_stem(spark, tmp_path):
     suffixes = ["", *(row[1] for row in sql_rows(str(tmp_path), STEM_RULES))]
-    stems = ["", *"a y by ay yy byy ayy hop how hopp fall tr tree oat troubl privat orreris".split()]
+    stems = ",a,y,by,ay,yy,byy,ayy,hop,how,hopp,fall,tr,tree,oat,troubl,privat,orreris".split(",")
     text = " ".join(a + b + c for a in stems for b in suffixes for c in ("", "s", "ed", "ly"))
     folder = write_tables(tmp_path, articles=[article("k-1", text)])
     assert assert_matches_sql(stem_dictionary(spark, folder), STEM_DICTIONARY, folder) > 3000

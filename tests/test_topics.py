@@ -105,7 +105,7 @@ def test_a_seed_gives_the_same_model_whatever_the_layout(corpus):
     assert_rows(first.drop("term_rank"), second.drop("term_rank"))
 
 
-def test_a_saved_model_places_unseen_readers_and_articles(spark, planted, corpus, model_path, store):
+def test_a_saved_model_places_new_readers_and_articles(spark, planted, corpus, model_path, store):
     tables = Tables(spark, planted)
     put(store, ARTICLE_VECTORS, [("other", [1.0]), ("s0n0", [1.0])])
     others = corpus.outside_cohort(tables.cohort("b"))
@@ -194,7 +194,8 @@ def test_an_update_fades_old_counts_and_puts_new_words_in_their_topic(spark):
     faded = np.array([[50.0, 0], [0, 50], [0, 0]])
     term_means = np.exp(np.vectorize(slope_of_log_gamma)(faded + TopicSettings.term_prior))
     expected = faded + split_among_two_topics(term_means, [9, 0, 1])
-    assert dict(updated.collect()) == dict(zip(["goal", "vote", "var"], map(pytest.approx, expected)))
+    by_term = dict(zip(["goal", "vote", "var"], map(pytest.approx, expected)))
+    assert dict(updated.collect()) == by_term
     assert expected.round().tolist() == [[59, 0], [0, 50], [1, 0]]
 
 

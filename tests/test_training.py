@@ -98,7 +98,10 @@ def test_training_stores_vectors_clusters_cells_and_scores(tables, store):
     assert_rows(store.read(DEVICE_VECTORS), [("other", [1.0]), *vectors])
     assert_rows(
         store.read(DEVICE_CLUSTERS),
-        [(r.device_id, r.cluster_no, EARLIER if r.outcome == "same" else RUN_TIME) for r in assigned],
+        [
+            (row.device_id, row.cluster_no, EARLIER if row.outcome == "same" else RUN_TIME)
+            for row in assigned
+        ],
     )
     totals = store.read(ARTICLE_STATS).agg(F.sum("dwell_sum"), F.sum("view_count"))
     assert_rows(totals, [(5 + 60 * 6 * 60.0, 5 + 60 * 6)])

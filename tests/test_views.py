@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from hypothesis import given
@@ -150,18 +150,18 @@ def test_too_few_candidates_are_all_added(spark, tmp_path):
     assert_rows(read_cohort(spark, path), [("free",)])
 
 
-@given(st.lists(st.sets(st.integers(0, 11)), min_size=8, max_size=8))
-def test_a_feed_is_the_best_of_what_is_unread(spark, read):
-    read = [*read, set(range(12)), set(range(10)), set()]
-    scores = [(f"i{n:02}", {"0": float(-(n // 2))}, RUN_TIME) for n in range(12)]
+@given(st.lists(st.sets(st.integers(0, 39)), min_size=20, max_size=20))
+def test_a_feed_is_the_best_of_what_is_unread(spark, unread):
+    unread = dict(enumerate([*unread, set(), {39}, {11, 12, 36}, set(range(40))]))
+    scores = [(f"i{n:02}", {"0": float(-(n // 2))}, RUN_TIME) for n in range(40)]
     scores = frame(spark, ARTICLE_SCORES.schema, scores)
-    clusters = frame(spark, "device_id string, cluster_no int", [(str(d), 0) for d in range(11)])
-    reads = [(str(device), f"i{n:02}", 1) for device, items in enumerate(read) for n in items]
+    clusters = frame(spark, "device_id string, cluster_no int", [(str(d), 0) for d in unread])
+    reads = [(str(d), f"i{n:02}", 1) for d in unread for n in range(40) if n not in unread[d]]
     feed = reader_feed(clusters, scores, scores, frame(spark, VIEWS, reads * 2), length=3)
     expected = [
         (str(device), rank, f"i{n:02}")
-        for device, items in enumerate(read)
-        for rank, n in enumerate(sorted(set(range(12)) - items)[:3], start=1)
+        for device, items in unread.items()
+        for rank, n in enumerate(sorted(items)[:3], start=1)
     ]
     assert_rows(feed.select("device_id", "feed_rank", "item_id"), expected)
 
@@ -190,7 +190,7 @@ def test_active_readers_are_close_to_the_exact_counts(spark, folder):
     for span in (1, 7, 14):
         exact = {
             (day, cluster): len(
-                set().union(*(seen[d, c] for d, c in seen if c == cluster and 0 <= (day - d).days < span))
+                set().union(*(seen.get((day - timedelta(age), cluster), ()) for age in range(span)))
             )
             for day, cluster in seen
         }
