@@ -1,4 +1,8 @@
-"""The command line: one subcommand for each job."""
+"""The command line: one subcommand for each job.
+
+Every public function of the command modules is a subcommand. It opens its inputs, runs a job and
+returns a report. Its parameters after the session are its options, as described in ``options``.
+"""
 
 import argparse
 import inspect
@@ -6,16 +10,19 @@ import json
 import logging
 from collections.abc import Sequence
 
-from dwellmap.cli.commands import COMMANDS
+from dwellmap.cli import data, scoring, state, streams, topics, training
 from dwellmap.cli.options import OPTIONS
+from dwellmap.discovery import public_functions
 from dwellmap.runtime import build_session
 
+COMMANDS = public_functions(training, scoring, state, topics, data, streams)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per function in ``COMMANDS``, with an option for each of its parameters."""
     parser = argparse.ArgumentParser("dwellmap", description="Reader segments and article scores.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
-    for command in COMMANDS:
+    for command in COMMANDS.values():
         name = command.__name__.replace("_", "-")
         subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subcommand.set_defaults(command=command)

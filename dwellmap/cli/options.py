@@ -1,10 +1,17 @@
 """How each command-line option is parsed and described. All times are in UTC."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from typing import Any
 
+from dwellmap.operators.topics import TopicSettings
 from dwellmap.queries import all_queries
 
+SEGMENTS = TopicSettings.topic_count
+
+# The values of an option that takes several parts and may be repeated.
+Groups = Sequence[Sequence[str]]
+
 
 def _path(description: str) -> dict[str, Any]:
     return {"metavar": "PATH", "help": description}

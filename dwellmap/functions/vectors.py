@@ -10,6 +10,16 @@ from dwellmap.functions.base import ColumnOrName, column, is_finite
 NORM_LIMIT_PER_NUMBER = 10
 
 
+def vector_sum(vector: ColumnOrName) -> Column:
+    """The sum of a vector's numbers."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, number: total + number)
+
+
+def dot_product(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The inner product of two vectors of equal length."""
+    return vector_sum(F.zip_with(left, right, lambda a, b: a * b))
+
+
 def all_finite(vector: ColumnOrName) -> Column:
     """True if no number is null, NaN or infinite; null for a null vector."""
     return F.forall(vector, lambda number: number.isNotNull() & is_finite(number))
@@ -17,8 +27,7 @@ def all_finite(vector: ColumnOrName) -> Column:
 
 def has_sound_norm(vector: ColumnOrName) -> Column:
     """True if the norm is below the limit for the vector's length, which no empty vector is."""
-    squares = F.aggregate(vector, F.lit(0.0), lambda total, number: total + number * number)
-    return F.sqrt(squares) < F.array_size(vector) * NORM_LIMIT_PER_NUMBER
+    return F.sqrt(dot_product(vector, vector)) < F.array_size(vector) * NORM_LIMIT_PER_NUMBER
 
 
 def vector_is_healthy(vector: ColumnOrName) -> Column:

@@ -19,7 +19,7 @@ from dwellmap.functions.times import (
 )
 from dwellmap.operators import filters
 from dwellmap.operators.engagement import dwell_totals
-from dwellmap.operators.views import event_views
+from dwellmap.operators.views import event_views, restrict_to_cohort
 
 
 def slice_dwell(
@@ -60,8 +60,9 @@ def cohort_members(listings: DataFrame) -> DataFrame:
 def compare_cohorts(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Each cohort's daily audience, and the mean and spread of its readers' clamped dwell."""
     views = event_views(events, "folder_day").withColumn("dwell", clamp_dwell("dwell"))
+    # Spark moves the restriction down to the scan when the cohorts are small, unlike the join.
     return (
-        dwell_totals(views, "device_id", "folder_day")
+        restrict_to_cohort(dwell_totals(views, "device_id", "folder_day"), listings)
         .join(cohort_members(listings), "device_id")
         .groupBy("cohort", "folder_day")
         .agg(

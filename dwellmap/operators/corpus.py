@@ -1,13 +1,12 @@
 """Reader documents: the words of the articles that a device engaged with, as counts."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.operators.catalog import item_texts
-from dwellmap.operators.keyed import join_per_key
+from dwellmap.operators.keyed import join_per_key, union_all
 from dwellmap.operators.numbering import number_rows
 from dwellmap.operators.text import TextCleaner
 from dwellmap.operators.views import (
@@ -22,7 +21,13 @@ from dwellmap.runtime import materialize
 VOCABULARY_SIZE = 262_144
 
 # A device with more reads than this is too heavy to have its document counted in one task.
-HEAVY_READS = 2_000
+HEAVY_READS = 1_000
+
+
+def clean_items(catalog: DataFrame, cleaner: TextCleaner) -> DataFrame:
+    """The ``tokens`` of each item's latest version, computed now."""
+    tokens = cleaner.item_tokens(item_texts(catalog))
+    return materialize(tokens.select("item_id", "tokens"), "tokens")
 
 
 def fit_vocabulary(term_totals: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -42,28 +47,55 @@ def count_terms(texts: DataFrame, *key: str, weight: Column | None = None) -> Da
     return terms.groupBy(*key, "term").agg(F.sum("weight").alias("term_count"))
 
 
-def count_vectors(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
-    """Each key's ``tokens`` as ascending ``term_indexes`` and their ``term_counts``.
-
-    ``token_count`` is the document's length and ``known_tokens`` the part of it that is in the
-    vocabulary. Terms are counted before they are packed, so no list outgrows the vocabulary.
-    """
-    counts = (
-        texts.select(key, F.explode_outer("tokens").alias("term"))
+def _index_tokens(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each item's ``token_count``, and the ``indexes`` of its tokens that the vocabulary has."""
+    return (
+        items.select("item_id", F.explode_outer("tokens").alias("term"))
         .join(vocabulary.select("term", "term_index"), "term", "left")
-        .groupBy(key, "term_index")
-        .agg(F.count("term").alias("term_count"))
+        .groupBy("item_id")
+        .agg(F.count("term").alias("token_count"), F.collect_list("term_index").alias("indexes"))
     )
+
+
+def _tally_list(documents: DataFrame, key: str) -> DataFrame:
+    """Count vectors of documents that are one list of ``indexes`` each: the runs of its sorting."""
+    run_ends = "transform(indexes, (term, at) -> if(term <=> get(indexes, at + 1), NULL, at + 1))"
+    return (
+        documents.withColumn("indexes", F.sort_array("indexes"))
+        .withColumn("ends", F.array_compact(F.expr(run_ends)))
+        .selectExpr(
+            key,
+            "token_count",
+            "CAST(size(indexes) AS bigint) AS known_tokens",
+            "transform(ends, stop -> indexes[stop - 1]) AS term_indexes",
+            "transform(ends, (stop, n) -> stop - coalesce(get(ends, n - 1), 0L)) AS term_counts",
+        )
+    )
+
+
+def _tally_rows(texts: DataFrame, key: str) -> DataFrame:
+    """Count vectors of documents that are any number of lists, counted before they are packed."""
+    known = texts.selectExpr(key, "explode(indexes) AS term_index", "1L AS count")
+    unknown = texts.selectExpr(key, "NULL", "token_count - size(indexes)")
+    counts = known.union(unknown).groupBy(key, "term_index").agg(F.sum("count").alias("count"))
     is_known = F.isnotnull("term_index")
-    entries = F.sort_array(F.collect_list(F.when(is_known, F.struct("term_index", "term_count"))))
+    entries = F.sort_array(F.collect_list(F.when(is_known, F.struct("term_index", "count"))))
     return counts.groupBy(key).agg(
-        F.sum("term_count").alias("token_count"),
-        F.sum(F.when(is_known, F.col("term_count")).otherwise(0)).alias("known_tokens"),
+        F.zeroifnull(F.sum("count")).alias("token_count"),
+        F.zeroifnull(F.sum(F.when(is_known, F.col("count")))).alias("known_tokens"),
         entries["term_index"].alias("term_indexes"),
-        entries["term_count"].alias("term_counts"),
+        entries["count"].alias("term_counts"),
     )
 
 
+def item_vectors(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each item's ``tokens`` as a count vector: ascending ``term_indexes``, their ``term_counts``.
+
+    ``token_count`` is the length of the text, and ``known_tokens`` its part in the vocabulary.
+    """
+    return _tally_list(_index_tokens(items, vocabulary), "item_id")
+
+
 @dataclass(frozen=True)
 class Corpus:
     """All reader documents, held as who read what and what each item says.
@@ -79,11 +111,9 @@ class Corpus:
 
     @classmethod
     def build(cls, reads: DataFrame, catalog: DataFrame, cleaner: TextCleaner) -> "Corpus":
-        """Clean the latest catalog version of each item that was read, once."""
+        """Compute the reads, and clean the text of only those items that occur in them."""
         reads = materialize(reads, "reads")
-        texts = item_texts(restrict_to_items(with_item_id(catalog), reads))
-        tokens = cleaner.item_tokens(texts).select("item_id", "tokens")
-        return cls(reads, materialize(tokens, "tokens"))
+        return cls(reads, clean_items(restrict_to_items(with_item_id(catalog), reads), cleaner))
 
     def with_reads(self, reads: DataFrame) -> "Corpus":
         """The documents that other reads make of the same items."""
@@ -109,31 +139,37 @@ class Corpus:
 
     def documents(self, *per: str, weight: Column | None = None) -> DataFrame:
         """Each device's ``term_count`` by ``term``; a read counts ``weight`` times, or once."""
-        return self._per_device(lambda texts: count_terms(texts, *per, "device_id", weight=weight))
+        ordinary, heavy = self._spread_reads(self.items)
+        return union_all(
+            [count_terms(texts, *per, "device_id", weight=weight) for texts in (ordinary, heavy)]
+        )
 
     def device_vectors(self, vocabulary: DataFrame) -> DataFrame:
-        """The ``count_vectors`` of all devices, with empty lists for those without a known term."""
-        return self._per_device(lambda texts: count_vectors(texts, vocabulary, "device_id"))
+        """Each device's document as a count vector, in the form of ``item_vectors``."""
+        indexed = _index_tokens(restrict_to_items(self.items, self.reads), vocabulary)
+        ordinary, heavy = self._spread_reads(materialize(indexed, "indexed"))
+        joined = ordinary.groupBy("device_id").agg(
+            F.zeroifnull(F.sum("token_count")).alias("token_count"),
+            F.flatten(F.collect_list("indexes")).alias("indexes"),
+        )
+        return _tally_list(joined, "device_id").unionByName(_tally_rows(heavy, "device_id"))
 
     def wordless_devices(self, *per: str) -> DataFrame:
         """The devices none of whose items has a token."""
-        lengths = self._attach_tokens(self.reads).groupBy(*per, "device_id")
-        has_words = F.bool_or(F.size("tokens") > 0).eqNullSafe(True).alias("has_words")
-        return lengths.agg(has_words).where("NOT has_words").drop("has_words")
-
-    def _attach_tokens(self, reads: DataFrame) -> DataFrame:
-        return reads.join(self.items, "item_id", "left")
+        worded = self.items.where(F.size("tokens") > 0).selectExpr("item_id", "true AS worded")
+        devices = self.reads.join(worded, "item_id", "left").groupBy(*per, "device_id")
+        return devices.agg(F.count("worded").alias("worded")).where("worded = 0").drop("worded")
 
-    def _per_device(self, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply an aggregation by device to every read's tokens.
+    def _spread_reads(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The reads of ordinary and of heavy devices, each with its item's row of ``texts``.
 
-        An ordinary device's articles are sent to one task as whole lists and counted there, which
-        shuffles a row per read instead of one per word. A heavy device's reads are spread over all
-        tasks instead, and only their partial counts are brought together.
+        An ordinary device's articles all go to one task as whole lists, so counting them there
+        shuffles a row per read instead of one per word. A heavy device's are spread over all
+        tasks, so that only their partial counts have to be brought together.
         """
-        heavy = self.reads.groupBy("device_id").count().where(F.col("count") > self.heavy_reads)
-        ordinary_reads = join_per_key(self.reads, heavy, "device_id", "left_anti")
-        heavy_reads = join_per_key(self.reads, heavy, "device_id", "left_semi")
-        return count(self._attach_tokens(ordinary_reads).repartition("device_id")).unionByName(
-            count(self._attach_tokens(heavy_reads).repartition("device_id", "item_id"))
+        busy = self.reads.groupBy("device_id").count().where(F.col("count") > self.heavy_reads)
+        ordinary, heavy = (
+            join_per_key(self.reads, busy, "device_id", how).join(texts, "item_id", "left")
+            for how in ("left_anti", "left_semi")
         )
+        return ordinary.repartition("device_id"), heavy.repartition("device_id", "item_id")

@@ -29,6 +29,7 @@ def number_rows(
     ranges = ranged.groupBy(*within, "_range").agg(
         F.max("_row").alias("_last_row"), F.count("*").alias("_size")
     )
+    # This window has a row per range, not per input row.
     rows_so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range"))
     shifts = ranges.select(*within, "_range", (rows_so_far - F.col("_last_row")).alias("_shift"))
     return ranged.join(shifts, [*within, "_range"]).select(

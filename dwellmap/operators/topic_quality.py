@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellmap.functions.vectors import dot_product
 from dwellmap.operators.corpus import Corpus
 from dwellmap.operators.sampling import split_views
 from dwellmap.operators.topics import TopicModel, as_features
@@ -60,25 +61,28 @@ class CompletionTest:
         A reader with nothing to infer from is given every topic in equal parts.
         """
         mixtures = model.infer(self._shown).where("known_tokens > 0").select("device_id", "mixture")
-        chance = """coalesce(
-            aggregate(zip_with(mixture, weights, (a, b) -> a * b), 0D, (a, b) -> a + b),
-            aggregate(weights, 0D, (a, b) -> a + b) / size(weights))"""
+        # This is the topic matrix, which the vocabulary cap bounds.
+        terms = F.broadcast(model.term_table(normalized=True).drop("term"))
+        no_preference = F.array_repeat(1 / F.size("weights"), F.size("weights"))
+        chance = dot_product(F.coalesce("mixture", no_preference), "weights")
         words = (
             self._hidden.join(mixtures, "device_id", "left")
-            .select("*", F.posexplode_outer("term_indexes").alias("position", "term_index"))
             .selectExpr(
                 "mixture",
-                "term_index",
-                "term_counts[position] AS term_count",
-                "if(position > 0, NULL, token_count - known_tokens) AS unknown_tokens",
+                "inline(arrays_zip(term_indexes, term_counts)) AS (term_index, term_count)",
+            )
+            .join(terms, "term_index")
+            .select(
+                "term_count",
+                chance.alias("chance"),
+                (F.col("total_count") / F.lit(self._training_tokens)).alias("frequency"),
             )
-            .join(model.term_table(normalized=True), "term_index", "left")
-            .withColumn("frequency", F.col("total_count") / F.lit(self._training_tokens))
         )
-        return words.selectExpr(
+        readers = self._hidden.selectExpr("token_count - known_tokens AS unknown_tokens")
+        return words.unionByName(readers, allowMissingColumns=True).selectExpr(
             "count(unknown_tokens) AS device_count",
             "coalesce(sum(term_count), 0) AS scored_tokens",
             "coalesce(sum(unknown_tokens), 0) AS unknown_tokens",
-            f"exp(-sum(term_count * ln({chance})) / sum(term_count)) AS perplexity",
+            "exp(-sum(term_count * ln(chance)) / sum(term_count)) AS perplexity",
             "exp(-sum(term_count * ln(frequency)) / sum(term_count)) AS unigram_perplexity",
         )

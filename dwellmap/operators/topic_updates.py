@@ -5,11 +5,11 @@ update fades those counts and adds the new documents' (streaming variational Bay
 al., 2013, with forgetting). Topics keep their numbers, and new words enter the vocabulary.
 """
 
-import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellmap.functions.vectors import vector_sum
 from dwellmap.operators import variational
 from dwellmap.operators.corpus import Corpus, fit_vocabulary
 from dwellmap.operators.topics import TopicModel, TopicSettings
@@ -28,36 +28,45 @@ def topic_counts(model: TopicModel, settings: TopicSettings) -> DataFrame:
     return model.term_table(normalized=False).select("term", evidence.alias("weights"))
 
 
-def absorb(
-    topics: DataFrame, corpus: Corpus, settings: TopicSettings, retention: float = RETENTION
+def _next_vocabulary(
+    topics: DataFrame, corpus: Corpus, settings: TopicSettings, retention: float
 ) -> DataFrame:
-    """The model after it has seen the corpus.
-
-    Only the term-by-topic matrix is collected and broadcast; the vocabulary cap bounds it.
-    """
+    """The model's faded ``weights`` for the terms that count most in it and the corpus together."""
     faded = F.coalesce(
         F.transform("weights", lambda weight: weight * retention),
         F.array_repeat(F.lit(0.0), settings.topic_count),
     )
-    mass = F.expr("aggregate(weights, CAST(coalesce(total_count, 0) AS double), (a, b) -> a + b)")
-    terms = topics.join(corpus.term_totals(), "term", "full").withColumn("weights", faded)
-    vocabulary = materialize(
-        fit_vocabulary(terms.withColumn("total_count", mass), settings.vocabulary_size),
-        "vocabulary",
+    terms = (
+        topics.join(corpus.term_totals(), "term", "full")
+        .withColumn("weights", faded)
+        .withColumn("total_count", F.zeroifnull("total_count") + vector_sum("weights"))
     )
+    return materialize(fit_vocabulary(terms, settings.vocabulary_size), "vocabulary")
+
+
+def _expected_counts(corpus: Corpus, vocabulary: DataFrame, settings: TopicSettings) -> DataFrame:
+    """Per task and ``term_index``, the corpus's occurrences split among the topics as ``weights``.
 
+    Only the term-by-topic matrix is collected and broadcast; the vocabulary cap bounds it.
+    """
     weights = vocabulary.select("term_index", "weights").toArrow().sort_by("term_index")["weights"]
-    matrix = np.reshape(weights.combine_chunks().flatten().to_numpy(), (-1, settings.topic_count))
-    if len(matrix) == 0:
-        return topics
-    term_means = topics.sparkSession.sparkContext.broadcast(
+    matrix = weights.combine_chunks().flatten().to_numpy().reshape(-1, settings.topic_count)
+    term_means = vocabulary.sparkSession.sparkContext.broadcast(
         variational.geometric_means(matrix + settings.term_prior, axis=0)
     )
     documents = corpus.device_vectors(vocabulary).where("known_tokens > 0")
-    gains = documents.select("term_indexes", "term_counts").mapInArrow(
+    return documents.select("term_indexes", "term_counts").mapInArrow(
         lambda batches: variational.expected_counts(batches, term_means.value),
         "term_index int, weights array<double>",
     )
+
+
+def absorb(
+    topics: DataFrame, corpus: Corpus, settings: TopicSettings, retention: float = RETENTION
+) -> DataFrame:
+    """The model after it has seen the corpus."""
+    vocabulary = _next_vocabulary(topics, corpus, settings, retention)
+    gains = _expected_counts(corpus, vocabulary, settings)
     sums = ", ".join(f"sum(weights[{topic}])" for topic in range(settings.topic_count))
     return (
         vocabulary.unionByName(gains, allowMissingColumns=True)

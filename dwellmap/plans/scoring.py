@@ -14,7 +14,7 @@ from dwellmap.operators.engagement import Prior
 from dwellmap.operators.log_entries import SCORING_RANGE, LogDigest, digest_log
 from dwellmap.operators.sampling import split_views
 from dwellmap.operators.schedule import replayed_contributions
-from dwellmap.operators.segments import resolve_clusters
+from dwellmap.operators.segments import attach_cluster, resolve_clusters
 from dwellmap.operators.views import restrict_to_items
 from dwellmap.plans.publishing import publish_cells, set_aside_faults
 from dwellmap.runtime import materialize, side_by_side
@@ -61,15 +61,13 @@ def _place(state: Snapshot, rows: DataFrame, settings: ScoringSettings) -> DataF
     return resolve_clusters(rows, stored, settings.cluster_count)
 
 
-def fold_contributions(
-    run: Run, contributions: DataFrame, run_time: datetime, settings: ScoringSettings
-) -> None:
-    """Add what devices contribute to items onto the stored cells, and republish those items.
+def _keep_additions(run: Run, placed: DataFrame) -> DataFrame:
+    return run.keep("additions", cells.sum_contributions(placed, *cells.CELL_KEY))
 
-    The run keeps what it added to each cell as ``additions``.
-    """
-    placed = _place(run, contributions, settings)
-    additions = run.keep("additions", cells.sum_contributions(placed, *cells.CELL_KEY))
+
+def _add_to_cells(
+    run: Run, additions: DataFrame, run_time: datetime, settings: ScoringSettings
+) -> None:
     updated = cells.accumulate_stats(
         run.read(ARTICLE_STATS),
         additions,
@@ -80,6 +78,17 @@ def fold_contributions(
     publish_cells(run, updated, run_time)
 
 
+def fold_contributions(
+    run: Run, contributions: DataFrame, run_time: datetime, settings: ScoringSettings
+) -> None:
+    """Add what devices contribute to items onto the stored cells, and republish those items.
+
+    The run keeps what it added to each cell as ``additions``.
+    """
+    additions = _keep_additions(run, _place(run, contributions, settings))
+    _add_to_cells(run, additions, run_time, settings)
+
+
 def digest_for_scoring(lines: DataFrame) -> LogDigest:
     """Parse log lines once into the views and faults that a scoring run works from."""
     return LogDigest(materialize(digest_log(lines, SCORING_RANGE), "digest"))
@@ -104,16 +113,19 @@ def score_digest(
     Besides ``additions`` and ``rejects``, the run keeps ``views_per_device``.
     """
     views = digest.views() if only_items is None else restrict_to_items(digest.views(), only_items)
-    stats_before = run.read(ARTICLE_STATS)
-    contributions = cells.view_contributions(views, settings.dwell_cap)
-    _, per_device, log_report = side_by_side(
+    per_device, log_report = side_by_side(
         run.spark,
-        partial(fold_contributions, run, contributions, run_time, settings),
         lambda: run.keep("views_per_device", _place(run, cells.views_per_device(views), settings)),
         partial(set_aside_faults, run, digest),
     )
-    metrics = cells.batch_metrics(per_device, run.output("additions"), stats_before)
-    return log_report | metrics.first().asDict()
+    contributions = cells.view_contributions(views, settings.dwell_cap)
+    additions = _keep_additions(run, attach_cluster(contributions, per_device))
+    health, _ = side_by_side(
+        run.spark,
+        cells.batch_metrics(per_device, additions, run.read(ARTICLE_STATS)).first,
+        partial(_add_to_cells, run, additions, run_time, settings),
+    )
+    return log_report | health.asDict()
 
 
 def score_articles(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.operators import topic_quality, topic_updates
 from dwellmap.operators.catalog import item_texts
-from dwellmap.operators.corpus import VOCABULARY_SIZE, Corpus, count_vectors, fit_vocabulary
+from dwellmap.operators.corpus import VOCABULARY_SIZE, Corpus, fit_vocabulary, item_vectors
 from dwellmap.operators.engagement import engaged_views
 from dwellmap.operators.keyed import union_all
 from dwellmap.operators.segment_terms import term_usage
@@ -93,19 +93,12 @@ def infer_articles(
     def infer(run: Run) -> None:
         model = TopicModel.load(run.spark, model_path)
         tokens = cleaner.item_tokens(item_texts(catalog))
-        vectors = count_vectors(tokens, model.vocabulary, "item_id")
+        vectors = item_vectors(tokens, model.vocabulary)
         _store_mixtures(run, ARTICLE_VECTORS, model, vectors)
 
     return store.run_once(timed_run_id("infer-articles", run_time), infer)
 
 
-def _fit_each(
-    training_set: TrainingSet, topic_counts: Sequence[int], settings: TopicSettings
-) -> dict[int, TopicModel]:
-    fits = [partial(training_set.fit, replace(settings, topic_count=n)) for n in topic_counts]
-    return dict(zip(topic_counts, side_by_side(training_set.features.sparkSession, *fits)))
-
-
 def _by_topic_count(results: dict[int, DataFrame]) -> DataFrame:
     return union_all(
         [rows.select(F.lit(count).alias("topic_count"), "*") for count, rows in results.items()]
@@ -145,9 +138,22 @@ def heldout_perplexity(
     """Fit each number of topics to a cohort, and measure perplexity on all other readers."""
     members, others = corpus.of_cohort(cohort), corpus.outside_cohort(cohort)
     training_set = TrainingSet.build(members, settings.vocabulary_size)
-    test = topic_quality.CompletionTest(others, training_set.vocabulary, settings.seed)
-    models = _fit_each(training_set, topic_counts, settings)
-    return _by_topic_count({count: test.perplexity(model) for count, model in models.items()})
+    test, *models = side_by_side(
+        cohort.sparkSession,
+        partial(topic_quality.CompletionTest, others, training_set.vocabulary, settings.seed),
+        *(partial(training_set.fit, replace(settings, topic_count=n)) for n in topic_counts),
+    )
+    return _by_topic_count(dict(zip(topic_counts, map(test.perplexity, models))))
+
+
+def _save_topics(store: StateStore, day: date, topics: DataFrame, topic_count: int) -> DataFrame:
+    """Make a model the store's latest, and return it as saved."""
+
+    def save(run: Run) -> Report:
+        run.keep("topics", topics)
+        return {"through": day.isoformat(), "topic_count": topic_count}
+
+    return store.run_once(f"topics-{day}", save).output("topics")
 
 
 def update_topics_daily(
@@ -165,23 +171,15 @@ def update_topics_daily(
     engaged reading is absorbed in turn and the model is saved after every day, so a stopped job
     resumes with the next one. Returns the models that this call saved, by day.
     """
-
-    def save(run: Run, day: date, topics: DataFrame) -> Report:
-        run.keep("topics", topics)
-        return {"through": day.isoformat(), "topic_count": settings.topic_count}
-
-    def advance(day: date, topics: DataFrame) -> DataFrame:
-        saved = store.run_once(f"topics-{day}", partial(save, day=day, topics=topics))
-        return saved.output("topics")
-
     days = [day for day in events.days() if day <= through]
     latest = store.latest()
     if not latest.manifest:
         corpus = engaged_corpus(events.read(days), catalog, cleaner)
-        model = TrainingSet.build(corpus, settings.vocabulary_size).fit(settings)
-        if model.vocabulary.isEmpty():
+        training_set = TrainingSet.build(corpus, settings.vocabulary_size)
+        if training_set.vocabulary.isEmpty():
             return {}
-        return {through: advance(through, topic_updates.topic_counts(model, settings))}
+        topics = topic_updates.topic_counts(training_set.fit(settings), settings)
+        return {through: _save_topics(store, through, topics, settings.topic_count)}
     if latest.report.get("topic_count") != settings.topic_count:
         raise ValueError(f"{store.root} holds no model with {settings.topic_count} topics")
 
@@ -190,6 +188,6 @@ def update_topics_daily(
     topics, models = latest.output("topics"), {}
     for day in days:
         reading = corpus.with_reads(corpus.reads.where(F.col("folder_day") == day))
-        topics = advance(day, topic_updates.absorb(topics, reading, settings, retention))
-        models[day] = topics
+        updated = topic_updates.absorb(topics, reading, settings, retention)
+        topics = models[day] = _save_topics(store, day, updated, settings.topic_count)
     return models

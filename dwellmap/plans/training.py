@@ -12,8 +12,9 @@ from dwellmap.functions.times import as_utc
 from dwellmap.operators import views as view_ops
 from dwellmap.operators.catalog import Market, eligible_versions
 from dwellmap.operators.cells import item_cluster_stats
-from dwellmap.operators.corpus import Corpus
+from dwellmap.operators.corpus import Corpus, clean_items
 from dwellmap.operators.engagement import engaged_views, interested_views
+from dwellmap.operators.keyed import distinct_keys
 from dwellmap.operators.log_entries import TRAINING_RANGE, LogDigest, digest_log
 from dwellmap.operators.numbering import decode_ids, dense_index, encode_ids
 from dwellmap.operators.segments import AlignmentRule, attach_cluster
@@ -76,17 +77,21 @@ class RecentReading:
         lines = self.log.read(hours_of_day(self.today), landed_by=self.run_time)
         return LogDigest(materialize(digest_log(lines, TRAINING_RANGE), "digest"))
 
+    def item_ids(self, lookback: int | None = None) -> DataFrame:
+        """The eligible ids, computed now so that Spark knows if it can filter a scan by them."""
+        return materialize(distinct_keys(self.articles(lookback), "item_id"), "eligible")
+
     def views(self) -> DataFrame:
         """The views of eligible items, from the ``history`` and from ``today``."""
         days = choose_days(lookback_days(self.today, self.lookback), self.today, 0, self.outages)
         history = view_ops.history_views(self.events.read(days))
-        both = view_ops.union_views(history, self.digest.views())
-        return view_ops.restrict_to_items(both, self.articles())
+        digest, items = side_by_side(self.catalog.sparkSession, lambda: self.digest, self.item_ids)
+        return view_ops.restrict_to_items(view_ops.union_views(history, digest.views()), items)
 
     def returning_views(self, days_ago: int = 7) -> DataFrame:
         """The views of those devices that were already reading ``days_ago`` days earlier."""
         that_day = self.events.read([self.today - timedelta(days=days_ago)])
-        return view_ops.restrict_to_returning(self.views(), that_day, self.articles(days_ago))
+        return view_ops.restrict_to_returning(self.views(), that_day, self.item_ids(days_ago))
 
     @cached_property
     def engaged(self) -> DataFrame:
@@ -96,12 +101,20 @@ class RecentReading:
 
 
 def _cohort_corpus(
-    reading: RecentReading, views: DataFrame, cohort: DataFrame, cleaner: TextCleaner
+    reading: RecentReading,
+    choose_views: Callable[[], DataFrame],
+    cohort: DataFrame,
+    cleaner: TextCleaner,
 ) -> Corpus:
-    corpus = Corpus.build(view_ops.restrict_to_cohort(views, cohort), reading.articles(), cleaner)
-    if corpus.reads.isEmpty():
+    """The cohort's documents. The articles are cleaned while the events are being read."""
+    reads, items = side_by_side(
+        cohort.sparkSession,
+        lambda: materialize(view_ops.restrict_to_cohort(choose_views(), cohort), "reads"),
+        lambda: clean_items(reading.articles(), cleaner),
+    )
+    if reads.isEmpty():
         raise _NothingToLearnError
-    return corpus
+    return Corpus(reads, items)
 
 
 def _train_once(store: StateStore, run_id: str, train: Callable[[Run], Report]) -> Snapshot | None:
@@ -155,7 +168,7 @@ def train_segments(
     """
 
     def train(run: Run) -> Report:
-        corpus = _cohort_corpus(reading, reading.engaged, cohort, cleaner)
+        corpus = _cohort_corpus(reading, lambda: reading.engaged, cohort, cleaner)
         mixtures = _fit_mixtures(corpus, settings)
         return _publish(run, reading, corpus.reads, mixtures, settings.topic_count, rule)
 
@@ -179,7 +192,7 @@ def train_segments_indexed(
 
     def train(run: Run) -> Report:
         views = materialize(reading.views(), "views")
-        corpus = _cohort_corpus(reading, interested_views(views), cohort, cleaner)
+        corpus = _cohort_corpus(reading, lambda: interested_views(views), cohort, cleaner)
         devices, items = side_by_side(
             run.spark,
             lambda: run.keep("device_index", dense_index(views, "device_id", "device_index")),

@@ -8,28 +8,18 @@ Each ``<area>_sql`` module states, in DuckDB SQL over the same tables, what the
 """
 
 import importlib
-import inspect
 import pkgutil
 from collections.abc import Callable
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
-
+from dwellmap.discovery import public_functions
 
-def queries_in(*modules: ModuleType) -> dict[str, Query]:
-    """The public functions that the modules define, by name."""
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Every ready-made query by name."""
     names = [module.name for module in pkgutil.iter_modules(__path__)]
     areas = [name for name in names if name != "common" and not name.endswith("_sql")]
-    return queries_in(*(importlib.import_module(f"{__name__}.{area}") for area in areas))
+    return public_functions(*(importlib.import_module(f"{__name__}.{area}") for area in areas))

@@ -38,10 +38,14 @@ class LogFolders:
 
     Only the folders of the requested hours are listed and opened. A file has landed at its
     modification time. Lines stay text here, so that an unreadable one can be set aside as it is.
+
+    A gzipped file cannot be split. One task unpacks a file above ``oversized_bytes``, but hands
+    its lines to all the others for the far costlier parsing.
     """
 
     spark: SparkSession
     root: str
+    oversized_bytes: int = 128 * 1024 * 1024
 
     def hours(self) -> list[datetime]:
         """The hours that have a folder, oldest first."""
@@ -57,12 +61,17 @@ class LogFolders:
         wanted = [f"{self.root}/{hour:%Y/%m/%d/%H}" for hour in hours]
         folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
         text = self.spark.read.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS).text(folders)
-        return _landed_by(_as_lines(text), landed_by)
+        return _landed_by(self._lines(text), landed_by)
 
     def stream(self, files_per_batch: int) -> DataFrame:
         reader = self.spark.readStream.schema(_TEXT_SCHEMA)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, **_TEXT_OPTIONS)
-        return _as_lines(reader.text(f"{self.root}/{_HOUR_GLOB}"))
+        return self._lines(reader.text(f"{self.root}/{_HOUR_GLOB}"))
+
+    def _lines(self, text: DataFrame) -> DataFrame:
+        oversized = F.col("_metadata.file_size") > self.oversized_bytes
+        spread = _as_lines(text.where(oversized)).repartition("raw_line")
+        return _as_lines(text.where(~oversized)).unionByName(spread)
 
 
 @dataclass(frozen=True)

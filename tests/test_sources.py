@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from dwellmap import schemas
 from dwellmap.operators.filters import filter_app
@@ -117,6 +118,16 @@ def test_log_folders_and_the_log_table_give_the_same_window(spark, tmp_path):
         assert recent_lines(log, hour_of_run_day(3)).isEmpty()
 
 
+def test_only_an_oversized_log_file_is_spread_over_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [log_row(str(line), hour) for hour, size in ((9, 20), (10, 900)) for line in range(size)]
+    lines = LogFolders(session, land_log_rows(tmp_path, rows), oversized_bytes=500).read()
+    tasks = lines.selectExpr("folder_hour", "spark_partition_id() AS task").groupBy("folder_hour")
+    counts = tasks.agg(F.count("*"), F.count_distinct("task"))
+    assert_rows(counts, [(hour_of_run_day(9), 20, 1), (hour_of_run_day(10), 900, 8)])
+
+
 def test_a_catalog_export_is_renamed(spark, tmp_path):
     document = {
         "_id": "k-1",
