@@ -1,4 +1,4 @@
-"""Commands over the log, cohorts and views."""
+"""Commands over the log, events, cohorts and views."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from dwellmap.cli.options import Groups
 from dwellmap.operators.sampling import COHORT_SIZE
 from dwellmap.operators.views import event_views
-from dwellmap.plans import cohorts, exports, ingest
+from dwellmap.plans import cohorts, exports, ingest, scans
 from dwellmap.queries import all_queries
 from dwellmap.sources.archive import EventArchive
 from dwellmap.sources.calendar import hours_of_day
@@ -32,6 +32,28 @@ def audit_log(spark: SparkSession, log: str, output: str, day: date | None = Non
     return dict(hourly.groupBy("outcome").sum("record_count").collect())
 
 
+def export_days(
+    spark: SparkSession,
+    days: Sequence[date],
+    today: date,
+    events: str,
+    output: str,
+    padding: int = scans.PADDING_DAYS,
+    outages: Sequence[date] = (),
+) -> None:
+    """Write the events of chosen days, padded for late rows, as one table."""
+    chosen = scans.scan_event_days(open_events(spark, events), days, today, padding, outages)
+    chosen.write.parquet(output, partitionBy="folder_day")
+
+
+def export_history(
+    spark: SparkSession, cutover: date, legacy_events: str, events: str, output: str
+) -> None:
+    """Write the whole history from before and after a storage move as one table."""
+    roots = open_events(spark, legacy_events, records_app=False), open_events(spark, events)
+    scans.scan_routed_history(*roots, cutover).write.parquet(output, partitionBy="folder_day")
+
+
 def load_cohorts(spark: SparkSession, device_list: Groups, output: str) -> Report:
     """Save device lists as Parquet cohorts without blanks and repeats."""
     members = cohorts.load_cohorts(spark, dict(device_list), output)
@@ -47,7 +69,7 @@ def sample_cohort(
 
 def top_up_cohort(
     spark: SparkSession,
-    day: date,
+    today: date,
     cohort_name: str,
     device_list: Groups,
     events: str,
@@ -57,7 +79,7 @@ def top_up_cohort(
     """Replace the named cohort's lapsed members with active readers whom no list has."""
     listings = cohorts.read_listings(spark, dict(device_list))
     source = open_events(spark, events)
-    refreshed = cohorts.top_up_cohort(listings, cohort_name, source, day, output, seed)
+    refreshed = cohorts.top_up_cohort(listings, cohort_name, source, today, output, seed)
     return dict(refreshed.groupBy("origin").count().collect())
 
 

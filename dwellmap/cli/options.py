@@ -40,6 +40,7 @@ def seconds(text: str) -> timedelta:
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "events": _path("root of yyyy/MM/dd/kind Parquet folders, or a table ending in .parquet"),
+    "legacy_events": _path("the events from before a storage move, in either of those forms"),
     "log": _path("root of yyyy/MM/dd/HH folders of gzipped lines, or a table ending in .parquet"),
     "catalog": _path("the article catalog: Parquet, or exported documents ending in .json"),
     "cohort": _path("a device list with a deviceId column, as CSV or Parquet"),
@@ -56,9 +57,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "last": _time("the last run time"),
     "close_through": _time("write all windows up to this hour, because the log has ended"),
     "day": _day("the day to work on"),
+    "days": _day("the days to read", nargs="+"),
+    "today": _day("the day that is not over yet"),
+    "cutover": _day("the first day under the new storage root"),
     "through": _day("the last day to include"),
     "outages": _day("days whose events are not used", nargs="*"),
     "hours": _number("hours of the day; all if left out", nargs="*"),
+    "padding": _number("days to add after the last one, for late rows (default 3)"),
     "segments": _number("number of topics and segments (default 10)"),
     "candidates": _number("the numbers of topics to compare (default 10 14)", nargs="+"),
     "chunks": _number("number of chunks (default 4)"),

@@ -5,17 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellmap.functions import log_json
 from dwellmap.functions.base import computed_once, is_finite
 from dwellmap.functions.ids import item_id_trim
 
 # The event that the app sends when a reader leaves an article's card; its case varies.
 DWELL_EVENT = "timespent-front"
 
-# An element of a line's batch array. Dwell is read as text because some clients quote it.
-ENTRY_SCHEMA = (
-    "struct<event: string, properties: struct<deviceId: string, hashId: string, timeSpent: string>>"
-)
-
 ACCEPTED = "accepted"
 MALFORMED_LINE = "malformed_line"
 NO_BATCH = "no_batch"
@@ -26,37 +22,6 @@ EVIDENCE_COLUMNS = ("file_path", "raw_line", "event_name", "device_id", "hash_id
 
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
-# Spark's parser stops after the first JSON value and would overlook text behind it. So a line is
-# parsed with this marker appended, and is well-formed only if the marker comes out in its place.
-_END_MARKER = "end_of_log_line"
-_JSON_OPTIONS = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'misfit')"""
-
-_PARSED_LINE = f"""from_json(
-    concat('{{"values":[', raw_line, ',{{"{_END_MARKER}":true}}]}}'),
-    'values array<struct<batch: array<{ENTRY_SCHEMA}>, {_END_MARKER}: boolean>>, misfit string',
-    {_JSON_OPTIONS})"""
-
-_FITS_SCHEMA = f"(parsed.misfit IS NULL AND get(parsed.values, 1).{_END_MARKER} <=> true)"
-
-# The few lines that do not fit the schema are looked at again, element by element, so that one
-# element of the wrong type does not take its neighbours with it.
-_IS_WELL_FORMED = f"""get(
-    from_json(concat('[', raw_line, ',"{_END_MARKER}"]'), 'array<string>', {_JSON_OPTIONS}), 1
-) <=> '{_END_MARKER}'"""
-
-_SALVAGED_BATCH = f"""if(
-    {_IS_WELL_FORMED}
-        AND startswith(from_json(raw_line, 'batch string', {_JSON_OPTIONS}).batch, '['),
-    zip_with(
-        from_json(raw_line, 'batch array<string>', {_JSON_OPTIONS}).batch,
-        coalesce(try_variant_get(try_parse_json(raw_line), '$.batch', 'array<variant>'), array()),
-        (text, value) -> if(
-            schema_of_variant(value) <=> 'STRING', NULL,
-            from_json(text, '{ENTRY_SCHEMA}', {_JSON_OPTIONS}))),
-    NULL)"""
-
 
 @dataclass(frozen=True)
 class DwellRange:
@@ -78,10 +43,10 @@ def unnest_batches(lines: DataFrame) -> DataFrame:
     is null unless the logged value is a finite number, bare or quoted.
     """
     carried = [name for name in lines.columns if name != "raw_line"]
-    batches = lines.selectExpr("*", f"{_PARSED_LINE} AS parsed").selectExpr(
-        *lines.columns,
-        f"{_FITS_SCHEMA} OR {_IS_WELL_FORMED} AS well_formed",
-        f"if({_FITS_SCHEMA}, parsed.values[0].batch, {_SALVAGED_BATCH}) AS batch",
+    batches = (
+        lines.withColumn("parsed", F.expr(log_json.PARSED))
+        .withColumn("well_formed", F.expr(log_json.WELL_FORMED))
+        .withColumn("batch", F.expr(log_json.BATCH))
     )
     entries = batches.selectExpr(
         *carried,

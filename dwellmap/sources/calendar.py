@@ -6,9 +6,6 @@ from datetime import date, datetime, time, timedelta
 
 from dwellmap.functions.times import EPOCH, as_utc
 
-# Processed events reach their daily folder up to this many days late.
-PADDING_DAYS = 3
-
 
 def lookback_days(today: date, count: int) -> list[date]:
     """The ``count`` full days before today, oldest first."""

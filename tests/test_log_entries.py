@@ -1,6 +1,7 @@
 """Parsing the raw log. The damaged lines here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -46,6 +47,7 @@ def test_json_without_a_filled_batch_array_gives_no_entry(spark):
         *(f'{{"batch":{value}}}' for value in ("null", "[]", '""', "5", SOUND)),
         json.dumps({"batch": f"[{SOUND}]"}),
         f'{{"batch":[{SOUND}],"batch":5}}',
+        f'{{"batch":[{SOUND}],"batch":"[]"}}',
     ]
     assert_rows(faults(spark, lines), [(line, "no_batch") for line in lines])
 
@@ -64,8 +66,9 @@ def test_of_repeated_members_the_last_counts(spark):
         '{"batch":[{"event":"a"}],"batch":[{"event":"b"}]}',
         '{"batch":5,"batch":[{"event":"a","event":"b"}]}',
         '{"batch":[{"event":"b","properties":{"deviceId":"d"},"properties":{}}]}',
+        '{"batch":[{"event":"b","properties":{"deviceId":"d"},"properties":5}]}',
     ]
-    assert_rows(parsed(spark, *lines), [(None, "b", None, None, None)] * 4)
+    assert_rows(parsed(spark, *lines), [(None, "b", None, None, None)] * 5)
 
 
 def test_members_are_unescaped_and_found_only_in_their_place(spark):
@@ -84,6 +87,51 @@ def test_dwell_must_be_a_finite_number(spark):
     assert_rows(parsed(spark, *lines).select("time_spent"), [(value,) for value in expected])
 
 
+def read_strictly(line: str) -> list[tuple]:
+    """The faults, event names and devices of a line, by Python's own parser."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def member(value, *path: str):
+        for name in path:
+            value = value.get(name) if isinstance(value, dict) else None
+        return value
+
+    try:
+        elements = member(json.loads(line, parse_constant=refuse), "batch")
+    except ValueError:
+        return [("malformed_line", False, False)]
+    if not elements or not isinstance(elements, list):
+        return [("no_batch", False, False)]
+    return [
+        (None, member(e, "event") == "e", member(e, "properties", "deviceId") == "d")
+        for e in elements
+    ]
+
+
+def test_randomly_damaged_lines_parse_as_python_parses_them(spark):
+    chance = random.Random(5)
+    element = '{ "event" : "e" , "properties" : { "deviceId" : "d" } }'
+    sound = f'{{ "batch" : [ {element} , null , {element} ] , "more" : [ 1 ] }}'.split()
+    spare = [*sound, *'[] {} "" 1.5 -0 1e 01 tru NaN \\ " "\\q" // \' ,'.split(), "", "\t", "\0"]
+    lines = set()
+    while len(lines) < 20_000:
+        pieces = list(sound)
+        for _ in range(chance.choice([1, 1, 2, 3])):
+            start = chance.randrange(len(pieces) + 1)
+            pieces[start : start + chance.choice([0, 1, 1, 5, 13])] = [chance.choice(spare)]
+        lines.add("".join(pieces))
+
+    rows = frame(spark, "source string, raw_line string", [(line, line) for line in lines])
+    assert_rows(
+        log_entries.unnest_batches(rows).selectExpr(
+            "source", "line_fault", "event_name <=> 'e'", "device_id <=> 'd'"
+        ),
+        [(line, *row) for line in lines for row in read_strictly(line)],
+    )
+
+
 def test_only_training_has_a_lower_bound_on_dwell(spark):
     lines = lines_of(spark, batch(*((str(t), "k-1", t) for t in (-1, -0.9, 0, 100.9, 101))))
     assert_rows(raw_views(lines, TRAINING_RANGE).select("dwell"), [(-0.9,), (0,), (100.9,)])

@@ -79,7 +79,7 @@ def test_filters_and_columns_reach_the_scan(strained, realistic, tmp_path):
 
 
 def test_costly_expressions_are_not_copied_into_filters(spark, realistic):
-    assert plan_of(all_queries()["raw_views"](spark, realistic)).count('{"values":[') == 1
+    assert plan_of(all_queries()["raw_views"](spark, realistic)).count('{"framed_line":[') == 1
     stems = stem_words(spark.range(3).selectExpr("string(id) AS word"))
     assert len(plan_of(stems.where("stem = '1'"))) < 2 * len(plan_of(stems))
 
