@@ -17,12 +17,12 @@ from dwellmap.streaming.ingest import EventIngest
 FILES_PER_BATCH = 1_000
 
 
-def _run_stream(spark: SparkSession, job: StreamJob, every: timedelta | None) -> None:
+def _run_stream(job: StreamJob, every: timedelta | None) -> None:
     if every is None:
         job.catch_up()
     else:
         job.start(every)
-        spark.streams.awaitAnyTermination()
+        job.spark.streams.awaitAnyTermination()
 
 
 def stream_ingest(
@@ -33,7 +33,7 @@ def stream_ingest(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Append the arriving log's valid dwell events to a table, exactly once."""
-    _run_stream(spark, EventIngest(open_log(spark, log).stream(files_per_batch), output), every)
+    _run_stream(EventIngest(open_log(spark, log).stream(files_per_batch), output), every)
 
 
 def stream_windows(
@@ -51,7 +51,7 @@ def stream_windows(
     if close_through:
         job.close_through(close_through)
     else:
-        _run_stream(spark, job, every)
+        _run_stream(job, every)
 
 
 def stream_scores(
@@ -65,7 +65,7 @@ def stream_scores(
     """Keep cells and scores current from the arriving log."""
     lines, store = open_log(spark, log).stream(files_per_batch), StateStore(spark, state)
     job = upserts.ArticleScores(lines, store, scoring.ScoringSettings(segments))
-    _run_stream(spark, job, every)
+    _run_stream(job, every)
 
 
 def stream_popularity(
@@ -77,7 +77,7 @@ def stream_popularity(
 ) -> None:
     """Keep each article's smoothed mean dwell current from arriving event files."""
     arriving = open_events(spark, events).stream(files_per_batch)
-    _run_stream(spark, upserts.ArticlePopularity(arriving, StateStore(spark, state)), every)
+    _run_stream(upserts.ArticlePopularity(arriving, StateStore(spark, state)), every)
 
 
 def stream_words(
@@ -91,4 +91,4 @@ def stream_words(
     """Keep each item's cleaned words current from arriving catalog files."""
     articles = catalog_files.stream_catalog(spark, catalog, files_per_batch)
     stop_list = light_cleaner(spark, stop_words).stop_list
-    _run_stream(spark, upserts.ArticleWords(articles, StateStore(spark, state), stop_list), every)
+    _run_stream(upserts.ArticleWords(articles, StateStore(spark, state), stop_list), every)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions.ids import hash_bucket
 from dwellmap.functions.times import to_epoch_millis
-from dwellmap.operators.keyed import distinct_keys
+from dwellmap.operators.keyed import distinct_keys, lookup
 from dwellmap.runtime import materialize
 
 # The spellings under which events name the Hindi edition.
@@ -94,4 +94,6 @@ def filter_hash_buckets(
     devices = distinct_keys(rows, "device_id")
     buckets = materialize(devices.withColumn("hash_bucket", hash_bucket("device_id")), "buckets")
     in_slice = F.col("hash_bucket").between(first, last) | F.col("device_id").isin(list(allow_list))
-    return rows.join(buckets.where(in_slice), "device_id")
+    chosen = buckets.where(in_slice)
+    # Spark moves the lookup down to the scan when the slice is small, unlike the join.
+    return lookup(rows, chosen, "device_id").join(chosen, "device_id")

@@ -29,8 +29,9 @@ def number_rows(
     ranges = ranged.groupBy(*within, "_range").agg(
         F.max("_row").alias("_last_row"), F.count("*").alias("_size")
     )
-    # This window has a row per range, not per input row.
-    rows_so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range"))
+    # This window holds a row per range, not per input row, so one group for all of them is small.
+    groups = within or [F.col("_size") > 0]
+    rows_so_far = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_range"))
     shifts = ranges.select(*within, "_range", (rows_so_far - F.col("_last_row")).alias("_shift"))
     return ranged.join(shifts, [*within, "_range"]).select(
         *rows.columns, (F.col("_row") + F.col("_shift")).alias(name)

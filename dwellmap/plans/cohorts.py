@@ -11,7 +11,7 @@ from dwellmap.operators import sampling
 from dwellmap.operators.audience import cohort_members
 from dwellmap.operators.engagement import engaged_views
 from dwellmap.operators.keyed import union_all
-from dwellmap.runtime import materialize
+from dwellmap.runtime import empty_table, materialize
 from dwellmap.sources.calendar import lookback_days
 from dwellmap.sources.cohorts import cohort_path, read_cohort, write_cohort
 from dwellmap.sources.events import EventSource
@@ -23,7 +23,7 @@ ACTIVE_DAYS = 14
 def read_listings(spark: SparkSession, lists: Mapping[str, str]) -> DataFrame:
     """The rows of several device lists, given as cohort name and path, in one table."""
     listed = [read_cohort(spark, lists[name]).withColumn("cohort", F.lit(name)) for name in lists]
-    return union_all(listed) if listed else spark.createDataFrame([], schemas.COHORT_LISTINGS)
+    return union_all([empty_table(spark, schemas.COHORT_LISTINGS), *listed])
 
 
 def load_cohorts(spark: SparkSession, lists: Mapping[str, str], folder: str) -> DataFrame:

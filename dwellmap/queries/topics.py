@@ -16,7 +16,7 @@ from dwellmap.queries.common import (
     light_cleaner,
     reader_corpus,
 )
-from dwellmap.runtime import scratch_folder
+from dwellmap.runtime import empty_table, scratch_folder
 from dwellmap.sources.tables import Tables
 
 TOPIC_COUNTS = sorted(ARM_SEGMENTS.values())
@@ -74,6 +74,6 @@ def update_topics_daily(spark: SparkSession, folder: str) -> DataFrame:
     models = {}
     for through in (LOOKBACK_START.date() - timedelta(days=1), *events.days()[-1:]):
         models |= topics.update_topics_daily(events, tables.catalog, cleaner, store, through)
-    no_model = spark.createDataFrame([], "term string, weights array<double>, folder_day date")
+    no_model = empty_table(spark, "term string, weights array<double>, folder_day date")
     by_day = [model.withColumn("folder_day", F.lit(day)) for day, model in models.items()]
-    return leading_terms(union_all(by_day or [no_model]), 20, "folder_day")
+    return leading_terms(union_all([no_model, *by_day]), 20, "folder_day")

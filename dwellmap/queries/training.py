@@ -17,6 +17,7 @@ from dwellmap.queries.common import (
     light_cleaner,
     recent_reading,
 )
+from dwellmap.runtime import empty_table
 from dwellmap.sources.state import ARTICLE_STATS, DEVICE_CLUSTERS, Snapshot
 from dwellmap.sources.tables import Tables
 
@@ -29,7 +30,7 @@ _MODEL_COLUMNS = ("token_count", "mixture", "topic", "cluster_no")
 
 def _assignments(spark: SparkSession, run: Snapshot | None) -> DataFrame:
     """The devices that a training covered: none, if it had nothing to learn from."""
-    return run.output("assignments") if run else spark.createDataFrame([], _ASSIGNMENT_SCHEMA)
+    return run.output("assignments") if run else empty_table(spark, _ASSIGNMENT_SCHEMA)
 
 
 def train_segments(spark: SparkSession, folder: str) -> DataFrame:

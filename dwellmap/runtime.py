@@ -1,12 +1,14 @@
 """Session set-up, shared scratch space, and ways to compute a result once and use it often."""
 
 import tempfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellmap import filesystem
@@ -27,14 +29,21 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Have Spark split every hot join key, unless the session says otherwise."""
-    set_default(spark, SPLIT_HOT_KEYS_SETTING, "true")
+    spark.conf.set(SPLIT_HOT_KEYS_SETTING, spark.conf.get(SPLIT_HOT_KEYS_SETTING, "true"))
     return spark
 
 
-def set_default(spark: SparkSession, setting: str, value: str) -> None:
-    """Give a setting a value if nobody has chosen one."""
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, value)
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give these values to the settings that nobody has chosen."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unchosen:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -57,6 +66,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_roots[owner]}/{filesystem.unique_name(label)}"
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that Spark knows to be empty, so that it plans no work for it."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(0).select(nulls).limit(0)
+
+
 def write_table(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), read_as: StructType | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap import filesystem
+from dwellmap.runtime import empty_table
 from dwellmap.sources.commits import CommitLog
 
 EVENT_SCHEMA = (
@@ -63,6 +64,8 @@ class EventArchive:
             for hour, load in self._commits(day).latest()[1].items()
         ]
         filled = [folder for folder in served if filesystem.exists(self.spark, folder)]
+        if not filled:
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*filled)
 
     def _commits(self, day: date) -> CommitLog:

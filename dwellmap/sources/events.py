@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from dwellmap import filesystem, schemas
+from dwellmap.runtime import empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ class EventFolders:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         folders = self._folders(self.days() if days is None else days)
         if not folders:
-            return self.spark.createDataFrame([], schemas.EVENTS)
+            return empty_table(self.spark, schemas.EVENTS)
         return self._load(self.spark.read, folders, like=folders[-1])
 
     def stream(self, files_per_batch: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellmap import filesystem, schemas
 from dwellmap.functions.times import from_instant, time_literal
+from dwellmap.runtime import empty_table
 
 _HOUR_GLOB = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _TEXT_SCHEMA = "value string"
@@ -60,6 +61,8 @@ class LogFolders:
         hours = self.hours() if hours is None else sorted(set(hours))
         wanted = [f"{self.root}/{hour:%Y/%m/%d/%H}" for hour in hours]
         folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+        if not folders:
+            return empty_table(self.spark, schemas.LOG_LINES)
         text = self.spark.read.schema(_TEXT_SCHEMA).options(**_TEXT_OPTIONS).text(folders)
         return _landed_by(self._lines(text), landed_by)
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from dwellmap import filesystem
 from dwellmap.functions.times import as_utc
 from dwellmap.operators.keyed import apply_patches, lookup
-from dwellmap.runtime import write_table
+from dwellmap.runtime import empty_table, write_table
 from dwellmap.sources.commits import CommitLog, ConcurrentRunError, Manifest
 
 logger = logging.getLogger(__name__)
@@ -91,9 +91,10 @@ class Snapshot:
 
     def read(self, table: StateTable, keys: DataFrame | None = None) -> DataFrame:
         """A table's rows for the given keys, or all of them. A table never written is empty."""
-        reader = self.spark.read.schema(table.schema)
-        layers = [reader.parquet(folder) for folder in self._folders(table)] or [reader.parquet()]
-        return lookup(apply_patches(layers[0], layers[1:], table.key), keys, table.key)
+        if not self._folders(table):
+            return empty_table(self.spark, table.schema)
+        base, *patches = map(self.spark.read.schema(table.schema).parquet, self._folders(table))
+        return lookup(apply_patches(base, patches, table.key), keys, table.key)
 
     def path(self, name: str) -> str:
         """Where the run keeps the file or table with this name."""

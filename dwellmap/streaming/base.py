@@ -1,17 +1,31 @@
 """What all streaming jobs share: how they are started, and what counts as late."""
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dwellmap.runtime import default_settings
+from dwellmap.sources.commits import ConcurrentRunError
 from dwellmap.sources.state import Report, Run, StateStore
 
+logger = logging.getLogger(__name__)
+
 # A log file that lands this long after the start of its hour, or later, is not counted.
 LATENESS = timedelta(minutes=200)
 
+# Open windows hold every view of the last hours, which is too much for the executors' heaps.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def is_late(lateness: timedelta = LATENESS) -> Column:
     """True for a log line that landed too late. It depends on the line alone, not on its batch."""
@@ -21,27 +35,32 @@ def is_late(lateness: timedelta = LATENESS) -> Column:
 class StreamJob(ABC):
     """A job whose progress lies in checkpoints, so that it resumes wherever it was stopped."""
 
+    def __init__(self, source: DataFrame):
+        self.spark = source.sparkSession
+        self.source = source
+
     @abstractmethod
     def _writers(self) -> list[DataStreamWriter]:
         """The job's streaming queries, complete but for their trigger."""
 
     def start(self, every: timedelta) -> list[StreamingQuery]:
         """Keep looking for new files at an interval, until the queries are stopped."""
-        interval = f"{round(every.total_seconds() * 1000)} milliseconds"
-        return [writer.trigger(processingTime=interval).start() for writer in self._writers()]
+        return self._start(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
 
     def catch_up(self) -> None:
         """Process the files that have arrived so far, batch by batch, and stop."""
-        queries = []
+        queries = self._start(availableNow=True)
         try:
-            for writer in self._writers():
-                queries.append(writer.trigger(availableNow=True).start())
             for query in queries:
                 query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
 
+    def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
+        with default_settings(self.spark, STATE_STORE_SETTINGS):
+            return [writer.trigger(**trigger).start() for writer in self._writers()]
+
 
 class UpsertJob(StreamJob):
     """A job that applies each batch to a state store as one run.
@@ -53,7 +72,7 @@ class UpsertJob(StreamJob):
     name: str
 
     def __init__(self, source: DataFrame, store: StateStore):
-        self.source = source
+        super().__init__(source)
         self.store = store
 
     @abstractmethod
@@ -65,4 +84,9 @@ class UpsertJob(StreamJob):
         return [writer.option("checkpointLocation", f"{self.store.root}/streams/{self.name}")]
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.run_once(f"{self.name}-{batch_id}", lambda run: self._apply(run, batch))
+        run_id, work = f"{self.name}-{batch_id}", partial(self._apply, batch=batch)
+        try:
+            self.store.run_once(run_id, work)
+        except ConcurrentRunError as conflict:
+            logger.warning("Repeating %s on the newer state: %s", run_id, conflict)
+            self.store.run_once(run_id, work)

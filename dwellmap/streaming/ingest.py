@@ -17,6 +17,7 @@ class EventIngest(StreamJob):
     """
 
     def __init__(self, lines: DataFrame, folder: str):
+        super().__init__(lines)
         self.folder = folder
         entries = log_entries.classify_entries(lines, log_entries.TRAINING_RANGE)
         self._rows = entries.where(F.col("outcome") != log_entries.OTHER_EVENT).select(
@@ -42,7 +43,7 @@ class EventIngest(StreamJob):
         )
 
     def _read(self, kind: str) -> DataFrame:
-        reader = self._rows.sparkSession.read.schema(self._rows.schema)
+        reader = self.spark.read.schema(self._rows.schema)
         return reader.parquet(f"{self.folder}/rows").where(F.col("kind") == kind)
 
     def _writers(self) -> list[DataStreamWriter]:

@@ -18,18 +18,9 @@ from dwellmap.functions.dwell import clamp_dwell
 from dwellmap.functions.times import as_utc, from_instant, to_instant
 from dwellmap.operators.log_entries import SCORING_RANGE, filter_valid_views
 from dwellmap.operators.views import max_dwell
-from dwellmap.runtime import set_default
 from dwellmap.sources.calendar import ScoringSchedule
 from dwellmap.streaming.base import LATENESS, StreamJob, is_late
 
-# Open windows hold every view of the last hours, which is too much for the executors' heaps.
-STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class WindowedLogJob(StreamJob):
     """Appends closed windows to a Parquet table in ``folder``, and sets late lines aside."""
@@ -37,8 +28,7 @@ class WindowedLogJob(StreamJob):
     window_hours = 1
 
     def __init__(self, lines: DataFrame, folder: str, lateness: timedelta = LATENESS):
-        self.spark = lines.sparkSession
-        self.lines = lines
+        super().__init__(lines)
         self.folder = folder
         self.lateness = lateness
 
@@ -55,7 +45,7 @@ class WindowedLogJob(StreamJob):
 
     def late_lines(self) -> DataFrame:
         """The lines that landed too late to be counted."""
-        return self.spark.read.schema(self.lines.schema).parquet(f"{self.folder}/late")
+        return self.spark.read.schema(self.source.schema).parquet(f"{self.folder}/late")
 
     def close_through(self, hour: datetime) -> None:
         """Catch up, then declare the log complete up to an hour and write all windows with it.
@@ -71,7 +61,7 @@ class WindowedLogJob(StreamJob):
 
     @cached_property
     def _rows(self) -> DataFrame:
-        in_time = self.lines.where(~is_late(self.lateness)).select("folder_hour", "raw_line")
+        in_time = self.source.where(~is_late(self.lateness)).select("folder_hour", "raw_line")
         reads = filter_valid_views(in_time, SCORING_RANGE)
         clock = self.spark.readStream.text(f"{self.folder}/clock/*.txt")
         # A null item would change the state's key schema in batches that have a tick.
@@ -85,9 +75,7 @@ class WindowedLogJob(StreamJob):
         )
 
     def _writers(self) -> list[DataStreamWriter]:
-        for setting, value in STATE_STORE_SETTINGS.items():
-            set_default(self.spark, setting, value)
-        outputs = {"rows": self._rows, "late": self.lines.where(is_late(self.lateness))}
+        outputs = {"rows": self._rows, "late": self.source.where(is_late(self.lateness))}
         return [
             rows.writeStream.format("parquet").options(
                 path=f"{self.folder}/{name}", checkpointLocation=f"{self.folder}/checkpoints/{name}"

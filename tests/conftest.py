@@ -11,7 +11,7 @@ from dwellmap.sources.state import StateStore
 from tests.awkward import awkward_tables
 from tests.samples import planted_tables
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.compare", "tests.quality")
 
 settings.register_profile(
     "spark",

@@ -101,6 +101,19 @@ def test_scores_follow_each_batch_and_a_longer_read_is_no_second_view(land, stor
     assert_rows(store.read(upserts.OPEN_VIEWS).select("folder_hour"), [(at(8),)])
 
 
+def test_a_batch_that_a_training_overtakes_is_added_onto_its_cells(land, store):
+    class Overtaken(upserts.ArticleScores):
+        def _apply(self, run, batch):
+            assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            report = super()._apply(run, batch)
+            put(store, ARTICLE_STATS, [("k", 0, 100, 2)], "training")
+            return report
+
+    lines = land(log_row(batch(("a", "k-1", 4))))
+    Overtaken(lines, store, ScoringSettings(cluster_count=1)).catch_up()
+    assert_rows(store.read(ARTICLE_STATS), [("k", 0, 104, 3)])
+
+
 def test_popularity_takes_the_longest_read_whenever_it_arrives(spark, store, tmp_path):
     def catch_up(day, *rows):
         path = tmp_path / f"events/2019/07/{day}/{DWELL_EVENT_KIND}/part.parquet"

@@ -223,6 +223,23 @@ def test_daily_updates_resume_after_a_stop_and_keep_their_topics(spark, planted)
     assert len(topic_of_each_word(fitted).items() & topic_of_each_word(carried).items()) >= 90
 
 
+def test_updates_predict_the_next_day_better_than_the_stale_model(spark, realistic, store):
+    tables = Tables(spark, realistic)
+    inputs = tables.events, tables.catalog, light_cleaner(tables)
+    (stale,) = topics.update_topics_daily(*inputs, store, date(2019, 7, 8)).values()
+    *_, carried = topics.update_topics_daily(*inputs, store, date(2019, 7, 10)).values()
+    next_day = topics.engaged_corpus(tables.events.read([date(2019, 7, 11)]), *inputs[1:])
+    unseen = count_matrix(next_day.documents().collect())
+    models = [pd.DataFrame(dict(model.collect())).T for model in (stale, carried)]
+    terms = unseen.columns.union(models[1].index)
+
+    def log_likelihood(model: pd.DataFrame) -> float:
+        weights = model.reindex(terms, fill_value=0) + TopicSettings.term_prior
+        return (unseen @ np.log(weights / weights.sum()).loc[unseen.columns]).max(axis=1).sum()
+
+    assert log_likelihood(models[1]) > log_likelihood(models[0])
+
+
 def test_the_daily_report_shows_topics_that_move_but_stay_themselves(spark, realistic):
     rows = queries.update_topics_daily(spark, realistic).toPandas()
     leading = rows.groupby(["folder_day", "topic"]).term.agg(set).unstack()
