@@ -22,13 +22,21 @@ from dwellmap.sources.state import ARTICLE_VECTORS, DEVICE_VECTORS
 from dwellmap.sources.tables import Tables
 from tests.compare import assert_rows
 from tests.helpers import frame, put, sql_rows, stopped_at_commit
-from tests.quality import assert_sound_mixtures, assert_topics_separate, count_matrix, purity
+from tests.quality import (
+    ENOUGH_DOCUMENTS,
+    assert_sound_mixtures,
+    assert_topics_separate,
+    count_matrix,
+    purity,
+)
 from tests.samples import RUN_TIME, article, write_tables
 
 
 @pytest.fixture(scope="module")
-def counts(realistic) -> pd.DataFrame:
-    return count_matrix(sql_rows(realistic, DEVICE_DOCUMENTS))
+def counts(folder, realistic) -> pd.DataFrame:
+    matrix = count_matrix(sql_rows(folder, DEVICE_DOCUMENTS))
+    assert (len(matrix) > 3 * ENOUGH_DOCUMENTS) == (folder == realistic)
+    return matrix
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +51,8 @@ def model_path(spark, planted, corpus, tmp_path_factory) -> str:
     return path
 
 
-def test_topics_explain_documents_better_than_word_frequencies(spark, realistic, counts):
-    rows = queries.fit_topics(spark, realistic).toPandas()
+def test_topics_explain_documents_better_than_word_frequencies(spark, folder, counts):
+    rows = queries.fit_topics(spark, folder).toPandas()
     weights = rows.pivot(index="term", columns="topic", values="weight").loc[counts.columns]
     assert len(rows) == 10 * counts.shape[1] and (weights > 0).all(axis=None)
     assert weights.sum().tolist() == pytest.approx([1] * 10)
@@ -54,12 +62,12 @@ def test_topics_explain_documents_better_than_word_frequencies(spark, realistic,
     tokens = counts.to_numpy().sum()
     by_topic = (counts @ np.log(weights)).max(axis=1).sum()
     by_frequency = (counts @ np.log(counts.sum() / tokens)).sum()
-    assert (by_topic - by_frequency) / tokens > 0.3
+    assert len(counts) < ENOUGH_DOCUMENTS or (by_topic - by_frequency) / tokens > 0.3
 
 
-def test_readers_outside_the_cohort_are_separated_too(spark, realistic, counts):
-    rows = queries.infer_new_readers(spark, realistic).collect()
-    listed = sql_rows(realistic, "FROM cohort_devices WHERE cohort = 'b' AND device_id != ''")
+def test_readers_outside_the_cohort_are_separated_too(spark, folder, counts):
+    rows = queries.infer_new_readers(spark, folder).collect()
+    listed = sql_rows(folder, "FROM cohort_devices WHERE cohort = 'b' AND device_id != ''")
     is_member = counts.index.isin([device for device, _ in listed])
     known = counts.loc[~is_member, counts[is_member].any()].sum(axis=1)
     assert {row.device_id: row.known_tokens for row in rows} == known.to_dict()
@@ -67,10 +75,10 @@ def test_readers_outside_the_cohort_are_separated_too(spark, realistic, counts):
     assert_topics_separate(counts[~is_member], {row.device_id: row.topic for row in rows})
 
 
-def test_articles_are_placed_in_the_readers_topics(spark, realistic, counts):
-    rows = queries.infer_article_vectors(spark, realistic).collect()
+def test_articles_are_placed_in_the_readers_topics(spark, folder, counts):
+    rows = queries.infer_article_vectors(spark, folder).collect()
     texts = f"({LATEST_ARTICLES}) JOIN ({ARTICLE_WORDS}) USING (hash_id)"
-    words = dict(sql_rows(realistic, f"SELECT item_id, title_words || content_words FROM {texts}"))
+    words = dict(sql_rows(folder, f"SELECT item_id, title_words || content_words FROM {texts}"))
     known = {item: [word for word in words[item] if word in counts] for item in words}
     assert {row.item_id: row.known_tokens for row in rows} == {k: len(v) for k, v in known.items()}
     assert_sound_mixtures(rows, 10)
@@ -80,8 +88,8 @@ def test_articles_are_placed_in_the_readers_topics(spark, realistic, counts):
     )
 
 
-def test_cohesion_is_the_cosine_with_the_segment(spark, realistic, counts):
-    result = queries.compare_topic_counts(spark, realistic).toPandas()
+def test_cohesion_is_the_cosine_with_the_segment(spark, folder, counts):
+    result = queries.compare_topic_counts(spark, folder).toPandas()
     assert len(result) == 2 * len(counts)
     for topic_count in (10, 14):
         rows = result[result.topic_count == topic_count].set_index("device_id").loc[counts.index]
@@ -152,6 +160,14 @@ def test_both_models_beat_word_frequencies_on_held_out_readers(spark, realistic)
     assert all(1 < row.perplexity < row.unigram_perplexity for row in rows)
 
 
+def test_judging_and_updating_cope_with_awkward_rows(spark, awkward):
+    for model in queries.heldout_perplexity(spark, awkward).collect():
+        assert model.scored_tokens > 0 and 1 < model.perplexity < math.inf
+    leading = queries.update_topics_daily(spark, awkward).toPandas()
+    shares = leading.groupby(["folder_day", "topic"]).weight.sum()
+    assert len(shares) == 6 * 10 and shares.between(0, 1 + 1e-9).all()
+
+
 def slope_of_log_gamma(x: float) -> float:
     return (math.lgamma(x * 1.00001) - math.lgamma(x * 0.99999)) / (2e-5 * x)
 

@@ -29,8 +29,9 @@ from tests.samples import RUN_TIME, article, event, write_tables
 
 EARLIER = RUN_TIME - timedelta(days=1)
 
+# The null word keeps a device whose articles have no words.
 ABOVE_MEAN_WORDS = f"""
-SELECT device_id, unnest(title_words || content_words), 1
+SELECT device_id, unnest(title_words || content_words || [NULL]), 1
 FROM (FROM ({TRAINING_VIEWS}) QUALIFY dwell > avg(dwell) OVER (PARTITION BY item_id))
 JOIN ({ELIGIBLE_ARTICLES}) USING (item_id)
 JOIN ({ARTICLE_WORDS}) USING (hash_id)
@@ -39,8 +40,8 @@ WHERE device_id != '' AND device_id IN (SELECT device_id FROM cohort_devices WHE
 
 
 @pytest.fixture(scope="module")
-def documents(realistic) -> dict[str, list[tuple]]:
-    rows = sql_rows(realistic, TRAINING_DOCUMENTS)
+def documents(folder) -> dict[str, list[tuple]]:
+    rows = sql_rows(folder, TRAINING_DOCUMENTS)
     return {cohort: [row[1:] for row in rows if row[0] == cohort] for cohort in "ab"}
 
 
@@ -49,33 +50,39 @@ def tables(spark, planted) -> Tables:
     return Tables(spark, planted)
 
 
-def assert_good_segments(rows, documents, topic_count) -> None:
+@pytest.fixture(scope="module")
+def stored(folder) -> dict[str, int]:
+    return dict(sql_rows(folder, "SELECT device_id, cluster_no FROM device_clusters"))
+
+
+def assert_good_segments(rows, documents, stored, topic_count) -> None:
     counts = count_matrix(documents)
     lengths = {row.device_id: row.token_count for row in rows if row.token_count}
+    topics = {row.device_id: row.topic for row in rows}
+    assert len(rows) == len(topics) and topics.keys() == {document[0] for document in documents}
     assert lengths == counts.sum(axis=1).to_dict()
     assert_sound_mixtures(rows, topic_count)
-    assert_topics_separate(counts, {row.device_id: row.topic for row in rows})
-    mapping = {(row.topic, row.cluster_no) for row in rows}
-    assert len(mapping) == len(dict(mapping)) == len({cluster_no for _, cluster_no in mapping})
+    assert_topics_separate(counts, topics)
+    assert_greedy_mapping({row.topic: row.cluster_no for row in rows}, topics, stored)
 
 
-def test_training_separates_readers_and_says_who_changed(spark, realistic, documents):
-    rows = queries.train_segments(spark, realistic).collect()
-    assert_good_segments(rows, documents["b"], 10)
-    stored = dict(sql_rows(realistic, "SELECT device_id, cluster_no FROM device_clusters"))
+def test_training_separates_readers_and_says_who_changed(spark, folder, documents, stored):
+    rows = queries.train_segments(spark, folder).collect()
+    assert_good_segments(rows, documents["b"], stored, 10)
     assert all(row.changed == (stored.get(row.device_id) != row.cluster_no) for row in rows)
 
 
-def test_each_arm_gets_its_own_model(spark, realistic, documents):
-    rows = queries.train_experiment_arms(spark, realistic).collect()
+def test_each_arm_gets_its_own_model(spark, folder, documents, stored):
+    rows = queries.train_experiment_arms(spark, folder).collect()
     for arm, topic_count in (("a", 14), ("b", 10)):
-        assert_good_segments([row for row in rows if row.arm == arm], documents[arm], topic_count)
+        of_arm = [row for row in rows if row.arm == arm]
+        assert_good_segments(of_arm, documents[arm], stored, topic_count)
 
 
-def test_indexed_training_maps_its_numbers_back(spark, realistic):
-    rows = queries.train_segments_indexed(spark, realistic).collect()
-    assert_good_segments(rows, sql_rows(realistic, ABOVE_MEAN_WORDS), 10)
-    devices = sql_rows(realistic, f"SELECT DISTINCT device_id FROM ({TRAINING_VIEWS}) ORDER BY 1")
+def test_indexed_training_maps_its_numbers_back(spark, folder, stored):
+    rows = queries.train_segments_indexed(spark, folder).collect()
+    assert_good_segments(rows, sql_rows(folder, ABOVE_MEAN_WORDS), stored, 10)
+    devices = sql_rows(folder, f"SELECT DISTINCT device_id FROM ({TRAINING_VIEWS}) ORDER BY 1")
     assert all(devices[row.device_index - 1] == (row.device_id,) for row in rows)
 
 
