@@ -6,6 +6,7 @@ from typing import Any
 
 from dwellmap.operators.topics import TopicSettings
 from dwellmap.queries import all_queries
+from dwellmap.sources.state import SERVING_TABLES
 
 SEGMENTS = TopicSettings.topic_count
 
@@ -76,6 +77,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "largest_first": {"action": "store_true", "help": "large topics pick their numbers first"},
     "sliding": {"action": "store_true", "help": "three-hour dwell per article, not hourly views"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "table": {"choices": [table.name for table in SERVING_TABLES], "help": "a stored table"},
     "cohort_name": {"metavar": "NAME", "help": "which of the device lists to refresh"},
     "device_list": _repeated("a cohort and its device list", "NAME", "PATH"),
     "arm": _repeated("an experiment arm", "NAME", "SEGMENTS", "STATE"),

@@ -70,3 +70,9 @@ def add_popularity(spark: SparkSession, through: date, events: str, state: str)
 def export_stats(spark: SparkSession, state: str, output: str) -> None:
     """Write each item's cells as one JSON document for the serving store."""
     exports.export_stats_documents(StateStore(spark, state).read(ARTICLE_STATS), output)
+
+
+def export_table(spark: SparkSession, table: str, state: str, output: str) -> None:
+    """Write a stored table's current rows as plain Parquet, for systems that read it directly."""
+    stored = {serving.name: serving for serving in SERVING_TABLES}[table]
+    StateStore(spark, state).read(stored).write.parquet(output)

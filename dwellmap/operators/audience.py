@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.functions.base import guarded_ratio, is_finite
@@ -134,12 +134,17 @@ def category_dwell_profile(events: DataFrame) -> DataFrame:
     This is ``divide_maps`` of a device's two sums by category, kept as rows so that no device's
     categories have to fit into one value.
     """
-    sources = {"short_sum": "short_time", "overall_sum": "overall_time_spent"}
-    sums = events.groupBy("device_id", "category").agg(
-        *(
-            F.sum(F.when(is_finite(seconds), F.col(seconds))).alias(total)
-            for total, seconds in sources.items()
+
+    def finite_sum(seconds: str) -> Column:
+        return F.sum(F.when(is_finite(seconds), F.col(seconds)))
+
+    return (
+        events.where("device_id IS NOT NULL AND category IS NOT NULL")
+        .groupBy("device_id", "category")
+        .agg(
+            finite_sum("short_time").alias("short_sum"),
+            finite_sum("overall_time_spent").alias("overall_sum"),
         )
+        .where("short_sum IS NOT NULL AND overall_sum IS NOT NULL")
+        .withColumn("ratio", guarded_ratio("short_sum", "overall_sum"))
     )
-    in_both = " AND ".join(f"{name} IS NOT NULL" for name in sums.columns)
-    return sums.where(in_both).withColumn("ratio", guarded_ratio("short_sum", "overall_sum"))

@@ -72,10 +72,9 @@ def merged_words(articles: DataFrame, stop_list: StopList) -> DataFrame:
 
 def word_frequencies(articles: DataFrame) -> DataFrame:
     """The ``occurrences`` of each ``word`` in titles and contents, stop words included."""
-    words = F.explode(F.concat(text_words("title"), text_words("content")))
-    return articles.select(words.alias("word")).groupBy("word").agg(
-        F.count("*").alias("occurrences")
-    )
+    both = F.concat(text_words("title"), text_words("content"))
+    words = articles.select(F.explode(both).alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
 def lemmatize_stems(stems: DataFrame, lemma_forms: DataFrame | None) -> DataFrame:

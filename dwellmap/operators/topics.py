@@ -24,8 +24,9 @@ _DOCUMENTS_PER_PARTITION = 20_000
 class TopicSettings:
     """How a topic model is fitted.
 
-    The ``iterations`` mini-batches together cover at least the whole corpus once. A small corpus
-    is passed over several times, so that each mini-batch holds ``min_batch_documents``.
+    The ``iterations`` random mini-batches together hold as many documents as the corpus. A small
+    corpus is passed over several times, so that each mini-batch holds ``min_batch_documents``.
+    Spark's default ``learning_offset`` of 1024 would barely move the topics in so few steps.
     """
 
     topic_count: int = 10

@@ -38,4 +38,6 @@ def run_cycle(
         return score_articles(reading.log, store, run_time, ScoringSettings(settings.topic_count))
 
     jobs = {"train": train, "score": score}
+    if unknown := {job for job, _ in steps} - jobs.keys():
+        raise ValueError(f"A step must be train or score, not {sorted(unknown)}")
     return [jobs[job](run_time) for job, run_time in steps]

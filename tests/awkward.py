@@ -44,6 +44,8 @@ WORDS = (
     " relational generalizations controlling mice geese yyyed byyed toying समाचार 🎉 ... a1 is"
 ).split()
 GAPS = [" ", " ", "  ", "\t", "\r\n", "\u00a0", "\u2009", "\u3000", "\u0085", "\u200b"]
+SUMS = [NAN, INF, -1.0, 0.0, 6.0, 20.5, 44.0]
+SCORE_KEYS = ["0", "1", "9", "10", "-1", "01", "x", "", "1\n", "٣", "2147483647"]
 BROKEN_LINES = [
     *("", "  ", "not json", "7", "null", "[]", "{}", '{"batch":null}', '{"batch":[]}'),
     *('{"batch":"retry"}', '{"batch":[null]}', '{"Batch":[{}]}', '{"batch":[{}]} trailing'),
@@ -116,11 +118,15 @@ def _vectors(chance: random.Random, keys: list[str]) -> list[tuple]:
     return list(zip(chance.sample(keys, len(keys) - 3), damaged + sound))
 
 
+def _score_map(chance: random.Random) -> list[tuple]:
+    keys = chance.sample(SCORE_KEYS, chance.choice([0, 8, 11]))
+    return [(key, chance.choice([None, *SUMS])) for key in keys]
+
+
 def awkward_tables(folder: Path, seed: int = 0) -> str:
     """Write all of the app's tables, small but with every kind of row that they may hold."""
     chance = random.Random(seed)
     stamp = RUN_TIME - timedelta(days=4)
-    sums = [NAN, INF, -1.0, 0.0, 6.0, 20.5, 44.0]
     wordless_reader = _events(chance, 1)[0] | {
         "device_id": "wordless",
         "hash_id": "blank-1",
@@ -145,18 +151,12 @@ def awkward_tables(folder: Path, seed: int = 0) -> str:
             for device in DEVICES[:1] + DEVICES[4:]
         ],
         article_stats=[
-            (item, cluster_no, chance.choice(sums), chance.choice([-2, 0, 1, 2, 7]))
+            (item, cluster_no, chance.choice(SUMS), chance.choice([-2, 0, 1, 2, 7]))
             for item in ITEMS[:-4]
             for cluster_no in chance.sample(range(-1, 15), chance.choice([1, 5, 12]))
         ],
-        article_scores=[
-            (item, [(k, chance.choice([None, *sums])) for k in chance.sample(keys, size)], stamp)
-            for keys in [["0", "1", "9", "10", "-1", "01", "x", "", "1\n", "٣", "2147483647"]]
-            for item in ITEMS[2:]
-            for size in [chance.choice([0, 8, 11])]
-        ],
-        stop_words=list(product(("the", "of", "of", "don't"), ("basic", "wide")))
-        + [("is", "wide")],
+        article_scores=[(item, _score_map(chance), stamp) for item in ITEMS[2:]],
+        stop_words=[*product(("the", "of", "of", "don't"), ("basic", "wide")), ("is", "wide")],
         lemma_forms=[
             *(("mice", "mouse"), ("mice", "mouse"), ("gees", "goose"), ("gees", "gus")),
             *(("gees", "gos"), ("gos", "chained"), ("poni", "éé"), ("poni", "abc")),
