@@ -1,22 +1,31 @@
 """Ready-made queries: each runs one operator on a whole table of a folder, with a row per result."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmap.llm import reports
+from dwellmap.llm import reports, warc
 from dwellmap.llm.decontamination import find_contamination
+from dwellmap.llm.extraction import Extractor, extract_main_text
+from dwellmap.llm.importance import select_by_quality
 from dwellmap.llm.language import fit_languages
+from dwellmap.llm.licenses import find_licenses
 from dwellmap.llm.minhash import MinHashRule
 from dwellmap.llm.near_duplicates import near_duplicate_groups
 from dwellmap.llm.packing import cut_pieces, pack_pieces
 from dwellmap.llm.secret_scan import find_secrets
 from dwellmap.llm.tables import read_table
 from dwellmap.llm.vocabularies import vocabulary_file
+from dwellmap.runtime import materialize, scratch_folder
 
 NEAR_DUPLICATE_RULE = MinHashRule(shingle_words=4, min_percent=80)
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
 
+# The table of pages does not say when they were fetched.
+UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1)
+
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that share 80% of their 4-word shingles, and who stays."""
@@ -40,10 +49,42 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = fit_languages(documents.where(~held_out), vocabulary_file(LANGUAGE_VOCABULARY))
-    predicted = documents.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("p"))
-    return predicted.select("doc_id", "held_out", "p.*")
+    predicted = documents.select("doc_id", model.predict("text").alias("prediction"))
+    return predicted.select("doc_id", held_out.alias("held_out"), "prediction.*")
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The credentials in each document, found by their form or by their randomness."""
     return reports.secret_summary(find_secrets(read_table(spark, sf_dir, "documents")))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page as it is read back from deduplicated archives, with revisits resolved."""
+    folder = scratch_folder(spark, "archives")
+    captures = warc.page_captures(read_table(spark, sf_dir, "pages"), UNKNOWN_CAPTURE_TIME)
+    warc.write_archives(captures, folder)
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    records = warc.read_archives(spark, folder).withColumns(measures)
+    records = materialize(records.select("page_id", "record_type", "digest", *measures), "records")
+    resolved = warc.resolve_revisits(records, list(measures))
+    return resolved.select("page_id", *measures, "record_type", "refers_to")
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names, and those whose wording it holds."""
+    return reports.license_summary(find_licenses(read_table(spark, sf_dir, "documents")))
+
+
+def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeness to those labelled good, and whether resampling keeps it."""
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return select_by_quality(documents, labels)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, without the menus, notices and comments around it."""
+    pages = read_table(spark, sf_dir, "pages")
+    return extract_main_text(pages, Extractor.fit(pages))

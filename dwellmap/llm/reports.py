@@ -46,3 +46,22 @@ def secret_summary(found: DataFrame) -> DataFrame:
 def with_checksum(pieces: DataFrame) -> DataFrame:
     """Pieces with the CRC-32 of their token ids."""
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def license_summary(found: DataFrame) -> DataFrame:
+    """For ``find_licenses``: where licences are named, all labels, and the share of licence text."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    mentions = F.filter("matches", lambda match: match["mention"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        _count(mentions).alias("n_base"),
+        F.array_min(mentions["start"]).alias("first_word"),
+        F.array_max(mentions["start"]).alias("last_word"),
+        labels(mentions).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.zeroifnull(F.try_divide("n_covered", "n_words")).alias("score"),
+    )
