@@ -62,7 +62,10 @@ def text_slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
 
 
 def over_batches(
-    compute: Callable[..., pa.Array], returns: pa.DataType, *values: Column, limit: int = SLICE_BYTES
+    compute: Callable[..., pa.Array],
+    returns: pa.DataType,
+    *values: Column,
+    limit: int = SLICE_BYTES,
 ) -> Column:
     """A column worked out from non-null text or binary columns by a function of Arrow arrays."""
     ship_library(SparkSession.active())

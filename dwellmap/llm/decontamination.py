@@ -94,7 +94,8 @@ class _Shard:
         benchmark, row_numbers = self.benchmark, np.arange(len(self.bounds))
         widths = np.minimum(benchmark.item_sizes, window_words)
         found = np.flatnonzero(self.lengths >= widths)
-        low, high = self.suffixes.occurrences(benchmark.words, benchmark.starts[found], widths[found])
+        starts = benchmark.starts[found]
+        low, high = self.suffixes.occurrences(benchmark.words, starts, widths[found])
         # Equal windows, of whatever items, have their occurrences listed once.
         windows, window_of = np.unique(
             np.column_stack([low, high - low, widths[found]]), axis=0, return_inverse=True
@@ -184,7 +185,8 @@ def _judged(
     """The verdict on every document, beside one column that is carried along."""
     first, *others = [_hits(block, rule).alias("hits") for block in _benchmark_blocks(benchmark)]
     key = row_key(documents).alias("key")
-    found = documents.select(carried.alias("carried"), key, first).select("carried", "key", "hits.*")
+    found = documents.select(carried.alias("carried"), key, first)
+    found = found.select("carried", "key", "hits.*")
     if others:
         lists = ("spans", "item_ids")
         more = union_all([documents.select(key, hits).select("key", "hits.*") for hits in others])
@@ -237,7 +239,7 @@ def longest_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "item_id string, item_word long, length long, doc_id long, doc_word long"
 
     def search(block: Broadcast) -> DataFrame:
-        return fold_texts(texts, lambda shards: _task_best(shards, block.value), schema, SHARD_BYTES)
+        return fold_texts(texts, lambda parts: _task_best(parts, block.value), schema, SHARD_BYTES)
 
     found = union_all([search(block) for block in _benchmark_blocks(benchmark)])
     best = F.min(F.struct(-F.col("length"), "doc_id", "doc_word", "length")).alias("best")

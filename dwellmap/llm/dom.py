@@ -152,7 +152,8 @@ class _PageReader:
             self._link_depth = len(self._stack)
         attributes = _attributes(source)
         if tag in _INLINE:
-            stands_apart = attributes.hint >= Hint.FURNITURE and not any(map(str.strip, self._pieces))
+            is_furniture = attributes.hint >= Hint.FURNITURE
+            stands_apart = is_furniture and not any(map(str.strip, self._pieces))
             if not (attributes.hidden or stands_apart or self._open[tag]):
                 return
         else:
@@ -239,7 +240,8 @@ class Forest:
 
     def best(self, scores: np.ndarray) -> np.ndarray:
         """True for the first node with the highest score of each page, if that is positive."""
-        top = np.flatnonzero((scores > 0) & (scores == np.maximum.reduceat(scores, self.roots)[self.pages]))
+        highest = np.maximum.reduceat(scores, self.roots)[self.pages]
+        top = np.flatnonzero((scores > 0) & (scores == highest))
         chosen = np.zeros(len(self), bool)
         chosen[top[np.unique(self.pages[top], return_index=True)[1]]] = True
         return chosen

@@ -6,6 +6,7 @@ a long reader comment goes because its region does. Pages are handled where they
 
 from dataclasses import dataclass
 from itertools import compress
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ class Extractor:
     model: TreeModel
 
     @classmethod
-    def fit(cls, pages: DataFrame, settings: ExtractionSettings = ExtractionSettings()) -> "Extractor":
+    def fit(cls, pages: DataFrame, settings: ExtractionSettings = ExtractionSettings()) -> Self:
         """Learn from the pages that are labelled, as ``page_features.true_states`` explains."""
         html = whole_text("html")
         usable = (F.octet_length("html") <= settings.sample_page_bytes) & (
@@ -63,7 +64,7 @@ class Extractor:
         return cls.learn([*sample, *example_pages(settings.example_pages)], settings)
 
     @classmethod
-    def learn(cls, pages: list[str], settings: ExtractionSettings = ExtractionSettings()) -> "Extractor":
+    def learn(cls, pages: list[str], settings: ExtractionSettings = ExtractionSettings()) -> Self:
         """Learn from the labelled ones among some pages, of which there must be at least one."""
         labelled = list(compress(pages, true_states(Forest(pages))[1])) if pages else []
         if not labelled:

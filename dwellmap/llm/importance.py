@@ -47,7 +47,8 @@ def feature_counts(documents: DataFrame, bucket_bits: int = BUCKET_BITS) -> np.n
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bucket_bits, np.int64)
         for batch in batches:
-            counts += np.bincount(hashed_features(batch["text"], bucket_bits).values, None, len(counts))
+            features = hashed_features(batch["text"], bucket_bits)
+            counts += np.bincount(features.values, minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "n": counts[seen]})
 
@@ -89,7 +90,9 @@ class ImportanceModel:
         return struct_array(n_features=features.sizes, log_weight=ratios.sums())
 
 
-def resample(documents: DataFrame, model: ImportanceModel, share: float, seed: int = 1) -> DataFrame:
+def resample(
+    documents: DataFrame, model: ImportanceModel, share: float, seed: int = 1
+) -> DataFrame:
     """Draw a ``share`` of the documents, rounded to a whole number, by Gumbel top-k.
 
     One row per document: doc_id, n_features, log_weight, ``score`` (the log weight per feature),

@@ -158,7 +158,7 @@ def keep_identified(
     min_score: float = 0.65,
     languages: Iterable[str] | None = None,
 ) -> DataFrame:
-    """The documents in one of ``languages``, by default any learned one, with ``min_score`` or more.
+    """The documents that reach ``min_score`` in one of ``languages``, by default any learned one.
 
     A model that has learned nothing cannot judge, so it rejects only texts without a letter.
     """

@@ -22,7 +22,8 @@ _LICENSE = _one_of("license", "licence")
 _HTTP = _one_of("http", "https")
 _THIS_WORK = f"This {_one_of('work', 'program', 'library', 'file', 'software', 'code', 'project')}"
 _GRANTED = (
-    f"{_optional(f'{_THIS_WORK} is')} {_one_of('licensed', 'released', 'distributed', 'available')} "
+    f"{_optional(f'{_THIS_WORK} is')} "
+    f"{_one_of('licensed', 'released', 'distributed', 'available')} "
     f"under {_optional('the terms of')} {_optional(_one_of('the', 'a', 'an'))}"
 )
 

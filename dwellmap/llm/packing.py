@@ -99,10 +99,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     ranked = stored.join(broadcast_if_few(runs), ["length", "chunk"])
     place = F.col("row") + F.col("shift") - F.col("first_rank")
     fits = (F.col("length") == F.col("slot_length")) & (place >= 0) & (place < F.col("slot_count"))
+    sequences_before = F.call_function("div", place, F.col("each"))
     # The plan, and so the table of slots, is bounded by the capacity and the number of pricings.
     return ranked.join(F.broadcast(slots), fits).select(
         "piece.*",
-        (F.col("first_sequence") + F.call_function("div", place, F.col("each"))).alias("sequence_id"),
+        (F.col("first_sequence") + sequences_before).alias("sequence_id"),
         (F.col("first_offset") + place % F.col("each") * F.col("length")).alias("offset"),
     )
 
@@ -124,7 +125,8 @@ def _slots(plan: PackingPlan) -> pa.Table:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: sequence_id, length, its joined ``ids``, and where each piece lies."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
-    grouped = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
+    length = F.sum("length").alias("length")
+    grouped = packed.groupBy("sequence_id").agg(length, parts.alias("parts"))
     return grouped.select(
         "sequence_id",
         "length",

@@ -69,15 +69,17 @@ def _furniture_depth(forest: Forest, kinds: np.ndarray) -> np.ndarray:
     """How many of each node's ancestors, itself included, declare themselves to be furniture."""
     in_article = forest.sum_above(np.isin(kinds, (Kind.ARTICLE, Kind.MAIN))) > 0
     heads_article = in_article & (forest.sum_below(kinds == Kind.HEADLINE) > 0)
-    return forest.sum_above(((kinds >= Kind.HEADER) | (forest.hints >= Hint.FURNITURE)) & ~heads_article)
+    declares = (kinds >= Kind.HEADER) | (forest.hints >= Hint.FURNITURE)
+    return forest.sum_above(declares & ~heads_article)
 
 
 def _relation(forest: Forest, chosen: np.ndarray) -> np.ndarray:
-    """Whether a node is its page's chosen one, above, inside, after or before it, or there is none."""
+    """Whether a node is its page's chosen one, above, inside, after or before it, or none is."""
     above, inside = forest.sum_below(chosen) > 0, forest.sum_above(chosen) > 0
     so_far = np.cumsum(chosen)
     passed = so_far > (so_far - chosen)[forest.roots][forest.pages]
-    return np.select([chosen, above, inside, passed, above[forest.roots][forest.pages]], range(5), 5)
+    exists = above[forest.roots][forest.pages]
+    return np.select([chosen, above, inside, passed, exists], range(5), 5)
 
 
 def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray, int]:
@@ -158,7 +160,8 @@ def true_states(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     """
     kinds, marks = _kinds(forest), forest.marks.copy()
     for level in forest.levels:
-        marks[level] = np.where(marks[level] == UNMARKED, marks[forest.parents[level]], marks[level])
+        unmarked = level[marks[level] == UNMARKED]
+        marks[unmarked] = marks[forest.parents[unmarked]]
     marked = forest.sum_below(marks != UNMARKED)[forest.roots] > 0
     clear = _furniture_depth(forest, kinds) == 0
     article = forest.best((kinds == Kind.ARTICLE) * forest.sum_below(forest.chars * clear))

@@ -43,7 +43,7 @@ class _Designer:
         return "".join(make() for _ in range(self.draw.randint(fewest, most)))
 
     def words(self, fewest: int, most: int) -> str:
-        return " ".join("x" * self.draw.randint(2, 9) for _ in range(self.draw.randint(fewest, most)))
+        return self.several(lambda: "x" * self.draw.randint(2, 9) + " ", fewest, most).strip()
 
     def link(self, most: int = 3) -> str:
         return f'<a href="/">{self.words(1, most)}</a>'
@@ -75,7 +75,8 @@ class _Designer:
         return self.region(name, inner + self.maybe(0.3, "<button>OK</button>"))
 
     def form(self) -> str:
-        fields = self.maybe(0.5, f"<p>{self.words(4, 20)}</p>") + f"<label>{self.words(1, 4)}</label>"
+        fields = self.maybe(0.5, f"<p>{self.words(4, 20)}</p>")
+        fields += f"<label>{self.words(1, 4)}</label>"
         return f'<form data-main-text="0">{fields}<input><button>{self.words(1, 2)}</button></form>'
 
     def comments(self) -> str:
@@ -87,7 +88,8 @@ class _Designer:
             return frame.format(author.format(self.words(1, 3)) + text)
 
         heading = self.maybe(0.7, f"<h3>{self.words(1, 2)}</h3>")
-        return self.region("comments", heading + self.several(comment, 1, 6) + self.maybe(0.3, self.form()))
+        thread = self.several(comment, 1, 6) + self.maybe(0.3, self.form())
+        return self.region("comments", heading + thread)
 
     def sidebar(self) -> str:
         teaser = self.maybe(0.5, self.several(lambda: f"<p>{self.words(8, 40)}.</p>", 1, 2))
@@ -116,15 +118,18 @@ class _Designer:
         (most,) = self.draw.choices([0, 3, 8, 16, 80], [6, 6, 6, 4, 1])
 
         def section() -> str:
-            return paragraph.format(self.prose()) + self.several(lambda: self.passage(paragraph), 0, most)
+            opening = paragraph.format(self.prose())
+            return opening + self.several(lambda: self.passage(paragraph), 0, most)
 
         wrapper = self.region("body", "{}", None)
         body = self.draw.choice(
             [section, section, lambda: self.several(lambda: wrapper.format(section()), 1, 3)]
         )()
         headline = self.maybe(0.9, self.draw.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>"]))
-        headline = self.draw.choice(["{}"] * 4 + ["<header>{}</header>", "<div>{}</div>"]).format(headline)
-        after = self.maybe(0.1, self.region("footer", self.words(3, 12))) + self.maybe(0.15, self.comments())
+        top = self.draw.choice(["{}"] * 4 + ["<header>{}</header>", "<div>{}</div>"])
+        headline = top.format(headline)
+        after = self.maybe(0.1, self.region("footer", self.words(3, 12)))
+        after += self.maybe(0.15, self.comments())
         return self.region("article", headline.format(self.words(1, 12)) + body + after, 1)
 
     def page(self) -> str:
@@ -132,18 +137,22 @@ class _Designer:
             tag = self.draw.choice(["p", "p", "div"])
             return self.several(lambda: f'<{tag} data-main-text="1">{self.prose()}</{tag}>', 1, 3)
         menu = self.region("menu", self.links())
-        brand = self.draw.choice([f"<h1>{self.link()}</h1>", self.link(), f"<p>{self.words(2, 9)}</p>"])
-        top = [self.draw.choice([menu, self.region("header", brand + menu), self.region("header", brand) + menu])]
+        brands = [f"<h1>{self.link()}</h1>", self.link(), f"<p>{self.words(2, 9)}</p>"]
+        brand = self.draw.choice(brands)
+        headers = [menu, self.region("header", brand + menu), self.region("header", brand) + menu]
+        top = [self.draw.choice(headers)]
         top += [self.maybe(0.4, self.blurb(name)) for name in ("notice", "advert")]
         self.draw.shuffle(top)
         article = self.maybe(0.96, self.article())
-        columns = [article and article + self.maybe(0.4, self.comments()), self.maybe(0.5, self.sidebar())]
+        article = article and article + self.maybe(0.4, self.comments())
+        columns = [article, self.maybe(0.5, self.sidebar())]
         self.draw.shuffle(columns)
         middle = self.draw.choice(
             ["{}{}", "{}{}", self.region("frame", "{}{}", None), "<table><tr><td>{}<td>{}</table>"]
         )
         small_print = self.maybe(0.7, "© ") + self.words(2, 25)
-        footer = self.draw.choice([small_print, f"<p>{small_print}</p>"]) + self.maybe(0.4, self.links())
+        footer = self.draw.choice([small_print, f"<p>{small_print}</p>"])
+        footer += self.maybe(0.4, self.links())
         bottom = self.maybe(0.2, self.form()) + self.region("footer", footer)
         bottom += self.maybe(0.2, self.blurb("notice"))
         whole = self.draw.choice(["{}"] * 8 + ["<div>{}</div>"] * 4 + ["<form>{}</form>"])

@@ -1,4 +1,4 @@
-"""Ready-made queries: each runs one operator on a whole table of a folder, with a row per result."""
+"""Ready-made queries, each of which runs one operator on a whole table of a folder."""
 
 from datetime import datetime
 

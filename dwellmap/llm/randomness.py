@@ -43,7 +43,7 @@ REJECTION_LEVEL = 1e-3
 
 @dataclass(frozen=True)
 class Outcome:
-    """One test's p-value under the random hypothesis, and its z-score against the structured one."""
+    """A test's p-value under the random hypothesis, and its z-score against the structured one."""
 
     p_random: float
     z_structured: float

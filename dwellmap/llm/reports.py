@@ -49,7 +49,7 @@ def with_checksum(pieces: DataFrame) -> DataFrame:
 
 
 def license_summary(found: DataFrame) -> DataFrame:
-    """For ``find_licenses``: where licences are named, all labels, and the share of licence text."""
+    """For ``find_licenses``: where licences are named, all labels, and the share of their text."""
 
     def labels(matches: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")

@@ -19,7 +19,7 @@ from dwellmap.llm.words import LETTERS, Words
 # A longer run of letters, as in scripts without spaces, is read as several words of this size.
 MAX_WORD_BYTES = 63
 
-# Probabilities are multiplied by this for each byte, which keeps any word's within a double's range.
+# Probabilities are multiplied by this for each byte, which keeps them within a double's range.
 _SCALE = 1e4
 _LATTICE_CELLS = 1 << 20
 _DEAD, _ROOT = 0, 1

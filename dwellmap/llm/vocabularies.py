@@ -87,7 +87,8 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     # Such vocabularies write a visible byte as itself, and the others as characters from U+0100.
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     hidden = [byte for byte in range(256) if byte not in visible]
-    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    byte_of = {chr(byte): byte for byte in visible}
+    byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
     merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
     ids = model["vocab"]
     if not byte_of.keys() <= ids.keys() or merged != sorted(merged, key=ids.get):

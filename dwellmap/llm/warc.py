@@ -97,7 +97,8 @@ def _repeats(keyed: DataFrame, min_bytes: int) -> DataFrame:
     large = (F.length("payload") >= min_bytes).alias("large")
     headers = keyed.groupBy("capture", "digest", "page_id", "url", "date", "http_head", large)
     headers = materialize(headers.agg(F.count("*").alias("copies")), "headers")
-    first = F.min(F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "capture", "url", "date"))
+    unnumbered = F.isnull("page_id").alias("unnumbered")
+    first = F.min(F.struct(unnumbered, "page_id", "capture", "url", "date"))
     originals = headers.where("large").groupBy("digest")
     originals = originals.agg(first.alias("original"), F.sum("copies").alias("total"))
     repeats = join_per_key(headers, originals.where("total > 1"), "digest", "left")

@@ -22,7 +22,7 @@ PAGES = "page_id long, url string, html string"
 
 # The story, the reader's comment and the pages around them are made up for the test.
 FIRST = "The council voted on Monday to rebuild the old bridge, which has been closed since spring."
-SECOND = "Work is to begin next year and will take eighteen months, according to the chief engineer."
+SECOND = "Work is to begin next year and will take eighteen months, according to the engineers."
 COMMENT = "I have crossed that bridge every day for thirty years and never saw a crack in it. "
 STORY = f"New bridge {FIRST} Yes. {SECOND}"
 BODY = f"<p>{FIRST}<p>Yes.<p>{SECOND}</p>"
@@ -32,9 +32,11 @@ LAYOUTS = {
         <header><h1>New bridge</h1></header>{BODY}<aside><p>{COMMENT}</p></aside></article>
         <section id="comments"><article><p>{COMMENT * 9}</p></article></section></main>
         <footer>Printed on recycled electrons</footer>""",
-    "named": f"""<div id="cookieBar">We store things on your device.</div><div class="nav">{MENU}</div>
+    "named": f"""<div id="cookieBar">We store things on your device.</div>
+        <div class="nav">{MENU}</div>
         <div class="post"><h1>New bridge</h1><div class="post-body"><p>{FIRST}</p>
-        <div class="ad-slot">Buy two bridges, get one free</div><p>Yes.</p><p>{SECOND}</p></div></div>
+        <div class="ad-slot">Buy two bridges, get one free</div>
+        <p>Yes.</p><p>{SECOND}</p></div></div>
         <div class="comment-list"><div class="comment"><p>{COMMENT * 4}</p></div></div>""",
     "nameless": f"""<div>{MENU}</div><div><div><h1>New bridge</h1>{BODY}</div><div><h3>Readers</h3>
         <div><b>ann</b><p>{COMMENT}</p></div><div><b>bo</b><p>{COMMENT * 2}</p></div></div></div>
@@ -63,7 +65,8 @@ def test_message_passing_equals_a_sum_over_all_labellings():
     sums, children = np.zeros((len(forest), 3)), np.flatnonzero(forest.depths)
     for states in map(np.array, itertools.product(range(3), repeat=len(forest))):
         edges = model.edge_weights[kinds, states[forest.parents], states][children]
-        sums[range(len(forest)), states] += np.exp(model.node_weights[features, states].sum() + edges.sum())
+        score = model.node_weights[features, states].sum() + edges.sum()
+        sums[range(len(forest)), states] += np.exp(score)
     beliefs = model.infer(Trees(forest.parents, forest.roots, forest.levels, kinds, features))
     assert beliefs.nodes == pytest.approx(sums / sums[0].sum())
     assert beliefs.log_partition == pytest.approx(np.log(sums[0].sum()))

@@ -20,7 +20,8 @@ def test_held_out_labels_agree_with_the_selection(spark, data_dir):
     seen = frame(spark, LABELS, [(row["doc_id"], row["quality"]) for row in labels[0::2]])
     result = select_by_quality(read_table(spark, folder, "documents"), seen)
     kept = {row.doc_id: row.kept for row in result.collect()}
-    assert sum(kept.values()) == round(np.mean([row["quality"] for row in labels[0::2]]) * len(kept))
+    good_share = np.mean([row["quality"] for row in labels[0::2]])
+    assert sum(kept.values()) == round(good_share * len(kept))
     poor, good = ([kept[r["doc_id"]] for r in labels[1::2] if r["quality"] == q] for q in (0, 1))
     assert np.mean(good) > 0.93 and np.mean(poor) < 0.35
 
@@ -42,7 +43,7 @@ def test_every_word_of_a_long_text_is_counted(spark):
 
 
 def test_odd_rows_and_labels(spark):
-    rows = [(1, "good words"), (1, "good words"), (2, "$$$ ###"), (3, None), (4, ""), (None, "good")]
+    rows = [(1, "good words")] * 2 + [(2, "$$$ ###"), (3, None), (4, ""), (None, "good")]
     labels = frame(spark, LABELS, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 0)])
     found = select_by_quality(with_clashing_columns(documents(spark, rows)), labels).collect()
     by_rank = sorted(found, key=lambda row: row.draw_rank)

@@ -1,4 +1,4 @@
-"""The forward algorithm equals a sum over listed segmentations, and held-out texts are told right."""
+"""Forward sums equal those over listed segmentations, and held-out texts are told right."""
 
 import math
 import zlib
@@ -96,11 +96,11 @@ def test_rejected_documents_go(spark, model):
     collected = kept.collect()
     assert_columns_passed_on(kept, collected)
     assert [row[:2] for row in collected] == rows[:3]
-    assert [row.doc_id for row in keep_identified(table, model, languages=["de"]).collect()] == [None]
+    assert [row.text for row in keep_identified(table, model, 0.9, ["de"]).collect()] == [GERMAN]
     assert keep_identified(documents(spark, []), model).collect() == []
 
 
 def test_without_labels_nothing_is_identified_and_no_prose_is_rejected(spark):
     blank = fit(spark, [])
-    assert [tuple(row) for row in evaluate(spark, blank.predict("x"), "string", ["a"])] == [("und", 0)]
+    assert evaluate(spark, blank.predict("x"), "string", ["a"]) == [("und", 0)]
     assert keep_identified(documents(spark, [(1, "a"), (2, "7")]), blank).collect() == [(1, "a")]

@@ -100,7 +100,8 @@ def test_boundaries_chains_and_odd_texts(spark):
     ]
     expected = all_pairs_groups(rows)
     assert [row[2] for row in expected[:13]] == [1, 1, 3, 4, 5, 6, 7, 7, 9, 10, -12, -12, 171]
-    assert_rows(near_duplicate_groups(with_clashing_columns(documents(spark, rows)), RULE), expected)
+    table = with_clashing_columns(documents(spark, rows))
+    assert_rows(near_duplicate_groups(table, RULE), expected)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):

@@ -57,14 +57,14 @@ def sequence_count(placed: list) -> int:
 
 
 @settings(max_examples=300)
-@given(st.lists(st.text(max_size=8) | st.sampled_from(["  ", "\n", "'s", "<|endoftext|>", " " * 300])))
+@given(st.lists(st.text() | st.sampled_from(["  ", "\n", "'s", "<|endoftext|>", " " * 300])))
 def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder, tokenizer, fragments):
     text = "".join(fragments)
     (ids,) = encoder.encode(pa.array([text]))
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_the_sample_corpus_is_packed_almost_without_waste(spark, realistic, sample_documents, tokenizer):
+def test_the_sample_corpus_is_packed_tightly(spark, realistic, sample_documents, tokenizer):
     result = queries.packed_pieces(spark, realistic)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int"] + ["bigint"] * 5
     placed = result.collect()
@@ -73,7 +73,7 @@ def test_the_sample_corpus_is_packed_almost_without_waste(spark, realistic, samp
     assert sequence_count(placed) <= sum(row.length for row in placed) / 1024 * 1.005
 
 
-def test_odd_documents_come_back_from_their_sequences(spark, tokenizer, tokenizer_path, monkeypatch):
+def test_odd_documents_come_back_from_sequences(spark, tokenizer, tokenizer_path, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     rows = [(1, None), (2, ""), (3, " a" * 1023), (4, " a" * 1024), (5, " a" * 2047), (None, "é😀")]
     rows += [(6, "twice"), (6, "twice"), (7, "long text " * 60_000)]

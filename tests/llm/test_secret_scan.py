@@ -19,7 +19,11 @@ from tests.compare import assert_rows
 from tests.llm.texts import assert_columns_passed_on, documents, with_clashing_columns
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-FORMS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+FORMS = [
+    ("assign", ASSIGNMENT, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 NOUNS = (
     "abstract account buffer client config context data default error event factory file get "
     "handler http index item json list manager message node request service stream user value view"
@@ -44,8 +48,10 @@ def key(seed: int, encoding: str, length: int) -> str:
 
 def name(seed: int) -> str:
     draw = random.Random(seed)
-    words = draw.choices(NOUNS, k=draw.randint(4, 8)) + draw.choice([[], [str(draw.randint(1, 2030))]])
-    styles = ["".join(map(str.title, words)), "_".join(words).upper(), *(s.join(words) for s in "/-")]
+    words = draw.choices(NOUNS, k=draw.randint(4, 8))
+    words += draw.choice([[], [str(draw.randint(1, 2030))]])
+    styles = ["".join(map(str.title, words)), "_".join(words).upper()]
+    styles += [separator.join(words) for separator in "/-"]
     return draw.choice([*styles, "".join(words)])
 
 
@@ -61,8 +67,9 @@ def test_the_sample_corpus_equals_a_plain_scan(spark, realistic, sample_document
 
 
 def test_boundaries_and_odd_rows(spark):
-    texts = [None, "", "😀é API_Key' : \"abc.de\"", "token=short token=token=abcdef", "paſſword=abcdef"]
-    texts += ["AKIA" + "B" * 15, "xAKIA" + "B" * 16, "f" * 23, "token=" + "0" * 24, "token=a;secret:123456"]
+    texts = [None, "", "😀é API_Key' : \"abc.de\"", "token=short token=token=abcdef"]
+    texts += ["paſſword=abcdef", "AKIA" + "B" * 15, "xAKIA" + "B" * 16, "f" * 23]
+    texts += ["token=" + "0" * 24, "token=a;secret:123456"]
     texts.append("filler " * 400_000 + "passwd=hunter22")
     rows = [*enumerate(texts), (None, texts[2]), (2, texts[2])]
     summary = secret_summary(find_secrets(with_clashing_columns(documents(spark, rows)))).collect()

@@ -16,7 +16,8 @@ PAGES = "page_id long, url string, html string"
 NOW = datetime(2024, 5, 6, 7, 8, 9)
 
 # Payloads made up to look like the ends and beginnings of records.
-TRICKY = ["\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 4, "a\r\n", "b\r\n\r", "\r" * 101, "﻿\0"]
+TRICKY = ["\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 4, "a\r\n", "b\r\n\r", "\r" * 101]
+TRICKY.append("\N{BYTE ORDER MARK}\0")
 ROWS = [
     *((page_id, f"u{page_id}", "é" * 50) for page_id in (3, 1, 1, None)),
     *((page_id, "small", "x" * 99) for page_id in (4, 5, 5)),
@@ -44,7 +45,8 @@ def read_plainly(folder) -> list[tuple[dict, bytes]]:
         stream = io.BytesIO(gzip.decompress(file.read_bytes()))
         while version := stream.readline():
             assert version == b"WARC/1.1\r\n"
-            fields = dict(line.decode()[:-2].split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+            lines = iter(stream.readline, b"\r\n")
+            fields = dict(line.decode()[:-2].split(": ", 1) for line in lines)
             records.append((fields, stream.read(int(fields["Content-Length"]))))
             assert stream.read(4) == b"\r\n\r\n"
     return records
@@ -52,8 +54,9 @@ def read_plainly(folder) -> list[tuple[dict, bytes]]:
 
 def foreign_record(kind: str, url: str, block: bytes) -> bytes:
     header = (
-        f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{url}>\r\nWARC-Target-URI:\r\n {url}\r\n"
-        f"WARC-Date: 2020-01-01T00:00:00Z\r\nWARC-Payload-Digest: sha1:A\r\nContent-Length: {len(block)}"
+        f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{url}>\r\n"
+        f"WARC-Target-URI:\r\n {url}\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
+        f"WARC-Payload-Digest: sha1:A\r\nContent-Length: {len(block)}"
     )
     return gzip.compress(header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
 
@@ -106,7 +109,11 @@ def test_archives_of_other_tools_are_deduplicated_across_files(spark, tmp_path):
 @pytest.mark.parametrize(
     # Records that are deliberately damaged for the test.
     "damaged",
-    [b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc", b"WARC/1.1\r\nContent-Length: 1\r\n\r\nabcdefg", b"x\r\n\r\n"],
+    [
+        b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc",
+        b"WARC/1.1\r\nContent-Length: 1\r\n\r\nabcdefg",
+        b"x\r\n\r\n",
+    ],
 )
 def test_damaged_records_are_errors(damaged):
     with pytest.raises(ValueError):
