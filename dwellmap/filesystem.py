@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, target = locate(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """A path in absolute form, with its scheme."""
     file_system, target = locate(spark, path)

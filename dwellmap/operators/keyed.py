@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 Key = str | Sequence[str]
@@ -41,12 +41,14 @@ def lookup(table: DataFrame, keys: DataFrame | None, key: Key) -> DataFrame:
     return join_per_key(table, wanted, key, "left_semi").select(table.columns)
 
 
-def apply_patches(table: DataFrame, patches: Sequence[DataFrame], key: Key) -> DataFrame:
-    """Upsert patches in order: each key keeps the rows of the last one that has it."""
-    layers = [table, *patches]
-    patched_keys = [patch.select(_names(key)) for patch in patches]
-    surviving = [
-        layer.join(union_all(patched_keys[age:]), _names(key), "left_anti")
-        for age, layer in enumerate(layers[:-1])
-    ]
-    return union_all([layers[-1], *surviving])
+def newest_rows(layers: Sequence[DataFrame], key: Key, keys: DataFrame | None = None) -> DataFrame:
+    """For each key, or each of ``keys``, the rows of the last layer that has it.
+
+    Every layer is scanned once, and only the rows of wanted keys are brought together.
+    """
+    if len(layers) == 1:
+        return lookup(layers[0], keys, key)
+    stacked = union_all([rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)])
+    newest = F.max("_layer").over(Window.partitionBy(_names(key)))
+    marked = lookup(stacked, keys, key).withColumn("_newest", newest)
+    return marked.where("_layer = _newest").drop("_layer", "_newest")

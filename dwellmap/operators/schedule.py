@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions.base import floor_divide
 from dwellmap.functions.dwell import DWELL_CAP, clamp_dwell
-from dwellmap.functions.times import epoch_micros
-from dwellmap.operators.engagement import dwell_totals
+from dwellmap.functions.times import epoch_micros, from_instant
 from dwellmap.operators.log_entries import SCORING_RANGE, filter_valid_views
 from dwellmap.operators.views import max_dwell
 from dwellmap.sources.calendar import ScoringSchedule
@@ -59,8 +58,8 @@ def replayed_contributions(
 ) -> DataFrame:
     """Per device and item, the ``dwell_sum`` and ``view_count`` that the given runs would add.
 
-    Each line is parsed once, however many runs read it, and reads are only copied to their runs
-    after the last shuffle.
+    ``last_run`` is the last of them to see the pair. Each line is parsed once, however many runs
+    read it, and reads are only copied to their runs after the last shuffle.
     """
     reads = filter_valid_views(with_reading_runs(lines, schedule), SCORING_RANGE)
     per_run = (
@@ -70,4 +69,14 @@ def replayed_contributions(
         .where(F.col("run").isin(list(runs)))
     )
     views = max_dwell(per_run, "run").withColumn("dwell", clamp_dwell("dwell", cap))
-    return dwell_totals(views, "device_id", "item_id")
+    return views.groupBy("device_id", "item_id").agg(
+        F.sum("dwell").alias("dwell_sum"),
+        F.count("*").alias("view_count"),
+        F.max("run").alias("last_run"),
+    )
+
+
+def last_run_times(contributions: DataFrame, schedule: ScoringSchedule) -> DataFrame:
+    """For each item of ``replayed_contributions``, the time of its last run as ``updated_at``."""
+    instant = F.timestamp_micros(F.max("last_run") * _micros(schedule.interval))
+    return contributions.groupBy("item_id").agg(from_instant(instant).alias("updated_at"))

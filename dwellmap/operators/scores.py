@@ -12,6 +12,9 @@ from dwellmap.functions.times import time_literal
 from dwellmap.operators.segments import attach_cluster
 from dwellmap.operators.views import event_reads, max_dwell
 
+# When scores were published: one time for all items, or a table of item_id and updated_at.
+Stamp = datetime | DataFrame
+
 
 def cell_score() -> Column:
     """A cell's mean dwell, or null while it holds one view or only its prior."""
@@ -29,9 +32,11 @@ def item_cluster_scores(cells: DataFrame) -> DataFrame:
     return with_score(cells).groupBy("item_id").agg(scores.alias("scores"))
 
 
-def stamped_scores(cells: DataFrame, run_time: datetime) -> DataFrame:
+def stamped_scores(cells: DataFrame, stamp: Stamp) -> DataFrame:
     """The score maps of the cells' items in the form in which they are published."""
-    return item_cluster_scores(cells).withColumn("updated_at", time_literal(run_time))
+    if isinstance(stamp, datetime):
+        return item_cluster_scores(cells).withColumn("updated_at", time_literal(stamp))
+    return item_cluster_scores(cells).join(stamp, "item_id")
 
 
 def score_entries(scores: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dwellmap.functions.base import rounded_ratio
 from dwellmap.functions.ids import hash_slot, is_present
 from dwellmap.functions.times import time_literal
 from dwellmap.functions.vectors import all_finite, dominant_topic, winning_margin
-from dwellmap.operators.keyed import lookup
+from dwellmap.operators.keyed import join_per_key, lookup
 
 _MAPPING_ROW = "struct<topic: int, cluster_no: int, topic_size: bigint, overlap_pct: double>"
 
@@ -175,7 +175,7 @@ def device_state(
 
 def attach_cluster(rows: DataFrame, clusters: DataFrame, how: str = "inner") -> DataFrame:
     """Give each row its device's ``cluster_no``; by default, rows of other devices are dropped."""
-    return rows.join(clusters.select("device_id", "cluster_no"), "device_id", how)
+    return join_per_key(rows, clusters.select("device_id", "cluster_no"), "device_id", how)
 
 
 def resolve_clusters(rows: DataFrame, stored: DataFrame | None, cluster_count: int) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from dwellmap.operators import segments
 from dwellmap.operators.log_entries import LogDigest
-from dwellmap.operators.scores import stamped_scores
+from dwellmap.operators.scores import Stamp, stamped_scores
 from dwellmap.sources.state import ARTICLE_SCORES, ARTICLE_STATS, DEVICE_CLUSTERS, Report, Run
 
 
-def publish_cells(run: Run, cells: DataFrame, run_time: datetime) -> None:
+def publish_cells(run: Run, cells: DataFrame, stamp: Stamp) -> None:
     """Make ``cells`` their items' whole set of cells, and replace and stamp their score maps."""
     written = run.upsert(ARTICLE_STATS, cells)
-    run.upsert(ARTICLE_SCORES, stamped_scores(written, run_time))
+    run.upsert(ARTICLE_SCORES, stamped_scores(written, stamp))
 
 
 def assign_segments(

@@ -13,7 +13,8 @@ from dwellmap.operators import cells
 from dwellmap.operators.engagement import Prior
 from dwellmap.operators.log_entries import SCORING_RANGE, LogDigest, digest_log
 from dwellmap.operators.sampling import split_views
-from dwellmap.operators.schedule import replayed_contributions
+from dwellmap.operators.schedule import last_run_times, replayed_contributions
+from dwellmap.operators.scores import Stamp
 from dwellmap.operators.segments import attach_cluster, resolve_clusters
 from dwellmap.operators.views import restrict_to_items
 from dwellmap.plans.publishing import publish_cells, set_aside_faults
@@ -65,28 +66,38 @@ def _keep_additions(run: Run, placed: DataFrame) -> DataFrame:
     return run.keep("additions", cells.sum_contributions(placed, *cells.CELL_KEY))
 
 
+def _touched_cells(run: Run, additions: DataFrame) -> DataFrame:
+    """The stored cells of the items that are added to. A patched table is read only once."""
+    if len(run.folders(ARTICLE_STATS)) <= 1:
+        return run.read(ARTICLE_STATS)
+    return run.keep("earlier_cells", run.read(ARTICLE_STATS, additions))
+
+
 def _add_to_cells(
-    run: Run, additions: DataFrame, run_time: datetime, settings: ScoringSettings
+    run: Run, stored: DataFrame, additions: DataFrame, stamp: Stamp, settings: ScoringSettings
 ) -> None:
     updated = cells.accumulate_stats(
-        run.read(ARTICLE_STATS),
-        additions,
-        settings.cluster_count,
-        settings.prior,
-        settings.repair_all,
+        stored, additions, settings.cluster_count, settings.prior, settings.repair_all
     )
-    publish_cells(run, updated, run_time)
+    publish_cells(run, updated, stamp)
 
 
 def fold_contributions(
-    run: Run, contributions: DataFrame, run_time: datetime, settings: ScoringSettings
+    run: Run, contributions: DataFrame, stamp: Stamp, settings: ScoringSettings
 ) -> None:
     """Add what devices contribute to items onto the stored cells, and republish those items.
 
     The run keeps what it added to each cell as ``additions``.
     """
     additions = _keep_additions(run, _place(run, contributions, settings))
-    _add_to_cells(run, additions, run_time, settings)
+    _add_to_cells(run, run.read(ARTICLE_STATS, additions), additions, stamp, settings)
+
+
+def scheduled_settings(
+    settings: ScoringSettings, schedule: ScoringSchedule = ScoringSchedule(), all_items: bool = True
+) -> dict:
+    """What a scheduled run must be repeated with, whichever job has made it."""
+    return {"settings": settings, "schedule": schedule, "all_items": all_items}
 
 
 def digest_for_scoring(lines: DataFrame) -> LogDigest:
@@ -120,10 +131,11 @@ def score_digest(
     )
     contributions = cells.view_contributions(views, settings.dwell_cap)
     additions = _keep_additions(run, attach_cluster(contributions, per_device))
+    stored = _touched_cells(run, additions)
     health, _ = side_by_side(
         run.spark,
-        cells.batch_metrics(per_device, additions, run.read(ARTICLE_STATS)).first,
-        partial(_add_to_cells, run, additions, run_time, settings),
+        cells.batch_metrics(per_device, additions, stored).first,
+        partial(_add_to_cells, run, stored, additions, run_time, settings),
     )
     return log_report | health.asDict()
 
@@ -147,7 +159,8 @@ def score_articles(
         digest = digest_for_scoring(recent_lines(log, run_time, schedule))
         return score_digest(run, digest, run_time, settings, only_items)
 
-    return store.run_once(timed_run_id("score", run_time), score)
+    chosen = scheduled_settings(settings, schedule, all_items=only_items is None)
+    return store.run_once(timed_run_id("score", run_time), score, settings=chosen)
 
 
 def preview_run(
@@ -166,12 +179,18 @@ def preview_run(
 def score_cold_start(
     log: LogSource, store: StateStore, run_time: datetime, cluster_count: int = 10
 ) -> Snapshot:
-    """Give a new store its first scores from the whole log, placing readers by hash."""
+    """Give a store its first scores from the whole log, placing readers by hash.
+
+    A store that has cells is refused, because they may count the same log already.
+    """
     settings = ScoringSettings(cluster_count, assignment="hash")
-    return store.run_once(
-        "cold-start",
-        lambda run: score_digest(run, digest_for_scoring(log.read()), run_time, settings),
-    )
+
+    def score(run: Run) -> Report:
+        if not run.read(ARTICLE_STATS).isEmpty():
+            raise ValueError(f"{store.root} is already in use")
+        return score_digest(run, digest_for_scoring(log.read()), run_time, settings)
+
+    return store.run_once("cold-start", score, settings=settings)
 
 
 def score_in_chunks(
@@ -199,7 +218,7 @@ def score_in_chunks(
         contributions = cells.view_contributions(chunk, settings.dwell_cap)
         fold_contributions(run, contributions, run_time, settings)
 
-    state = backlog = store.run_once(backlog_id, split)
+    state = backlog = store.run_once(backlog_id, split, settings=settings)
     for chunk_no in range(backlog.report["chunk_count"]):
         state = store.run_once(f"{backlog_id}-{chunk_no}", partial(fold, chunk_no=chunk_no))
     return state
@@ -216,9 +235,9 @@ def backfill_scoring_runs(
 ) -> Snapshot:
     """Apply the scheduled runs from ``first`` to ``last`` that the store has not had.
 
-    The cells come out as if ``score_articles`` had run at each of those times, overlaps included.
-    Additions commute, so many runs are computed in one pass over their hours and saved together;
-    their score maps carry the time of the last of them.
+    Cells and stamped scores come out as if ``score_articles`` had run at each of those times,
+    overlaps included. Additions commute, so many runs are computed in one pass over their hours
+    and saved together.
     """
     numbers = {
         timed_run_id("score", schedule.run_time(number)): number
@@ -230,12 +249,13 @@ def backfill_scoring_runs(
         hours = {hour for run_time in times for hour in schedule.recent_hours(run_time)}
         lines = log.read(sorted(hours), landed_by=times[-1])
         contributions = replayed_contributions(lines, schedule, runs, settings.dwell_cap)
-        fold_contributions(run, contributions, times[-1], settings)
+        contributions = materialize(contributions, "contributions")
+        fold_contributions(run, contributions, last_run_times(contributions, schedule), settings)
         return {"run_count": len(runs)}
 
     pending = store.unfinished(list(numbers))
     for start in range(0, len(pending), runs_per_step):
         step = pending[start : start + runs_per_step]
         work = partial(replay, runs=[numbers[run_id] for run_id in step])
-        store.run_once(step[-1], work, also_covers=step[:-1])
+        store.run_once(step[-1], work, step[:-1], scheduled_settings(settings, schedule))
     return store.latest()

@@ -50,6 +50,10 @@ CATALOG = _struct(
     internal_categories=ArrayType(StringType()),
 )
 
+ARTICLE_MIXTURES = _struct(
+    inference_id=LongType(), item_id=StringType(), mixture=ArrayType(DoubleType())
+)
+
 COHORT_LISTINGS = _struct(device_id=StringType(), cohort=StringType())
 
 STOP_WORDS = _struct(word=StringType(), list_name=StringType())

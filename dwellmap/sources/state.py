@@ -16,12 +16,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dwellmap import filesystem
 from dwellmap.functions.times import as_utc
-from dwellmap.operators.keyed import apply_patches, lookup
+from dwellmap.operators.keyed import newest_rows
 from dwellmap.runtime import empty_table, write_table
 from dwellmap.sources.commits import CommitLog, ConcurrentRunError, Manifest
 
@@ -29,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 Report = dict[str, Any]
 
-# A table is rewritten in one piece when it has more patches than this, to keep reads cheap.
+# A table's newest patches are merged when it has more than this many, to keep reads cheap.
 MAX_PATCHES = 8
 
 
@@ -45,6 +45,11 @@ class StateTable:
     def schema(self) -> str:
         return ", ".join(self.columns)
 
+    def check_columns(self, rows: DataFrame) -> None:
+        """Raise if the rows lack any of the table's columns."""
+        if missing := [own for own in self.columns if own.split()[0] not in rows.columns]:
+            raise ValueError(f"The given {self.name} lacks {', '.join(missing)}")
+
 
 DEVICE_VECTORS = StateTable(
     "device_vectors", ("device_id",), ("device_id string", "vector array<double>")
@@ -91,10 +96,10 @@ class Snapshot:
 
     def read(self, table: StateTable, keys: DataFrame | None = None) -> DataFrame:
         """A table's rows for the given keys, or all of them. A table never written is empty."""
-        if not self._folders(table):
+        if not self.folders(table):
             return empty_table(self.spark, table.schema)
-        base, *patches = map(self.spark.read.schema(table.schema).parquet, self._folders(table))
-        return lookup(apply_patches(base, patches, table.key), keys, table.key)
+        layers = map(self.spark.read.schema(table.schema).parquet, self.folders(table))
+        return newest_rows(list(layers), table.key, keys)
 
     def path(self, name: str) -> str:
         """Where the run keeps the file or table with this name."""
@@ -105,7 +110,8 @@ class Snapshot:
         schema = StructType.fromJson(self.manifest["outputs"][name])
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def _folders(self, table: StateTable) -> list[str]:
+    def folders(self, table: StateTable) -> list[str]:
+        """The layers of a table, oldest first."""
         return self.manifest.get("tables", {}).get(table.name, [])
 
 
@@ -114,7 +120,7 @@ class Run(Snapshot):
 
     def __init__(self, spark: SparkSession, manifest: Manifest):
         super().__init__(spark, manifest)
-        self._began_with = dict(manifest["tables"])
+        self.written: dict[StateTable, str] = {}
         self._has_read: set[str] = set()
 
     def read(self, table: StateTable, keys: DataFrame | None = None) -> DataFrame:
@@ -127,38 +133,30 @@ class Run(Snapshot):
         self.manifest["outputs"][name] = written.schema.jsonValue()
         return written
 
-    def upsert(
-        self, table: StateTable, changes: DataFrame, still_needed: Column | None = None
-    ) -> DataFrame:
-        """Insert or replace rows by key, at most once per table, and return the written rows.
-
-        If the table is due to be rewritten, rows that fail ``still_needed`` are not carried over.
-        """
-        patch = self.path(table.name)
-        written = write_table(self._conform(table, changes), patch)
-        self.manifest["tables"][table.name] = [*self._folders(table), patch]
-        if len(self._folders(table)) > 1 + MAX_PATCHES:
-            whole = self.path(f"{table.name}_whole")
-            rows = self.read(table)
-            rows = rows if still_needed is None else rows.where(still_needed)
-            write_table(rows.hint("rebalance", *table.key), whole)
-            self.manifest["tables"][table.name] = [whole]
+    def upsert(self, table: StateTable, changes: DataFrame) -> DataFrame:
+        """Insert or replace rows by key, at most once per table, and return the written rows."""
+        written = write_table(self._conform(table, changes), self.path(table.name))
+        self._add_layer(table, self.path(table.name))
         return written
 
     def adopt(self, table: StateTable, path: str) -> None:
-        """Make an existing Parquet table the content of ``table``. It is read, never changed."""
-        self.manifest["tables"][table.name] = [filesystem.qualify(self.spark, path)]
+        """Take an existing Parquet table as rows of ``table``. It is read, never changed."""
+        self._add_layer(table, filesystem.qualify(self.spark, path))
 
     def on_top_of(self, latest: Manifest) -> Manifest:
         """The run's manifest, with its patches after those that others have published meanwhile."""
-        tables = dict(self.manifest["tables"])
-        for name, folders in latest.get("tables", {}).items():
-            before = self._began_with.get(name, [])
-            if folders != before:
-                if name in self._has_read:
-                    raise ConcurrentRunError(f"Another run changed {name} after this one read it")
-                tables[name] = folders + tables.get(name, [])[len(before) :]
-        return self.manifest | {"tables": tables}
+        tables, versions = dict(latest.get("tables", {})), dict(latest.get("versions", {}))
+        for name in self._has_read:
+            if versions.get(name) != self.manifest["versions"].get(name):
+                raise ConcurrentRunError(f"Another run changed {name} after this one read it")
+        for table, patch in self.written.items():
+            tables[table.name] = [*tables.get(table.name, []), patch]
+            versions[table.name] = versions.get(table.name, 0) + 1
+        return self.manifest | {"tables": tables, "versions": versions}
+
+    def _add_layer(self, table: StateTable, folder: str) -> None:
+        self.written[table] = folder
+        self.manifest["tables"][table.name] = [*self.folders(table), folder]
 
     @staticmethod
     def _conform(table: StateTable, frame: DataFrame) -> DataFrame:
@@ -182,17 +180,23 @@ class StateStore:
         """A table's current rows for the given keys, or all of them."""
         return self.latest().read(table, keys)
 
-    def adopt(self, paths: Mapping[StateTable, str]) -> None:
+    def adopt(self, paths: Mapping[StateTable, str], check_columns: bool = True) -> None:
         """Start a new store from existing Parquet tables; a store in use is refused."""
 
         def adopt_all(run: Run) -> None:
-            if self.latest().manifest:
-                raise ValueError(f"{self.root} is already in use")
+            self.check_unused()
             for table, path in paths.items():
+                if check_columns:
+                    table.check_columns(self.spark.read.parquet(path))
                 run.adopt(table, path)
 
         self.run_once("adopt", adopt_all)
 
+    def check_unused(self) -> None:
+        """Raise if any run has been applied."""
+        if self.latest().manifest:
+            raise ValueError(f"{self.root} is already in use")
+
     def finished(self, run_id: str) -> Snapshot | None:
         """The state right after a run, or None if that run has not been applied."""
         latest = self.latest()
@@ -209,27 +213,65 @@ class StateStore:
         return [run_id for run_id in run_ids if not self._has_run(run_id, latest)]
 
     def run_once(
-        self, run_id: str, work: Callable[[Run], Report | None], also_covers: Sequence[str] = ()
+        self,
+        run_id: str,
+        work: Callable[[Run], Report | None],
+        also_covers: Sequence[str] = (),
+        settings: object = None,
     ) -> Snapshot:
         """Do ``work`` and publish all that it wrote, unless this run has finished before.
 
         Either way, the result is the state right after that run. ``also_covers`` names further
-        runs whose work this one includes.
+        runs whose work this one includes. If the run has finished with other ``settings``, as
+        told by their ``repr``, its result is not what is asked for, and that is an error.
         """
         if earlier := self.finished(run_id):
+            used = earlier.manifest.get("settings", repr(settings))
+            if used != repr(settings):
+                raise ValueError(f"{run_id} has already run with {used}, not with {settings!r}")
             return earlier
+        latest = self.latest().manifest
         draft = {
             "run_ids": [run_id, *also_covers],
-            "folder": f"{self.root}/runs/{filesystem.unique_name(run_id)}",
-            "tables": self.latest().manifest.get("tables", {}),
+            "settings": repr(settings),
+            "folder": self._new_folder(run_id),
+            "tables": latest.get("tables", {}),
+            "versions": latest.get("versions", {}),
             "outputs": {},
         }
         run = Run(self.spark, draft)
         draft["report"] = work(run) or {}
         published = self._publish(run)
         logger.info("Finished %s in %s: %s", run_id, self.root, published.report)
+        for table in run.written:
+            if len(published.folders(table)) > 1 + MAX_PATCHES:
+                self._compact(table, published.folders(table))
         return published
 
+    def _compact(self, table: StateTable, folders: list[str]) -> None:
+        """Merge a table's newest layers, in a commit that changes no row and so upsets no run.
+
+        An older layer is rewritten only once the newer ones are half its size. So the cost of a
+        row's merges grows with the logarithm of the table's history. Rows are sorted by key, which
+        lets a filter on keys skip most of a layer.
+        """
+        sizes = [filesystem.size(self.spark, folder) for folder in folders]
+        first = len(folders) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = Snapshot(self.spark, {"tables": {table.name: folders[first:]}}).read(table)
+        merged = self._new_folder(f"merged-{table.name}")
+        write_table(rows.orderBy(*table.key), merged)
+        version, latest = self._commits.latest()
+        current = latest["tables"][table.name]
+        if current[: len(folders)] == folders:
+            current[first : len(folders)] = [merged]
+            with suppress(ConcurrentRunError):
+                self._commits.append(version, latest)
+
+    def _new_folder(self, label: str) -> str:
+        return f"{self.root}/runs/{filesystem.unique_name(label)}"
+
     def _publish(self, run: Run) -> Snapshot:
         version, latest = self._commits.latest()
         for run_id in run.manifest["run_ids"]:

@@ -68,6 +68,11 @@ class Tables:
     def catalog(self) -> DataFrame:
         return read_catalog(self.spark, self.path("articles"))
 
+    @property
+    def article_mixtures(self) -> DataFrame:
+        reader = self.spark.read.schema(schemas.ARTICLE_MIXTURES)
+        return reader.parquet(self.path("article_mixtures"))
+
     @property
     def lemma_forms(self) -> DataFrame:
         return read_lemma_forms(self.spark, self.path("lemma_forms"))
@@ -95,7 +100,7 @@ class Tables:
     def trial_state(self) -> StateStore:
         """A new store in scratch space that starts from the stored tables, for a job to change."""
         store = self.empty_state()
-        store.adopt({table: self.path(table.name) for table in SERVING_TABLES})
+        store.adopt({table: self.path(table.name) for table in SERVING_TABLES}, check_columns=False)
         return store
 
     def empty_state(self) -> StateStore:

@@ -79,6 +79,17 @@ def test_retries_add_no_view_twice(log, filled):
     assert_rows(filled.read(ARTICLE_STATS), SCORED_CELLS)
 
 
+def test_a_finished_run_time_is_not_reused_for_other_settings(log, filled):
+    scoring.score_articles(log, filled, RUN_TIME, THREE)
+    with pytest.raises(ValueError, match="already run with .*cluster_count=3"):
+        scoring.score_articles(log, filled, RUN_TIME, ScoringSettings(cluster_count=4))
+
+
+def test_a_cold_start_refuses_a_store_that_has_cells(log, filled):
+    with pytest.raises(ValueError, match="already in use"):
+        scoring.score_cold_start(log, filled, RUN_TIME)
+
+
 def test_scoring_can_be_limited_to_items_and_repair_all_their_cells(spark, log, filled):
     settings = ScoringSettings(cluster_count=3, repair_all=True)
     only_a = frame(spark, "item_id string", [("a",)])
@@ -135,6 +146,18 @@ def test_a_backfill_equals_the_runs_one_by_one_however_it_is_stopped(spark, awkw
     assert_rows(store.read(ARTICLE_STATS), one_by_one.read(ARTICLE_STATS))
 
 
+@pytest.mark.parametrize("runs_per_step", [4, 48])
+def test_a_backfill_stamps_each_item_with_the_last_run_that_saw_it(
+    spark, store, tmp_path, runs_per_step
+):
+    rows = [log_row(batch(("d", "a-1", 6)), hour=7), log_row(batch(("d", "b-1", 6)), hour=9)]
+    log = LogFolders(spark, land_log_rows(tmp_path / "log", rows))
+    period, one = (hour_of_run_day(9), hour_of_run_day(11)), ScoringSettings(cluster_count=1)
+    scoring.backfill_scoring_runs(log, store, *period, one, runs_per_step=runs_per_step)
+    stamped = [("a", {"0": 6.0}, hour_of_run_day(10)), ("b", {"0": 6.0}, hour_of_run_day(11))]
+    assert_rows(store.read(ARTICLE_SCORES), stamped)
+
+
 def test_arms_keep_their_cells_and_scores_apart(spark, log, tmp_path):
     arms = [experiments.Arm(str(n), n, StateStore(spark, str(tmp_path / str(n)))) for n in (2, 5)]
     experiments.score_arms(log, arms, RUN_TIME)

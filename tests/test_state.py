@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from dwellmap.operators.cells import unpack_stats
 from dwellmap.plans import exports, maintenance
@@ -92,17 +91,37 @@ def test_of_two_attempts_at_one_run_only_the_first_to_finish_counts(store):
         store.run_once("twin", lambda run: put(store, DEVICE_VECTORS, [("a", [1])], "twin"))
 
 
-def test_patches_are_folded_together_before_they_pile_up(spark, store):
-    def write(run, number):
-        rows = frame(spark, DEVICE_VECTORS.schema, [("shared", [number]), (str(number), [number])])
-        run.upsert(DEVICE_VECTORS, rows, still_needed=F.col("device_id") != "0")
-
-    count = MAX_PATCHES + 3
+def test_patches_are_merged_before_they_pile_up_and_a_large_base_is_left_alone(store):
+    base = [(f"old-{number}", [number / 7]) for number in range(5000)]
+    put(store, DEVICE_VECTORS, base)
+    (base_folder,) = store.latest().folders(DEVICE_VECTORS)
+    count = MAX_PATCHES + 2
     for number in range(count):
-        store.run_once(f"run-{number}", lambda run, number=number: write(run, number))
-    expected = [("shared", [count - 1]), *((str(number), [number]) for number in range(1, count))]
-    assert_rows(store.read(DEVICE_VECTORS), expected)
-    assert len(store.latest().manifest["tables"][DEVICE_VECTORS.name]) == 2
+        put(store, DEVICE_VECTORS, [("shared", [number]), (str(number), [number])], f"run-{number}")
+    expected = [("shared", [count - 1]), *((str(number), [number]) for number in range(count))]
+    assert_rows(store.read(DEVICE_VECTORS), base + expected)
+    folders = store.latest().folders(DEVICE_VECTORS)
+    assert len(folders) == 3 and folders[0] == base_folder
+    plan = store.read(DEVICE_VECTORS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 3 and "Join" not in plan
+
+
+def test_a_run_that_only_writes_survives_an_overlap_and_a_merge(spark, store, monkeypatch):
+    def training(run):
+        run.upsert(ARTICLE_STATS, frame(spark, ARTICLE_STATS.schema, [("a", 0, 3, 3)]))
+        put(store, ARTICLE_STATS, [("a", 0, 2, 2), ("b", 0, 2, 2)], "scoring")
+
+    monkeypatch.setattr("dwellmap.sources.state.MAX_PATCHES", 1)
+    for item in "bc":
+        put(store, ARTICLE_STATS, [(item, 0, 1, 1)], item)
+    store.run_once("training", training)
+    assert_rows(store.read(ARTICLE_STATS), [("a", 0, 3, 3), ("b", 0, 2, 2), ("c", 0, 1, 1)])
+    assert len(store.latest().folders(ARTICLE_STATS)) == 2
+
+
+def test_a_table_without_the_columns_is_not_adopted(store, awkward):
+    with pytest.raises(ValueError, match="lacks device_id"):
+        store.adopt({DEVICE_VECTORS: f"{awkward}/article_vectors.parquet"})
 
 
 def test_a_store_in_use_adopts_nothing(store, tmp_path):
