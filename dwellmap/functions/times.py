@@ -43,11 +43,6 @@ def epoch_micros(timestamp: ColumnOrName) -> Column:
     return (seconds * 1_000_000).cast("long")
 
 
-def to_instant(timestamp: ColumnOrName) -> Column:
-    """A TIMESTAMP_NTZ as the TIMESTAMP that watermarks need."""
-    return F.timestamp_micros(epoch_micros(timestamp))
-
-
 def from_instant(instant: ColumnOrName) -> Column:
     """A TIMESTAMP, such as a file's modification time, as a TIMESTAMP_NTZ in UTC."""
     return time_literal(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
@@ -62,10 +57,14 @@ def epoch_to_date(clock: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.when(clock.between(*CALENDAR_CLOCK_RANGE), days).cast("int"))
 
 
+def day_text(day: ColumnOrName) -> Column:
+    """A date as ``yyyy/MM/dd``, the form in which folders and reports name days."""
+    return F.replace(column(day).cast("string"), F.lit("-"), F.lit("/"))
+
+
 def epoch_to_day(clock: ColumnOrName) -> Column:
     """A device clock as ``yyyy/MM/dd``; an unreadable clock gives 1970/01/01."""
-    day = F.coalesce(epoch_to_date(clock), F.lit(EPOCH.date()))
-    return F.replace(day.cast("string"), F.lit("-"), F.lit("/"))
+    return day_text(F.coalesce(epoch_to_date(clock), F.lit(EPOCH.date())))
 
 
 def month_of_day(day: ColumnOrName) -> Column:

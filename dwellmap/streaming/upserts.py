@@ -9,25 +9,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmap.functions.times import time_literal
 from dwellmap.operators.catalog import item_texts
 from dwellmap.operators.cells import revised_contributions, sum_contributions
 from dwellmap.operators.engagement import add_to_popularity
-from dwellmap.operators.log_entries import SCORING_RANGE, filter_valid_views
 from dwellmap.operators.text import StopList, merged_words
-from dwellmap.operators.views import event_views, longer_views, max_dwell, with_item_id
+from dwellmap.operators.views import event_views, longer_views, with_item_id
 from dwellmap.plans.scoring import ScoringSettings, fold_contributions
-from dwellmap.sources.state import Report, Run, StateStore, StateTable
-from dwellmap.streaming.base import LATENESS, UpsertJob, is_late
+from dwellmap.sources.state import Report, Run, Snapshot, StateStore, StateTable
+from dwellmap.streaming.base import LATENESS, UpsertJob
+from dwellmap.streaming.hourly import VIEW_COLUMNS, LogBatch
 
-_VIEW_COLUMNS = ("device_id string", "item_id string", "dwell double", "previous_dwell double")
+# A batch with no more items than this names them to the scan of the stored views.
+MAX_NAMED_ITEMS = 5_000
 
-OPEN_VIEWS = StateTable(
-    "open_views",
-    ("folder_hour", "device_id", "item_id"),
-    ("folder_hour timestamp_ntz", *_VIEW_COLUMNS),
-)
-COUNTED_VIEWS = StateTable("counted_views", ("device_id", "item_id"), _VIEW_COLUMNS)
+COUNTED_VIEWS = StateTable("counted_views", ("item_id", "device_id"), VIEW_COLUMNS)
 LIVE_POPULARITY = StateTable(
     "live_popularity",
     ("item_id",),
@@ -42,7 +37,7 @@ class ArticleScores(UpsertJob):
     """Keeps cells and scores current from the arriving log, counting each hourly view once.
 
     Scores are stamped with the landing time of their batch's newest file. Each batch reports its
-    ``line_count`` and its ``late_lines``. Views are forgotten once their hour has closed.
+    ``line_count`` and its ``late_lines``. The cells do not depend on the order of the files.
     """
 
     name = "stream-scores"
@@ -59,31 +54,39 @@ class ArticleScores(UpsertJob):
         self.lateness = lateness
 
     def _apply(self, run: Run, batch: DataFrame) -> Report:
-        late = is_late(self.lateness)
-        line_count, late_lines, first_landed, last_landed = batch.agg(
-            F.count("*"), F.count_if(late), F.min("landed_at"), F.max("landed_at")
-        ).first()
-        if late_lines < line_count:
-            views = max_dwell(filter_valid_views(batch.where(~late), SCORING_RANGE), "folder_hour")
-            is_open = F.col("folder_hour") > time_literal(first_landed - self.lateness)
-            longer = run.upsert(OPEN_VIEWS, longer_views(views, run.read(OPEN_VIEWS)), is_open)
-            contributions = revised_contributions(longer, self.settings.dwell_cap)
-            fold_contributions(run, contributions, last_landed, self.settings)
-        return {"line_count": line_count, "late_lines": late_lines}
+        log = LogBatch(batch, self.lateness)
+        if log.hours:
+            contributions = revised_contributions(log.count_views(run), self.settings.dwell_cap)
+            fold_contributions(run, contributions, log.last_landed, self.settings)
+        return log.report
 
 
 class ArticlePopularity(UpsertJob):
-    """Keeps each item's smoothed mean dwell current from processed events, however late."""
+    """Keeps each item's smoothed mean dwell current from processed events, however late.
+
+    Counted views are stored in item order. A batch skips those of other items at the scan, and
+    of the rest shuffles only its own.
+    """
 
     name = "stream-popularity"
 
     def _apply(self, run: Run, batch: DataFrame) -> None:
-        # Knowing how few items a batch has lets Spark drop all other stored views at the scan.
-        items = run.keep("items", with_item_id(batch).select("item_id").distinct())
-        counted = run.read(COUNTED_VIEWS).join(items, "item_id", "left_semi")
-        longer = run.upsert(COUNTED_VIEWS, longer_views(event_views(batch), counted))
-        additions = sum_contributions(revised_contributions(longer, cap=None), "item_id")
-        run.upsert(LIVE_POPULARITY, add_to_popularity(additions, run.read(LIVE_POPULARITY)))
+        views = run.keep("views", event_views(batch))
+        counted = counted_before(run, views)
+        longer = longer_views(views, counted).sortWithinPartitions(*COUNTED_VIEWS.key)
+        contributions = revised_contributions(run.upsert(COUNTED_VIEWS, longer), cap=None)
+        additions = sum_contributions(contributions, "item_id")
+        run.upsert(LIVE_POPULARITY, add_to_popularity(additions, run.read(LIVE_POPULARITY, views)))
+
+
+def counted_before(state: Snapshot, views: DataFrame) -> DataFrame:
+    """What has been counted of these views, behind a filter on items that Parquet can evaluate."""
+    counted = state.read(COUNTED_VIEWS, views)
+    items = views.select(F.hex("item_id")).distinct().head(MAX_NAMED_ITEMS + 1)
+    if not 0 < len(items) <= MAX_NAMED_ITEMS:
+        return counted
+    literals = ", ".join(f"CAST(X'{item}' AS string)" for (item,) in items)
+    return counted.where(f"item_id IN ({literals})")
 
 
 class ArticleWords(UpsertJob):
@@ -96,7 +99,8 @@ class ArticleWords(UpsertJob):
         self.stop_list = stop_list
 
     def _apply(self, run: Run, batch: DataFrame) -> None:
-        stored = run.read(ARTICLE_WORDS).selectExpr("item_id", "hash_id AS stored_version")
+        stored = run.read(ARTICLE_WORDS, with_item_id(batch))
+        stored = stored.selectExpr("item_id", "hash_id AS stored_version")
         compared = item_texts(batch).join(stored, "item_id", "left")
         newer = compared.where("stored_version IS NULL OR hash_id > stored_version")
         run.upsert(ARTICLE_WORDS, merged_words(newer, self.stop_list))

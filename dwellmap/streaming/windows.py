@@ -1,116 +1,133 @@
-"""Windowed results over the arriving log, each written once, when no more lines can count.
+"""Windowed results over the arriving log, written when no more lines can land in time for them.
 
-A line's event time is its folder's hour. Files arrive in the order in which they land, and no file
-lands before its hour begins. A watermark that trails the newest hour by the allowed lateness
-therefore never closes a window that a line in good time still belongs to.
+A window closes by the landing clock, the latest time at which any file read so far has landed.
+Folder hours never move that clock. If files are read in the order in which they landed, each
+window is therefore written once. If a line that was in time is read after its window has closed,
+the window is amended and reported, where a watermark would drop the line without a word.
 """
 
 from abc import abstractmethod
-from datetime import datetime, timedelta
-from functools import cached_property
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellmap import filesystem
 from dwellmap.functions.dwell import clamp_dwell
-from dwellmap.functions.times import as_utc, from_instant, to_instant
-from dwellmap.operators.log_entries import SCORING_RANGE, filter_valid_views
+from dwellmap.functions.times import as_utc, time_literal
+from dwellmap.operators.keyed import union_all
 from dwellmap.operators.views import max_dwell
-from dwellmap.sources.calendar import ScoringSchedule
-from dwellmap.streaming.base import LATENESS, StreamJob, is_late
-
-
-class WindowedLogJob(StreamJob):
-    """Appends closed windows to a Parquet table in ``folder``, and sets late lines aside."""
+from dwellmap.sources.calendar import ScoringSchedule, hours_of_day
+from dwellmap.sources.state import Report, Run, StateStore, StateTable, timed_run_id
+from dwellmap.streaming.base import LATENESS, UpsertJob, is_late
+from dwellmap.streaming.hourly import LogBatch, counted_views, hours_by_day
+
+HOURLY_VIEWS = StateTable(
+    "hourly_views",
+    ("folder_hour", "device_id", "item_id"),
+    ("folder_hour timestamp_ntz", "device_id string", "item_id string", "dwell double"),
+)
+SLIDING_DWELL = StateTable(
+    "sliding_dwell",
+    ("last_hour", "item_id"),
+    ("last_hour timestamp_ntz", "item_id string", "reader_count bigint", "mean_dwell double"),
+)
+
+
+class WindowedLogJob(UpsertJob):
+    """Writes closed windows to ``table`` in a store of its own, and sets late lines aside.
+
+    A window is named by its last hour and never reaches back over midnight. Each batch reports the
+    ``clock``, the ``open_windows`` that have lines, and the ``amended_windows``.
+    """
 
+    table: StateTable
     window_hours = 1
 
     def __init__(self, lines: DataFrame, folder: str, lateness: timedelta = LATENESS):
-        super().__init__(lines)
-        self.folder = folder
+        super().__init__(lines, StateStore(lines.sparkSession, folder))
         self.lateness = lateness
 
     @abstractmethod
-    def _summarise(self, reads: DataFrame) -> DataFrame:
-        """The rows to write, from reads that carry their ``window``.
-
-        A tick of the clock is a read without device or dwell, and must not give a row.
-        """
+    def _summarise(self, views: DataFrame) -> DataFrame:
+        """The rows to write, from hourly views that each carry the ``last_hour`` of a window."""
 
     def result(self) -> DataFrame:
         """The rows of all windows that have closed."""
-        return self.spark.read.schema(self._rows.schema).parquet(f"{self.folder}/rows")
+        return self.store.read(self.table)
 
     def late_lines(self) -> DataFrame:
         """The lines that landed too late to be counted."""
-        return self.spark.read.schema(self.source.schema).parquet(f"{self.folder}/late")
+        return self.spark.read.schema(self.source.schema).parquet(f"{self.store.root}/late")
 
     def close_through(self, hour: datetime) -> None:
         """Catch up, then declare the log complete up to an hour and write all windows with it.
 
-        Newer lines close windows by themselves. This is for a log that has ended or gone quiet.
+        Newer files close windows by themselves. This is for a log that has ended or gone quiet.
         """
         self.catch_up()
-        tick = as_utc(hour) + timedelta(hours=self.window_hours) + self.lateness
-        path = f"{self.folder}/clock/{tick:%Y%m%dT%H%M%S}.txt"
-        if not filesystem.exists(self.spark, path):
-            filesystem.publish_text(self.spark, path, tick.isoformat())
-            self.catch_up()
-
-    @cached_property
-    def _rows(self) -> DataFrame:
-        in_time = self.source.where(~is_late(self.lateness)).select("folder_hour", "raw_line")
-        reads = filter_valid_views(in_time, SCORING_RANGE)
-        clock = self.spark.readStream.text(f"{self.folder}/clock/*.txt")
-        # A null item would change the state's key schema in batches that have a tick.
-        ticks = clock.selectExpr("CAST(value AS timestamp_ntz) AS folder_hour", "'' AS item_id")
-        return self._summarise(
-            reads.select("folder_hour", "device_id", "item_id", "dwell")
-            .unionByName(ticks, allowMissingColumns=True)
-            .withColumn("event_time", to_instant("folder_hour"))
-            .withWatermark("event_time", f"{self.lateness.total_seconds():.0f} seconds")
-            .withColumn("window", F.window("event_time", f"{self.window_hours} hours", "1 hour"))
-        )
+        clock = as_utc(hour) + timedelta(hours=self.window_hours - 1) + self.lateness
+        self.store.run_once(timed_run_id("close", hour), lambda run: self._advance(run, clock, []))
 
     def _writers(self) -> list[DataStreamWriter]:
-        outputs = {"rows": self._rows, "late": self.source.where(is_late(self.lateness))}
-        return [
-            rows.writeStream.format("parquet").options(
-                path=f"{self.folder}/{name}", checkpointLocation=f"{self.folder}/checkpoints/{name}"
-            )
-            for name, rows in outputs.items()
-        ]
+        late, root = self.source.where(is_late(self.lateness)).writeStream, self.store.root
+        late = late.options(path=f"{root}/late", checkpointLocation=f"{root}/streams/late")
+        return [*super()._writers(), late.format("parquet")]
+
+    def _apply(self, run: Run, batch: DataFrame) -> Report:
+        log = LogBatch(batch, self.lateness)
+        if log.hours:
+            log.count_views(run)
+        return log.report | self._advance(run, log.last_landed or datetime.min, log.hours)
+
+    def _advance(self, run: Run, clock: datetime, hours: Collection[datetime]) -> Report:
+        """Note which hours have got lines, move the clock on, and write the windows now due."""
+        earlier = self.store.latest().report
+        before = datetime.fromisoformat(earlier.get("clock", datetime.min.isoformat()))
+        clock = max(clock, before)
+        waiting = set(map(datetime.fromisoformat, earlier.get("open_windows", [])))
+        for hour in hours:
+            waiting.update(hours_of_day(hour.date())[hour.hour : hour.hour + self.window_hours])
+        due = {window for window in waiting if window + self.lateness <= clock}
+        if due:
+            days = [self._in_windows(run, *of_day) for of_day in hours_by_day(due).items()]
+            run.upsert(self.table, self._summarise(union_all(days)))
+        amended = (window for window in due if window + self.lateness <= before)
+        return {
+            "clock": clock.isoformat(),
+            "open_windows": sorted(window.isoformat() for window in waiting - due),
+            "amended_windows": sorted(window.isoformat() for window in amended),
+        }
+
+    def _in_windows(self, run: Run, day: date, last_hours: list[int]) -> DataFrame:
+        """A day's counted views, once for each of these windows that they lie in."""
+        hours = {last - back for last in last_hours for back in range(self.window_hours)}
+        windows = F.explode(F.sequence("hour", F.col("hour") + self.window_hours - 1))
+        views = counted_views(run, day, hours).withColumn("last", windows)
+        last_hour = time_literal(hours_of_day(day)[0]) + F.lit(timedelta(hours=1)) * F.col("last")
+        return views.where(F.col("last").isin(last_hours)).withColumn("last_hour", last_hour)
 
 
 class HourlyViews(WindowedLogJob):
     """Each device's longest read of each item in each hour."""
 
-    def _summarise(self, reads: DataFrame) -> DataFrame:
-        views = max_dwell(reads, "window").where(F.isnotnull("dwell"))
-        hour = from_instant("window.start").alias("folder_hour")
-        return views.select(hour, "device_id", "item_id", "dwell")
+    name = "stream-hourly-views"
+    table = HOURLY_VIEWS
 
+    def _summarise(self, views: DataFrame) -> DataFrame:
+        return views.withColumnRenamed("last_hour", "folder_hour")
 
-class SlidingDwell(WindowedLogJob):
-    """Each item's readers and their mean clamped dwell over the scorer's sliding window.
 
-    A window is named by its ``last_hour`` and, like the scorer's, never reaches over midnight.
-    """
+class SlidingDwell(WindowedLogJob):
+    """Each item's readers and their mean clamped dwell over the scorer's sliding window."""
 
+    name = "stream-sliding-dwell"
+    table = SLIDING_DWELL
     window_hours = ScoringSchedule.window_hours
 
-    def _summarise(self, reads: DataFrame) -> DataFrame:
-        last_hour = from_instant("window.end") - F.lit(timedelta(hours=1))
-        same_day = reads.where(F.to_date(last_hour) == F.to_date("folder_hour"))
-        return (
-            max_dwell(same_day, "window")
-            .groupBy("window", "item_id")
-            .agg(
-                F.count("dwell").alias("reader_count"),
-                F.avg(clamp_dwell("dwell")).alias("mean_dwell"),
-            )
-            .where("reader_count > 0")
-            .select(last_hour.alias("last_hour"), "item_id", "reader_count", "mean_dwell")
+    def _summarise(self, views: DataFrame) -> DataFrame:
+        per_item = max_dwell(views, "last_hour").groupBy("last_hour", "item_id")
+        return per_item.agg(
+            F.count("*").alias("reader_count"), F.avg(clamp_dwell("dwell")).alias("mean_dwell")
         )

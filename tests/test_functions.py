@@ -77,9 +77,9 @@ def test_differences_in_days_and_months(spark):
 
 def test_instants_do_not_depend_on_the_session_zone(spark):
     moments = [datetime(2019, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
-    micros = evaluate(spark, F.unix_micros(times.to_instant("x")), "timestamp_ntz", moments)
+    micros = evaluate(spark, times.epoch_micros("x"), "timestamp_ntz", moments)
     assert micros == [1_552_185_000_000_001, -1]
-    there_and_back = times.from_instant(times.to_instant("x"))
+    there_and_back = times.from_instant(F.timestamp_micros(times.epoch_micros("x")))
     assert evaluate(spark, there_and_back, "timestamp_ntz", moments) == moments
 
 

@@ -1,5 +1,6 @@
 """The streaming jobs on files that arrive bit by bit, with stops in between."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -9,12 +10,12 @@ from dwellmap.plans.scoring import ScoringSettings
 from dwellmap.sources import state
 from dwellmap.sources.catalog import stream_catalog
 from dwellmap.sources.events import DWELL_EVENT_KIND, EventFolders
-from dwellmap.sources.raw_log import LogFolders
+from dwellmap.sources.raw_log import LogFolders, LogTable
 from dwellmap.sources.state import ARTICLE_SCORES, ARTICLE_STATS
 from dwellmap.streaming import upserts, windows
 from dwellmap.streaming.ingest import EventIngest
 from tests.compare import assert_rows
-from tests.helpers import frame, put, stopped_at_commit
+from tests.helpers import VIEWS, frame, put, stopped_at_commit
 from tests.samples import NAN, article, batch, event, land_log_rows, log_row, write_rows
 from tests.samples import hour_of_run_day as at
 
@@ -29,6 +30,19 @@ def land(spark, tmp_path):
     return land_rows
 
 
+@pytest.fixture
+def replay(spark, tmp_path):
+    """Streams log rows as one archived file each, in the given order whenever they landed."""
+
+    def replay_rows(rows, files_per_batch):
+        for second, row in enumerate(rows, start=1):
+            write_rows(tmp_path / f"archive/{second}.parquet", "raw_log", [row])
+            os.utime(tmp_path / f"archive/{second}.parquet", (second, second))
+        return LogTable(spark, str(tmp_path / "archive")).stream(files_per_batch)
+
+    return replay_rows
+
+
 def test_ingest_keeps_repeats_of_the_log_but_adds_none(land, tmp_path):
     line = batch(("a", "k-1", 5), ("a", "k-1", 200), ("a", "k-1", 5, "App-Resume"))
     folder = str(tmp_path / "events")
@@ -98,7 +112,57 @@ def test_scores_follow_each_batch_and_a_longer_read_is_no_second_view(land, stor
 
     catch_up(log_row(batch(("a", "k-1", 3)), 8))
     assert_rows(store.read(ARTICLE_STATS), [("k", 0, 39, 3)])
-    assert_rows(store.read(upserts.OPEN_VIEWS).select("folder_hour"), [(at(8),)])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 4])
+def test_a_line_repeated_after_many_batches_is_no_second_view(
+    replay, store, monkeypatch, files_per_batch
+):
+    monkeypatch.setattr(state, "MAX_PATCHES", 1)
+    line = batch(("a", "k-1", 5))
+    later = [log_row(batch((f"d{number}", "m-1", 1)), 9) for number in range(3)]
+    lines = replay([log_row(line, 3, 10), *later, log_row(line, 3, 20)], files_per_batch)
+    upserts.ArticleScores(lines, store, ScoringSettings(cluster_count=1)).catch_up()
+    assert_rows(store.read(ARTICLE_STATS), [("k", 0, 11, 2), ("m", 0, 9, 4)])
+
+
+def test_a_file_in_a_folder_of_the_future_closes_no_window(land, tmp_path):
+    landings = {"a": (3, 10), "early": (12, -520), "b": (3, 30), "c": (3, 40), "d": (4, 10)}
+    lines = land(*(log_row(batch((name, "k-1", 1)), *when) for name, when in landings.items()))
+    job = windows.HourlyViews(lines, str(tmp_path / "views"))
+    job.catch_up()
+    assert job.result().isEmpty()
+    job.close_through(at(12))
+    assert_rows(job.result(), [(at(hour), name, "k", 1) for name, (hour, _) in landings.items()])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 4])
+@pytest.mark.parametrize(
+    ("kind", "expected"),
+    [
+        (windows.HourlyViews, [(21, "a", "k", 9), (22, "b", "k", 3), (33, "a", "m", 1)]),
+        (
+            windows.SlidingDwell,
+            [(21, "k", 1, 9), (22, "k", 2, 6), (23, "k", 2, 6)]
+            + [(hour, "m", 1, 1) for hour in (33, 34, 35)],
+        ),
+    ],
+)
+def test_windows_do_not_depend_on_the_order_of_files(
+    replay, tmp_path, kind, expected, files_per_batch
+):
+    rows = [
+        log_row(batch(("a", "k-1", 5)), 21, 50),
+        log_row(batch(("a", "m-1", 1)), 33),
+        log_row(batch(("late", "k-1", 1)), 21, 200),
+        log_row(batch(("b", "k-1", 3)), 22),
+        log_row(batch(("a", "k-1", 9)), 21, 10),
+    ]
+    job = kind(replay(rows, files_per_batch), str(tmp_path / "windows"))
+    job.close_through(at(33))
+    assert_rows(job.result(), [(at(hour), *rest) for hour, *rest in expected])
+    last_batch = job.store.finished(f"{job.name}-{4 // files_per_batch}")
+    assert last_batch.report["amended_windows"][0] == at(21).isoformat()
 
 
 def test_a_batch_that_a_training_overtakes_is_added_onto_its_cells(land, store):
@@ -128,6 +192,15 @@ def test_popularity_takes_the_longest_read_whenever_it_arrives(spark, store, tmp
     assert_rows(store.read(upserts.LIVE_POPULARITY), [("k", 120, 4, 30), ("m", 8, 2, 4)])
 
 
+def test_a_popularity_batch_names_its_items_to_every_scan_of_the_history(spark, store):
+    for item in ("old", "it's é"):
+        put(store, upserts.COUNTED_VIEWS, [("a", item, 1, None), ("b", item, 1, None)], item[:2])
+    counted = upserts.counted_before(store.latest(), frame(spark, VIEWS, [("a", "it's é", 2)]))
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("= it's é)") >= plan.count("parquet") == 2
+    assert_rows(counted.select("device_id", "item_id"), [("a", "it's é")])
+
+
 def test_a_lesser_version_never_replaces_a_greater_one(spark, store, tmp_path):
     def job(name, *rows):
         write_rows(tmp_path / f"catalog/{name}.parquet", "articles", rows)
