@@ -10,8 +10,10 @@ are read again, member by member.
 PROPERTIES_SCHEMA = "struct<deviceId: string, hashId: string, timeSpent: string>"
 ENTRY_SCHEMA = f"struct<event: string, properties: {PROPERTIES_SCHEMA}>"
 
-# A line is parsed with this marker behind it, and is whole only if the marker comes out in place.
+# A line is parsed with a marker behind it, and is whole only if the marker comes out in place.
+# The marker's value is a digest of the line, which the line cannot contain.
 _MARKER = "end_of_log_line"
+_SEAL = "md5(coalesce(raw_line, ''))"
 
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
@@ -31,16 +33,19 @@ def _member(json_object: str, name: str, schema: str) -> str:
 
 # To be selected as ``parsed``, which the expressions below refer to.
 PARSED = _parse(
-    f"""concat('{{"framed_line":[', raw_line, ',{{"{_MARKER}":true}}]}}')""",
-    f"framed_line array<struct<batch: array<{ENTRY_SCHEMA}>, {_MARKER}: boolean>>, misfit string",
+    f"""concat('{{"framed_line":[', raw_line, ',{{"{_MARKER}":"', {_SEAL}, '"}}]}}')""",
+    f"framed_line array<struct<batch: array<{ENTRY_SCHEMA}>, {_MARKER}: string>>, misfit string",
 )
 
-_FITS = f"(parsed.misfit IS NULL AND get(parsed.framed_line, 1).{_MARKER} <=> true)"
+_FITS = f"(parsed.misfit IS NULL AND get(parsed.framed_line, 1).{_MARKER} <=> {_SEAL})"
 
-_AS_ANY_VALUE = _parse(f"""concat('[', raw_line, ',"{_MARKER}"]')""", "array<string>")
+_AS_ANY_VALUE = _parse(f"""concat('[', raw_line, ',"', {_SEAL}, '"]')""", "array<string>")
 
-# To be selected as ``well_formed``: true if the whole line is exactly one JSON value.
-WELL_FORMED = f"{_FITS} OR get({_AS_ANY_VALUE}, 1) <=> '{_MARKER}'"
+# True if the whole line is exactly one JSON value.
+IS_ONE_VALUE = f"get({_AS_ANY_VALUE}, 1) <=> {_SEAL}"
+
+# The same, to be selected as ``well_formed``, without parsing again a line that fits.
+WELL_FORMED = f"{_FITS} OR {IS_ONE_VALUE}"
 
 # As text, a string that holds JSON looks like an object. The variant tells the two apart.
 _ELEMENT_BY_ELEMENT = f"""zip_with(

@@ -17,18 +17,18 @@ DAILY_POPULARITY = StateTable(
 
 
 def add_popularity_days(events: EventSource, store: StateStore, through: date) -> Snapshot:
-    """Add the days after the last one added, up to ``through``, onto the stored totals.
+    """Add the days up to ``through`` that the store has not had onto the stored totals.
 
-    Earlier days are neither read nor added again. The run keeps the totals after each of its days
-    as ``by_day``.
+    The store remembers each day, so one that arrives after later ones is still added, and none is
+    read or added twice. The run keeps the totals after each of its days as ``by_day``.
     """
+    listed = {f"popularity-{day}": day for day in events.days() if day <= through}
+    pending = store.unfinished(list(listed))
+    days = [listed[run_id] for run_id in pending]
 
     def add_days(run: Run) -> Report:
-        stored = run.read(DAILY_POPULARITY)
-        added = stored.agg(F.max("folder_day")).first()[0]
-        days = [day for day in events.days() if (added is None or day > added) and day <= through]
         daily_views = event_views(events.read(days), "folder_day")
-        by_day = run.keep("by_day", popularity_by_day(daily_views, stored))
+        by_day = run.keep("by_day", popularity_by_day(daily_views, run.read(DAILY_POPULARITY)))
         newest = [
             F.max_by(name, "folder_day").alias(name)
             for name in ("folder_day", "total_dwell", "total_count")
@@ -36,4 +36,5 @@ def add_popularity_days(events: EventSource, store: StateStore, through: date) -
         run.upsert(DAILY_POPULARITY, by_day.groupBy("item_id").agg(*newest))
         return {"days": [day.isoformat() for day in days]}
 
-    return store.run_once(f"popularity-{through}", add_days)
+    *earlier, run_id = pending or ["popularity-of-no-day"]
+    return store.run_once(run_id, add_days, also_covers=earlier)

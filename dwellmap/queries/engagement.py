@@ -9,6 +9,7 @@ from dwellmap.operators import engagement
 from dwellmap.operators.keyed import union_all
 from dwellmap.plans.popularity import add_popularity_days
 from dwellmap.queries.common import RUN_TIME, all_views
+from dwellmap.sources.events import ListedOnce
 from dwellmap.sources.tables import Tables
 
 
@@ -30,7 +31,7 @@ def popularity_increment(spark: SparkSession, folder: str) -> DataFrame:
     One run stores the totals of the days that are over, and a second adds the rest onto them.
     """
     tables = Tables(spark, folder)
-    events, store, today = tables.events, tables.empty_state(), RUN_TIME.date()
+    events, store, today = ListedOnce(tables.events), tables.empty_state(), RUN_TIME.date()
     runs = [
         add_popularity_days(events, store, through)
         for through in (today - timedelta(days=1), max([today, *events.days()]))

@@ -17,6 +17,7 @@ from dwellmap.queries.common import (
     reader_corpus,
 )
 from dwellmap.runtime import empty_table, scratch_folder
+from dwellmap.sources.events import ListedOnce
 from dwellmap.sources.tables import Tables
 
 TOPIC_COUNTS = sorted(ARM_SEGMENTS.values())
@@ -70,7 +71,7 @@ def update_topics_daily(spark: SparkSession, folder: str) -> DataFrame:
     saved model and absorbs each later day in turn.
     """
     tables = Tables(spark, folder)
-    events, cleaner, store = tables.events, light_cleaner(tables), tables.empty_state()
+    events, cleaner, store = ListedOnce(tables.events), light_cleaner(tables), tables.empty_state()
     models = {}
     for through in (LOOKBACK_START.date() - timedelta(days=1), *events.days()[-1:]):
         models |= topics.update_topics_daily(events, tables.catalog, cleaner, store, through)

@@ -4,6 +4,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dwellmap import filesystem
 from dwellmap.functions.ids import is_present
@@ -21,14 +22,21 @@ def cohort_path(folder: str, name: str, extension: str = "parquet") -> str:
 
 
 def read_cohort(spark: SparkSession, path: str) -> DataFrame:
-    """The ``device_id`` of every row of a device list in CSV or Parquet, exactly as listed."""
+    """The ``device_id`` of every row of a device list in CSV or Parquet, exactly as listed.
+
+    Ids are declared to be text. Other columns are ignored, but all CSV files must have one header.
+    """
     is_csv = path.endswith((".csv", ".csv.gz")) or filesystem.glob(spark, f"{path}/*.csv*")
-    listed = spark.read.csv(path, **CSV_OPTIONS) if is_csv else spark.read.parquet(path)
-    if DEVICE_COLUMN not in listed.columns:
-        raise ValueError(
-            f"The cohort at {path} has no {DEVICE_COLUMN} column, only {listed.columns}"
-        )
-    return listed.select(F.col(DEVICE_COLUMN).cast("string").alias("device_id"))
+    reader = spark.read.format("parquet")
+    if is_csv:
+        reader = spark.read.format("csv").options(**CSV_OPTIONS, enforceSchema=False)
+    columns = reader.load(path).columns
+    if DEVICE_COLUMN not in columns:
+        raise ValueError(f"The cohort at {path} has no {DEVICE_COLUMN} column, only {columns}")
+    # Spark makes up a name for an unnamed column, such as the index that pandas writes.
+    names = ["" if name == f"_c{place}" else name for place, name in enumerate(columns)]
+    declared = StructType([StructField(name, StringType()) for name in names])
+    return reader.schema(declared).load(path).select(F.col(DEVICE_COLUMN).alias("device_id"))
 
 
 def write_cohort(rows: DataFrame, path: str) -> None:

@@ -1,9 +1,11 @@
 """Processed reading events, read by day from dated folders or from one table."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property, partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -34,6 +36,7 @@ EXPORTED_NAMES = {
 
 REQUIRED_COLUMNS = ("device_id", "hash_id", "overall_time_spent")
 
+_ALL_NAMES = frozenset([*EXPORTED_NAMES, *EXPORTED_NAMES.values()])
 _DAY_GLOB = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 
@@ -51,8 +54,9 @@ class EventSource(Protocol):
 class EventFolders:
     """One kind of event in ``root/yyyy/MM/dd/kind`` Parquet folders.
 
-    Only the folders of the requested days are listed and opened. Columns may carry the export's
-    names or this library's. A root that never recorded the app gives no ``app_name`` column.
+    Only the folders of the requested days are listed and opened. Each day's columns may carry the
+    export's names or this library's. Days that never recorded the app give no ``app_name`` column;
+    if only some did, ``app_recorded`` says which.
     """
 
     spark: SparkSession
@@ -67,27 +71,39 @@ class EventFolders:
         folders = self._folders(self.days() if days is None else days)
         if not folders:
             return empty_table(self.spark, schemas.EVENTS)
-        return self._load(self.spark.read, folders, like=folders[-1])
+        alike = defaultdict(list)
+        for folder in folders:
+            alike[self._stored_columns(folder)].append(folder)
+        parts = [self._load(self.spark.read, paths, stored) for stored, paths in alike.items()]
+        if len({"app_name" in part.columns for part in parts}) > 1:
+            parts = list(map(_with_app_recorded, parts))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        """The files of all days as they arrive. One must be there, to tell the column names."""
-        folders = self._folders(self.days()[-1:])
-        if not folders:
-            raise FileNotFoundError(f"No {self.kind} folder under {self.root}")
+        """The files of all days as they arrive, each under either name of each column."""
+        if not filesystem.exists(self.spark, self.root):
+            raise FileNotFoundError(f"No event root at {self.root}")
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return self._load(reader, [f"{self.root}/{_DAY_GLOB}/{self.kind}"], like=folders[-1])
+        return self._load(reader, [f"{self.root}/{_DAY_GLOB}/{self.kind}"], _ALL_NAMES)
 
+    @staticmethod
     def _load(
-        self, reader: DataFrameReader | DataStreamReader, paths: list[str], like: str
+        reader: DataFrameReader | DataStreamReader, paths: list[str], stored: frozenset[str]
     ) -> DataFrame:
-        names = self._stored_names(like)
-        declared = StructType(
-            [StructField(stored, schemas.EVENTS[name].dataType) for name, stored in names.items()]
-        )
-        events = reader.schema(declared).parquet(*paths)
+        sources = {
+            name: sorted(stored & {name, exported}) or [name]
+            for name, exported in EXPORTED_NAMES.items()
+            if name != "app_name" or stored & {name, exported}
+        }
+        declared = [
+            StructField(source, schemas.EVENTS[name].dataType)
+            for name in sources
+            for source in sources[name]
+        ]
+        events = reader.schema(StructType(declared)).parquet(*paths)
         day_text = F.substring(F.substring_index("_metadata.file_path", "/", -5), 1, 10)
         return events.select(
-            *(F.col(stored).alias(name) for name, stored in names.items()),
+            *(F.coalesce(*sources[name]).alias(name) for name in sources),
             F.replace(day_text, F.lit("/"), F.lit("-")).cast("date").alias("folder_day"),
         )
 
@@ -103,18 +119,13 @@ class EventFolders:
                 logger.warning("No events for %s: %s does not exist", day, folder)
         return found
 
-    def _stored_names(self, folder: str) -> dict[str, str]:
-        """The name under which a folder holds each column."""
-        present = set(self.spark.read.parquet(folder).columns)
-        names = {
-            name: name if name in present else exported for name, exported in EXPORTED_NAMES.items()
-        }
-        missing = [names[name] for name in REQUIRED_COLUMNS if names[name] not in present]
-        if missing:
+    def _stored_columns(self, folder: str) -> frozenset[str]:
+        """The known column names that any file of a folder has."""
+        stored = _ALL_NAMES & set(self.spark.read.parquet(folder, mergeSchema=True).columns)
+        exported = (EXPORTED_NAMES[name] for name in REQUIRED_COLUMNS if name not in stored)
+        if missing := [name for name in exported if name not in stored]:
             raise ValueError(f"The events in {folder} have no column {', '.join(missing)}")
-        if names["app_name"] not in present:
-            del names["app_name"]
-        return names
+        return stored
 
 
 @dataclass(frozen=True)
@@ -130,6 +141,8 @@ class EventTable:
         return schemas.EVENTS if self.records_app else schemas.LEGACY_EVENTS
 
     def days(self) -> list[date]:
+        if partitions := filesystem.glob(self.spark, f"{self.path}/folder_day=[0-9]*"):
+            return [date.fromisoformat(folder.rpartition("=")[2]) for folder in partitions]
         return sorted(row[0] for row in self.read().select("folder_day").distinct().collect())
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
@@ -142,6 +155,23 @@ class EventTable:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path)
 
 
+@dataclass(frozen=True)
+class ListedOnce:
+    """A source whose days are looked up once, for several jobs that run one after the other."""
+
+    source: EventSource
+
+    @cached_property
+    def _days(self) -> list[date]:
+        return self.source.days()
+
+    def days(self) -> list[date]:
+        return self._days
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        return self.source.read(self._days if days is None else days)
+
+
 @dataclass(frozen=True)
 class RoutedEvents:
     """The history across a storage move: ``legacy`` before the cutover, ``current`` from then on.
@@ -167,7 +197,11 @@ class RoutedEvents:
         )
 
 
+def _with_app_recorded(events: DataFrame) -> DataFrame:
+    if "app_recorded" in events.columns:
+        return events
+    return events.withColumn("app_recorded", F.lit("app_name" in events.columns))
+
+
 def _from_root(events: DataFrame, root_name: str) -> DataFrame:
-    return events.withColumns(
-        {"source_root": F.lit(root_name), "app_recorded": F.lit("app_name" in events.columns)}
-    )
+    return _with_app_recorded(events.withColumn("source_root", F.lit(root_name)))

@@ -35,6 +35,7 @@ def test_a_line_that_is_not_wholly_json_gives_no_entry(spark):
     lines = [
         *(None, "", "  ", "text", whole[:-1], whole[:-2], whole[:-1] + ',"sent":'),
         *(whole + tail for tail in (" x", "}", "]", "]}", ",", ",1", ",{}", whole)),
+        *(whole + tail for tail in (',{"end_of_log_line":true}]} junk', ',"end_of_log_line"]')),
         *(whole.replace('"', "'"), whole.replace("5", "NaN"), whole.replace("5", "05")),
         *(f'{{"batch":[{SOUND},]}}', f'{{"batch":[1,{SOUND}]', '{"batch":[{"event":"a\tb"}]}'),
     ]

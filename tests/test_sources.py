@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dwellmap import schemas
 from dwellmap.operators.filters import filter_app
+from dwellmap.operators.views import history_views
 from dwellmap.plans import cohorts, ingest
 from dwellmap.plans.scoring import recent_lines
 from dwellmap.sources import calendar
@@ -22,7 +23,16 @@ from dwellmap.sources.raw_log import LogFolders
 from dwellmap.sources.tables import Tables, open_catalog
 from tests.compare import assert_rows
 from tests.helpers import stopped_at_commit
-from tests.samples import RUN_TIME, batch, hour_of_run_day, land_log_rows, log_row, write_tables
+from tests.samples import (
+    RUN_TIME,
+    batch,
+    event,
+    hour_of_run_day,
+    land_log_rows,
+    log_row,
+    write_rows,
+    write_tables,
+)
 
 TODAY = RUN_TIME.date()
 
@@ -79,6 +89,26 @@ def test_only_the_chosen_days_and_kind_are_opened(spark, tmp_path):
     assert source.read(july(1)).schema == schemas.EVENTS
 
 
+def test_each_day_is_read_under_its_own_column_names(spark, tmp_path):
+    write_day(tmp_path, 8, "side app", appName="mini")
+    write_day(tmp_path, 9, "exported names", appName="main")
+    for day in (9, 10):
+        file = tmp_path / f"2019/07/{day:02}/{DWELL_EVENT_KIND}/own.parquet"
+        write_rows(file, "dwell_events", [event(f"own names {day}", "k-1", 2)])
+    write_day(tmp_path, 11, "no app")
+    views = history_views(EventFolders(spark, str(tmp_path)).read().fillna("en", "tenant"))
+    devices = ["exported names", "own names 9", "own names 10", "no app"]
+    assert_rows(views, [(device, "k", 2) for device in devices])
+
+
+def test_device_lists_whose_headers_differ_are_an_error(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("deviceId,note\n007,x\n")
+    assert_rows(read_cohort(spark, str(tmp_path)), [("007",)])
+    (tmp_path / "2.csv").write_text("note,deviceId\nx,008\n")
+    with pytest.raises(Exception, match="header"):
+        read_cohort(spark, str(tmp_path)).collect()
+
+
 def test_a_wrong_root_or_schema_is_an_error(spark, tmp_path):
     for source in (EventFolders, LogFolders):
         with pytest.raises(FileNotFoundError):

@@ -21,6 +21,7 @@ from dwellmap.queries.common_sql import ALL_VIEWS, ITEM_ID
 from dwellmap.queries.engagement_sql import ENGAGED_VIEWS
 from dwellmap.sources.cohorts import read_cohort
 from dwellmap.sources.state import ARTICLE_SCORES
+from dwellmap.sources.events import EventTable
 from dwellmap.sources.tables import Tables
 from tests.compare import assert_rows
 from tests.helpers import VIEWS, frame, sql_rows
@@ -81,6 +82,20 @@ def test_a_day_is_added_to_popularity_only_once(spark, store, tmp_path):
     assert_rows(store.read(DAILY_POPULARITY).drop("folder_day"), [("k", 15, 3), ("m", 8, 2)])
 
 
+def test_a_day_that_arrives_after_later_ones_is_still_added_once(spark, store, tmp_path):
+    path = str(tmp_path / "events.parquet")
+
+    def add_after_arrival_of(*days: int) -> list[str]:
+        rows = [event("a", "k-1", day, day) for day in days]
+        folder = write_tables(tmp_path / "new", dwell_events=rows)
+        Tables(spark, folder).events.read().write.parquet(path, "append", "folder_day")
+        return add_popularity_days(EventTable(spark, path), store, date(2019, 7, 11)).report["days"]
+
+    added = [add_after_arrival_of(*days) for days in ([9, 11], [10], [])]
+    assert added == [["2019-07-09", "2019-07-11"], ["2019-07-10"], []]
+    assert_rows(store.read(DAILY_POPULARITY).drop("folder_day"), [("k", 37, 4)])
+
+
 def test_rows_are_numbered_across_many_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
