@@ -68,18 +68,24 @@ def popularity_by_day(daily_views: DataFrame, earlier: DataFrame | None = None)
 
 
 def engaged_views(
-    views: DataFrame, *per: str, factor: float = ENGAGEMENT_FACTOR, prior: Prior = POPULARITY_PRIOR
+    views: DataFrame,
+    *per: str,
+    among: DataFrame | None = None,
+    factor: float = ENGAGEMENT_FACTOR,
+    prior: Prior = POPULARITY_PRIOR,
 ) -> DataFrame:
     """The views above their item's ``threshold``: ``factor`` times its smoothed mean dwell.
 
     The mean is taken apart for each value of the ``per`` columns. It is aggregated and joined
-    back, because a window would send all views of a live story to one task.
+    back, because a window would send all views of a live story to one task. With ``among``, a
+    part of the views, only that part is joined; the means are still those of all.
     """
     key = [*per, "item_id"]
     thresholds = add_to_popularity(dwell_totals(views, *key), prior=prior).select(
         *key, (factor * F.col("total_dwell") / F.col("total_count")).alias("threshold")
     )
-    engaged = join_per_key(views, thresholds, key).where("dwell > threshold")
+    candidates = views if among is None else among
+    engaged = join_per_key(candidates, thresholds, key).where("dwell > threshold")
     return engaged.select(*views.columns, "threshold")
 
 

@@ -28,10 +28,10 @@ def topic_counts(model: TopicModel, settings: TopicSettings) -> DataFrame:
     return model.term_table(normalized=False).select("term", evidence.alias("weights"))
 
 
-def _next_vocabulary(
+def _faded_terms(
     topics: DataFrame, corpus: Corpus, settings: TopicSettings, retention: float
 ) -> DataFrame:
-    """The model's faded ``weights`` for the terms that count most in it and the corpus together."""
+    """The model's faded ``weights`` for its own and the corpus's terms, with their joint counts."""
     faded = F.coalesce(
         F.transform("weights", lambda weight: weight * retention),
         F.array_repeat(F.lit(0.0), settings.topic_count),
@@ -41,7 +41,7 @@ def _next_vocabulary(
         .withColumn("weights", faded)
         .withColumn("total_count", F.zeroifnull("total_count") + vector_sum("weights"))
     )
-    return materialize(fit_vocabulary(terms, settings.vocabulary_size), "vocabulary")
+    return materialize(terms, "terms")
 
 
 def _expected_counts(corpus: Corpus, vocabulary: DataFrame, settings: TopicSettings) -> DataFrame:
@@ -63,17 +63,19 @@ def _expected_counts(corpus: Corpus, vocabulary: DataFrame, settings: TopicSetti
 
 def absorb(
     topics: DataFrame, corpus: Corpus, settings: TopicSettings, retention: float = RETENTION
-) -> DataFrame:
-    """The model after it has seen the corpus."""
-    vocabulary = _next_vocabulary(topics, corpus, settings, retention)
+) -> tuple[DataFrame, int]:
+    """The model after it has seen the corpus, and how many rare terms it had no room for."""
+    terms = _faded_terms(topics, corpus, settings, retention)
+    vocabulary = materialize(fit_vocabulary(terms, settings.vocabulary_size), "vocabulary")
     gains = _expected_counts(corpus, vocabulary, settings)
     sums = ", ".join(f"sum(weights[{topic}])" for topic in range(settings.topic_count))
-    return (
+    updated = (
         vocabulary.unionByName(gains, allowMissingColumns=True)
         .groupBy("term_index")
         .agg(F.max("term").alias("term"), F.expr(f"array({sums})").alias("weights"))
         .drop("term_index")
     )
+    return updated, max(terms.count() - settings.vocabulary_size, 0)
 
 
 def leading_terms(topics: DataFrame, length: int, *per: str) -> DataFrame:

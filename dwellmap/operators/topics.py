@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -14,7 +14,7 @@ from dwellmap.functions.vectors import dominant_topic, topic_array
 from dwellmap.operators.corpus import VOCABULARY_SIZE, Corpus
 from dwellmap.runtime import scratch_folder, write_table
 
-# Mini-batches are drawn per partition, so the layout is derived from the data alone. A seed then
+# Spark draws documents per partition, so the layout is derived from the data alone. A seed then
 # gives the same model on any cluster.
 _MIN_FIT_PARTITIONS = 8
 _DOCUMENTS_PER_PARTITION = 20_000
@@ -24,16 +24,15 @@ _DOCUMENTS_PER_PARTITION = 20_000
 class TopicSettings:
     """How a topic model is fitted.
 
-    The ``iterations`` random mini-batches together hold as many documents as the corpus. A small
-    corpus is passed over several times, so that each mini-batch holds ``min_batch_documents``.
-    Spark's default ``learning_offset`` of 1024 would barely move the topics in so few steps.
+    A corpus of any size gets the same number of ``passes``, each as large as the corpus. Spark
+    draws a pass with replacement, so a document misses all fifteen once in three million times.
+    Its default ``learning_offset`` of 1024 would barely move the topics in so few steps.
     """
 
     topic_count: int = 10
     seed: int = 1
     vocabulary_size: int = VOCABULARY_SIZE
-    iterations: int = 10
-    min_batch_documents: int = 1_000
+    passes: int = 15
     learning_offset: float = 1.0
     learning_decay: float = 0.51
     term_prior: float = 0.1
@@ -62,6 +61,13 @@ def as_features(count_vectors: DataFrame, vocabulary_size: int) -> DataFrame:
     return write_table(vectors, scratch_folder(vectors.sparkSession, "features"), read_as=schema)
 
 
+def blank_document(spark: SparkSession, vocabulary_size: int) -> DataFrame:
+    """The features of one device without any term."""
+    lists = (F.array().cast("array<int>").alias(name) for name in ("term_indexes", "term_counts"))
+    device = spark.range(1, numPartitions=1).select(F.lit("").alias("device_id"), *lists)
+    return as_features(device, vocabulary_size)
+
+
 @dataclass(frozen=True)
 class TopicModel:
     """A fitted model together with the vocabulary that its term positions refer to."""
@@ -133,23 +139,27 @@ class TrainingSet:
         return cls(vocabulary, as_features(corpus.device_vectors(vocabulary), vocabulary.count()))
 
     def fit(self, settings: TopicSettings = TopicSettings()) -> TopicModel:
-        """Fit topics to the raw term counts. Without any, the model knows no term."""
-        documents = self.features.where("known_tokens > 0").select("device_id", "features")
-        count = documents.count()
+        """Fit topics to the raw term counts. Without any, the model knows no term.
+
+        One device that reads everything, such as a crawler, fits no sharp topic. So the term prior
+        is raised, if need be, until it weighs as much as the longest document.
+        """
+        documents = self.features.where("known_tokens > 0")
+        count, longest = documents.agg(F.count("*"), F.zeroifnull(F.max("known_tokens"))).first()
+        documents = documents.select("device_id", "features")
         if count == 0:
-            blank = [("", Vectors.sparse(1, {}))]
-            documents, count = documents.sparkSession.createDataFrame(blank, documents.columns), 1
+            documents = blank_document(documents.sparkSession, 1)
         partitions = max(_MIN_FIT_PARTITIONS, math.ceil(count / _DOCUMENTS_PER_PARTITION))
-        batch_share = max(1 / settings.iterations, settings.min_batch_documents / count)
+        weight_count = settings.topic_count * max(self.vocabulary.count(), 1)
         estimator = LDA(
             k=settings.topic_count,
             seed=settings.seed,
             optimizer="online",
-            maxIter=settings.iterations,
-            subsamplingRate=min(batch_share, 1.0),
+            maxIter=settings.passes,
+            subsamplingRate=1.0,
             learningOffset=settings.learning_offset,
             learningDecay=settings.learning_decay,
-            topicConcentration=settings.term_prior,
+            topicConcentration=max(settings.term_prior, longest / weight_count),
         )
         laid_out = documents.repartition(partitions, "device_id").sortWithinPartitions("device_id")
         return TopicModel(estimator.fit(laid_out), self.vocabulary)

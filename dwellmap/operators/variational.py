@@ -9,8 +9,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# A fixed number of refinements keeps a document's result independent of its neighbours.
-_REFINEMENTS = 30
+# A document is refined until no more than this share of its words changes topic in one step.
+_TOLERANCE = 1e-7
 
 # Documents are processed in groups of about this many entries, to bound a task's memory.
 _ENTRIES_PER_GROUP = 50_000
@@ -36,15 +36,20 @@ def _attribute(documents: pa.RecordBatch, term_means: np.ndarray, totals: np.nda
     lengths = documents["term_indexes"].value_lengths().to_numpy()
     terms = documents["term_indexes"].flatten().to_numpy()
     counts = documents["term_counts"].flatten().to_numpy()
-    starts = np.cumsum(lengths) - lengths
     topic_count = term_means.shape[1]
     entry_means = term_means[terms]
     mixtures = np.ones((len(lengths), topic_count))
-    for _ in range(_REFINEMENTS):
+    while len(lengths):
         shares = np.repeat(geometric_means(mixtures, axis=1), lengths, axis=0) * entry_means
-        shares *= (counts / shares.sum(axis=1))[:, None]
-        mixtures = 1 / topic_count + np.add.reduceat(shares, starts)
-    np.add.at(totals, terms, shares)
+        shares *= (counts / np.einsum("et->e", shares))[:, None]
+        earlier = mixtures
+        mixtures = 1 / topic_count + np.add.reduceat(shares, np.cumsum(lengths) - lengths)
+        moving = np.abs(mixtures - earlier).sum(axis=1) > _TOLERANCE * mixtures.sum(axis=1)
+        if not moving.all():
+            stays = np.repeat(moving, lengths)
+            np.add.at(totals, terms[~stays], shares[~stays])
+            terms, counts, entry_means = terms[stays], counts[stays], entry_means[stays]
+            lengths, mixtures = lengths[moving], mixtures[moving]
 
 
 def expected_counts(

@@ -9,10 +9,11 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from dwellmap.operators.keyed import union_all
 from dwellmap.operators.text import TextCleaner
 from dwellmap.operators.topics import TopicSettings
 from dwellmap.plans import scoring, training
-from dwellmap.runtime import side_by_side
+from dwellmap.runtime import empty_table, materialize, side_by_side
 from dwellmap.sources.raw_log import LogSource
 from dwellmap.sources.state import Snapshot, StateStore, timed_run_id
 
@@ -63,6 +64,12 @@ def _check_apart(arms: Sequence[Arm]) -> None:
         raise ValueError("Give at least one arm, and each its own name and state location")
 
 
+def _members(arms: Sequence[Arm]) -> DataFrame:
+    """The devices of all cohorts. One that lists none is left to fail in its own arm."""
+    lists = [arm.cohort.select("device_id") for arm in arms if "device_id" in arm.cohort.columns]
+    return union_all([empty_table(arms[0].store.spark, "device_id string"), *lists])
+
+
 def train_arms(
     reading: training.RecentReading,
     cleaner: TextCleaner,
@@ -73,11 +80,13 @@ def train_arms(
     _check_apart(arms)
     if any(arm.cohort is None for arm in arms):
         raise ValueError("Every arm needs a cohort to be trained")
-    logger.info("The arms share %d engaged views", reading.engaged.count())
+    engaged = materialize(reading.engaged(_members(arms)), "engaged")
 
     def train(arm: Arm) -> Snapshot:
         arm_settings = replace(settings, topic_count=arm.segment_count)
-        return training.train_segments(reading, arm.cohort, cleaner, arm.store, arm_settings)
+        return training.train_segments(
+            reading, arm.cohort, cleaner, arm.store, arm_settings, engaged=engaged
+        )
 
     return _run_arms(arms, train)
 
@@ -97,6 +106,7 @@ def score_arms(
         return arm.store.run_once(
             timed_run_id("score", run_time),
             lambda run: scoring.score_digest(run, digest, run_time, arm_settings),
+            settings=scoring.scheduled_settings(arm_settings),
         )
 
     return _run_arms(arms, score)

@@ -146,14 +146,16 @@ def heldout_perplexity(
     return _by_topic_count(dict(zip(topic_counts, map(test.perplexity, models))))
 
 
-def _save_topics(store: StateStore, day: date, topics: DataFrame, topic_count: int) -> DataFrame:
-    """Make a model the store's latest, and return it as saved."""
+def _save_topics(
+    store: StateStore, run_ids: Sequence[str], topics: DataFrame, report: Report
+) -> DataFrame:
+    """Make a model the store's latest, as the result of the given runs, and return it as saved."""
 
     def save(run: Run) -> Report:
         run.keep("topics", topics)
-        return {"through": day.isoformat(), "topic_count": topic_count}
+        return report
 
-    return store.run_once(f"topics-{day}", save).output("topics")
+    return store.run_once(run_ids[-1], save, also_covers=run_ids[:-1]).output("topics")
 
 
 def update_topics_daily(
@@ -167,27 +169,30 @@ def update_topics_daily(
 ) -> dict[date, DataFrame]:
     """Bring the model in ``store``, which holds nothing else, up to the day ``through``.
 
-    An empty store gets a model fitted to all reading so far. From then on, each later day's
-    engaged reading is absorbed in turn and the model is saved after every day, so a stopped job
-    resumes with the next one. Returns the models that this call saved, by day.
+    An empty store gets a model fitted to all reading so far. From then on, the engaged reading of
+    each day that the model has not seen, however late it arrives, is absorbed in turn. The model
+    is saved after every day, so a stopped job resumes with the next one, and each day reports the
+    ``dropped_terms`` that the vocabulary had no room for. Returns the saved models by day.
     """
-    days = [day for day in events.days() if day <= through]
-    latest = store.latest()
+    listed = {f"topics-{day}": day for day in events.days() if day <= through}
+    pending = {run_id: listed[run_id] for run_id in store.unfinished(list(listed))}
+    unseen, latest = events.read(list(pending.values())), store.latest()
+    report = {"topic_count": settings.topic_count}
     if not latest.manifest:
-        corpus = engaged_corpus(events.read(days), catalog, cleaner)
+        corpus = engaged_corpus(unseen, catalog, cleaner)
         training_set = TrainingSet.build(corpus, settings.vocabulary_size)
         if training_set.vocabulary.isEmpty():
             return {}
         topics = topic_updates.topic_counts(training_set.fit(settings), settings)
-        return {through: _save_topics(store, through, topics, settings.topic_count)}
+        return {through: _save_topics(store, list(pending), topics, report)}
     if latest.report.get("topic_count") != settings.topic_count:
         raise ValueError(f"{store.root} holds no model with {settings.topic_count} topics")
 
-    days = [day for day in days if day > date.fromisoformat(latest.report["through"])]
-    corpus = engaged_corpus(events.read(days), catalog, cleaner, "folder_day")
+    corpus = engaged_corpus(unseen, catalog, cleaner, "folder_day")
     topics, models = latest.output("topics"), {}
-    for day in days:
+    for run_id, day in pending.items():
         reading = corpus.with_reads(corpus.reads.where(F.col("folder_day") == day))
-        updated = topic_updates.absorb(topics, reading, settings, retention)
-        topics = models[day] = _save_topics(store, day, updated, settings.topic_count)
+        updated, dropped = topic_updates.absorb(topics, reading, settings, retention)
+        report["dropped_terms"] = dropped
+        topics = models[day] = _save_topics(store, [run_id], updated, report)
     return models

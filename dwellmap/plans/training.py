@@ -7,7 +7,9 @@ from datetime import date, datetime, timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dwellmap.functions.ids import is_present
 from dwellmap.functions.times import as_utc
 from dwellmap.operators import views as view_ops
 from dwellmap.operators.catalog import Market, eligible_versions
@@ -20,6 +22,7 @@ from dwellmap.operators.numbering import decode_ids, dense_index, encode_ids
 from dwellmap.operators.segments import AlignmentRule, attach_cluster
 from dwellmap.operators.text import TextCleaner
 from dwellmap.operators.topics import TopicSettings, TrainingSet
+from dwellmap.operators.warm_start import warm_vocabulary
 from dwellmap.plans import publishing
 from dwellmap.runtime import materialize, side_by_side
 from dwellmap.sources.calendar import choose_days, hours_of_day, lookback_days
@@ -65,6 +68,10 @@ class RecentReading:
     def today(self) -> date:
         return as_utc(self.run_time).date()
 
+    @property
+    def full_days(self) -> list[date]:
+        return choose_days(lookback_days(self.today, self.lookback), self.today, 0, self.outages)
+
     def articles(self, lookback: int | None = None) -> DataFrame:
         """The eligible article versions of the lookback, with their ``item_id``."""
         since = self.run_time - timedelta(days=self.lookback if lookback is None else lookback)
@@ -83,8 +90,7 @@ class RecentReading:
 
     def views(self) -> DataFrame:
         """The views of eligible items, from the ``history`` and from ``today``."""
-        days = choose_days(lookback_days(self.today, self.lookback), self.today, 0, self.outages)
-        history = view_ops.history_views(self.events.read(days))
+        history = view_ops.history_views(self.events.read(self.full_days))
         digest, items = side_by_side(self.catalog.sparkSession, lambda: self.digest, self.item_ids)
         return view_ops.restrict_to_items(view_ops.union_views(history, digest.views()), items)
 
@@ -93,23 +99,20 @@ class RecentReading:
         that_day = self.events.read([self.today - timedelta(days=days_ago)])
         return view_ops.restrict_to_returning(self.views(), that_day, self.item_ids(days_ago))
 
-    @cached_property
-    def engaged(self) -> DataFrame:
-        """Everybody's engaged views: an article's mean dwell does not depend on any cohort."""
-        engaged = engaged_views(self.views()).select("device_id", "item_id", "dwell")
-        return materialize(engaged, "engaged")
+    def engaged(self, cohort: DataFrame | None = None) -> DataFrame:
+        """The engaged views of a cohort, or of all. An article's mean dwell is everybody's."""
+        views = self.views()
+        among = None if cohort is None else view_ops.restrict_to_cohort(views, cohort)
+        return engaged_views(views, among=among).select("device_id", "item_id", "dwell")
 
 
-def _cohort_corpus(
-    reading: RecentReading,
-    choose_views: Callable[[], DataFrame],
-    cohort: DataFrame,
-    cleaner: TextCleaner,
+def _corpus(
+    reading: RecentReading, choose_views: Callable[[], DataFrame], cleaner: TextCleaner
 ) -> Corpus:
-    """The cohort's documents. The articles are cleaned while the events are being read."""
+    """The documents of the chosen views. Articles are cleaned while the events are being read."""
     reads, items = side_by_side(
-        cohort.sparkSession,
-        lambda: materialize(view_ops.restrict_to_cohort(choose_views(), cohort), "reads"),
+        reading.catalog.sparkSession,
+        lambda: materialize(choose_views(), "reads"),
         lambda: clean_items(reading.articles(), cleaner),
     )
     if reads.isEmpty():
@@ -117,16 +120,26 @@ def _cohort_corpus(
     return Corpus(reads, items)
 
 
-def _train_once(store: StateStore, run_id: str, train: Callable[[Run], Report]) -> Snapshot | None:
+def _choices(reading: RecentReading, cohort: DataFrame, **others: object) -> dict:
+    """What a run must be repeated with. A cohort is known by a checksum of its members."""
+    members = distinct_keys(cohort.where(is_present("device_id")), "device_id")
+    (checksum,) = members.select(F.bit_xor(F.xxhash64("device_id"))).first()
+    days = [day.isoformat() for day in reading.full_days]
+    return {"cohort": checksum, "days": days, "market": reading.market, **others}
+
+
+def _train_once(
+    store: StateStore, run_id: str, train: Callable[[Run], Report], choices: dict
+) -> Snapshot | None:
     try:
-        return store.run_once(run_id, train)
+        return store.run_once(run_id, train, settings=choices)
     except _NothingToLearnError:
         logger.warning("Stopped %s without writing: the cohort has no engaged view", run_id)
         return None
 
 
-def _fit_mixtures(corpus: Corpus, settings: TopicSettings) -> DataFrame:
-    training_set = TrainingSet.build(corpus, settings.vocabulary_size)
+def _fit_mixtures(corpus: Corpus, vocabulary: DataFrame, settings: TopicSettings) -> DataFrame:
+    training_set = TrainingSet.over(corpus, vocabulary)
     return training_set.fit(settings).infer(training_set.features)
 
 
@@ -149,7 +162,8 @@ def _publish(
         partial(publishing.publish_cells, run, cells, reading.run_time),
         partial(run.upsert, DEVICE_VECTORS, mixtures.withColumnRenamed("mixture", "vector")),
     )
-    return segment_report | log_report
+    filled = {topic["topic"] for topic in segment_report["mapping"]}
+    return segment_report | log_report | {"empty_topics": sorted({*range(topic_count)} - filled)}
 
 
 def train_segments(
@@ -159,20 +173,31 @@ def train_segments(
     store: StateStore,
     settings: TopicSettings = TopicSettings(),
     rule: AlignmentRule = AlignmentRule(),
+    engaged: DataFrame | None = None,
 ) -> Snapshot | None:
     """Segment a cohort by the topics of its engaged reading; a run time is applied only once.
 
-    Segments are numbered to match the stored ones. The engaged items' cells start afresh from the
-    cohort's engaged views. The run keeps each device's mixture, topic and cluster as
-    ``assignments``. If the cohort has no engaged view, nothing is written and None is returned.
+    The fit starts from the stored segments, and its topics are numbered to match them. The engaged
+    items' cells start afresh from the cohort's engaged views. The run keeps each device's mixture,
+    topic and cluster as ``assignments``, and reports the ``empty_topics`` that no device chose. If
+    the cohort has no engaged view, nothing is written and None is returned.
+
+    ``engaged`` may hold engaged views that were found for several cohorts at once.
     """
 
+    def choose_views() -> DataFrame:
+        if engaged is None:
+            return reading.engaged(cohort)
+        return view_ops.restrict_to_cohort(engaged, cohort)
+
     def train(run: Run) -> Report:
-        corpus = _cohort_corpus(reading, lambda: reading.engaged, cohort, cleaner)
-        mixtures = _fit_mixtures(corpus, settings)
+        corpus = _corpus(reading, choose_views, cleaner)
+        vocabulary = warm_vocabulary(corpus, run.read(DEVICE_CLUSTERS), settings)
+        mixtures = _fit_mixtures(corpus, vocabulary, settings)
         return _publish(run, reading, corpus.reads, mixtures, settings.topic_count, rule)
 
-    return _train_once(store, timed_run_id("train", reading.run_time), train)
+    choices = _choices(reading, cohort, settings=settings, rule=rule)
+    return _train_once(store, timed_run_id("train", reading.run_time), train, choices)
 
 
 def train_segments_indexed(
@@ -192,7 +217,8 @@ def train_segments_indexed(
 
     def train(run: Run) -> Report:
         views = materialize(reading.views(), "views")
-        corpus = _cohort_corpus(reading, lambda: interested_views(views), cohort, cleaner)
+        chosen = view_ops.restrict_to_cohort(interested_views(views), cohort)
+        corpus = _corpus(reading, lambda: chosen, cleaner)
         devices, items = side_by_side(
             run.spark,
             lambda: run.keep("device_index", dense_index(views, "device_id", "device_index")),
@@ -202,11 +228,13 @@ def train_segments_indexed(
             encode_ids(corpus.reads, devices, items).withColumnsRenamed(as_ids),
             encode_ids(corpus.items, items).withColumnsRenamed(as_ids),
         )
-        fitted = _fit_mixtures(numbered, settings).withColumnRenamed("device_id", "device_index")
-        mixtures = decode_ids(fitted, devices)
+        vocabulary = warm_vocabulary(corpus, run.read(DEVICE_CLUSTERS), settings)
+        fitted = _fit_mixtures(numbered, vocabulary, settings)
+        mixtures = decode_ids(fitted.withColumnRenamed("device_id", "device_index"), devices)
         return _publish(run, reading, corpus.reads, mixtures, settings.topic_count, rule)
 
-    return _train_once(store, timed_run_id("train-indexed", reading.run_time), train)
+    choices = _choices(reading, cohort, settings=settings, rule=rule)
+    return _train_once(store, timed_run_id("train-indexed", reading.run_time), train, choices)
 
 
 def rebuild_segment_scores(
@@ -218,9 +246,10 @@ def rebuild_segment_scores(
     """
 
     def rebuild(run: Run) -> Report:
-        reads = view_ops.restrict_to_cohort(reading.engaged, cohort)
+        reads = reading.engaged(cohort)
         cells = item_cluster_stats(attach_cluster(reads, run.read(DEVICE_CLUSTERS)))
         publishing.publish_cells(run, run.keep("rebuilt", cells), reading.run_time)
         return publishing.set_aside_faults(run, reading.digest)
 
-    return store.run_once(timed_run_id("rebuild", reading.run_time), rebuild)
+    run_id = timed_run_id("rebuild", reading.run_time)
+    return store.run_once(run_id, rebuild, settings=_choices(reading, cohort))

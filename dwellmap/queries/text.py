@@ -43,7 +43,7 @@ def training_documents(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     reading = recent_reading(tables)
     members = cohort_members(tables.cohort_listings).select("cohort", "device_id")
-    reads = join_per_key(reading.engaged, members, "device_id")
+    reads = join_per_key(reading.engaged(members), members, "device_id")
     documents = Corpus.build(reads, reading.articles(), full_cleaner(tables))
     wordless = documents.wordless_devices("cohort").withColumn("term_count", F.lit(0))
     return documents.documents("cohort").unionByName(wordless, allowMissingColumns=True)

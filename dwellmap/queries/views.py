@@ -30,7 +30,7 @@ def returning_reader_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_views(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten engaged training views in id order: a look at the input before a long fit."""
-    return views.head_views(recent_reading(Tables(spark, folder)).engaged, count=10)
+    return views.head_views(recent_reading(Tables(spark, folder)).engaged(), count=10)
 
 
 def rated_views(spark: SparkSession, folder: str) -> DataFrame:

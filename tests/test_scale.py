@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from dwellmap import runtime
 from dwellmap.operators import engagement, segments, views
+from dwellmap.operators.numbering import dense_index, encode_ids
 from dwellmap.operators.stemming import stem_words
 from dwellmap.queries import all_queries
+from dwellmap.queries.common import recent_reading
 from dwellmap.sources.events import EventTable
 from dwellmap.sources.tables import Tables
 
@@ -51,8 +53,9 @@ def lopsided(strained) -> DataFrame:
         engagement.flag_interest,
         lambda rows: views.restrict_to_cohort(rows, rows),
         lambda rows: engagement.item_mean(views.restrict_to_items(rows, rows)),
+        lambda rows: encode_ids(rows, dense_index(rows, "item_id", "item_index")),
     ],
-    ids=["engaged", "interest", "cohort", "items then mean"],
+    ids=["engaged", "interest", "cohort", "items then mean", "encode"],
 )
 def test_a_hot_key_is_split_over_tasks(lopsided, operator):
     assert "skew=true" in plan_of(operator(lopsided))
@@ -69,6 +72,14 @@ def test_views_that_are_used_twice_are_read_once(strained, realistic):
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 
+def test_the_cohort_is_picked_before_views_meet_their_thresholds(strained, realistic):
+    tables = Tables(strained, realistic)
+    engaged = recent_reading(tables).engaged(tables.cohort("b"))
+    steps = engaged._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [step for step in steps if "Join " in step]
+    assert "threshold" in joins[0] and any("LeftSemi, (device_id" in step for step in joins[1:])
+
+
 def test_filters_and_columns_reach_the_scan(strained, realistic, tmp_path):
     path = str(tmp_path / "events")
     Tables(strained, realistic).events.read().write.parquet(path, partitionBy="folder_day")

@@ -172,6 +172,39 @@ def slope_of_log_gamma(x: float) -> float:
     return (math.lgamma(x * 1.00001) - math.lgamma(x * 0.99999)) / (2e-5 * x)
 
 
+def likelihood_gain(corpus: Corpus, settings: TopicSettings) -> tuple[float, pd.DataFrame, dict]:
+    """How much better its likeliest topic explains each word than plain frequencies do."""
+    training_set = TrainingSet.build(corpus)
+    model, counts = training_set.fit(settings), count_matrix(corpus.documents().toPandas().values)
+    weights = model.term_weights().toPandas().pivot(index="term", columns="topic", values="weight")
+    totals = counts.sum()
+    gain = (counts @ np.log(weights)).max(axis=1).sum() - totals @ np.log(totals / totals.sum())
+    chosen = model.infer(training_set.features).select("device_id", "topic")
+    return gain / totals.sum(), counts, dict(chosen.collect())
+
+
+def test_a_large_corpus_is_fitted_as_thoroughly_as_a_small_one(spark):
+    words = "transform(sequence(1, 9), n -> concat('w', id % 4, 'x', pmod(hash(id, n), 30)))"
+    items = spark.range(200).selectExpr("id AS item_id", f"{words} AS tokens")
+    liked = "explode(transform(sequence(1, 2), n -> id % 4 + 4 * pmod(hash(id, n), 50))) AS item_id"
+    reads = spark.range(12_000).selectExpr("concat('r', id % 4, '_', id) AS device_id", liked)
+    gain, counts, chosen = likelihood_gain(Corpus(reads, items), TopicSettings())
+    assert gain > 0.1 and len(chosen) == 12_000 and purity(chosen) >= 0.9
+    assert_topics_separate(counts[::10], chosen)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_topics_stay_useful_when_one_device_reads_everything(spark, realistic, seed):
+    corpus = reader_corpus(Tables(spark, realistic))
+    reads = corpus.reads.select("device_id", "item_id")
+    crawled = reads.where("pmod(hash(*), 10) < 7").selectExpr("'crawler'", "item_id")
+    lopsided = corpus.with_reads(reads.union(crawled))
+    gain, counts, chosen = likelihood_gain(lopsided, TopicSettings(seed=seed))
+    assert counts.loc["crawler"].sum() > 0.38 * counts.to_numpy().sum()
+    assert gain > 0.1
+    assert_topics_separate(counts, chosen)
+
+
 def split_among_two_topics(term_means: np.ndarray, term_counts: list[int]) -> np.ndarray:
     """One document's counts by term and topic, iterated far beyond convergence."""
     split = np.ones_like(term_means)
@@ -198,6 +231,14 @@ def test_an_ambiguous_word_goes_to_the_topic_of_its_document(monkeypatch, entrie
     assert expected.round().tolist() == [[30, 0], [0, 20], [4, 6]]
 
 
+def test_a_document_between_two_close_topics_is_refined_until_it_settles():
+    term_means, counts = np.array([[0.6, 0.4], [0.4, 0.6]]), [560, 440]
+    documents = pa.record_batch({"term_indexes": [[0, 1]], "term_counts": [counts]})
+    (totals,) = variational.expected_counts([documents], term_means)
+    expected = split_among_two_topics(term_means, counts)
+    assert np.array(totals["weights"].to_pylist()) == pytest.approx(expected, rel=1e-4)
+
+
 def test_an_update_fades_old_counts_and_puts_new_words_in_their_topic(spark):
     old = [("goal", [100.0, 0.0]), ("vote", [0.0, 100.0]), ("rare", [1.0, 0.0])]
     reading = Corpus(
@@ -205,7 +246,9 @@ def test_an_update_fades_old_counts_and_puts_new_words_in_their_topic(spark):
         frame(spark, "item_id string, tokens array<string>", [("match", ["goal"] * 9 + ["var"])]),
     )
     model = frame(spark, "term string, weights array<double>", old)
-    updated = topic_updates.absorb(model, reading, TopicSettings(2, vocabulary_size=3), 0.5)
+    settings = TopicSettings(2, vocabulary_size=3)
+    updated, dropped = topic_updates.absorb(model, reading, settings, 0.5)
+    assert dropped == 1
 
     faded = np.array([[50.0, 0], [0, 50], [0, 0]])
     term_means = np.exp(np.vectorize(slope_of_log_gamma)(faded + TopicSettings.term_prior))

@@ -161,7 +161,11 @@ def test_a_stopped_cycle_resumes_and_aligns_with_its_first_training(tables, stor
         run_cycle(*inputs)
     before_the_stop = store.latest()
 
-    first, scored, second = run_cycle(*inputs, TopicSettings(seed=2))
+    with pytest.raises(ValueError, match="already run with"):
+        run_cycle(*inputs, TopicSettings(seed=2))
+    with pytest.raises(ValueError, match="already run with"):
+        run_cycle(inputs[0], tables.cohort("a"), *inputs[2:])
+    first, scored, second = run_cycle(*inputs)
 
     assert first.manifest == before_the_stop.manifest
     assert scored.read(ARTICLE_STATS).where("item_id = 's0n0'").count() == 10
@@ -180,3 +184,10 @@ def test_retraining_on_the_same_reading_moves_nobody(spark, planted):
     assert len(rows) == 60
     assert all(row.first_cluster == row.second_cluster for row in rows)
     assert {row.updated_at for row in rows} == {RUN_TIME - timedelta(hours=3)}
+
+
+def test_three_more_hours_of_reading_move_few_readers(spark, data_dir):
+    rows = queries.train_score_retrain_cycle(spark, str(data_dir / "sf0.1")).dropna().collect()
+    moved = sum(row.first_cluster != row.second_cluster for row in rows)
+    assert len(rows) > 1000 and moved < 0.1 * len(rows)
+    assert len({row.second_topic for row in rows}) >= 9
