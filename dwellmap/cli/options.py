@@ -5,11 +5,17 @@ from datetime import date, datetime, timedelta
 from typing import Any
 
 from dwellmap.operators.topics import TopicSettings
+from dwellmap.plans.popularity import DAILY_POPULARITY
 from dwellmap.queries import all_queries
 from dwellmap.sources.state import SERVING_TABLES
+from dwellmap.streaming.upserts import ARTICLE_WORDS, LIVE_POPULARITY
+from dwellmap.streaming.windows import HOURLY_VIEWS, SLIDING_DWELL
 
 SEGMENTS = TopicSettings.topic_count
 
+_STREAMED_TABLES = (LIVE_POPULARITY, ARTICLE_WORDS, HOURLY_VIEWS, SLIDING_DWELL)
+TABLES = {table.name: table for table in (*SERVING_TABLES, DAILY_POPULARITY, *_STREAMED_TABLES)}
+
 # The values of an option that takes several parts and may be repeated.
 Groups = Sequence[Sequence[str]]
 
@@ -77,9 +83,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "largest_first": {"action": "store_true", "help": "large topics pick their numbers first"},
     "sliding": {"action": "store_true", "help": "three-hour dwell per article, not hourly views"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "table": {"choices": [table.name for table in SERVING_TABLES], "help": "a stored table"},
+    "table": {"choices": list(TABLES), "help": "a stored table"},
     "cohort_name": {"metavar": "NAME", "help": "which of the device lists to refresh"},
     "device_list": _repeated("a cohort and its device list", "NAME", "PATH"),
+    "export": _repeated("a state table and its exported documents", "TABLE", "PATH"),
     "arm": _repeated("an experiment arm", "NAME", "SEGMENTS", "STATE"),
     "step": _repeated("a run of the cycle, in order", "train|score", "TIME"),
 }

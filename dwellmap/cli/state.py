@@ -5,9 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from dwellmap import filesystem
-from dwellmap.cli.options import SEGMENTS
+from dwellmap.cli.options import SEGMENTS, TABLES, Groups
 from dwellmap.operators.segments import AlignmentRule
-from dwellmap.operators.views import with_item_id
+from dwellmap.operators.views import rated_views, with_item_id
 from dwellmap.plans import exports, maintenance, popularity
 from dwellmap.sources.state import (
     ARTICLE_STATS,
@@ -28,6 +28,21 @@ def adopt(spark: SparkSession, tables: str, state: str) -> Report:
     return {"tables": [table.name for table in present]}
 
 
+def import_documents(spark: SparkSession, export: Groups, state: str) -> Report:
+    """Start a new store from the JSON-lines exports of a document database."""
+    serving = {table.name: table for table in SERVING_TABLES}
+    if unknown := dict(export).keys() - serving.keys():
+        raise ValueError(f"An export must be of {', '.join(serving)}, not of {sorted(unknown)}")
+    exports_by_table = {serving[name]: path for name, path in export}
+    return maintenance.import_documents(exports_by_table, StateStore(spark, state)).report
+
+
+def factorize_ratings(spark: SparkSession, run_time: datetime, events: str, state: str) -> None:
+    """Learn reader and article vectors from implicit ratings, and store them."""
+    ratings = rated_views(open_events(spark, events).read())
+    maintenance.factorize_ratings(ratings, StateStore(spark, state), run_time)
+
+
 def refresh_segments(
     spark: SparkSession,
     run_time: datetime,
@@ -74,5 +89,4 @@ def export_stats(spark: SparkSession, state: str, output: str) -> None:
 
 def export_table(spark: SparkSession, table: str, state: str, output: str) -> None:
     """Write a stored table's current rows as plain Parquet, for systems that read it directly."""
-    stored = {serving.name: serving for serving in SERVING_TABLES}[table]
-    StateStore(spark, state).read(stored).write.parquet(output)
+    StateStore(spark, state).read(TABLES[table]).write.parquet(output)

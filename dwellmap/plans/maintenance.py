@@ -1,17 +1,23 @@
-"""Jobs that put the stored state in order without new reading or a new model."""
+"""Jobs that fill the stored state or put it in order, besides the trainer and the scorer."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from dwellmap.operators import cells, vectors
+from dwellmap.operators.factors import FactorSettings, factorize
 from dwellmap.operators.keyed import lookup
 from dwellmap.operators.scores import stamped_scores
 from dwellmap.operators.segments import AlignmentRule, device_topics
 from dwellmap.plans import publishing
+from dwellmap.runtime import materialize, side_by_side
+from dwellmap.sources.documents import read_documents, table_rows
 from dwellmap.sources.state import (
     ARTICLE_SCORES,
     ARTICLE_STATS,
+    ARTICLE_VECTORS,
     DEVICE_VECTORS,
     Report,
     Run,
@@ -80,3 +86,46 @@ def init_vectors(
         return vectors.vector_reset_rate(usable).first().asDict()
 
     return store.run_once(timed_run_id(f"init-{table.name}", run_time), initialise)
+
+
+def factorize_ratings(
+    ratings: DataFrame,
+    store: StateStore,
+    run_time: datetime,
+    settings: FactorSettings = FactorSettings(),
+) -> Snapshot:
+    """Store a learned vector for every device and item with a rating; others keep theirs.
+
+    The run keeps the vectors, with how well each fits its ratings, as ``factors``.
+    """
+
+    def learn(run: Run) -> None:
+        factors = run.keep("factors", factorize(ratings, settings))
+        for kind, table in (("device", DEVICE_VECTORS), ("item", ARTICLE_VECTORS)):
+            of_kind = factors.where(factors["key_kind"] == kind)
+            run.upsert(table, of_kind.withColumnRenamed("key_id", *table.key))
+
+    return store.run_once(timed_run_id("factorize", run_time), learn, settings=settings)
+
+
+def import_documents(exports: Mapping[StateTable, str], store: StateStore) -> Snapshot:
+    """Start a new store from a document database's exports, all of them or none.
+
+    The run keeps each table's unusable documents as ``<table>_rejects``, and reports how many had
+    each fault. A store in use is refused.
+    """
+
+    def load(run: Run, table: StateTable) -> Report:
+        documents = materialize(read_documents(run.spark, exports[table], table), "documents")
+        run.upsert(table, table_rows(documents))
+        rejects = documents.where("fault IS NOT NULL").select("fault", "raw_line")
+        run.keep(f"{table.name}_rejects", rejects)
+        return {fault or "imported": n for fault, n in documents.groupBy("fault").count().collect()}
+
+    def load_all(run: Run) -> Report:
+        store.check_unused()
+        reports = side_by_side(run.spark, *(partial(load, run, table) for table in exports))
+        return {table.name: report for table, report in zip(exports, reports)}
+
+    paths = sorted((table.name, path) for table, path in exports.items())
+    return store.run_once("import", load_all, settings=paths)

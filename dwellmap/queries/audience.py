@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellmap.operators import audience, sketches
+from dwellmap.operators import audience, retention, sketches
 from dwellmap.plans import cohorts
 from dwellmap.queries.common import MAIN_COHORT, RUN_TIME, all_views
 from dwellmap.runtime import scratch_folder
@@ -37,6 +37,12 @@ def compare_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return audience.compare_cohorts(tables.events.read(), tables.cohort_listings)
 
 
+def reader_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort, the share of each day's readers who read again on each later day."""
+    tables = Tables(spark, folder)
+    return retention.reader_retention(tables.events.read(), tables.cohort_listings)
+
+
 def activity_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Events, readers and items per day and per month, from device clocks of mixed units."""
     return audience.activity_by_period(Tables(spark, folder).events.read())

@@ -84,3 +84,19 @@ WHERE device_id IS NOT NULL AND category IS NOT NULL
 GROUP BY device_id, category
 HAVING short_sum IS NOT NULL AND overall_sum IS NOT NULL
 """
+
+READER_RETENTION = """
+WITH active AS (
+    SELECT DISTINCT device_id, folder_day FROM dwell_events WHERE device_id != ''
+)
+SELECT cohort, strftime(first.folder_day, '%Y/%m/%d') AS start_day,
+       strftime(days.folder_day, '%Y/%m/%d') AS return_day,
+       (days.folder_day - first.folder_day)::INT AS days_later, count(*) AS device_count,
+       count(again.device_id) AS returned_count, count(again.device_id) / count(*) AS retention
+FROM active AS first
+LEFT JOIN (SELECT DISTINCT * FROM cohort_devices) USING (device_id)
+JOIN (SELECT DISTINCT folder_day FROM active) AS days ON days.folder_day > first.folder_day
+LEFT JOIN active AS again
+    ON again.device_id = first.device_id AND again.folder_day = days.folder_day
+GROUP BY cohort, first.folder_day, days.folder_day
+"""

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellmap.operators import feeds, scores
+from dwellmap.operators import backtest, feeds, matching, scores
+from dwellmap.operators.segments import attach_cluster
 from dwellmap.operators.views import with_item_id
 from dwellmap.queries.common import SEGMENT_COUNT, recent_reading
-from dwellmap.sources.state import ARTICLE_SCORES, ARTICLE_STATS, DEVICE_CLUSTERS
+from dwellmap.sources.state import ARTICLE_SCORES, ARTICLE_STATS, DEVICE_CLUSTERS, DEVICE_VECTORS
 from dwellmap.sources.tables import Tables
 
 
@@ -27,6 +28,26 @@ def reader_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def match_articles_to_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each segment's twenty unread items whose topics are most like those of its readers."""
+    tables = Tables(spark, folder)
+    clusters = tables.stored(DEVICE_CLUSTERS)
+    return matching.match_articles(
+        centres=matching.segment_centres(tables.stored(DEVICE_VECTORS), clusters, SEGMENT_COUNT),
+        mixtures=matching.latest_mixtures(tables.article_mixtures, SEGMENT_COUNT),
+        reads=attach_cluster(with_item_id(tables.events.read()), clusters),
+        topic_count=SEGMENT_COUNT,
+        length=20,
+    )
+
+
+def backtest_segment_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, how well trained segments, hashed ones and none would have ranked the reading."""
+    tables = Tables(spark, folder)
+    events, clusters = tables.events.read(), tables.stored(DEVICE_CLUSTERS)
+    return backtest.backtest_ranking(events, clusters, SEGMENT_COUNT)
+
+
 def score_prediction_error(spark: SparkSession, folder: str) -> DataFrame:
     """Per segment, how well published scores predicted the dwell of later days."""
     tables = Tables(spark, folder)

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries that use and check published scores."""
 
 from dwellmap.queries.catalog_sql import ELIGIBLE_ARTICLES
-from dwellmap.queries.common_sql import CLAMPED_DWELL, ITEM_ID, READS
+from dwellmap.queries.common_sql import CLAMPED_DWELL, DEVICE_HASH, ITEM_ID, READS
 from dwellmap.queries.state_sql import SCORE_ENTRIES
 
 TOP_ARTICLES_PER_SEGMENT = f"""
@@ -46,3 +46,60 @@ SELECT item_id, cluster_key, dwell_sum / view_count / nullif(score + 1e-10, 0) A
 FROM article_stats JOIN ({SCORE_ENTRIES}) USING (item_id)
 WHERE cluster_key = cluster_no::VARCHAR AND view_count > 1
 """
+
+_IS_MIXTURE = "len(v) = 10 AND len([x FOR x IN v IF x BETWEEN 0 AND 1]) = 10 AND list_max(v) > 0"
+
+MATCH_ARTICLES_TO_SEGMENTS = f"""
+WITH centres AS (
+    SELECT cluster_no, [{", ".join(f"avg(v[{place}])" for place in range(1, 11))}] AS centre
+    FROM (SELECT device_id, vector AS v FROM device_vectors) JOIN device_clusters USING (device_id)
+    WHERE {_IS_MIXTURE}
+    GROUP BY cluster_no
+), items AS MATERIALIZED (
+    SELECT item_id, mixture AS v FROM article_mixtures
+    WHERE inference_id IN (SELECT max(inference_id) FROM article_mixtures GROUP BY item_id)
+      AND {_IS_MIXTURE}
+), candidates AS (
+    SELECT cluster_no, item_id, list_cosine_similarity(centre, v) AS similarity
+    FROM centres CROSS JOIN items
+    ANTI JOIN (
+        SELECT cluster_no, {ITEM_ID} AS item_id
+        FROM dwell_events JOIN device_clusters USING (device_id)
+    ) USING (cluster_no, item_id)
+)
+SELECT cluster_no, (row_number() OVER best_first)::INT AS match_rank, item_id, similarity
+FROM candidates
+WINDOW best_first AS (PARTITION BY cluster_no ORDER BY round(similarity, 9) DESC, item_id)
+QUALIFY match_rank <= 20
+"""
+
+BACKTEST_SEGMENT_RANKING = f"""
+WITH views AS (
+    SELECT folder_day, device_id, item_id, max(overall_time_spent) AS dwell
+    FROM ({READS}) WHERE device_id != '' GROUP BY ALL
+), placed AS (
+    SELECT folder_day, device_id, item_id, {CLAMPED_DWELL} AS gain, scheme,
+           CASE WHEN scheme = 'single' THEN 0
+                WHEN scheme = 'stored' AND cluster_no BETWEEN 0 AND 9 THEN cluster_no
+                ELSE abs({DEVICE_HASH}) % 10 END AS segment
+    FROM views LEFT JOIN device_clusters USING (device_id)
+    CROSS JOIN (SELECT unnest(['stored', 'hash', 'single']) AS scheme)
+), scored AS (
+    SELECT *, (6 + coalesce(sum(gain) OVER earlier, 0)) / (1 + count(*) OVER earlier) AS score
+    FROM placed
+    WINDOW earlier AS (PARTITION BY scheme, segment, item_id ORDER BY folder_day
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+), ranked AS (
+    SELECT *, row_number() OVER (reader ORDER BY round(score, 9) DESC, item_id) AS place,
+           row_number() OVER (reader ORDER BY gain DESC) AS ideal_place
+    FROM scored
+    WINDOW reader AS (PARTITION BY scheme, device_id, folder_day)
+), judged AS (
+    SELECT scheme, folder_day, count(*) AS views,
+           sum(gain / log2(1 + place)) / sum(gain / log2(1 + ideal_place)) AS ndcg
+    FROM ranked GROUP BY scheme, folder_day, device_id HAVING count(*) > 1 AND max(gain) > 0
+)
+SELECT scheme, folder_day, count(*) AS device_count, sum(views)::BIGINT AS view_count,
+       avg(ndcg) AS mean_ndcg
+FROM judged GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellmap.operators import scores
 from dwellmap.operators.segments import device_state
 from dwellmap.operators.vectors import vector_status_counts
-from dwellmap.operators.views import with_item_id
+from dwellmap.operators.views import rated_views, with_item_id
 from dwellmap.plans import exports, maintenance
 from dwellmap.queries.common import RUN_TIME
 from dwellmap.runtime import scratch_folder
@@ -79,3 +79,10 @@ def vector_reset_report(spark: SparkSession, folder: str) -> DataFrame:
     devices = vector_status_counts(events, tables.stored(DEVICE_VECTORS), "device_id")
     items = vector_status_counts(events, tables.stored(ARTICLE_VECTORS), "item_id")
     return devices.selectExpr("'device' AS key_kind", "*").union(items.selectExpr("'item'", "*"))
+
+
+def factorize_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The reader and article vectors that are learned from implicit ratings and then stored."""
+    tables = Tables(spark, folder)
+    ratings = rated_views(tables.events.read())
+    return maintenance.factorize_ratings(ratings, tables.trial_state(), RUN_TIME).output("factors")

@@ -156,6 +156,9 @@ def awkward_tables(folder: Path, seed: int = 0) -> str:
             for cluster_no in chance.sample(range(-1, 15), chance.choice([1, 5, 12]))
         ],
         article_scores=[(item, _score_map(chance), stamp) for item in ITEMS[2:]],
+        article_mixtures=[
+            (number, *row) for number, row in enumerate(_vectors(chance, [*ITEMS, *"0123"] * 3))
+        ],
         stop_words=[*product(("the", "of", "of", "don't"), ("basic", "wide")), ("is", "wide")],
         lemma_forms=[
             *(("mice", "mouse"), ("mice", "mouse"), ("gees", "goose"), ("gees", "gus")),

@@ -58,6 +58,7 @@ COLUMNS = {
         "view_count": pa.int64(),
     },
     "article_scores": {"item_id": _TEXT, "scores": pa.map_(_TEXT, _REAL), "updated_at": _TIME},
+    "article_mixtures": {"inference_id": pa.int64(), "item_id": _TEXT, "mixture": pa.list_(_REAL)},
     "stop_words": {"word": _TEXT, "list_name": _TEXT},
     "lemma_forms": {"word_form": _TEXT, "lemma": _TEXT},
 }
