@@ -92,13 +92,15 @@ def solve_relaxation(demand: np.ndarray) -> tuple[dict[Configuration, float], fl
     """Fractional uses, averaged over the last updates, and the lower bound that prices prove."""
     capacity = len(demand) - 1
     prices = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
+    # With these always on offer, no length has to wait for a configuration that covers it.
+    uniform = [(length,) * (capacity // length) for length in np.flatnonzero(demand).tolist()]
     in_use: dict[Configuration, float] = {}
     average: Counter = Counter()
     bound = 0.0
     for pricing, sharpness in enumerate(_SHARPNESS):
         offered, highest = best_configurations(prices)
         bound = max(bound, float(demand @ prices) / highest)
-        configurations = list(dict.fromkeys([*in_use, *offered]))
+        configurations = list(dict.fromkeys([*in_use, *offered, *uniform]))
         pool = _Pool(configurations, demand)
         uses, summed = pool.most_uses * _ENTRY_SHARE, np.zeros(len(configurations))
         uses[: len(in_use)] = list(in_use.values())
