@@ -91,3 +91,9 @@ class Lists:
 def list_array(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """Flat values as an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def binary_array(bounds: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
+    """Flat bytes, cut at 64-bit ``bounds``, as an Arrow array that shares their memory."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

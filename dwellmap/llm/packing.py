@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmap.llm.arrays import offsets, ranges
+from dwellmap.llm.arrays import binary_array, offsets, ranges
 from dwellmap.llm.batches import fold_texts
 from dwellmap.llm.joins import broadcast_if_few
 from dwellmap.llm.packing_plan import PackingPlan, plan_packing
@@ -23,6 +23,9 @@ from dwellmap.runtime import materialize
 
 TOKEN_TYPE = np.dtype("<u4")
 
+# Larger slices repeat more words, and each distinct word of a slice is encoded once.
+_SLICE_BYTES = 4 << 20
+
 
 def cut_pieces(
     documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2
@@ -44,7 +47,7 @@ def cut_pieces(
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
-    return fold_texts(documents.select("doc_id", "text"), cut, schema)
+    return fold_texts(documents.select("doc_id", "text"), cut, schema, _SLICE_BYTES)
 
 
 def _pieces(
@@ -55,14 +58,13 @@ def _pieces(
     counts, first_lengths = sizes // capacity + 1, sizes % capacity + 1
     rows, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(0 * counts, counts)
     lengths = np.where(numbers == 0, first_lengths[rows], capacity)
-    buffers = [None, pa.py_buffer(offsets(lengths * TOKEN_TYPE.itemsize)), pa.py_buffer(tokens)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(rows),
             "piece": numbers.astype(np.int32),
             "start": first_lengths[rows] + numbers * capacity - lengths,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary()),
+            "ids": binary_array(offsets(lengths * TOKEN_TYPE.itemsize), tokens).cast(pa.binary()),
         }
     )
 

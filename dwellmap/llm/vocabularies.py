@@ -13,10 +13,16 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from dwellmap.llm.arrays import Lists, binary_array, offsets
+
 # How byte-level BPE tokenizers cut a text before they merge bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_BLANK = r"[\s\v\x{85}\p{Z}]{200}"
 
+# The bytes with which no white-space character ends.
+_ENDS_WORD = np.ones(256, bool)
+_ENDS_WORD[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
+
 
 def vocabulary_file(name: str) -> str:
     """The path of a file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -29,10 +35,50 @@ def read_pieces(path: str) -> list[bytes]:
     return [base64.b64decode(fields[0]) for fields in lines if fields]
 
 
+class _ByteLevelBpe:
+    """Encodes each distinct word of a batch once.
+
+    No token reaches from a visible character over a following space. So a text can be cut before
+    such spaces, and words that begin and end at cuts can be encoded together in any order.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._encoding = tiktoken.Encoding(
+            "byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._token_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_sizes[list(ranks.values())] = [len(piece) for piece in ranks]
+
+    def encode(self, texts: list[bytes]) -> Lists:
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        text_bounds = offsets(np.array([len(text) for text in texts]))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == ord(" ")) & _ENDS_WORD[data[:-1]]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        numbered = binary_array(cuts, data).dictionary_encode()
+        by_word = self._encode_words(numbered.dictionary).take(numbered.indices.to_numpy())
+        return Lists(by_word.values, by_word.bounds[np.searchsorted(cuts, text_bounds)])
+
+    def _encode_words(self, words: pa.Array) -> Lists:
+        sizes, data = pc.binary_length(words).to_numpy(), np.frombuffer(words.buffers()[2], "u1")
+        bounds = offsets(sizes)
+        inner = (data[bounds[:-1]] == ord(" ")) & _ENDS_WORD[data[bounds[1:] - 1]]
+        together = self._ids(data[: bounds[-1]][np.repeat(inner, sizes)].tobytes())
+        apart = [self._ids(word) for word in words.filter(~inner).to_pylist()]
+        ends = np.searchsorted(offsets(self._token_sizes[together]), offsets(sizes[inner]))
+        counts = np.concatenate([np.diff(ends), np.fromiter(map(len, apart), np.int64)])
+        encoded = Lists(np.concatenate([together, *apart]), offsets(counts))
+        return encoded.take(np.where(inner, np.cumsum(inner), inner.sum() + np.cumsum(~inner)) - 1)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text.decode(), disallowed_special=())
+
+
 class Encoder:
     """Gives the token ids of a ``tokenizers`` definition, without adding special tokens.
 
-    A plain byte-level BPE is run by ``tiktoken``, which finds the same ids five times as fast.
+    A plain byte-level BPE is run by ``tiktoken``, which finds the same ids many times as fast.
     Other definitions, and texts with added tokens or with runs of white space that could exhaust
     its pattern matcher, go through ``tokenizers`` itself.
     """
@@ -41,9 +87,7 @@ class Encoder:
         self._definition = definition
         parsed = json.loads(definition)
         ranks = _byte_ranks(parsed)
-        self._fast = ranks and tiktoken.Encoding(
-            "byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        self._fast = ranks and _ByteLevelBpe(ranks)
         added = [re.escape(token["content"]) for token in parsed["added_tokens"]]
         self._needs_tokenizers = "|".join([_LONG_BLANK, *added])
 
@@ -62,14 +106,18 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers."""
-        unusual = pc.match_substring_regex(texts, self._needs_tokenizers).to_pylist()
+        if not self._fast:
+            return [self._encode_one(text) for text in texts.to_pylist()]
+        unusual = pc.match_substring_regex(texts, self._needs_tokenizers)
+        usual = self._fast.encode(pc.if_else(unusual, "", texts).cast(pa.binary()).to_pylist())
         return [
-            self._fast.encode_to_numpy(text, disallowed_special=())
-            if self._fast and not is_unusual
-            else np.array(self._general().encode(text, add_special_tokens=False).ids, np.uint32)
-            for text, is_unusual in zip(texts.to_pylist(), unusual)
+            self._encode_one(texts[row].as_py()) if is_unusual else usual[row]
+            for row, is_unusual in enumerate(unusual.to_pylist())
         ]
 
+    def _encode_one(self, text: str) -> np.ndarray:
+        return np.array(self._general().encode(text, add_special_tokens=False).ids, np.uint32)
+
 
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     """The id of each piece, if this is a plain byte-level BPE whose ids follow its merge order."""

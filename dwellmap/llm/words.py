@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from dwellmap.llm.arrays import GOLDEN, Lists, mix, offsets
+from dwellmap.llm.arrays import GOLDEN, Lists, binary_array, mix, offsets
 
 _SPACES = set(b" \t\n\v\f\r")
 _LETTERS = set(string.ascii_letters.encode()) | set(range(128, 256))
@@ -63,10 +63,7 @@ class Words:
     def spellings(self) -> pa.Array:
         """The bytes of every word."""
         separators = bytes(byte for byte in range(256) if not self.rule[byte])
-        buffers = [offsets(self.ends - self.starts), self.data.translate(None, separators)]
-        return pa.Array.from_buffers(
-            pa.large_binary(), len(self.starts), [None, *map(pa.py_buffer, buffers)]
-        )
+        return binary_array(offsets(self.ends - self.starts), self.data.translate(None, separators))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word. Eight bytes of all words are read at a time."""

@@ -13,12 +13,14 @@ from tokenizers import Tokenizer
 
 from dwellmap.llm import joins, queries
 from dwellmap.llm.packing import TOKEN_TYPE, assemble_sequences, cut_pieces, pack_pieces
-from dwellmap.llm.packing_plan import best_fit, plan_packing
+from dwellmap.llm.packing_plan import best_fit, plan_packing, solve_relaxation
 from dwellmap.llm.vocabularies import Encoder, vocabulary_file
 from tests.compare import assert_rows
 from tests.helpers import frame
 from tests.llm.texts import documents, with_clashing_columns
 
+FRAGMENTS = [" ", " a", "  ", "\n", "\xa0", "é", "'s", "<|endoftext|>", " " * 300]
+
 
 @pytest.fixture(scope="module")
 def tokenizer_path() -> str:
@@ -57,11 +59,10 @@ def sequence_count(placed: list) -> int:
 
 
 @settings(max_examples=300)
-@given(st.lists(st.text() | st.sampled_from(["  ", "\n", "'s", "<|endoftext|>", " " * 300])))
-def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder, tokenizer, fragments):
-    text = "".join(fragments)
-    (ids,) = encoder.encode(pa.array([text]))
-    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+@given(st.lists(st.lists(st.text() | st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder, tokenizer, texts):
+    expected = [own.ids for own in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
 def test_the_sample_corpus_is_packed_tightly(spark, realistic, sample_documents, tokenizer):
@@ -115,3 +116,11 @@ def test_the_program_solves_a_case_that_best_fit_gets_badly_wrong():
     assert best_fit(histogram.tolist(), Counter()).total() == 11000
     plan = plan_packing(histogram)
     assert plan.lower_bound == 9000 and plan.sequences <= 9002
+
+
+@pytest.mark.parametrize(("shortest", "longest"), [(1, 60), (260, 500), (300, 900)])
+def test_the_program_converges_and_rounding_it_places_nearly_all_pieces(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest, 100_000)
+    fractional, bound = solve_relaxation(np.bincount(lengths, minlength=1025))
+    assert sum(fractional.values()) == pytest.approx(bound, rel=0.001)
+    assert sum(map(int, fractional.values())) > 0.9 * bound
