@@ -20,10 +20,26 @@ from dwellmap.runtime import scratch_folder
 SLICE_BYTES = 2 << 20
 ROW_BYTES = 256
 
+# Spark's own batches can reach 64 MB, of which the JVM and the worker each hold several copies.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library and, unless the session says otherwise, small batches."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+    _ship_library(spark)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, as a worker lives on through all later jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     context = spark.sparkContext
     if context.applicationId in _shipped_to:
@@ -68,12 +84,15 @@ def over_batches(
     limit: int = SLICE_BYTES,
 ) -> Column:
     """A column worked out from non-null text or binary columns by a function of Arrow arrays."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = text_slices(*columns, limit=limit)
-        results = [compute(*(texts[part] for texts in columns)).cast(returns) for part in parts]
-        return pa.chunked_array(results, returns).combine_chunks()
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            parts = text_slices(*columns, limit=limit)
+            results = [compute(*(texts[part] for texts in columns)).cast(returns) for part in parts]
+            yield pa.chunked_array(results, returns).combine_chunks()
+        _release_memory()
 
     return F.arrow_udf(in_slices, from_arrow_type(returns))(*values)
 
@@ -85,12 +104,13 @@ def fold_texts(
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Let ``fold`` turn each task's rows, which have a ``text`` column, into any number of rows."""
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return fold(
+        yield from fold(
             batch[part] for batch in batches for part in text_slices(batch["text"], limit=limit)
         )
+        _release_memory()
 
     return texts.withColumn("text", whole_text("text")).mapInArrow(in_slices, schema)
 

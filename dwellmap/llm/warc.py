@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dwellmap import filesystem
 from dwellmap.functions.times import as_utc
-from dwellmap.llm.batches import ROW_BYTES, SLICE_BYTES, ship_library, whole_text
+from dwellmap.llm.batches import ROW_BYTES, SLICE_BYTES, prepare_workers, whole_text
 from dwellmap.llm.joins import broadcast_if_few
 from dwellmap.operators.keyed import join_per_key
 from dwellmap.runtime import materialize
@@ -163,7 +163,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     A revisit has a null payload. Other kinds of record are skipped. A file that is damaged or cut
     short is an error.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     chunks = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter=f"*{_SUFFIX}")
     chunks = chunks.select(F.col("_metadata.file_path"), F.col("value").cast("binary"))
     return chunks.mapInArrow(_parse_files, from_arrow_schema(RECORD))
