@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions.base import ColumnOrName
+from dwellmap.functions.draws import uniform_draw
 from dwellmap.llm.arrays import list_array
 from dwellmap.llm.batches import over_batches, struct_array, whole_text
 from dwellmap.llm.dom import Forest
@@ -30,8 +31,8 @@ _SLICE_BYTES = 1 << 20
 class ExtractionSettings:
     """How the model is trained.
 
-    It learns from at most ``sample_pages`` labelled pages of at most ``sample_page_bytes`` each,
-    chosen by hash, and from ``example_pages`` built-in layouts.
+    It learns from about ``sample_pages`` distinct labelled pages of at most ``sample_page_bytes``
+    each, chosen by hash, and from ``example_pages`` built-in layouts.
     """
 
     sample_pages: int = 150
@@ -39,6 +40,7 @@ class ExtractionSettings:
     example_pages: int = 500
     penalty: float = 0.5
     steps: int = 60
+    seed: int = 1
 
 
 def _trees(forest: Forest) -> tuple[Trees, int]:
@@ -55,12 +57,12 @@ class Extractor:
     @classmethod
     def fit(cls, pages: DataFrame, settings: ExtractionSettings = ExtractionSettings()) -> Self:
         """Learn from the pages that are labelled, as ``page_features.true_states`` explains."""
-        html = whole_text("html")
-        usable = (F.octet_length("html") <= settings.sample_page_bytes) & (
-            F.col("html").contains("<article") | F.col("html").contains("data-main-text")
-        )
-        drawn = pages.where(usable).select(F.xxhash64("page_id", "html").alias("draw"), html)
-        sample = dict.fromkeys(row[1] for row in drawn.orderBy("draw").head(settings.sample_pages))
+        html = F.col("html")
+        may_be_labelled = html.contains("<article") | html.contains("data-main-text")
+        usable = pages.where((F.octet_length(html) <= settings.sample_page_bytes) & may_be_labelled)
+        (count,) = usable.select(F.approx_count_distinct(html)).first()
+        drawn = usable.where(uniform_draw(settings.seed, html) * count < settings.sample_pages)
+        sample = sorted(row[0] for row in drawn.select(whole_text(html)).distinct().collect())
         return cls.learn([*sample, *example_pages(settings.example_pages)], settings)
 
     @classmethod
