@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dwellmap.llm import queries
+from dwellmap.llm.__main__ import main
 from dwellmap.llm.licenses import find_licenses
 from dwellmap.llm.reports import license_summary
 from dwellmap.llm.templates import Automaton
@@ -61,8 +61,9 @@ def test_faulty_templates_are_refused(template):
         Automaton(template)
 
 
-def test_the_sample_corpus_equals_a_plain_scan(spark, realistic, sample_documents):
-    result = queries.license_notices(spark, realistic)
+def test_the_sample_corpus_equals_a_plain_scan(spark, realistic, sample_documents, tmp_path):
+    main(["license_notices", "--tables", realistic, "--output", str(tmp_path / "notices")])
+    result = spark.read.parquet(str(tmp_path / "notices"))
     assert [kind for _, kind in result.dtypes] == ["bigint"] * 5 + ["string", "string", "double"]
     rows = result.collect()
     expected = [scanned(row["doc_id"], row["text"]) for row in sample_documents]

@@ -11,6 +11,7 @@ from dwellmap.llm import joins, near_duplicates, queries
 from dwellmap.llm.components import connected_components
 from dwellmap.llm.minhash import MinHashRule, signature_matrix
 from dwellmap.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from dwellmap.runtime import materialize
 from tests.compare import assert_rows
 from tests.helpers import frame
 from tests.llm.test_words import shingles
@@ -64,6 +65,22 @@ def test_no_link_is_lost_in_crowded_buckets_cut_into_tiles(spark, monkeypatch):
     assert_rows(near_duplicate_groups(documents(spark, rows), RULE), all_pairs_groups(rows))
 
 
+def test_a_third_of_the_corpus_in_one_group_costs_few_pairs_per_document(spark, monkeypatch):
+    written = {}
+
+    def recording(table, label):
+        written.setdefault(label, []).append(materialize(table, label))
+        return written[label][-1]
+
+    monkeypatch.setattr(near_duplicates, "materialize", recording)
+    base = prose(0, 150)
+    texts = [edited(base, n, 1) if n % 3 == 0 else " ".join(prose(n, 30)) for n in range(6000)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), RULE)
+    assert_rows(groups.select("doc_id", "component_id"), [(n, n % 3 and n) for n in range(6000)])
+    assert written["pairs"][0].count() < 5 * 2000
+    assert written["mixed"][0].isEmpty()
+
+
 def test_a_tile_links_members_that_their_hub_does_not():
     base = prose(1, 200)
     texts = pa.array([" ".join(base), edited(base, 1, 1), edited(base, 2, 1), edited(base, 3, 30)])
