@@ -98,8 +98,11 @@ class Snapshot:
         """A table's rows for the given keys, or all of them. A table never written is empty."""
         if not self.folders(table):
             return empty_table(self.spark, table.schema)
-        layers = map(self.spark.read.schema(table.schema).parquet, self.folders(table))
-        return newest_rows(list(layers), table.key, keys)
+        layers = list(map(self.spark.read.schema(table.schema).parquet, self.folders(table)))
+        rows = newest_rows(layers, table.key, keys)
+        # Events are joined to whole tables by one id, which may be hot; see ``join_per_key``.
+        may_meet_hot_key = keys is None and len(table.key) == 1
+        return rows.hint("rebalance") if may_meet_hot_key and len(layers) > 1 else rows
 
     def path(self, name: str) -> str:
         """Where the run keeps the file or table with this name."""
