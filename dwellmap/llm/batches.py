@@ -17,12 +17,15 @@ from dwellmap.functions.base import ColumnOrName, column
 from dwellmap.runtime import scratch_folder
 
 # Working arrays take some 30 times the bytes of the text that they describe.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 ROW_BYTES = 256
 
+# For work that gets cheaper the more text it sees at once. It takes a usual batch whole.
+LARGE_SLICE_BYTES = 5 << 19
+
 # Spark's own batches can reach 64 MB, of which the JVM and the worker each hold several copies.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _shipped_to: set[str] = set()
 
@@ -33,10 +36,16 @@ def prepare_workers(spark: SparkSession) -> None:
     _ship_library(spark)
 
 
-def _release_memory() -> None:
-    """Hand freed memory back to the system, as a worker lives on through all later jobs."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+def _tidying_up(batches: Iterable) -> Iterator:
+    """The batches, with freed memory handed back to the system in between.
+
+    A worker lives on through all later jobs, and Arrow's allocator and NumPy's would each keep
+    the most that it has ever needed.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def _ship_library(spark: SparkSession) -> None:
@@ -87,12 +96,11 @@ def over_batches(
     prepare_workers(SparkSession.active())
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _tidying_up(batches):
             columns = batch if isinstance(batch, tuple) else (batch,)
             parts = text_slices(*columns, limit=limit)
             results = [compute(*(texts[part] for texts in columns)).cast(returns) for part in parts]
             yield pa.chunked_array(results, returns).combine_chunks()
-        _release_memory()
 
     return F.arrow_udf(in_slices, from_arrow_type(returns))(*values)
 
@@ -107,10 +115,11 @@ def fold_texts(
     prepare_workers(texts.sparkSession)
 
     def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from fold(
-            batch[part] for batch in batches for part in text_slices(batch["text"], limit=limit)
+        return fold(
+            batch[part]
+            for batch in _tidying_up(batches)
+            for part in text_slices(batch["text"], limit=limit)
         )
-        _release_memory()
 
     return texts.withColumn("text", whole_text("text")).mapInArrow(in_slices, schema)
 

@@ -22,13 +22,20 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions.base import computed_once
 from dwellmap.llm.arrays import list_array, ranges
-from dwellmap.llm.batches import ROW_BYTES, fold_texts, over_batches, struct_array, whole_text
+from dwellmap.llm.batches import (
+    LARGE_SLICE_BYTES,
+    ROW_BYTES,
+    fold_texts,
+    over_batches,
+    struct_array,
+    whole_text,
+)
 from dwellmap.llm.joins import row_key
 from dwellmap.llm.suffix_array import END, GAP, SuffixArray
 from dwellmap.llm.words import LETTERS_AND_DIGITS, Words
 from dwellmap.operators.keyed import join_per_key, union_all
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = LARGE_SLICE_BYTES
 BENCHMARK_BLOCK_BYTES = 4 << 20
 
 

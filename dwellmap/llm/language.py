@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from dwellmap.functions.base import ColumnOrName
 from dwellmap.functions.draws import uniform_draw
 from dwellmap.llm.arrays import Lists
-from dwellmap.llm.batches import fold_texts, over_batches, struct_array, whole_text
+from dwellmap.llm.batches import (
+    LARGE_SLICE_BYTES,
+    fold_texts,
+    over_batches,
+    struct_array,
+    whole_text,
+)
 from dwellmap.llm.segmentation import PieceTrie, distinct_words
 from dwellmap.llm.vocabularies import read_pieces
 from dwellmap.runtime import materialize
@@ -26,8 +32,7 @@ from dwellmap.runtime import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-# Larger slices repeat more words; with many languages they shrink, as each word has more scores.
-_SLICE_BYTES = 4 << 20
+# With more languages than this, slices of text shrink, as each word has more scores.
 _SLICE_LANGUAGES = 32
 
 
@@ -61,7 +66,7 @@ class LanguageModel:
         was learned, gets "und" and 0.
         """
         returns = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
-        limit = _SLICE_BYTES * _SLICE_LANGUAGES // max(len(self.languages), _SLICE_LANGUAGES)
+        limit = LARGE_SLICE_BYTES * _SLICE_LANGUAGES // max(len(self.languages), _SLICE_LANGUAGES)
         return over_batches(self._predict, returns, whole_text(text), limit=limit)
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:

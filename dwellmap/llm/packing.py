@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.llm.arrays import binary_array, offsets, ranges
-from dwellmap.llm.batches import fold_texts
+from dwellmap.llm.batches import LARGE_SLICE_BYTES, fold_texts
 from dwellmap.llm.joins import broadcast_if_few
 from dwellmap.llm.packing_plan import PackingPlan, plan_packing
 from dwellmap.llm.vocabularies import Encoder
@@ -23,9 +23,6 @@ from dwellmap.runtime import materialize
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# Larger slices repeat more words, and each distinct word of a slice is encoded once.
-_SLICE_BYTES = 4 << 20
-
 
 def cut_pieces(
     documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2
@@ -36,18 +33,18 @@ def cut_pieces(
     as little-endian unsigned 32-bit numbers. Only a document's first piece can be short. An empty
     text is one piece that holds the end id.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(
-        Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = documents.sparkSession.sparkContext.broadcast(
+        Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encoded = Encoder.load(definition.value).encode(batch["text"])
+            encoded = encoder.value.encode(batch["text"])
             yield _pieces(batch["doc_id"], encoded, capacity, end_id)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
-    return fold_texts(documents.select("doc_id", "text"), cut, schema, _SLICE_BYTES)
+    return fold_texts(documents.select("doc_id", "text"), cut, schema, LARGE_SLICE_BYTES)
 
 
 def _pieces(

@@ -21,7 +21,7 @@ MAX_WORD_BYTES = 63
 
 # Probabilities are multiplied by this for each byte, which keeps them within a double's range.
 _SCALE = 1e4
-_LATTICE_CELLS = 1 << 20
+_LATTICE_CELLS = 1 << 19
 _DEAD, _ROOT = 0, 1
 
 

@@ -4,7 +4,7 @@ import base64
 import json
 import os
 import re
-from functools import cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -80,24 +80,22 @@ class Encoder:
 
     A plain byte-level BPE is run by ``tiktoken``, which finds the same ids many times as fast.
     Other definitions, and texts with added tokens or with runs of white space that could exhaust
-    its pattern matcher, go through ``tokenizers`` itself.
+    its pattern matcher, go through ``tokenizers`` itself. Each engine is built when first needed,
+    so on a worker it lives only as long as the broadcast that brought the encoder.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
         parsed = json.loads(definition)
-        ranks = _byte_ranks(parsed)
-        self._fast = ranks and _ByteLevelBpe(ranks)
+        self._ranks = _byte_ranks(parsed)
         added = [re.escape(token["content"]) for token in parsed["added_tokens"]]
         self._needs_tokenizers = "|".join([_LONG_BLANK, *added])
 
-    @staticmethod
-    @cache
-    def load(definition: str) -> "Encoder":
-        """The encoder of a definition, built once in each process."""
-        return Encoder(definition)
+    @cached_property
+    def _fast(self) -> _ByteLevelBpe | None:
+        return self._ranks and _ByteLevelBpe(self._ranks)
 
-    @cache
+    @cached_property
     def _general(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
@@ -116,7 +114,7 @@ class Encoder:
         ]
 
     def _encode_one(self, text: str) -> np.ndarray:
-        return np.array(self._general().encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
