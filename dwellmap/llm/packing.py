@@ -76,9 +76,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
+    # Longest first, because Parquet sizes its pages by the rows that it has seen so far.
     stored = materialize(
         pieces.select(F.struct("*").alias("piece"), F.col("length").cast("long"))
-        .sortWithinPartitions("length")
+        .sortWithinPartitions(F.desc("length"))
         .withColumns({"chunk": F.spark_partition_id(), "row": F.monotonically_increasing_id()}),
         "pieces",
     )
