@@ -23,17 +23,31 @@ ROW_BYTES = 256
 # For work that gets cheaper the more text it sees at once. It takes a usual batch whole.
 LARGE_SLICE_BYTES = 5 << 19
 
-# Spark's own batches can reach 64 MB, of which the JVM and the worker each hold several copies.
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 << 20
+# Spark's defaults suit narrow rows. With a whole document in each row, its buffers grow so large
+# that an executor can outgrow its container.
+WIDE_ROW_SETTINGS = {
+    # A batch could reach 64 MB, of which the JVM and the worker each hold several copies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # On a mounted file system, each thread of a vectored read keeps a column chunk off the heap.
+    "parquet.hadoop.vectored.io.enabled": "false",
+    # Pages are compressed off the heap, and could take 10,000 rows before their size is looked at.
+    "parquet.page.size.row.check.max": "100",
+}
 
 _shipped_to: set[str] = set()
 
 
+def prepare_for_wide_rows(spark: SparkSession) -> SparkSession:
+    """Apply those of ``WIDE_ROW_SETTINGS`` for which the session has no value of its own."""
+    for name, value in WIDE_ROW_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Give Python workers this library and, unless the session says otherwise, small batches."""
-    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
-    _ship_library(spark)
+    _ship_library(prepare_for_wide_rows(spark))
 
 
 def _tidying_up(batches: Iterable) -> Iterator:

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellmap.llm.batches import prepare_for_wide_rows
 from dwellmap.runtime import prepare_session
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the Parquet tables ``documents``, ``pages``, ``benchmark`` and ``labels``."""
-    return prepare_session(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    prepare_for_wide_rows(prepare_session(spark))
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
