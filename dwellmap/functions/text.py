@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from dwellmap.functions.base import ColumnOrName
 
 ASCII_PUNCTUATION = r"\p{Punct}+"
-WORD = r"\P{IsWhite_Space}+"
+# Words end at Unicode white space, and at the file, group, record and unit separators of ASCII.
+WORD = r"[^\p{IsWhite_Space}\x1C-\x1F]+"
 
 
 def strip_punctuation(text: ColumnOrName) -> Column:
@@ -15,7 +16,7 @@ def strip_punctuation(text: ColumnOrName) -> Column:
 
 
 def tokenize(text: ColumnOrName) -> Column:
-    """Lower-case a text and split it on Unicode white space; null gives an empty list."""
+    """Lower-case a text and split it on white space and separators; null gives an empty list."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
 
 

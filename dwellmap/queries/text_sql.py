@@ -9,7 +9,7 @@ from dwellmap.queries.views_sql import TRAINING_VIEWS
 def words_of(text: str) -> str:
     """A text's lower-case words without punctuation."""
     bare = f"lower(regexp_replace(coalesce({text}, ''), '[[:punct:]]', '', 'g'))"
-    return rf"regexp_extract_all({bare}, '[^\t-\r\x{{85}}\pZ]+')"
+    return rf"regexp_extract_all({bare}, '[^\t-\r\x1C-\x1F\x{{85}}\pZ]+')"
 
 
 def cleaned_articles(list_name: str) -> str:

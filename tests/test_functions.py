@@ -1,6 +1,7 @@
 """Column expressions, on boundary values."""
 
 import string
+import unicodedata
 from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
@@ -136,6 +137,14 @@ def test_normal_draws_are_standard_independent_and_repeatable(spark):
     assert evaluate(spark, draws.normal_vector(2, "x", 20), "string", keys[:1]) != backwards[-1:]
 
 
+def test_words_are_split_where_python_splits_them(spark):
+    kinds = ("Zs", "Zl", "Zp", "Cc", "Cf")
+    invisible = [mark for mark in map(chr, range(0x10000)) if unicodedata.category(mark) in kinds]
+    texts = ["a\x1cb\x1dc\x1ed\x1f\x1fe\x1bf\u200bg", "a".join(invisible)]
+    words = evaluate(spark, text.tokenize("x"), "string", texts)
+    assert words == [["a", "b", "c", "d", "e\x1bf\u200bg"], texts[1].split()]
+
+
 def test_words_of_a_text(spark):
     texts = ["It's a WELL-known  fact, “ok” $5", "a b c\td", string.punctuation, None]
     assert evaluate(spark, text.text_words("x"), "string", texts) == [
