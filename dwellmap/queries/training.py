@@ -18,6 +18,7 @@ from dwellmap.queries.common import (
     recent_reading,
 )
 from dwellmap.runtime import empty_table
+from dwellmap.sources.cohorts import read_cohort
 from dwellmap.sources.state import ARTICLE_STATS, DEVICE_CLUSTERS, Snapshot
 from dwellmap.sources.tables import Tables
 
@@ -46,11 +47,17 @@ def train_segments(spark: SparkSession, folder: str) -> DataFrame:
     return _assignments(spark, run).selectExpr("device_id", *_MODEL_COLUMNS, changed)
 
 
-def train_segments_indexed(spark: SparkSession, folder: str) -> DataFrame:
-    """Cohort a's soft and hard segments from above-mean reads and lightly cleaned text."""
+def train_segments_indexed(
+    spark: SparkSession, folder: str, device_list: str | None = None
+) -> DataFrame:
+    """A cohort's soft and hard segments from above-mean reads and lightly cleaned text.
+
+    The cohort is read from the path ``device_list``, or else is the folder's cohort a.
+    """
     tables = Tables(spark, folder)
+    cohort = read_cohort(spark, device_list) if device_list else tables.cohort("a")
     run = training.train_segments_indexed(
-        recent_reading(tables), tables.cohort("a"), light_cleaner(tables), tables.trial_state()
+        recent_reading(tables), cohort, light_cleaner(tables), tables.trial_state()
     )
     return _assignments(spark, run).select("device_id", "device_index", *_MODEL_COLUMNS)
 
