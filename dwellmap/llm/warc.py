@@ -3,9 +3,11 @@
 A *capture* is a row of page_id, url, date, http_head and payload. Only its header is shuffled, by
 payload digest, to find out which captures repeat which. Spark's own text source writes and reads
 the gzipped files, so they can lie on any of its file systems, a lost task leaves no half-written
-archive, and a file of any size is read as a stream.
+archive, and a file of any size is read as a stream. Each record is a gzip member of its own, so
+that archive tools can index it and read it from its offset.
 """
 
+import gzip
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from itertools import groupby
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dwellmap import filesystem
 from dwellmap.functions.times import as_utc
-from dwellmap.llm.batches import ROW_BYTES, SLICE_BYTES, prepare_workers, whole_text
+from dwellmap.llm.batches import ROW_BYTES, SLICE_BYTES, over_batches, prepare_workers, whole_text
 from dwellmap.llm.joins import broadcast_if_few
 from dwellmap.operators.keyed import join_per_key
 from dwellmap.runtime import materialize
@@ -44,6 +46,7 @@ RECORD = pa.schema(
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _SUFFIX = ".warc.gz"
+_MEMBER_END = b"\0"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _COPIES_AT_ONCE = 65_536
 
@@ -87,8 +90,8 @@ def write_archives(captures: DataFrame, path: str, min_bytes: int = MIN_REVISIT_
         .unionByName(join_per_key(stored, payloads, "capture"), allowMissingColumns=True)
         .unionByName(revisits.withColumn("payload", F.lit(b"")))
     )
-    writer = records.select(_record().cast("string")).write
-    writer.option("zlib.compress.level", "BEST_SPEED").text(path, "gzip", _BLANK_LINE.decode())
+    members = over_batches(_gzip_members, pa.binary(), _record())
+    records.select(members.cast("string")).write.text(path, "none", _MEMBER_END.decode())
     _name_archives(captures.sparkSession, path)
 
 
@@ -147,12 +150,28 @@ def _record() -> Column:
     return F.concat(header, F.lit(_BLANK_LINE), "http_head", "payload")
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member, less the last byte, which Spark writes as the line separator.
+
+    That byte is the highest of the record's size, and so zero below 16 MB. Where it is not, an
+    empty member follows.
+    """
+
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record + _BLANK_LINE, compresslevel=1, mtime=0)
+        if not packed.endswith(_MEMBER_END):
+            packed += gzip.compress(b"", mtime=0)
+        return packed.removesuffix(_MEMBER_END)
+
+    return pa.array(map(member, records.to_pylist()), pa.binary())
+
+
 def _name_archives(spark: SparkSession, path: str) -> None:
     """Give the files that Spark has just written the ending by which archive tools know them."""
     file_system, folder = filesystem.locate(spark, path)
     for status in file_system.listStatus(folder):
-        if (name := status.getPath().toString()).endswith(".txt.gz"):
-            _, target = filesystem.locate(spark, name.removesuffix(".txt.gz") + _SUFFIX)
+        if (name := status.getPath().toString()).endswith(".txt"):
+            _, target = filesystem.locate(spark, name.removesuffix(".txt") + _SUFFIX)
             if not file_system.rename(status.getPath(), target):
                 raise OSError(f"Could not rename {name}")
 

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import zlib
 from datetime import datetime
 
 import pytest
@@ -92,6 +93,25 @@ def test_archives_are_well_formed_and_give_every_payload_back(spark, tmp_path, m
     )
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    folder, huge = tmp_path / "archives", 17 << 20
+    pages = frame(spark, PAGES, ROWS[:9])
+    pages = spark.range(1).selectExpr("id", "'huge'", f"repeat('x', {huge} + int(id))").union(pages)
+    captures = warc.page_captures(pages.toDF("page_id", "url", "html").coalesce(1), NOW)
+    warc.write_archives(captures, str(folder))
+    members = []
+    for file in folder.glob("*.warc.gz"):
+        rest = file.read_bytes()
+        while rest:
+            inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            members.append(inflater.decompress(rest))
+            assert inflater.eof
+            rest = inflater.unused_data
+    assert [len(list(warc.split_records([member]))) for member in members if member] == [1] * 10
+    sizes = warc.read_archives(spark, str(folder)).selectExpr("count(*)", "max(length(payload))")
+    assert sizes.first() == (10, huge)
+
+
 def test_archives_of_other_tools_are_deduplicated_across_files(spark, tmp_path):
     head, payload = b"HTTP/1.0 404 Not Found\r\n\r\n", bytes(range(256))
     source, target = tmp_path / "source", tmp_path / "target"
