@@ -39,6 +39,16 @@ class SketchRule:
         """A struct of the kept ``hashes``, and the number and ``checksum`` of all shingles."""
         return over_batches(self._sketch, SKETCH, whole_text(text))
 
+    def sketches(self, **texts: ColumnOrName) -> Column:
+        """A struct of several texts' sketches by name. One worker makes all, instead of one each."""
+        names = list(texts)
+
+        def sketch_all(*columns: pa.Array) -> pa.StructArray:
+            return struct_array(**dict(zip(names, map(self._sketch, columns))))
+
+        returns = pa.struct(dict.fromkeys(names, SKETCH))
+        return over_batches(sketch_all, returns, *map(whole_text, texts.values()))
+
     def _sketch(self, texts: pa.Array) -> pa.StructArray:
         sets = shingle_sets(texts, self.shingle_words)
         kept = sets.where(sets.values <= np.uint64((2**64 - 1) // self.scale))
