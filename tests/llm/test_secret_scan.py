@@ -32,7 +32,7 @@ NOUNS = (
 
 def scanned(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, shortest) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -75,10 +75,16 @@ def test_boundaries_and_odd_rows(spark):
     summary = secret_summary(find_secrets(with_clashing_columns(documents(spark, rows)))).collect()
     assert_rows([row[:5] for row in summary], [scanned(*row) for row in rows])
     spans = {row.doc_id: row.spans for row in summary}
-    assert (spans[0], spans[2], spans[8]) == ("", "assign:15:21", "assign:6:30,hex:6:30")
+    assert (spans[0], spans[2], spans[8]) == ("", "assign:3:21", "assign:0:30,hex:6:30")
     assert find_secrets(documents(spark, [])).collect() == []
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_redacted(spark):
+    texts = documents(spark, [(1, "my passwd = 'hunter22'")])
+    assert secret_summary(find_secrets(texts)).first().spans == "assign:3:21"
+    assert redact_secrets(texts).first().text == "my passwd = '[SECRET]'"
+
+
 def test_keys_are_found_among_many_names_with_few_false_discoveries(spark):
     encodings = ["upper_hex", "base32", "base36", "base62", "base64", "base64url"]
     keys = [key(seed, encodings[seed % 6], (32, 40, 44, 64, 88)[seed % 5]) for seed in range(300)]
