@@ -59,20 +59,34 @@ def replayed_contributions(
     """Per device and item, the ``dwell_sum`` and ``view_count`` that the given runs would add.
 
     ``last_run`` is the last of them to see the pair. Each line is parsed once, however many runs
-    read it, and reads are only copied to their runs after the last shuffle.
+    read it. A pair's runs are worked out within its one row, from its longest read in each span of
+    runs, so no task holds a row per pair and run.
     """
     reads = filter_valid_views(with_reading_runs(lines, schedule), SCORING_RANGE)
-    per_run = (
+    pairs = (
         max_dwell(reads.where("first_run <= last_run"), "first_run", "last_run")
+        .withColumn("dwell", clamp_dwell("dwell", cap))
         .repartition("device_id", "item_id")
-        .withColumn("run", F.expr("explode(sequence(first_run, last_run))"))
-        .where(F.col("run").isin(list(runs)))
+        .groupBy("device_id", "item_id")
+        .agg(F.collect_list(F.struct("first_run", "last_run", "dwell")).alias("spans"))
     )
-    views = max_dwell(per_run, "run").withColumn("dwell", clamp_dwell("dwell", cap))
-    return views.groupBy("device_id", "item_id").agg(
-        F.sum("dwell").alias("dwell_sum"),
-        F.count("*").alias("view_count"),
-        F.max("run").alias("last_run"),
+
+    def add_view(total: Column, run: Column) -> Column:
+        seen = F.filter("spans", lambda span: run.between(span["first_run"], span["last_run"]))
+        return total + F.array_max(seen["dwell"])
+
+    covered = F.transform("spans", lambda span: F.sequence(span["first_run"], span["last_run"]))
+    chosen = F.filter(F.array_distinct(F.flatten(covered)), lambda run: run.isin(list(runs)))
+    return (
+        pairs.withColumn("runs", F.sort_array(chosen))
+        .where(F.size("runs") > 0)
+        .select(
+            "device_id",
+            "item_id",
+            F.aggregate("runs", F.lit(0.0), add_view).alias("dwell_sum"),
+            F.size("runs").cast("long").alias("view_count"),
+            F.array_max("runs").alias("last_run"),
+        )
     )
 
 

@@ -5,8 +5,10 @@ from datetime import timedelta
 import pytest
 
 from dwellmap.operators.cells import view_contributions
+from dwellmap.operators.schedule import replayed_contributions
 from dwellmap.plans import experiments, scoring
 from dwellmap.plans.scoring import ScoringSettings
+from dwellmap.sources.calendar import ScoringSchedule
 from dwellmap.sources.raw_log import LogFolders
 from dwellmap.sources.state import ARTICLE_SCORES, ARTICLE_STATS, DEVICE_CLUSTERS, StateStore
 from dwellmap.sources.tables import Tables
@@ -165,3 +167,17 @@ def test_arms_keep_their_cells_and_scores_apart(spark, log, tmp_path):
     assert [arm.store.read(ARTICLE_SCORES).count() for arm in arms] == [2, 2]
     with pytest.raises(ValueError, match="its own name and state"):
         experiments.score_arms(log, [arms[0], experiments.Arm("other", 3, arms[0].store)], RUN_TIME)
+
+
+def test_a_replay_keeps_one_row_per_pair_however_many_runs_see_it(spark):
+    rows = [
+        (batch(("a", "k-1", 4), ("early", "k-1", 1)), hour_of_run_day(6), hour_of_run_day(6)),
+        (batch(("a", "k-1", 5)), hour_of_run_day(9), hour_of_run_day(9)),
+        (batch(("a", "k-1", 50)), hour_of_run_day(11), hour_of_run_day(11)),
+    ]
+    schema = "raw_line string, folder_hour timestamp_ntz, landed_at timestamp_ntz"
+    schedule = ScoringSchedule()
+    runs = list(schedule.run_numbers(hour_of_run_day(10), hour_of_run_day(12)))
+    replayed = replayed_contributions(frame(spark, schema, rows), schedule, runs)
+    assert "explode(sequence" not in replayed._jdf.queryExecution().optimizedPlan().toString()
+    assert_rows(replayed, [("a", "k", 3 * 5 + 2 * 30, 5, runs[-1])])
