@@ -1,12 +1,15 @@
 """Reader and article vectors whose dot product predicts a rating, by alternating least squares."""
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmap.functions.vectors import dot_product
 from dwellmap.operators.numbering import dense_index, encode_ids
 from dwellmap.operators.vectors import VECTOR_LENGTH
 from dwellmap.runtime import empty_table, materialize, side_by_side
@@ -16,8 +19,11 @@ FACTORS_SCHEMA = """
     vector array<double>, rms_error double
 """
 
+# In every iteration a vector is sent to each block that needs it, so blocks are few and large.
 _MIN_BLOCKS = 4
-_RATINGS_PER_BLOCK = 5_000_000
+_RATINGS_PER_BLOCK = 20_000_000
+
+_RATINGS_PER_TILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -30,12 +36,42 @@ class FactorSettings:
     seed: int = 1
 
 
+def rating_errors(ratings: DataFrame, devices: DataFrame, items: DataFrame, side: int) -> DataFrame:
+    """Each numbered rating with its ``error``: what the dot product of its vectors leaves over.
+
+    The ratings are cut into ``side`` by ``side`` tiles. A vector travels once to each tile that
+    needs it, instead of with every one of its ratings.
+    """
+    tiled = ratings.withColumn("tile", F.col("device") % side * side + F.col("item") % side)
+    of_devices, of_items = (
+        tiled.select("tile", kind).distinct().join(vectors, kind)
+        for kind, vectors in (("device", devices), ("item", items))
+    )
+
+    def predict(rated: pa.Table, vectors: pa.Table) -> pa.Table:
+        def numbers(kind: str):
+            own = vectors.filter(pc.is_valid(vectors[kind]))
+            rows = pc.index_in(rated[kind], own[kind]).to_numpy()
+            matrix = pc.list_flatten(own[f"{kind}_vector"]).to_numpy().reshape(len(own), -1)
+            return (place.astype(np.float64)[rows] for place in matrix.T)
+
+        predicted = sum(a * b for a, b in zip(numbers("device"), numbers("item")))
+        return rated.append_column("error", [rated["rating"].to_numpy() - predicted])
+
+    needed = of_devices.unionByName(of_items, allowMissingColumns=True).groupBy("tile")
+    rated = tiled.select(*(F.col(name).alias(name) for name in tiled.columns))
+    schema = rated.withColumn("error", F.lit(None).cast("double")).schema
+    return rated.groupBy("tile").cogroup(needed).applyInArrow(predict, schema).drop("tile")
+
+
 def factorize(ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> DataFrame:
     """A row of ``FACTORS_SCHEMA`` for each device and each item, with the error of its ratings.
 
     Pairs without a rating are unknown, and take no part in the fit.
     """
-    spark, ratings = ratings.sparkSession, materialize(ratings, "ratings")
+    spark = ratings.sparkSession
+    # Device ids are most of a rating's bytes, and compress well once equal ones lie together.
+    ratings = materialize(ratings.sortWithinPartitions("device_id"), "ratings")
     if not (count := ratings.count()):
         return empty_table(spark, FACTORS_SCHEMA)
     devices, items = side_by_side(
@@ -44,7 +80,7 @@ def factorize(ratings: DataFrame, settings: FactorSettings = FactorSettings()) -
         lambda: materialize(dense_index(ratings, "item_id", "item"), "items"),
     )
     numbered = materialize(encode_ids(ratings, devices, items), "numbered")
-    blocks = max(_MIN_BLOCKS, count // _RATINGS_PER_BLOCK)
+    blocks = max(_MIN_BLOCKS, math.ceil(count / _RATINGS_PER_BLOCK))
     model = ALS(
         rank=settings.length,
         maxIter=settings.iterations,
@@ -57,13 +93,12 @@ def factorize(ratings: DataFrame, settings: FactorSettings = FactorSettings()) -
     ).fit(numbered)
 
     def written(factors: DataFrame, kind: str) -> DataFrame:
-        vector = F.col("features").cast("array<double>").alias(f"{kind}_vector")
+        vector = F.col("features").alias(f"{kind}_vector")
         return materialize(factors.select(F.col("id").alias(kind), vector), "factors")
 
     of_devices, of_items = written(model.userFactors, "device"), written(model.itemFactors, "item")
-    error = (F.col("rating") - dot_product("device_vector", "item_vector")).alias("error")
-    errors = numbered.join(of_items, "item").join(of_devices, "device")
-    errors = materialize(errors.select("device", "item", "rating", error), "errors")
+    side = math.ceil(math.sqrt(count / _RATINGS_PER_TILE))
+    errors = materialize(rating_errors(numbered, of_devices, of_items, side), "errors")
 
     def summary(kind: str, index: DataFrame, vectors: DataFrame) -> DataFrame:
         fit = errors.groupBy(kind).agg(
@@ -77,7 +112,7 @@ def factorize(ratings: DataFrame, settings: FactorSettings = FactorSettings()) -
             F.col(f"{kind}_id").alias("key_id"),
             "rating_count",
             "mean_rating",
-            F.col(f"{kind}_vector").alias("vector"),
+            F.col(f"{kind}_vector").cast("array<double>").alias("vector"),
             "rms_error",
         )
 

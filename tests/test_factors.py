@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from dwellmap.operators.factors import rating_errors
 from dwellmap.plans.maintenance import factorize_ratings
 from dwellmap.queries import state as queries
 from dwellmap.queries.views_sql import RATED_VIEWS
 from dwellmap.sources.state import ARTICLE_VECTORS, DEVICE_VECTORS
+from tests.compare import assert_rows
 from tests.helpers import frame, put, sql_rows
 from tests.samples import RUN_TIME
 
@@ -43,3 +45,15 @@ def test_only_rated_keys_get_new_vectors(spark, store):
 
 def test_without_ratings_nothing_is_learned(spark, store):
     assert factorize_ratings(frame(spark, RATINGS, []), store, RUN_TIME).output("factors").isEmpty()
+
+
+@pytest.mark.parametrize("side", [1, 3])
+def test_errors_do_not_depend_on_the_tiles(spark, side):
+    rated = [(d, i, float(d + i)) for d in range(1, 8) for i in range(1, 6) if (d + i) % 3]
+    errors = rating_errors(
+        frame(spark, "device long, item long, rating double", rated),
+        frame(spark, "device int, device_vector array<float>", [(d, [d, 1]) for d in range(9)]),
+        frame(spark, "item int, item_vector array<float>", [(i, [i, 0.5]) for i in range(9)]),
+        side,
+    )
+    assert_rows(errors, [(d, i, rating, rating - d * i - 0.5) for d, i, rating in rated])
