@@ -1,5 +1,6 @@
 """Reader documents: the words of the articles that a device engaged with, as counts."""
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,9 @@ VOCABULARY_SIZE = 262_144
 # A device with more reads than this is too heavy to have its document counted in one task.
 HEAVY_READS = 1_000
 
+# Documents are counted in tasks of about this many words, as a task keeps its counts in memory.
+WORDS_PER_TASK = 1_000_000
+
 
 def clean_items(catalog: DataFrame, cleaner: TextCleaner) -> DataFrame:
     """The ``tokens`` of each item's latest version, computed now."""
@@ -139,7 +143,7 @@ class Corpus:
 
     def documents(self, *per: str, weight: Column | None = None) -> DataFrame:
         """Each device's ``term_count`` by ``term``; a read counts ``weight`` times, or once."""
-        ordinary, heavy = self._spread_reads(self.items)
+        ordinary, heavy = self._spread_reads(self.items, self._counting_tasks())
         return union_all(
             [count_terms(texts, *per, "device_id", weight=weight) for texts in (ordinary, heavy)]
         )
@@ -160,7 +164,21 @@ class Corpus:
         devices = self.reads.join(worded, "item_id", "left").groupBy(*per, "device_id")
         return devices.agg(F.count("worded").alias("worded")).where("worded = 0").drop("worded")
 
-    def _spread_reads(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _counting_tasks(self) -> int | None:
+        """How many tasks the documents' words need, if more than one.
+
+        Spark would go by the bytes of the shuffled lists, which compress to a fraction of what
+        their counts take.
+        """
+        lengths = self.items.select("item_id", F.array_size("tokens").alias("length"))
+        read = self.reads.groupBy("item_id").count().join(lengths, "item_id")
+        (words,) = read.select(F.zeroifnull(F.sum(F.col("count") * F.col("length")))).first()
+        cores = self.reads.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(words / WORDS_PER_TASK), cores) if words > WORDS_PER_TASK else None
+
+    def _spread_reads(
+        self, texts: DataFrame, tasks: int | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The reads of ordinary and of heavy devices, each with its item's row of ``texts``.
 
         An ordinary device's articles all go to one task as whole lists, so counting them there
@@ -172,4 +190,5 @@ class Corpus:
             join_per_key(self.reads, busy, "device_id", how).join(texts, "item_id", "left")
             for how in ("left_anti", "left_semi")
         )
-        return ordinary.repartition("device_id"), heavy.repartition("device_id", "item_id")
+        by_device = (tasks, "device_id") if tasks else ("device_id",)
+        return ordinary.repartition(*by_device), heavy.repartition(*by_device, "item_id")

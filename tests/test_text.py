@@ -89,3 +89,13 @@ def test_documents_do_not_depend_on_who_counts_as_heavy(corpus, heavy_reads):
         [("heavy", 8, 7, [0, 1, 2], [4, 2, 1]), ("light", 2, 1, [2], [1]), ("lost", 0, 0, [], [])],
     )
     assert_rows(corpus.wordless_devices(), [("lost",)])
+
+
+def test_more_words_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("dwellmap.operators.corpus.WORDS_PER_TASK", 3)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    reads = spark.range(tasks).selectExpr("string(id) AS device_id", "'k' AS item_id")
+    items = frame(spark, "item_id string, tokens array<string>", [("k", ["a"] * 3)])
+    documents = Corpus(reads, items).documents()
+    assert documents.rdd.getNumPartitions() >= tasks
+    assert_rows(documents, [(str(device), "a", 3) for device in range(tasks)])
