@@ -13,7 +13,7 @@ from dwellmap.operators.cells import CELL_PRIOR
 from dwellmap.operators.engagement import dwell_totals
 from dwellmap.operators.keyed import distinct_keys, join_per_key
 from dwellmap.operators.segments import resolve_clusters
-from dwellmap.operators.views import event_views
+from dwellmap.operators.views import event_reads, max_dwell
 from dwellmap.runtime import materialize
 
 SCHEMES = ("stored", "hash", "single")
@@ -25,26 +25,20 @@ def backtest_ranking(events: DataFrame, clusters: DataFrame, cluster_count: int)
     The schemes are the stored segments, segments by hash, and one segment for all. A reader's day
     is judged if it has several views and some dwell.
     """
-    views = event_views(events.where(is_present("device_id")), "folder_day")
-    views = materialize(views.withColumn("dwell", clamp_dwell("dwell")), "views")
-    devices = resolve_clusters(distinct_keys(views, "device_id"), clusters, cluster_count)
-    # Segments are numbered on from one scheme to the next.
-    hashed = hash_slot("device_id", cluster_count) + cluster_count
-    segments = F.array("cluster_no", hashed, F.lit(2 * cluster_count)).alias("segments")
-    placed = views.join(materialize(devices.select("device_id", segments), "devices"), "device_id")
+    placed = _placed_views(events, clusters, cluster_count)
     scored = join_per_key(placed, _scores_before(placed), ["item_id", "folder_day"])
 
     def gain(best_first: Column) -> Column:
-        reader_day = Window.partitionBy("device_id", "folder_day")
+        reader_day = Window.partitionBy("reader", "folder_day")
         position = F.row_number().over(reader_day.orderBy(best_first.desc(), "item_id"))
         return F.col("dwell") / F.log2(1 + position)
 
-    scores = {name: F.expr(f"scores[segments[{place}]]") for place, name in enumerate(SCHEMES)}
+    scores = {name: F.expr(f"scores[{name}]") for name in SCHEMES}
     gains = {name: gain(F.col(name)) for name in SCHEMES} | {"ideal": gain(F.col("dwell"))}
     judged = (
         scored.withColumns(scores)
         .withColumns(gains)
-        .groupBy("device_id", "folder_day")
+        .groupBy("reader", "folder_day")
         .agg(F.count("*").alias("views"), *(F.sum(name).alias(name) for name in gains))
         .where("views > 1 AND ideal > 0")
     )
@@ -58,9 +52,30 @@ def backtest_ranking(events: DataFrame, clusters: DataFrame, cluster_count: int)
     return by_scheme.select("scheme", *counts, "mean_ndcg")
 
 
+def _placed_views(events: DataFrame, clusters: DataFrame, cluster_count: int) -> DataFrame:
+    """The daily views with their segment in each scheme, computed now.
+
+    Device ids are most of a view's bytes. They are shuffled once, for both the join and the
+    reduction to views, and then give way to a number, ``reader``.
+    """
+    reads = event_reads(events.where(is_present("device_id")))
+    devices = resolve_clusters(distinct_keys(reads, "device_id"), clusters, cluster_count)
+    # Segments are numbered on from one scheme to the next.
+    devices = devices.select(
+        "device_id",
+        F.monotonically_increasing_id().alias("reader"),
+        F.col("cluster_no").alias("stored"),
+        (hash_slot("device_id", cluster_count) + cluster_count).alias("hash"),
+    )
+    reads = reads.join(materialize(devices, "devices"), "device_id")
+    views = max_dwell(reads, "folder_day", "reader", "stored", "hash").drop("device_id")
+    views = materialize(views.withColumn("dwell", clamp_dwell("dwell")), "views")
+    return views.withColumn("single", F.lit(2 * cluster_count))
+
+
 def _scores_before(placed: DataFrame) -> DataFrame:
     """Per item and day, a map from each segment that read it to its score from earlier days."""
-    views = placed.withColumn("segment", F.explode("segments"))
+    views = placed.withColumn("segment", F.explode(F.array(*SCHEMES)))
     cells = dwell_totals(views, "item_id", "segment", "folder_day").repartition("item_id")
     earlier = Window.partitionBy("item_id", "segment").orderBy("folder_day")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

@@ -95,6 +95,10 @@ def test_costly_expressions_are_not_copied_into_filters(spark, realistic):
     assert len(plan_of(stems.where("stem = '1'"))) < 2 * len(plan_of(stems))
 
 
+def test_the_backtest_ranks_views_without_carrying_device_ids(strained, awkward):
+    assert "device_id" not in plan_of(all_queries()["backtest_segment_ranking"](strained, awkward))
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, realistic):
     plan = plan_of(all_queries()["top_articles_per_segment"](spark, realistic))
     assert "row_number(), 20, Partial" in plan
