@@ -4,6 +4,7 @@ A view is the longest of its reads, and a longer one can always follow. Rather t
 these jobs remember what each view has contributed so far and add only the difference.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from dwellmap.operators.catalog import item_texts
 from dwellmap.operators.cells import revised_contributions, sum_contributions
 from dwellmap.operators.engagement import add_to_popularity
 from dwellmap.operators.text import StopList, merged_words
-from dwellmap.operators.views import event_views, longer_views, with_item_id
+from dwellmap.operators.views import event_reads, event_views, longer_views, with_item_id
 from dwellmap.plans.scoring import ScoringSettings, fold_contributions
 from dwellmap.sources.state import Report, Run, Snapshot, StateStore, StateTable
 from dwellmap.streaming.base import LATENESS, UpsertJob
@@ -64,26 +65,30 @@ class ArticleScores(UpsertJob):
 class ArticlePopularity(UpsertJob):
     """Keeps each item's smoothed mean dwell current from processed events, however late.
 
-    Counted views are stored in item order. A batch skips those of other items at the scan, and
-    of the rest shuffles only its own.
+    Counted views are stored in item order. A small batch skips those of other items at the scan,
+    and of the rest shuffles only its own. A large one meets them all in one shuffle of each side.
     """
 
     name = "stream-popularity"
 
     def _apply(self, run: Run, batch: DataFrame) -> None:
-        views = run.keep("views", event_views(batch))
-        counted = counted_before(run, views)
-        longer = longer_views(views, counted).sortWithinPartitions(*COUNTED_VIEWS.key)
-        contributions = revised_contributions(run.upsert(COUNTED_VIEWS, longer), cap=None)
-        additions = sum_contributions(contributions, "item_id")
-        run.upsert(LIVE_POPULARITY, add_to_popularity(additions, run.read(LIVE_POPULARITY, views)))
+        longer = longer_views(event_views(batch), counted_before(run, event_reads(batch)))
+        longer = run.upsert(COUNTED_VIEWS, longer.sortWithinPartitions(*COUNTED_VIEWS.key))
+        additions = sum_contributions(revised_contributions(longer, cap=None), "item_id")
+        run.upsert(LIVE_POPULARITY, add_to_popularity(additions, run.read(LIVE_POPULARITY, longer)))
 
 
 def counted_before(state: Snapshot, views: DataFrame) -> DataFrame:
-    """What has been counted of these views, behind a filter on items that Parquet can evaluate."""
-    counted = state.read(COUNTED_VIEWS, views)
+    """What has been counted of these views, behind a filter on items that Parquet can evaluate.
+
+    With too many items for that, picking the views would cost more shuffles than it saves. Then
+    all are returned, keyed in the order of ``max_dwell`` so that the two join where they lie.
+    """
     items = views.select(F.hex("item_id")).distinct().head(MAX_NAMED_ITEMS + 1)
-    if not 0 < len(items) <= MAX_NAMED_ITEMS:
+    if len(items) > MAX_NAMED_ITEMS:
+        return state.read(replace(COUNTED_VIEWS, key=("device_id", "item_id")))
+    counted = state.read(COUNTED_VIEWS, views)
+    if not items:
         return counted
     literals = ", ".join(f"CAST(X'{item}' AS string)" for (item,) in items)
     return counted.where(f"item_id IN ({literals})")

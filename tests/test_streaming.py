@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from dwellmap.operators.text import StopList
+from dwellmap.operators.views import longer_views, max_dwell
 from dwellmap.plans.scoring import ScoringSettings
 from dwellmap.sources import state
 from dwellmap.sources.catalog import stream_catalog
@@ -201,6 +202,17 @@ def test_a_popularity_batch_names_its_items_to_every_scan_of_the_history(spark,
     assert_rows(counted.select("device_id", "item_id"), [("a", "it's é")])
 
 
+def test_a_large_popularity_batch_and_the_history_are_each_shuffled_once(spark, store, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_NAMED_ITEMS", 1)
+    put(store, upserts.COUNTED_VIEWS, [("a", "k", 1, None), ("b", "k", 9, None)], "first")
+    put(store, upserts.COUNTED_VIEWS, [("a", "k", 2, None), ("c", "k", 1, None)], "second")
+    reads = frame(spark, VIEWS, [("a", "k", 5), ("a", "k", 3), ("b", "k", 4), ("a", "m", 1)])
+    longer = longer_views(max_dwell(reads), upserts.counted_before(store.latest(), reads))
+    plan = longer._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert_rows(longer, [("a", "k", 5, 2), ("a", "m", 1, None)])
+
+
 def test_a_lesser_version_never_replaces_a_greater_one(spark, store, tmp_path):
     def job(name, *rows):
         write_rows(tmp_path / f"catalog/{name}.parquet", "articles", rows)
