@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dwellmap.functions.vectors import dot_product
 from dwellmap.operators.corpus import Corpus
 from dwellmap.operators.sampling import split_views
-from dwellmap.operators.topics import TopicModel, as_features
+from dwellmap.operators.topics import TopicModel
 from dwellmap.runtime import materialize
 
 
@@ -51,8 +51,8 @@ class CompletionTest:
             held_out.with_reads(halves.where(F.col("chunk_no") == half)).device_vectors(vocabulary)
             for half in range(2)
         )
-        size, self._training_tokens = vocabulary.agg(F.count("*"), F.sum("total_count")).first()
-        self._shown = as_features(shown, size)
+        (self._training_tokens,) = vocabulary.agg(F.sum("total_count")).first()
+        self._shown = materialize(shown, "shown")
         self._hidden = materialize(hidden, "hidden")
 
     def perplexity(self, model: TopicModel) -> DataFrame:

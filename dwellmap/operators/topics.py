@@ -1,23 +1,23 @@
-"""Interest topics: online latent Dirichlet allocation over reader documents, with Spark ML."""
+"""Interest topics: online latent Dirichlet allocation over reader documents.
+
+The method is that of Hoffman, Blei and Bach (2010). The documents stay on the executors; the driver
+holds only the matrix of terms by topics, which the vocabulary's size bounds.
+"""
 
-import math
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from dwellmap.functions.vectors import dominant_topic, topic_array
+from dwellmap import filesystem
+from dwellmap.functions.vectors import dominant_topic
+from dwellmap.operators import topic_passes, variational
 from dwellmap.operators.corpus import VOCABULARY_SIZE, Corpus
-from dwellmap.runtime import scratch_folder, write_table
-
-# Spark draws documents per partition, so the layout is derived from the data alone. A seed then
-# gives the same model on any cluster.
-_MIN_FIT_PARTITIONS = 8
-_DOCUMENTS_PER_PARTITION = 20_000
+from dwellmap.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -43,82 +43,90 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("term string, total_count bigint, term_index int").parquet(path)
 
 
-def as_features(count_vectors: DataFrame, vocabulary_size: int) -> DataFrame:
-    """Materialize count vectors with their lists as one sparse Spark ML vector, ``features``.
+def starting_weights(spark: SparkSession, size: int, settings: TopicSettings) -> np.ndarray:
+    """The matrix of terms by topics from which a fit starts: Spark ML's draw for the seed."""
+    zeros = array_to_vector(F.array_repeat(F.col("id").cast("double"), size))
+    blank = spark.range(1, numPartitions=1).select(zeros.alias("features"))
+    estimator = LDA(k=settings.topic_count, seed=settings.seed, optimizer="online", maxIter=0)
+    return estimator.fit(blank).topicsMatrix().toArray()
 
-    Writing the vector's struct form and reading it as a vector needs no Python worker.
-    """
-    vectors = count_vectors.withColumn(
-        "features",
-        F.struct(
-            F.lit(0).cast("tinyint").alias("type"),
-            F.lit(max(vocabulary_size, 1)).alias("size"),
-            F.col("term_indexes").alias("indices"),
-            F.col("term_counts").cast("array<double>").alias("values"),
-        ),
-    ).drop("term_indexes", "term_counts")
-    schema = StructType([*vectors.schema.fields[:-1], StructField("features", VectorUDT())])
-    return write_table(vectors, scratch_folder(vectors.sparkSession, "features"), read_as=schema)
-
-
-def blank_document(spark: SparkSession, vocabulary_size: int) -> DataFrame:
-    """The features of one device without any term."""
-    lists = (F.array().cast("array<int>").alias(name) for name in ("term_indexes", "term_counts"))
-    device = spark.range(1, numPartitions=1).select(F.lit("").alias("device_id"), *lists)
-    return as_features(device, vocabulary_size)
 
+def _next_prior(prior: np.ndarray, mean_logs: np.ndarray, rate: float) -> np.ndarray:
+    """A damped Newton step towards the prior that fits the mixtures, if it stays positive."""
 
-@dataclass(frozen=True)
+    def trigamma(values: np.ndarray) -> np.ndarray:
+        rise = variational.digamma(values * 1.0001) - variational.digamma(values * 0.9999)
+        return rise / (0.0002 * values)
+
+    slope, curvature = mean_logs - variational.expected_logs(prior, axis=0), trigamma(prior)
+    shared = (slope / curvature).sum() / ((1 / curvature).sum() - 1 / trigamma(prior.sum()))
+    moved = prior + rate * (slope - shared) / curvature
+    return moved if (moved > 0).all() else prior
+
+
+@dataclass(frozen=True, eq=False)
 class TopicModel:
-    """A fitted model together with the vocabulary that its term positions refer to."""
+    """A fitted model together with the vocabulary that its term positions refer to.
+
+    ``weights`` holds pseudo-counts by term and topic, and ``prior`` those of a document's topics.
+    """
 
-    lda: LocalLDAModel
+    weights: np.ndarray
+    prior: np.ndarray
     vocabulary: DataFrame
 
     def features(self, count_vectors: DataFrame) -> DataFrame:
-        """Count vectors over this model's vocabulary, in the form that ``infer`` takes."""
-        return as_features(count_vectors, self.lda.vocabSize())
+        """Count vectors over this model's vocabulary, computed now for ``infer``."""
+        return materialize(count_vectors, "features")
 
     def infer(self, features: DataFrame) -> DataFrame:
         """Each document's ``mixture`` and dominant ``topic``; all zeros without a known term."""
-        return (
-            self.lda.transform(features)
-            .withColumn("mixture", topic_array("topicDistribution"))
-            .withColumn("topic", dominant_topic("mixture"))
-            .drop("features", "topicDistribution")
+        context, prior = features.sparkSession.sparkContext, self.prior
+        by_term = context.broadcast(variational.term_odds(self.weights))
+        others = features.drop("term_indexes", "term_counts")
+        mixtures = features.mapInArrow(
+            lambda batches: (variational.with_mixtures(b, by_term.value, prior) for b in batches),
+            others.withColumn("mixture", F.lit(None).cast("array<double>")).schema,
         )
+        return mixtures.withColumn("topic", dominant_topic("mixture"))
 
     def term_weights(self) -> DataFrame:
         """Every term's probability in every topic, as ``weight``, and its ``term_rank`` there."""
-        terms = F.arrays_zip(
-            F.col("termIndices").alias("term_index"), F.col("termWeights").alias("weight")
-        )
-        weights = self.lda.describeTopics(self.lda.vocabSize()).select("topic", F.inline(terms))
+        entries = F.posexplode("weights").alias("topic", "weight")
+        weights = self.term_table(normalized=True).select("term", entries)
         by_weight = Window.partitionBy("topic").orderBy(F.desc("weight"), "term")
-        return weights.join(self.vocabulary, "term_index").select(
+        return weights.select(
             "topic", "term", "weight", F.row_number().over(by_weight).alias("term_rank")
         )
 
     def term_table(self, normalized: bool) -> DataFrame:
         """The vocabulary with each term's ``weights`` by topic: probabilities, or pseudo-counts."""
-        matrix = self.lda.topicsMatrix().toArray()
-        if normalized:
-            matrix = matrix / matrix.sum(axis=0)
-        rows = pa.table(
-            {"term_index": pa.array(range(len(matrix)), pa.int32()), "weights": list(matrix)}
-        )
-        weights = self.vocabulary.sparkSession.createDataFrame(rows)
-        return self.vocabulary.join(weights, "term_index")
+        matrix = self.weights / self.weights.sum(axis=0) if normalized else self.weights
+        return self.vocabulary.join(self._rows(matrix), "term_index")
 
     def save(self, path: str) -> None:
         """Write the model and its vocabulary to a new folder."""
-        self.lda.save(f"{path}/lda")
         self.vocabulary.write.parquet(f"{path}/vocabulary")
+        self._rows(self.weights).write.parquet(f"{path}/weights")
+        self._rows(self.prior[None]).select("weights").write.parquet(f"{path}/prior")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
-        """Read what ``save`` wrote."""
-        return cls(LocalLDAModel.load(f"{path}/lda"), read_vocabulary(spark, f"{path}/vocabulary"))
+        """Read what ``save`` wrote, or a Spark ML model in ``lda`` beside its vocabulary."""
+        vocabulary = read_vocabulary(spark, f"{path}/vocabulary")
+        if filesystem.exists(spark, f"{path}/lda"):
+            lda = LocalLDAModel.load(f"{path}/lda")
+            prior = lda.estimatedDocConcentration().toArray()
+            return cls(lda.topicsMatrix().toArray(), prior, vocabulary)
+        prior = np.array(spark.read.parquet(f"{path}/prior").first().weights)
+        rows = spark.read.parquet(f"{path}/weights").toArrow().sort_by("term_index")
+        weights = rows["weights"].combine_chunks().flatten().to_numpy()
+        return cls(weights.reshape(-1, len(prior)), prior, vocabulary)
+
+    def _rows(self, matrix: np.ndarray) -> DataFrame:
+        indexes = np.arange(len(matrix), dtype=np.int32)
+        rows = pa.table({"term_index": indexes, "weights": variational.as_lists(matrix)})
+        return self.vocabulary.sparkSession.createDataFrame(rows)
 
 
 @dataclass(frozen=True)
@@ -136,7 +144,7 @@ class TrainingSet:
     @classmethod
     def over(cls, corpus: Corpus, vocabulary: DataFrame) -> "TrainingSet":
         """Count every device's terms over a vocabulary that is already fixed."""
-        return cls(vocabulary, as_features(corpus.device_vectors(vocabulary), vocabulary.count()))
+        return cls(vocabulary, materialize(corpus.device_vectors(vocabulary), "features"))
 
     def fit(self, settings: TopicSettings = TopicSettings()) -> TopicModel:
         """Fit topics to the raw term counts. Without any, the model knows no term.
@@ -146,20 +154,18 @@ class TrainingSet:
         """
         documents = self.features.where("known_tokens > 0")
         count, longest = documents.agg(F.count("*"), F.zeroifnull(F.max("known_tokens"))).first()
-        documents = documents.select("device_id", "features")
-        if count == 0:
-            documents = blank_document(documents.sparkSession, 1)
-        partitions = max(_MIN_FIT_PARTITIONS, math.ceil(count / _DOCUMENTS_PER_PARTITION))
-        weight_count = settings.topic_count * max(self.vocabulary.count(), 1)
-        estimator = LDA(
-            k=settings.topic_count,
-            seed=settings.seed,
-            optimizer="online",
-            maxIter=settings.passes,
-            subsamplingRate=1.0,
-            learningOffset=settings.learning_offset,
-            learningDecay=settings.learning_decay,
-            topicConcentration=max(settings.term_prior, longest / weight_count),
-        )
-        laid_out = documents.repartition(partitions, "device_id").sortWithinPartitions("device_id")
-        return TopicModel(estimator.fit(laid_out), self.vocabulary)
+        size = max(self.vocabulary.count(), 1)
+        weights = starting_weights(documents.sparkSession, size, settings)
+        prior = np.full(settings.topic_count, 1 / settings.topic_count)
+        if count == 0 or settings.passes == 0:
+            return TopicModel(weights, prior, self.vocabulary)
+        term_prior = max(settings.term_prior, longest / weights.size)
+        documents = topic_passes.with_draws(documents, count, settings.passes, settings.seed)
+        with topic_passes.packed(documents, count) as blocks:
+            for turn in range(settings.passes):
+                drawn, logs, counts = topic_passes.run_pass(blocks, turn, weights, prior)
+                if drawn:
+                    rate = (settings.learning_offset + turn + 1) ** -settings.learning_decay
+                    weights = (1 - rate) * weights + rate * (counts + term_prior)
+                    prior = _next_prior(prior, logs / drawn, rate)
+        return TopicModel(weights, prior, self.vocabulary)

@@ -1,20 +1,36 @@
-"""The per-task arithmetic of a topic update: which topics account for a batch's words.
+"""The per-task arithmetic of a topic model: which topics account for a batch's words.
 
-This is the local step of variational Bayes for LDA (Hoffman, Blei and Bach, 2010). Spark ML has it
-too, but cannot start it from a saved model.
+This is the local step of variational Bayes for LDA (Hoffman, Blei and Bach, 2010). Documents of
+about the same length are padded into a block, so that one matrix product refines them all.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-# A document is refined until no more than this share of its words changes topic in one step.
-_TOLERANCE = 1e-7
+# A document has settled once one step moves no more than so many of its words per topic, or no more
+# than such a share of them. An update sees each document only once, and looks closer.
+FIT_TOLERANCE = (1e-3, 0.0)
+_UPDATE_TOLERANCE = (0.0, 1e-7)
+
+# A change of fewer rounding errors than this cannot be told from none.
+_ROUNDING_ERRORS = 64
 
 # Documents are processed in groups of about this many entries, to bound a task's memory.
 _ENTRIES_PER_GROUP = 50_000
 
+# Sums over more entries than this need double precision.
+_LONG_DOCUMENT = 4_096
+
+# Odds are kept above this, so that the product of two does not underflow in single precision.
+_LEAST_ODDS = 1e-18
+
+# Documents that are still moving after this many leaps go on by plain steps, which always settle.
+_LEAPS = 500
+_LONGEST_LEAP = 1_024
+
 
 def digamma(values: np.ndarray) -> np.ndarray:
     """The derivative of log gamma for positive values: six steps up, then its asymptotic series."""
@@ -25,49 +41,134 @@ def digamma(values: np.ndarray) -> np.ndarray:
     return np.log(raised) - 0.5 / raised - series - steps
 
 
+def expected_logs(concentrations: np.ndarray, axis: int) -> np.ndarray:
+    """E[log p] for Dirichlet distributions whose parameters lie along ``axis``."""
+    return digamma(concentrations) - digamma(concentrations.sum(axis=axis, keepdims=True))
+
+
 def geometric_means(concentrations: np.ndarray, axis: int) -> np.ndarray:
     """exp(E[log p]) for Dirichlet distributions whose parameters lie along ``axis``."""
-    totals = concentrations.sum(axis=axis, keepdims=True)
-    return np.exp(digamma(concentrations) - digamma(totals))
+    return np.exp(expected_logs(concentrations, axis))
+
 
+def odds(means: np.ndarray) -> np.ndarray:
+    """Each row relative to its largest value; only these ratios decide where a word goes."""
+    return np.maximum(means / means.max(axis=1, keepdims=True), _LEAST_ODDS, order="C")
 
-def _attribute(documents: pa.RecordBatch, term_means: np.ndarray, totals: np.ndarray) -> None:
-    """Add the expected counts of non-empty documents to ``totals``, by term and topic."""
-    lengths = documents["term_indexes"].value_lengths().to_numpy()
+
+def term_odds(weights: np.ndarray) -> np.ndarray:
+    """The ``odds`` of the topics for each term, from a matrix of pseudo-counts."""
+    logs = expected_logs(weights, axis=0)
+    return odds(np.exp(logs - logs.max(axis=1, keepdims=True)))
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column."""
+    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(starts, matrix.ravel())
+
+
+def blocks(documents: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The non-empty count vectors in groups: their rows, and their padded terms and counts."""
+    lengths = documents["term_indexes"].value_lengths().to_numpy().astype(np.int64)
     terms = documents["term_indexes"].flatten().to_numpy()
     counts = documents["term_counts"].flatten().to_numpy()
-    topic_count = term_means.shape[1]
-    entry_means = term_means[terms]
-    mixtures = np.ones((len(lengths), topic_count))
-    while len(lengths):
-        shares = np.repeat(geometric_means(mixtures, axis=1), lengths, axis=0) * entry_means
-        shares *= (counts / np.einsum("et->e", shares))[:, None]
-        earlier = mixtures
-        mixtures = 1 / topic_count + np.add.reduceat(shares, np.cumsum(lengths) - lengths)
-        moving = np.abs(mixtures - earlier).sum(axis=1) > _TOLERANCE * mixtures.sum(axis=1)
-        if not moving.all():
-            stays = np.repeat(moving, lengths)
-            np.add.at(totals, terms[~stays], shares[~stays])
-            terms, counts, entry_means = terms[stays], counts[stays], entry_means[stays]
-            lengths, mixtures = lengths[moving], mixtures[moving]
+    starts = np.cumsum(lengths) - lengths
+    waiting = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    while len(waiting):
+        width = lengths[waiting[0]]
+        rows = waiting[: max(_ENTRIES_PER_GROUP // width, 1)]
+        waiting = waiting[len(rows) :]
+        filled = np.arange(width) < lengths[rows, None]
+        places = starts[rows, None] + np.arange(width) * filled
+        yield rows, terms[places], counts[places] * filled
+
+
+class Block:
+    """Padded documents, with the odds of the topics for each of their entries."""
+
+    def __init__(self, terms: np.ndarray, counts: np.ndarray, by_term: np.ndarray):
+        self.precision = np.float64 if terms.shape[1] > _LONG_DOCUMENT else by_term.dtype
+        self.terms = terms.astype(np.intp)
+        self.counts = counts.astype(self.precision)
+        self.odds = by_term.take(self.terms, axis=0).swapaxes(1, 2).astype(self.precision, "C")
+
+    def settle(self, prior: np.ndarray, tolerance: tuple[float, float]) -> np.ndarray:
+        """Each document's words by topic, plus the prior, refined until they stop moving."""
+        prior, entries, counts = prior.astype(self.precision), self.odds, self.counts
+        share = max(tolerance[1], _ROUNDING_ERRORS * np.finfo(self.precision).eps)
+        enough = np.maximum(tolerance[0] * len(prior), share * (counts.sum(axis=1) + prior.sum()))
+
+        def step(mixtures: np.ndarray) -> np.ndarray:
+            topics, scales = _split(mixtures, entries, counts)
+            return prior + topics * (entries @ scales[:, :, None])[:, :, 0]
+
+        settled = np.ones((len(counts), len(prior)), self.precision)
+        rows, moving = np.arange(len(counts)), np.ones(len(counts), bool)
+        start = step(step(settled))
+        for turn in itertools.count():
+            first = step(start)
+            second = step(first)
+            settled[rows[moving]] = second[moving]
+            moving &= np.abs(second - first).sum(axis=1) > enough[rows]
+            if not moving.any():
+                return settled
+            start = step(_leap(start, first, second, prior)) if turn < _LEAPS else second
+            if 2 * np.count_nonzero(moving) <= len(moving):
+                rows, start, entries, counts, moving = (
+                    values[moving] for values in (rows, start, entries, counts, moving)
+                )
+
+    def attribute(
+        self, mixtures: np.ndarray, totals: np.ndarray, times: np.ndarray | int = 1
+    ) -> None:
+        """Add each document's expected counts so many ``times`` to totals by topic and term."""
+        topics, scales = _split(mixtures, self.odds, self.counts)
+        topics *= times
+        for topic, by_term in enumerate(totals):
+            shares = self.odds[:, topic] * scales * topics[:, topic, None]
+            np.add.at(by_term, self.terms.ravel(), shares.ravel().astype(np.float64))
+
+
+def _split(
+    mixtures: np.ndarray, entries: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The odds of each document's topics, and what scales an entry's joint odds to its count."""
+    topics = odds(np.exp(digamma(mixtures)))
+    return topics, counts / (topics[:, None] @ entries)[:, 0]
+
+
+def _leap(
+    start: np.ndarray, first: np.ndarray, second: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
+    """Where two steps are heading (Varadhan and Roland, 2008); no topic loses over half at once."""
+    change, bend = first - start, second - 2 * first + start
+    ratio = (change * change).sum(axis=1) / ((bend * bend).sum(axis=1) + _LEAST_ODDS)
+    length = np.sqrt(ratio).clip(1, _LONGEST_LEAP)[:, None]
+    return np.maximum(start + length * (2 * change + length * bend), (second + prior) / 2)
+
+
+def with_mixtures(batch: pa.RecordBatch, by_term: np.ndarray, prior: np.ndarray) -> pa.RecordBatch:
+    """Count vectors with a ``mixture`` in place of their lists; all zeros for an empty one."""
+    mixtures = np.zeros((len(batch), len(prior)))
+    for rows, terms, counts in blocks(batch):
+        settled = Block(terms, counts, by_term).settle(prior, FIT_TOLERANCE)
+        mixtures[rows] = settled / settled.sum(axis=1, keepdims=True)
+    batch = batch.append_column("mixture", as_lists(mixtures))
+    return batch.drop_columns(["term_indexes", "term_counts"])
 
 
 def expected_counts(
     batches: Iterable[pa.RecordBatch], term_means: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Sum, over one task's count vectors, each term's occurrences split among the topics."""
-    totals = np.zeros_like(term_means)
+    by_term, totals = odds(term_means), np.zeros(term_means.shape[::-1])
+    prior = np.full(len(totals), 1 / len(totals))
     for batch in batches:
-        entries = np.cumsum(batch["term_indexes"].value_lengths().to_numpy())
-        _, starts, sizes = np.unique(
-            entries // _ENTRIES_PER_GROUP, return_index=True, return_counts=True
-        )
-        for start, size in zip(starts, sizes):
-            _attribute(batch.slice(start, size), term_means, totals)
-    seen = np.flatnonzero(totals.any(axis=1))
+        for _, terms, counts in blocks(batch):
+            block = Block(terms, counts, by_term)
+            block.attribute(block.settle(prior, _UPDATE_TOLERANCE), totals)
+    seen = np.flatnonzero(totals.any(axis=0))
     yield pa.record_batch(
-        {
-            "term_index": pa.array(seen, pa.int32()),
-            "weights": pa.array(list(totals[seen]), pa.list_(pa.float64())),
-        }
+        {"term_index": pa.array(seen, pa.int32()), "weights": as_lists(totals.T[seen])}
     )

@@ -1,21 +1,20 @@
 """Starting a topic fit from the stored segments, so that a retraining finds them again.
 
 From a random start, two fits of nearly the same reading merge different subjects, and a third of
-the readers change segment. Spark ML takes no starting model. But its random starting weights
-depend only on the seed and the vocabulary's size, and each term index favours one topic a little.
-So the terms that mark a stored segment are given indexes that all favour the same topic. Model,
-counts and optimiser stay as they are, and the fit is free to move away from that start.
+the readers change segment. But the random weights from which a fit starts depend only on the seed
+and the vocabulary's size, and each term index favours one topic a little. So the terms that mark a
+stored segment are given indexes that all favour the same topic. Model, counts and optimiser stay as
+they are, and the fit is free to move away from that start.
 """
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions.vectors import dominant_topic
 from dwellmap.operators.corpus import Corpus, fit_vocabulary
 from dwellmap.operators.segments import attach_cluster
-from dwellmap.operators.topics import TopicSettings, blank_document
+from dwellmap.operators.topics import TopicSettings, starting_weights
 from dwellmap.runtime import materialize
 
 # A term marks a segment that has this much more of its occurrences than of all reads.
@@ -35,7 +34,7 @@ def warm_vocabulary(corpus: Corpus, clusters: DataFrame, settings: TopicSettings
     homes = terms["home"].to_numpy()
     indexes = np.arange(len(homes), dtype=np.int32)
     if (homes != _NO_TOPIC).any():
-        indexes = _favouring_indexes(homes, _starting_weights(spark, len(homes), settings))
+        indexes = _favouring_indexes(homes, starting_weights(spark, len(homes), settings))
     numbered = terms.select(["term", "total_count"]).append_column("term_index", [indexes])
     return materialize(spark.createDataFrame(numbered).coalesce(1), "vocabulary")
 
@@ -60,12 +59,6 @@ def _home_topics(corpus: Corpus, clusters: DataFrame, topic_count: int) -> DataF
     return terms.select("term", "total_count", home.alias("home"))
 
 
-def _starting_weights(spark: SparkSession, size: int, settings: TopicSettings) -> np.ndarray:
-    """The matrix of terms by topics from which Spark would start a fit."""
-    estimator = LDA(k=settings.topic_count, seed=settings.seed, optimizer="online", maxIter=0)
-    return estimator.fit(blank_document(spark, size)).topicsMatrix().toArray()
-
-
 def _favouring_indexes(homes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """An index for each term; the earlier terms of a home get those that favour it most."""
     favourites, indexes = weights.argmax(axis=1), np.full(len(homes), -1, np.int32)
