@@ -5,30 +5,44 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions.vectors import dot_product
 from dwellmap.operators.corpus import Corpus
+from dwellmap.operators.keyed import join_per_key
 from dwellmap.operators.sampling import split_views
 from dwellmap.operators.topics import TopicModel
 from dwellmap.runtime import materialize
 
 
-def cohesion(documents: DataFrame, topics: DataFrame) -> DataFrame:
-    """The cosine between each device's term counts and the summed counts of its ``topic``."""
-    counts = documents.join(topics.select("device_id", "topic"), "device_id").withColumn(
-        "term_count", F.col("term_count").cast("double")
-    )
-    centres = materialize(
-        counts.groupBy("topic", "term").agg(F.sum("term_count").alias("centre")), "centres"
+def document_norms(corpus: Corpus) -> DataFrame:
+    """The Euclidean ``norm`` of the term counts of each device that has any, computed now."""
+    norm = F.expr("sqrt(sum(double(term_count) * term_count))").alias("norm")
+    return materialize(corpus.documents().groupBy("device_id").agg(norm), "norms")
+
+
+def cohesion(corpus: Corpus, norms: DataFrame, topics: DataFrame, topic_count: int) -> DataFrame:
+    """The cosine between each device's term counts and the summed counts of its ``topic``.
+
+    A document is the sum of its items, and so is its product with a topic's counts. Words are
+    therefore joined once per item, not once per reader. ``norms`` are the ``document_norms``.
+    """
+    names = [f"in_{topic}" for topic in range(topic_count)]
+    sums = [F.sum(name).alias(name) for name in names]
+    reads = corpus.reads.select("device_id", "item_id")
+    reads = reads.join(topics.select("device_id", "topic"), "device_id")
+    times_read = reads.groupBy("item_id").agg(
+        *(F.expr(f"double(count_if(topic = {topic})) {name}") for topic, name in enumerate(names))
     )
-    norms = centres.groupBy("topic").agg(F.expr("sqrt(sum(centre * centre))").alias("centre_norm"))
-    projection = F.expr("sum(term_count * centre) / sqrt(sum(term_count * term_count))")
+    term = F.explode("tokens").alias("term")
+    centres = corpus.items.join(times_read, "item_id").select(term, *names).groupBy("term")
+    centres = materialize(centres.agg(*sums), "centres")
+    centre_norms = centres.selectExpr(*(f"sqrt(sum({name} * {name}))" for name in names)).first()
+    products = corpus.items.select("item_id", term).join(centres, "term").groupBy("item_id")
     devices = (
-        counts.join(centres, ["topic", "term"])
+        join_per_key(reads, products.agg(*sums), "item_id")
         .groupBy("device_id", "topic")
-        .agg(projection.alias("projection"))
-    )
-    # There is one norm per topic.
-    return devices.join(F.broadcast(norms), "topic").selectExpr(
-        "device_id", "topic", "least(projection / centre_norm, 1) AS cohesion"
+        .agg(F.sum(F.get(F.array(*names), "topic")).alias("product"))
     )
+    centre_norm = F.get(F.lit(list(centre_norms)).cast("array<double>"), "topic")
+    cosine = F.least(F.col("product") / F.col("norm") / centre_norm, F.lit(1.0))
+    return devices.join(norms, "device_id").select("device_id", "topic", cosine.alias("cohesion"))
 
 
 def cohesion_summary(cohesions: DataFrame, *per: str) -> DataFrame:

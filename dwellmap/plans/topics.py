@@ -114,14 +114,14 @@ def compare_topic_counts(
     cohesion of each segment and, under topic None, of each whole model.
     """
     training_set = TrainingSet.build(corpus, settings.vocabulary_size)
-    documents = materialize(corpus.documents(), "documents")
+    norms = topic_quality.document_norms(corpus)
 
     def measure(topic_count: int) -> DataFrame:
         model = training_set.fit(replace(settings, topic_count=topic_count))
         topics = materialize(model.infer(training_set.features), "topics")
-        return materialize(topic_quality.cohesion(documents, topics), "cohesion")
+        return materialize(topic_quality.cohesion(corpus, norms, topics, topic_count), "cohesion")
 
-    measured = side_by_side(documents.sparkSession, *(partial(measure, n) for n in topic_counts))
+    measured = side_by_side(norms.sparkSession, *(partial(measure, n) for n in topic_counts))
     cohesions = _by_topic_count(dict(zip(topic_counts, measured)))
     summary = topic_quality.cohesion_summary(cohesions, "topic_count")
     report = [segment.asDict() for segment in summary.orderBy("topic_count", "topic").collect()]
