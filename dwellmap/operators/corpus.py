@@ -52,10 +52,14 @@ def count_terms(texts: DataFrame, *key: str, weight: Column | None = None) -> Da
 
 
 def _index_tokens(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each item's ``token_count``, and the ``indexes`` of its tokens that the vocabulary has."""
+    """Each item's ``token_count``, and the ``indexes`` of its tokens that the vocabulary has.
+
+    The join scatters an item's tokens, so they are brought together before any list is begun.
+    """
     return (
         items.select("item_id", F.explode_outer("tokens").alias("term"))
         .join(vocabulary.select("term", "term_index"), "term", "left")
+        .repartition("item_id")
         .groupBy("item_id")
         .agg(F.count("term").alias("token_count"), F.collect_list("term_index").alias("indexes"))
     )

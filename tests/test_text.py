@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from dwellmap.operators.corpus import Corpus
+from dwellmap.operators.corpus import Corpus, item_vectors
 from dwellmap.operators.stemming import stem_words
 from dwellmap.operators.text import StopList, TextCleaner, article_words
 from dwellmap.queries.text import stem_dictionary
@@ -99,3 +99,9 @@ def test_more_words_are_counted_in_more_tasks(spark, monkeypatch):
     documents = Corpus(reads, items).documents()
     assert documents.rdd.getNumPartitions() >= tasks
     assert_rows(documents, [(str(device), "a", 3) for device in range(tasks)])
+
+
+def test_an_items_tokens_are_brought_together_before_its_list_is_begun(corpus):
+    vectors = item_vectors(corpus.items, corpus.vocabulary(size=3))
+    assert "RepartitionByExpression [item_id" in str(vectors._jdf.queryExecution().optimizedPlan())
+    assert_rows(vectors, [("k", 3, 3, [0, 1], [2, 1]), ("m", 2, 1, [2], [1])])
