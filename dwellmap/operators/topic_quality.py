@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmap.functions.vectors import dot_product
 from dwellmap.operators.corpus import Corpus
 from dwellmap.operators.keyed import join_per_key
 from dwellmap.operators.sampling import split_views
@@ -77,8 +76,12 @@ class CompletionTest:
         mixtures = model.infer(self._shown).where("known_tokens > 0").select("device_id", "mixture")
         # This is the topic matrix, which the vocabulary cap bounds.
         terms = F.broadcast(model.term_table(normalized=True).drop("term"))
-        no_preference = F.array_repeat(1 / F.size("weights"), F.size("weights"))
-        chance = dot_product(F.coalesce("mixture", no_preference), "weights")
+        # Spelled out topic by topic, the sum is compiled; a lambda would be interpreted per word.
+        no_preference = F.lit(1 / len(model.prior))
+        chance = sum(
+            F.coalesce(F.col("mixture")[topic], no_preference) * F.col("weights")[topic]
+            for topic in range(len(model.prior))
+        )
         words = (
             self._hidden.join(mixtures, "device_id", "left")
             .selectExpr(

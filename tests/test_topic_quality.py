@@ -1,9 +1,11 @@
 """Cohesion and perplexity of corpora that are small enough to work out by hand."""
 
+import numpy as np
 import pytest
 
 from dwellmap.operators import topic_quality
 from dwellmap.operators.corpus import Corpus
+from dwellmap.operators.topics import TopicModel
 from tests.compare import assert_rows
 from tests.helpers import frame
 
@@ -26,3 +28,10 @@ def test_cohesion_does_not_build_the_documents_again_for_each_model(spark, corpu
         topic_quality.cohesion(corpus, norms, topics, 3),
         [("a", 0, 30 / 6 / 26**0.5), ("b", 0, 6 / 6 / 2**0.5), ("c", 2, 1.0)],
     )
+
+
+def test_even_topics_are_as_perplexed_as_there_are_terms(corpus):
+    model = TopicModel(np.ones((3, 2)), np.array([0.5, 0.5]), corpus.vocabulary())
+    judged = topic_quality.CompletionTest(corpus, model.vocabulary).perplexity(model)
+    assert "lambdafunction" not in str(judged._jdf.queryExecution().optimizedPlan())
+    assert judged.first().perplexity == pytest.approx(3)
