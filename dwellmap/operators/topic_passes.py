@@ -1,18 +1,20 @@
 """One pass of a topic fit as a Spark job.
 
 Documents are packed into blocks once. In each pass the tasks split their blocks' words among the
-topics, and a shuffle adds up their totals slice by slice. So the driver receives one matrix a
-pass, in single precision, however many documents and tasks there are.
+topics, and a shuffle adds up their totals slice by slice. A small matrix of terms by topics is
+then collected and broadcast for the next pass. A large one stays a table in shared storage, which
+tasks read and update, and is collected only when the fit has ended.
 """
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.operators import variational
@@ -30,6 +32,12 @@ _DOCUMENTS_PER_PARTITION = 2_000
 
 _NUMBERS_PER_SLICE = 1 << 16
 
+# A matrix of more numbers than this, a megabyte a pass, is not collected between passes.
+_BROADCAST_NUMBERS = 1 << 18
+
+# New weights from the old ones and a pass's counts, number by number.
+Blend = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def with_draws(documents: DataFrame, count: int, passes: int, seed: int) -> DataFrame:
     """The ``count`` documents with their ``draws``: how often each of the passes takes them.
@@ -90,18 +98,8 @@ def run_pass(
     by_term = context.broadcast(variational.term_odds(weights).astype(np.float32))
 
     def attribute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(head + by_term.value.size)
-        for size, *columns in (row for batch in batches for row in zip(*batch.columns)):
-            terms, counts, draws = (
-                np.frombuffer(values.as_buffer(), kind).reshape(size.as_py(), -1)
-                for values, kind in zip(columns, (np.int32, np.float32, np.uint8))
-            )
-            drawn = np.flatnonzero(draws[:, turn])
-            block = variational.Block(terms[drawn], counts[drawn], by_term.value)
-            mixtures, times = block.settle(prior, variational.FIT_TOLERANCE), draws[drawn, turn]
-            block.attribute(mixtures, sums[head:].reshape(len(prior), -1), times[:, None])
-            sums[0] += times.sum()
-            sums[1:head] += times @ variational.expected_logs(mixtures.astype(np.float64), axis=1)
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        sums = variational.sum_draws(rows, turn, by_term.value, prior)
         for start in range(0, len(sums), _NUMBERS_PER_SLICE):
             part = sums[start : start + _NUMBERS_PER_SLICE]
             yield pa.record_batch({"start": [start], "sums": [part.tobytes()]})
@@ -118,3 +116,102 @@ def run_pass(
         by_term.destroy()
     sums = np.frombuffer(joined, np.float32).astype(np.float64)
     return sums[0], sums[1:head], sums[head:].reshape(len(prior), -1).T
+
+
+class BroadcastWeights:
+    """The weights of a running fit, as an array that is broadcast for each pass."""
+
+    def __init__(self, weights: np.ndarray):
+        self._weights = weights
+
+    def learn(
+        self, blocks: DataFrame, turn: int, prior: np.ndarray, blend: Blend
+    ) -> tuple[float, np.ndarray]:
+        """Blend in a pass's counts, and return the other two sums of ``run_pass``."""
+        drawn, logs, counts = run_pass(blocks, turn, self._weights, prior)
+        if drawn:
+            self._weights = blend(self._weights, counts)
+        return drawn, logs
+
+    def collect(self) -> np.ndarray:
+        """The matrix of terms by topics."""
+        return self._weights
+
+
+class StoredWeights:
+    """The weights of a running fit, as a table of slices that each pass reads and writes anew."""
+
+    def __init__(self, spark: SparkSession, weights: np.ndarray):
+        numbers, starts = weights.T.ravel(), range(0, weights.size, _NUMBERS_PER_SLICE)
+        parts = [numbers[start : start + _NUMBERS_PER_SLICE].tobytes() for start in starts]
+        slices = spark.createDataFrame(pa.table({"start": starts, "weights": parts}))
+        self._slices = materialize(slices, "weights")
+        self._starts, self._topic_count = starts, weights.shape[1]
+
+    def learn(
+        self, blocks: DataFrame, turn: int, prior: np.ndarray, blend: Blend
+    ) -> tuple[float, np.ndarray]:
+        """Blend in a pass's counts, and return the other two sums of ``run_pass``."""
+        starts = self._starts
+
+        def attribute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.columns))
+            opening = list(itertools.islice(rows, len(starts) + 1))
+            if not opening:
+                return
+            slices = {start.as_py(): part for start, part, *_ in opening}
+            numbers = np.concatenate([np.frombuffer(slices[start].as_buffer()) for start in starts])
+            by_term = variational.term_odds(numbers.reshape(len(prior), -1).T).astype(np.float32)
+            own = (row[2:] for row in itertools.chain(opening, rows) if not row[0].is_valid)
+            sums = variational.sum_draws(own, turn, by_term, prior)
+            head, counts = sums[: 1 + len(prior)].tobytes(), sums[1 + len(prior) :]
+            for start in starts:
+                part = counts[start : start + starts.step].tobytes()
+                yield pa.record_batch({"start": [start], "head": [head], "counts": [part]})
+
+        def add_up(parts: pa.ChunkedArray, size: int) -> np.ndarray:
+            sums = sum((np.frombuffer(part.as_buffer()) for part in parts), np.zeros(size))
+            # Rounded as ``run_pass`` rounds, so that a model does not depend on where it was held.
+            return sums.astype(np.float32).astype(np.float64)
+
+        def update(old: pa.Table, parts: pa.Table) -> pa.Table:
+            weights = np.frombuffer(old["weights"][0].as_buffer())
+            head = add_up(parts["head"], 1 + len(prior))
+            if head[0]:
+                weights = blend(weights, add_up(parts["counts"], len(weights)))
+            return pa.table({"start": old["start"], "weights": [weights.tobytes()], "head": [head]})
+
+        parts = self._ahead_of(blocks).mapInArrow(
+            attribute, "start long, head binary, counts binary"
+        )
+        paired = self._slices.groupBy("start").cogroup(parts.groupBy("start"))
+        updated = paired.applyInArrow(update, "start long, weights binary, head array<double>")
+        updated = materialize(updated, "weights")
+        self._slices, (drawn, *logs) = updated.drop("head"), updated.select("head").first().head
+        return drawn, np.array(logs)
+
+    def collect(self) -> np.ndarray:
+        """The matrix of terms by topics."""
+        parts = [np.frombuffer(part) for _, part in sorted(self._slices.collect())]
+        return np.concatenate(parts).reshape(self._topic_count, -1).T
+
+    def _ahead_of(self, blocks: DataFrame) -> DataFrame:
+        """In each task, a row per slice and one for its first block, then its other blocks.
+
+        Every task reads the slices for itself, so no block moves. They pair with its first block
+        only, and one blank row among them pairs with every block.
+        """
+        blank = blocks.sparkSession.range(1, numPartitions=1).drop("id")
+        slices = self._slices.unionByName(blank, allowMissingColumns=True).coalesce(1)
+        # The lower 33 bits of this id count the rows of a partition.
+        marked = blocks.withColumn("is_first", F.monotonically_increasing_id() % (1 << 33) == 0)
+        is_block = F.isnull("start")
+        pairs = marked.join(slices.hint("shuffle_replicate_nl"), F.col("is_first") | is_block)
+        block = (F.when(is_block, F.col(name)).alias(name) for name in blocks.columns)
+        return pairs.select("start", "weights", *block)
+
+
+def hold_weights(spark: SparkSession, weights: np.ndarray) -> BroadcastWeights | StoredWeights:
+    """A fit's starting weights, held in the way that suits their size."""
+    is_small = weights.size <= _BROADCAST_NUMBERS
+    return BroadcastWeights(weights) if is_small else StoredWeights(spark, weights)

@@ -5,6 +5,7 @@ holds only the matrix of terms by topics, which the vocabulary's size bounds.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -161,11 +162,12 @@ class TrainingSet:
             return TopicModel(weights, prior, self.vocabulary)
         term_prior = max(settings.term_prior, longest / weights.size)
         documents = topic_passes.with_draws(documents, count, settings.passes, settings.seed)
+        held = topic_passes.hold_weights(documents.sparkSession, weights)
         with topic_passes.packed(documents, count) as blocks:
             for turn in range(settings.passes):
-                drawn, logs, counts = topic_passes.run_pass(blocks, turn, weights, prior)
+                rate = (settings.learning_offset + turn + 1) ** -settings.learning_decay
+                blend = partial(variational.blend, rate=rate, term_prior=term_prior)
+                drawn, logs = held.learn(blocks, turn, prior, blend)
                 if drawn:
-                    rate = (settings.learning_offset + turn + 1) ** -settings.learning_decay
-                    weights = (1 - rate) * weights + rate * (counts + term_prior)
                     prior = _next_prior(prior, logs / drawn, rate)
-        return TopicModel(weights, prior, self.vocabulary)
+        return TopicModel(held.collect(), prior, self.vocabulary)

@@ -148,6 +148,31 @@ def _leap(
     return np.maximum(start + length * (2 * change + length * bend), (second + prior) / 2)
 
 
+def sum_draws(
+    packed: Iterable[tuple[pa.Scalar, ...]], turn: int, by_term: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
+    """One task's sums over a pass's draws: of 1, of E[log mixture], of counts by topic and term."""
+    head = 1 + len(prior)
+    sums = np.zeros(head + by_term.size)
+    for size, *columns in packed:
+        terms, counts, draws = (
+            np.frombuffer(values.as_buffer(), kind).reshape(size.as_py(), -1)
+            for values, kind in zip(columns, (np.int32, np.float32, np.uint8))
+        )
+        drawn = np.flatnonzero(draws[:, turn])
+        block = Block(terms[drawn], counts[drawn], by_term)
+        mixtures, times = block.settle(prior, FIT_TOLERANCE), draws[drawn, turn]
+        block.attribute(mixtures, sums[head:].reshape(len(prior), -1), times[:, None])
+        sums[0] += times.sum()
+        sums[1:head] += times @ expected_logs(mixtures.astype(np.float64), axis=1)
+    return sums
+
+
+def blend(weights: np.ndarray, counts: np.ndarray, rate: float, term_prior: float) -> np.ndarray:
+    """Weights moved by ``rate`` towards a pass's counts and their prior."""
+    return (1 - rate) * weights + rate * (counts + term_prior)
+
+
 def with_mixtures(batch: pa.RecordBatch, by_term: np.ndarray, prior: np.ndarray) -> pa.RecordBatch:
     """Count vectors with a ``mixture`` in place of their lists; all zeros for an empty one."""
     mixtures = np.zeros((len(batch), len(prior)))

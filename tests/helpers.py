@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -46,6 +47,24 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, after the block, Spark's metrics of the stages that the block ran."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, jvm_context = context.statusTracker(), context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {stage for job in jobs for stage in job.stageIds}
+    ran = [info for info in map(tracker.getStageInfo, ids) if info and info.numCompletedTasks]
+    stages.extend(jvm_context.statusStore().lastStageAttempt(info.stageId) for info in ran)
+    assert stages
+
+
 @contextmanager
 def stopped_at_commit(number: int) -> Iterator[None]:
     """Expect the block to fail, as its n-th commit does after all of that run's data is written."""

@@ -1,5 +1,7 @@
 """Fitting and inferring in padded blocks gives what a plain loop over the documents gives."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,8 +9,8 @@ from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import array_to_vector
 
 from dwellmap.operators import topic_passes, variational
-from dwellmap.operators.topics import TopicModel
-from tests.helpers import frame
+from dwellmap.operators.topics import TopicModel, TopicSettings, TrainingSet
+from tests.helpers import frame, stages_run
 
 VECTORS = "device_id string, term_indexes array<int>, term_counts array<bigint>"
 DOCUMENTS = [("a", [0, 1, 2], [30, 4, 1]), ("b", [1, 3], [20, 6]), ("c", [2], [5_000_000])]
@@ -47,6 +49,42 @@ def test_a_pass_counts_every_document_as_often_as_it_is_drawn(spark, monkeypatch
     assert logs == pytest.approx(sum(variational.expected_logs(m, 0) for m in mixtures), abs=0.01)
 
 
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_stored_weights_take_in_the_drawn_documents(spark, monkeypatch, partitions):
+    monkeypatch.setattr(topic_passes, "_DOCUMENTS_PER_PARTITION", 1)
+    monkeypatch.setattr(topic_passes, "_NUMBERS_PER_SLICE", 3)
+    rows = [(*document, [0, times]) for document, times in zip(DOCUMENTS, (1, 2, 0))]
+    documents = frame(spark, f"{VECTORS}, draws array<long>", rows)
+    held = topic_passes.StoredWeights(spark, WEIGHTS)
+    blend = partial(variational.blend, rate=0.25, term_prior=0.1)
+    with topic_passes.packed(documents, partitions) as blocks:
+        assert held.learn(blocks, 0, PRIOR, blend)[0] == 0
+        assert held.collect().tolist() == WEIGHTS.tolist()
+        drawn, logs = held.learn(blocks, 1, PRIOR, blend)
+    mixtures, splits = zip(*(plainly(*DOCUMENTS[row][1:]) for row in (0, 1, 1)))
+    assert drawn == 3
+    assert held.collect() == pytest.approx(0.75 * WEIGHTS + 0.25 * (sum(splits) + 0.1), abs=0.01)
+    assert logs == pytest.approx(sum(variational.expected_logs(m, 0) for m in mixtures), abs=0.01)
+
+
+def test_a_large_matrix_is_collected_once_and_gives_the_same_model(spark, monkeypatch):
+    features = spark.range(0, 40, 1, 1).selectExpr(
+        "string(id) AS device_id",
+        "sequence(int(id % 10), 29999, 10) AS term_indexes",
+        "transform(term_indexes, term -> 1L + pmod(hash(id, term), 5)) AS term_counts",
+        "aggregate(term_counts, 0L, (total, n) -> total + n) AS known_tokens",
+    )
+    training_set, settings = TrainingSet(spark.range(30_000), features), TopicSettings(passes=6)
+    with stages_run(spark) as stages:
+        stored = training_set.fit(settings)
+    assert sum(stage.resultSize() for stage in stages) < 2 * stored.weights.nbytes
+
+    monkeypatch.setattr(topic_passes, "_BROADCAST_NUMBERS", stored.weights.size)
+    broadcast = training_set.fit(settings)
+    np.testing.assert_allclose(stored.weights, broadcast.weights, rtol=1e-6)
+    np.testing.assert_allclose(stored.prior, broadcast.prior, rtol=1e-6)
+
+
 def test_long_and_empty_documents_share_a_batch():
     _, terms, counts = zip(*DOCUMENTS, ("empty", [], []))
     batch = pa.record_batch({"term_indexes": terms, "term_counts": counts})
