@@ -14,7 +14,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.operators import variational
@@ -39,11 +39,17 @@ _BROADCAST_NUMBERS = 1 << 18
 Blend = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def _by_device(rows: DataFrame, count: int) -> DataFrame:
+    """Rows in the partitions in which ``count`` documents are packed."""
+    return rows.repartition(math.ceil(count / _DOCUMENTS_PER_PARTITION), "device_id")
+
+
 def with_draws(documents: DataFrame, count: int, passes: int, seed: int) -> DataFrame:
     """The ``count`` documents with their ``draws``: how often each of the passes takes them.
 
     A pass is a corpus-sized sample with replacement, the one that Spark ML's LDA takes for the
-    same seed.
+    same seed. The draws meet their documents in the one shuffle that ``packed`` needs; a join would
+    broadcast a row per document, or shuffle all documents twice.
     """
     partitions = max(_MIN_DRAW_PARTITIONS, math.ceil(count / _DOCUMENTS_PER_DRAW))
     ids = documents.select(F.col("device_id").alias("drawn"))
@@ -56,7 +62,10 @@ def with_draws(documents: DataFrame, count: int, passes: int, seed: int) -> Data
         draws = materialize(union_all(samples).groupBy("drawn").agg(times.alias("draws")), "draws")
     finally:
         ids.unpersist()
-    return documents.join(draws, F.col("device_id").eqNullSafe(F.col("drawn"))).drop("drawn")
+    both = documents.unionByName(draws.toDF("device_id", "times"), allowMissingColumns=True)
+    own = F.first("times", ignorenulls=True).over(Window.partitionBy("device_id"))
+    both = _by_device(both, count).withColumn("draws", own)
+    return both.where("times IS NULL AND draws IS NOT NULL").drop("times")
 
 
 @contextmanager
@@ -77,8 +86,7 @@ def packed(documents: DataFrame, count: int) -> Iterator[DataFrame]:
                 )
 
     blocks = (
-        documents.select("device_id", "term_indexes", "term_counts", "draws")
-        .repartition(math.ceil(count / _DOCUMENTS_PER_PARTITION), "device_id")
+        _by_device(documents.select("device_id", "term_indexes", "term_counts", "draws"), count)
         .sortWithinPartitions("device_id")
         .mapInArrow(pack, "documents long, terms binary, counts binary, draws binary")
         .persist(StorageLevel.DISK_ONLY)

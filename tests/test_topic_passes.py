@@ -85,6 +85,19 @@ def test_a_large_matrix_is_collected_once_and_gives_the_same_model(spark, monkey
     np.testing.assert_allclose(stored.prior, broadcast.prior, rtol=1e-6)
 
 
+def test_draws_reach_their_documents_in_one_shuffle_and_without_a_broadcast(spark):
+    rows = [*DOCUMENTS, (None, [0], [1]), ("", [3], [2])]
+    drawn = topic_passes.with_draws(frame(spark, VECTORS, rows), len(rows), 15, 1)
+    found = drawn.collect()
+    assert sorted((row[:3] for row in found), key=repr) == sorted(rows, key=repr)
+    assert len({tuple(row.draws) for row in found}) == len(rows)
+
+    drawn = topic_passes.with_draws(frame(spark, VECTORS, rows), 4_000, 2, 1)
+    with topic_passes.packed(drawn, 4_000) as blocks:
+        plan = blocks._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Broadcast" not in plan
+
+
 def test_long_and_empty_documents_share_a_batch():
     _, terms, counts = zip(*DOCUMENTS, ("empty", [], []))
     batch = pa.record_batch({"term_indexes": terms, "term_counts": counts})
