@@ -79,13 +79,19 @@ def absorb(
 
 
 def leading_terms(topics: DataFrame, length: int, *per: str) -> DataFrame:
-    """Each topic's ``length`` heaviest terms, with their share of the topic as ``weight``."""
+    """Each topic's ``length`` heaviest terms, with their share of the topic as ``weight``.
+
+    Totals are aggregated apart, so that each task passes on only its own leading terms.
+    """
+    key = [*per, "topic"]
     entries = topics.select(*per, "term", F.posexplode("weights").alias("topic", "count"))
-    in_topic = Window.partitionBy(*per, "topic")
-    return entries.select(
-        *per,
-        "topic",
-        F.row_number().over(in_topic.orderBy(F.desc("count"), "term")).alias("term_rank"),
-        "term",
-        F.try_divide("count", F.sum("count").over(in_topic)).alias("weight"),
-    ).where(F.col("term_rank") <= length)
+    in_topic = Window.partitionBy(*key)
+    rank = F.row_number().over(in_topic.orderBy(F.desc("count"), "term"))
+    leading = entries.withColumn("term_rank", rank).where(F.col("term_rank") <= length)
+    totals = entries.groupBy(*key).agg(F.sum("count").alias("total"))
+    weight = F.try_divide("count", F.max("total").over(in_topic))
+    return (
+        leading.unionByName(totals, allowMissingColumns=True)
+        .select(*key, "term_rank", "term", weight.alias("weight"))
+        .where("term_rank IS NOT NULL")
+    )

@@ -11,10 +11,12 @@ from dwellmap import runtime
 from dwellmap.operators import engagement, segments, views
 from dwellmap.operators.numbering import dense_index, encode_ids
 from dwellmap.operators.stemming import stem_words
+from dwellmap.operators.topic_updates import leading_terms
 from dwellmap.queries import all_queries
 from dwellmap.queries.common import recent_reading
 from dwellmap.sources.events import EventTable
 from dwellmap.sources.tables import Tables
+from tests.helpers import frame
 
 
 def plan_of(result: DataFrame) -> str:
@@ -104,6 +106,19 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, realistic):
     assert "row_number(), 20, Partial" in plan
 
 
+def test_a_topics_leading_terms_are_cut_before_the_shuffle(spark):
+    rows = [("goal", [6.0, 0.0], None), ("vote", [1.0, 0.0], None), ("rain", [1.0, 0.0], None)]
+    model = frame(spark, "term string, weights array<double>, day date", rows)
+    leading = leading_terms(model, 2, "day")
+    assert "row_number(), 2, Partial" in plan_of(leading)
+    assert sorted(row[1:] for row in leading.collect()) == [
+        (0, 1, "goal", 0.75),
+        (0, 2, "rain", 0.125),
+        (1, 1, "goal", None),
+        (1, 2, "rain", None),
+    ]
+
+
 @pytest.mark.parametrize(
     "name", ["reader_feed", "cluster_overlap", "seed_stats_grid", "device_count_vectors"]
 )
