@@ -41,8 +41,10 @@ def warm_vocabulary(corpus: Corpus, clusters: DataFrame, settings: TopicSettings
 
 def _home_topics(corpus: Corpus, clusters: DataFrame, topic_count: int) -> DataFrame:
     """Each term's ``total_count``, and as ``home`` the size rank of the segment that it marks."""
-    reads = attach_cluster(corpus.reads, clusters, "left").groupBy("item_id", "cluster_no")
-    reads = materialize(reads.agg(F.count("*").alias("n")), "segment-reads")
+    # A row for every reader ever seen: small on disk, but several times that as a broadcast.
+    reads = attach_cluster(corpus.reads, clusters.hint("merge"), "left")
+    reads = reads.groupBy("item_id", "cluster_no").agg(F.count("*").alias("n"))
+    reads = materialize(reads, "segment-reads")
     sizes = reads.where("cluster_no IS NOT NULL").groupBy("cluster_no").agg(F.sum("n").alias("n"))
     sizes = dict(sizes.orderBy(F.desc("n"), "cluster_no").head(topic_count))
     names = {number: f"in_{rank}" for rank, number in enumerate(sizes)}

@@ -23,7 +23,8 @@ def assign_segments(
 
     The run keeps the result as ``assignments``, and the topics' numbers as ``mapping``.
     """
-    stored = run.read(DEVICE_CLUSTERS)
+    # Both sides of these joins have a row per reader, so neither is worth collecting to broadcast.
+    stored = run.read(DEVICE_CLUSTERS).hint("merge")
     mapping = run.keep("mapping", segments.align_clusters(topics, stored, topic_count, rule))
     assigned = segments.relabel_devices(topics, mapping)
     return run.keep("assignments", segments.compare_clusters(assigned, stored))

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from dwellmap import runtime
 from dwellmap.operators import engagement, segments, views
+from dwellmap.operators.corpus import Corpus
 from dwellmap.operators.numbering import dense_index, encode_ids
 from dwellmap.operators.stemming import stem_words
 from dwellmap.operators.topic_updates import leading_terms
+from dwellmap.operators.topics import TopicSettings
+from dwellmap.operators.warm_start import warm_vocabulary
+from dwellmap.plans import publishing
 from dwellmap.queries import all_queries
 from dwellmap.queries.common import recent_reading
 from dwellmap.sources.events import EventTable
+from dwellmap.sources.state import DEVICE_CLUSTERS
 from dwellmap.sources.tables import Tables
-from tests.helpers import frame
+from tests.helpers import frame, stages_run
 
 
 def plan_of(result: DataFrame) -> str:
@@ -119,6 +124,25 @@ def test_a_topics_leading_terms_are_cut_before_the_shuffle(spark):
     ]
 
 
+def test_training_does_not_collect_the_stored_segments(spark, store, tmp_path):
+    stored = spark.range(100_000).selectExpr(
+        "md5(string(id)) AS device_id", "int(id % 2) AS cluster_no", "localtimestamp() updated_at"
+    )
+    stored.write.parquet(str(tmp_path / "clusters"))
+    store.adopt({DEVICE_CLUSTERS: str(tmp_path / "clusters")})
+    readers = spark.range(2).selectExpr("md5(string(id)) device_id", "id item_id", "int(id) topic")
+    corpus = Corpus(readers, readers.selectExpr("item_id", "array(string(item_id)) AS tokens"))
+
+    def train(run) -> None:
+        assert warm_vocabulary(corpus, run.read(DEVICE_CLUSTERS), TopicSettings(2)).count() == 2
+        assigned = publishing.assign_segments(run, readers, 2, segments.AlignmentRule())
+        assert [row.outcome for row in assigned.collect()] == ["same", "same"]
+
+    with stages_run(spark) as stages:
+        store.run_once("train", train)
+    assert sum(stage.resultSize() for stage in stages) < 2_000_000
+
+
 @pytest.mark.parametrize(
     "name", ["reader_feed", "cluster_overlap", "seed_stats_grid", "device_count_vectors"]
 )
