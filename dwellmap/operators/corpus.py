@@ -67,10 +67,10 @@ def _index_tokens(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def _tally_list(documents: DataFrame, key: str) -> DataFrame:
     """Count vectors of documents that are one list of ``indexes`` each: the runs of its sorting."""
-    run_ends = "transform(indexes, (term, at) -> if(term <=> get(indexes, at + 1), NULL, at + 1))"
+    ends_run = "stop > 0 AND NOT indexes[stop - 1] <=> get(indexes, stop)"
     return (
         documents.withColumn("indexes", F.sort_array("indexes"))
-        .withColumn("ends", F.array_compact(F.expr(run_ends)))
+        .withColumn("ends", F.expr(f"filter(sequence(0, size(indexes)), stop -> {ends_run})"))
         .selectExpr(
             key,
             "token_count",
@@ -155,7 +155,9 @@ class Corpus:
     def device_vectors(self, vocabulary: DataFrame) -> DataFrame:
         """Each device's document as a count vector, in the form of ``item_vectors``."""
         indexed = _index_tokens(restrict_to_items(self.items, self.reads), vocabulary)
-        ordinary, heavy = self._spread_reads(materialize(indexed, "indexed"))
+        # Parquet forgets that no index is null. Told so again, Spark sorts them as plain integers.
+        indexed = materialize(indexed, "indexed").withColumn("indexes", F.array_compact("indexes"))
+        ordinary, heavy = self._spread_reads(indexed)
         joined = ordinary.groupBy("device_id").agg(
             F.zeroifnull(F.sum("token_count")).alias("token_count"),
             F.flatten(F.collect_list("indexes")).alias("indexes"),

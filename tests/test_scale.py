@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap import runtime
+from dwellmap.operators import corpus as corpus_ops
 from dwellmap.operators import engagement, segments, views
 from dwellmap.operators.corpus import Corpus
 from dwellmap.operators.numbering import dense_index, encode_ids
@@ -143,6 +144,25 @@ def test_training_does_not_collect_the_stored_segments(spark, store, tmp_path):
     assert sum(stage.resultSize() for stage in stages) < 2_000_000
 
 
+def test_a_readers_words_are_sorted_as_plain_integers(spark, monkeypatch):
+    tally, kinds = corpus_ops._tally_list, []
+
+    def watched(documents: DataFrame, key: str) -> DataFrame:
+        kinds.append(documents.schema["indexes"].dataType)
+        return tally(documents, key)
+
+    monkeypatch.setattr(corpus_ops, "_tally_list", watched)
+    reads = [("fan", "match"), ("fan", "match"), ("fan", "blank"), ("lost", "unknown")]
+    items = [("match", ["var", "goal", "goal"]), ("blank", [])]
+    corpus = Corpus(
+        frame(spark, "device_id string, item_id string", reads),
+        frame(spark, "item_id string, tokens array<string>", items),
+    )
+    vectors = sorted(corpus.device_vectors(corpus.vocabulary()).collect())
+    assert vectors == [("fan", 6, 6, [0, 1], [4, 2]), ("lost", 0, 0, [], [])]
+    assert [kind.containsNull for kind in kinds] == [False]
+
+
 @pytest.mark.parametrize(
     "name", ["reader_feed", "cluster_overlap", "seed_stats_grid", "device_count_vectors"]
 )
