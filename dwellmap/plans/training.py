@@ -215,6 +215,9 @@ def train_segments_indexed(
     """
     as_ids = {"device_index": "device_id", "item_index": "item_id"}
 
+    def encoded(rows: DataFrame, *indexes: DataFrame) -> DataFrame:
+        return materialize(encode_ids(rows, *indexes).withColumnsRenamed(as_ids), "encoded")
+
     def train(run: Run) -> Report:
         views = materialize(reading.views(), "views")
         chosen = view_ops.restrict_to_cohort(interested_views(views), cohort)
@@ -224,12 +227,15 @@ def train_segments_indexed(
             lambda: run.keep("device_index", dense_index(views, "device_id", "device_index")),
             lambda: run.keep("item_index", dense_index(views, "item_id", "item_index")),
         )
-        numbered = Corpus(
-            encode_ids(corpus.reads, devices, items).withColumnsRenamed(as_ids),
-            encode_ids(corpus.items, items).withColumnsRenamed(as_ids),
+        # The numberings cover all readers and items, so they outgrow what they are joined to.
+        devices, items = devices.hint("merge"), items.hint("merge")
+        reads, texts = side_by_side(
+            run.spark,
+            partial(encoded, corpus.reads, devices, items),
+            partial(encoded, corpus.items, items),
         )
         vocabulary = warm_vocabulary(corpus, run.read(DEVICE_CLUSTERS), settings)
-        fitted = _fit_mixtures(numbered, vocabulary, settings)
+        fitted = _fit_mixtures(Corpus(reads, texts), vocabulary, settings)
         mixtures = decode_ids(fitted.withColumnRenamed("device_id", "device_index"), devices)
         return _publish(run, reading, corpus.reads, mixtures, settings.topic_count, rule)
 

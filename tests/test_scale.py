@@ -16,9 +16,9 @@ from dwellmap.operators.stemming import stem_words
 from dwellmap.operators.topic_updates import leading_terms
 from dwellmap.operators.topics import TopicSettings
 from dwellmap.operators.warm_start import warm_vocabulary
-from dwellmap.plans import publishing
+from dwellmap.plans import publishing, training
 from dwellmap.queries import all_queries
-from dwellmap.queries.common import recent_reading
+from dwellmap.queries.common import light_cleaner, recent_reading
 from dwellmap.sources.events import EventTable
 from dwellmap.sources.state import DEVICE_CLUSTERS
 from dwellmap.sources.tables import Tables
@@ -163,6 +163,21 @@ def test_a_readers_words_are_sorted_as_plain_integers(spark, monkeypatch):
     assert [kind.containsNull for kind in kinds] == [False]
 
 
+def test_the_indexed_trainer_numbers_its_corpus_once(spark, planted, store, monkeypatch):
+    plans = []
+
+    def stop(corpus: Corpus, *_) -> None:
+        plans.extend(map(plan_of, (corpus.reads, corpus.items)))
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr(training, "_fit_mixtures", stop)
+    tables = Tables(spark, planted)
+    inputs = recent_reading(tables), tables.cohort("b"), light_cleaner(tables)
+    with pytest.raises(OSError, match="made-up outage"):
+        training.train_segments_indexed(*inputs, store)
+    assert ["Join" in plan for plan in plans] == [False, False]
+
+
 @pytest.mark.parametrize(
     "name", ["reader_feed", "cluster_overlap", "seed_stats_grid", "device_count_vectors"]
 )
