Segment terms: join segments to reads, not to documents

Symptom: segment_top_terms shuffled 14 times the bytes of its input.
Evidence: on 4 million events, one stage wrote all 13.5 million finished document rows (257 MB) only to join them to their reader's segment, including those of readers who have none.
Fix: the stored segments are joined to the reads before words are counted, and a short member number stands in for the device id. Only per-segment partial counts leave the counting tasks. The rows are the same, also for a device that is listed twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1160 -> 972 s, shuffle 8.01 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.14 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 555 -> 436 MB; at 6 GB of input CPU 5393 -> 3998 s, shuffle 62.96 -> 32.22 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 7.29 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 841 -> 793 MB; with hot keys, at 1 GB of input CPU 909 -> 781 s, shuffle 6.06 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.00 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,10 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellmap.operators.corpus import Corpus
+from dwellmap.operators.keyed import distinct_keys
 from dwellmap.operators.segments import attach_cluster
 from dwellmap.runtime import materialize
 
 
+def member_documents(corpus: Corpus, clusters: DataFrame) -> DataFrame:
+    """The document of each row of ``clusters``, by ``cluster_no`` and a ``member`` number.
+
+    Clusters are joined to the reads, as the documents have many times their rows. A number is
+    shorter to shuffle and count by than an id, and keeps apart the rows of a device listed twice.
+    """
+    members = attach_cluster(distinct_keys(corpus.reads, "device_id"), clusters)
+    members = materialize(members.withColumn("member", F.monotonically_increasing_id()), "members")
+    reads = corpus.reads.join(members, "device_id")
+    reads = materialize(reads.selectExpr("cluster_no", "member AS device_id", "item_id"), "reads")
+    return corpus.with_reads(reads).documents("cluster_no").withColumnRenamed("device_id", "member")
+
+
 def term_usage(documents: DataFrame, *per: str) -> DataFrame:
     """Each term's ``total_count`` in the documents, and the ``device_count`` of those with it."""
     return documents.groupBy(*per, "term").agg(
@@ -14,12 +29,15 @@ def term_usage(documents: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def top_terms(documents: DataFrame, clusters: DataFrame, length: int) -> DataFrame:
+def top_terms(documents: DataFrame, clusters: DataFrame | None, length: int) -> DataFrame:
     """Each cluster's ``length`` most frequent terms.
 
     ``lift`` is the term's share of the cluster's words over its share of all clusters' words.
+    Documents that have their ``cluster_no``, as ``member_documents`` do, need no ``clusters``.
     """
-    usage = materialize(term_usage(attach_cluster(documents, clusters), "cluster_no"), "usage")
+    if clusters is not None:
+        documents = attach_cluster(documents, clusters)
+    usage = materialize(term_usage(documents, "cluster_no"), "usage")
     all_words = usage.agg(F.sum("total_count")).first()[0]
     by_cluster = usage.groupBy("cluster_no").agg(F.sum("total_count").alias("cluster_words"))
     by_term = usage.groupBy("term").agg((F.sum("total_count") / F.lit(all_words)).alias("share"))

@@ -49,9 +49,17 @@ def training_documents(spark: SparkSession, folder: str) -> DataFrame:
     return documents.documents("cohort").unionByName(wordless, allowMissingColumns=True)
 
 
-def device_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reader's interest profile: the word counts of all articles they engaged with."""
-    return reader_corpus(Tables(spark, folder)).documents()
+def device_documents(
+    spark: SparkSession, folder: str, clusters: DataFrame | None = None
+) -> DataFrame:
+    """Each reader's interest profile: the word counts of all articles they engaged with.
+
+    With ``clusters``, the profiles of their members, in the form of ``member_documents``.
+    """
+    corpus = reader_corpus(Tables(spark, folder))
+    if clusters is None:
+        return corpus.documents()
+    return segment_terms.member_documents(corpus, clusters)
 
 
 def dwell_weighted_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,4 +85,5 @@ def device_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def segment_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty words that each stored segment meets most, and how typical each is of it."""
     clusters = Tables(spark, folder).stored(DEVICE_CLUSTERS)
-    return segment_terms.top_terms(device_documents(spark, folder), clusters, length=20)
+    documents = device_documents(spark, folder, clusters)
+    return segment_terms.top_terms(documents, clusters=None, length=20)

@@ -23,6 +23,7 @@ from dwellmap.sources.events import EventTable
 from dwellmap.sources.state import DEVICE_CLUSTERS
 from dwellmap.sources.tables import Tables
 from tests.helpers import frame, stages_run
+from tests.samples import RUN_TIME, article, event, write_tables
 
 
 def plan_of(result: DataFrame) -> str:
@@ -112,6 +113,26 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, realistic):
     assert "row_number(), 20, Partial" in plan
 
 
+def test_documents_are_not_shuffled_to_meet_their_segments(strained, tmp_path):
+    readers, words = [f"fan{n}" for n in range(100)], [f"word{n}" for n in range(200)]
+    glances = [event(f"passer{n}", "k-1", 1) for n in range(300)]
+    heavy = [
+        event(reader, f"m{n}-1", dwell)
+        for n in range(corpus_ops.HEAVY_READS)
+        for reader, dwell in (("fan0", 60), ("passer0", 1), ("passer1", 1))
+    ]
+    folder = write_tables(
+        tmp_path,
+        dwell_events=[*glances, *heavy, *(event(reader, "k-1", 60) for reader in readers)],
+        articles=[article("k-1", " ".join(words))],
+        device_clusters=[(reader, 0, RUN_TIME) for reader in readers],
+    )
+    with stages_run(strained) as stages:
+        terms = all_queries()["segment_top_terms"](strained, folder).collect()
+    assert [term.device_count for term in terms] == [len(readers)] * 20
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(readers) * len(words) / 4
+
+
 def test_a_topics_leading_terms_are_cut_before_the_shuffle(spark):
     rows = [("goal", [6.0, 0.0], None), ("vote", [1.0, 0.0], None), ("rain", [1.0, 0.0], None)]
     model = frame(spark, "term string, weights array<double>, day date", rows)

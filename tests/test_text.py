@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from dwellmap.operators.corpus import Corpus, item_vectors
+from dwellmap.operators.segment_terms import member_documents, top_terms
 from dwellmap.operators.stemming import stem_words
 from dwellmap.operators.text import StopList, TextCleaner, article_words
 from dwellmap.queries.text import stem_dictionary
@@ -91,6 +92,22 @@ def test_documents_do_not_depend_on_who_counts_as_heavy(corpus, heavy_reads):
     assert_rows(corpus.wordless_devices(), [("lost",)])
 
 
+@pytest.mark.parametrize("heavy_reads", [2, 100])
+def test_top_terms_are_the_same_with_clusters_joined_to_the_reads(spark, corpus, heavy_reads):
+    others = frame(spark, "device_id string, item_id string", [(None, "k"), ("unlisted", "k")])
+    corpus = Corpus(corpus.reads.union(others), corpus.items, heavy_reads)
+    repeated = [("heavy", 0), ("heavy", 0), ("light", 0), ("light", 1)]
+    odd = [("light", None), (None, 1), ("lost", 2), ("idle", 3)]
+    clusters = frame(spark, "device_id string, cluster_no int", repeated + odd)
+    terms = top_terms(member_documents(corpus, clusters), None, 3)
+    assert_rows(terms, top_terms(corpus.documents(), clusters, 3))
+    assert_rows(
+        terms.drop("lift"),
+        [(0, 1, "b", 8, 2), (0, 2, "a", 4, 2), (0, 3, "c", 3, 3)]
+        + [(1, 1, "c", 1, 1), (1, 2, "d", 1, 1)],
+    )
+
+
 def test_more_words_are_counted_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr("dwellmap.operators.corpus.WORDS_PER_TASK", 3)
     tasks = spark.sparkContext.defaultParallelism + 5
