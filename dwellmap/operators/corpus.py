Documents: shuffle an article's words as one text

Symptom: device_documents shuffled almost 10 times the bytes of its input.
Evidence: on 4 million events, the largest shuffle (216 MB) carried a copy of an article's word list for every read, and another (33 MB) the lists themselves. A list spends an offset and padding on every word.
Fix: the words are joined into one text per article and split again in the task that counts them. A list that would not split back exactly travels as before, so the rows are the same for any token.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1121 -> 1126 s, shuffle 7.37 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 555 -> 436 MB; at 6 GB of input CPU 5206 -> 4727 s, shuffle 46.66 -> 31.73 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 7.16 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 841 -> 690 MB; with hot keys, at 1 GB of input CPU 904 -> 884 s, shuffle 5.62 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellmap.functions.base import ColumnOrName
 from dwellmap.operators.catalog import item_texts
 from dwellmap.operators.keyed import join_per_key, union_all
 from dwellmap.operators.numbering import number_rows
@@ -27,6 +28,9 @@ HEAVY_READS = 1_000
 # Documents are counted in tasks of about this many words, as a task keeps its counts in memory.
 WORDS_PER_TASK = 1_000_000
 
+# What stands between tokens that travel as one text: ASCII's unit separator, which no word holds.
+TOKEN_SEPARATOR = "\x1f"
+
 
 def clean_items(catalog: DataFrame, cleaner: TextCleaner) -> DataFrame:
     """The ``tokens`` of each item's latest version, computed now."""
@@ -44,13 +48,32 @@ def fit_vocabulary(term_totals: DataFrame, size: int = VOCABULARY_SIZE) -> DataF
     return kept.withColumn("term_index", F.expr("CAST(term_index - 1 AS int)"))
 
 
-def count_terms(texts: DataFrame, *key: str, weight: Column | None = None) -> DataFrame:
+def count_terms(
+    texts: DataFrame, *key: str, weight: Column | None = None, tokens: ColumnOrName = "tokens"
+) -> DataFrame:
     """Each key's ``term_count`` per ``term`` of its ``tokens``; a list counts ``weight`` times."""
     weight = F.lit(1) if weight is None else weight
-    terms = texts.select(*key, weight.alias("weight"), F.explode("tokens").alias("term"))
+    terms = texts.select(*key, weight.alias("weight"), F.explode(tokens).alias("term"))
     return terms.groupBy(*key, "term").agg(F.sum("weight").alias("term_count"))
 
 
+def _join_tokens(items: DataFrame) -> DataFrame:
+    """Each item's ``_length`` in tokens, and its tokens as one ``_text``.
+
+    A list spends an offset and padding on every token, which about doubles its size in a shuffle.
+    One that splitting would not give back, as a lemma may hold any character, stays in ``tokens``.
+    """
+    text = F.array_join("tokens", TOKEN_SEPARATOR)
+    splits_back = F.split(text, TOKEN_SEPARATOR) == F.col("tokens")
+    return items.withColumns(
+        {
+            "_length": F.array_size("tokens"),
+            "_text": F.when(splits_back, text),
+            "tokens": F.when(~splits_back, F.col("tokens")),
+        }
+    )
+
+
 def _index_tokens(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each item's ``token_count``, and the ``indexes`` of its tokens that the vocabulary has.
 
@@ -147,9 +170,11 @@ class Corpus:
 
     def documents(self, *per: str, weight: Column | None = None) -> DataFrame:
         """Each device's ``term_count`` by ``term``; a read counts ``weight`` times, or once."""
-        ordinary, heavy = self._spread_reads(self.items, self._counting_tasks())
+        spread = self._spread_reads(_join_tokens(self.items), self._counting_tasks())
+        worded = [texts.where("_length > 0") for texts in spread]
+        tokens = F.coalesce("tokens", F.split("_text", TOKEN_SEPARATOR))
         return union_all(
-            [count_terms(texts, *per, "device_id", weight=weight) for texts in (ordinary, heavy)]
+            [count_terms(rows, *per, "device_id", weight=weight, tokens=tokens) for rows in worded]
         )
 
     def device_vectors(self, vocabulary: DataFrame) -> DataFrame:

@@ -113,6 +113,16 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, realistic):
     assert "row_number(), 20, Partial" in plan
 
 
+def test_shuffled_words_take_little_more_than_their_letters(strained):
+    words = "transform(sequence(1, 200), n -> left(md5(concat(id, '-', n)), 5 + hash(id, n) % 4))"
+    items = strained.range(0, 500, 1, 1).selectExpr("string(id) AS item_id", f"{words} AS tokens")
+    reads = items.selectExpr("item_id AS device_id", "item_id")
+    corpus = Corpus(runtime.materialize(reads, "reads"), runtime.materialize(items, "tokens"))
+    with stages_run(strained) as stages:
+        assert corpus.documents().agg(F.sum("term_count")).first()[0] == 500 * 200
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 1.5 * 500 * 200 * 5
+
+
 def test_documents_are_not_shuffled_to_meet_their_segments(strained, tmp_path):
     readers, words = [f"fan{n}" for n in range(100)], [f"word{n}" for n in range(200)]
     glances = [event(f"passer{n}", "k-1", 1) for n in range(300)]

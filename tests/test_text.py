@@ -1,10 +1,11 @@
 """Stemming, stop words and documents."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 
-from dwellmap.operators.corpus import Corpus, item_vectors
+from dwellmap.operators.corpus import TOKEN_SEPARATOR, Corpus, item_vectors
 from dwellmap.operators.segment_terms import member_documents, top_terms
 from dwellmap.operators.stemming import stem_words
 from dwellmap.operators.text import StopList, TextCleaner, article_words
@@ -92,6 +93,28 @@ def test_documents_do_not_depend_on_who_counts_as_heavy(corpus, heavy_reads):
     assert_rows(corpus.wordless_devices(), [("lost",)])
 
 
+@pytest.mark.parametrize("heavy_reads", [2, 100])
+def test_any_token_reaches_its_documents_unchanged(spark, heavy_reads):
+    # The odd tokens are made up for the test.
+    lists = [["a", "a"], ["new york", "é😀"], [f"a{TOKEN_SEPARATOR}b"], [""], ["", "a", ""]]
+    lists += [["a", None], [None], [], None]
+    items = [*((str(n), tokens) for n, tokens in enumerate(lists)), ("0", ["b"]), (None, ["c"])]
+    reads = [("fan", item) for item, _ in items] + [(None, "1")]
+    corpus = Corpus(
+        frame(spark, "device_id string, item_id string", reads),
+        frame(spark, "item_id string, tokens array<string>", items),
+        heavy_reads,
+    )
+    counts = Counter(
+        (device, token)
+        for device, read in reads
+        for item, tokens in items
+        if read is not None and read == item
+        for token in tokens or []
+    )
+    assert_rows(corpus.documents(), [(*key, count) for key, count in counts.items()])
+
+
 @pytest.mark.parametrize("heavy_reads", [2, 100])
 def test_top_terms_are_the_same_with_clusters_joined_to_the_reads(spark, corpus, heavy_reads):
     others = frame(spark, "device_id string, item_id string", [(None, "k"), ("unlisted", "k")])
