Engagement: drop short views before the threshold join

Symptom: fit_vocabulary shuffled 8 times the bytes of its input.
Evidence: on 4 million events, all 3.2 million views were shuffled a second time (136 MB) to meet their article's threshold, although only 0.4 million are above it.
Fix: articles fall into 65,536 groups by hash, and each group's lowest threshold is broadcast, a table that stays that size however large the catalog. Only views above it go on to the exact join, so the rows are the same. device_documents and segment_top_terms share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 1025 s, shuffle 7.64 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 555 -> 436 MB; at 6 GB of input CPU 4544 -> 4312 s, shuffle 48.26 -> 33.33 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 7.19 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 841 -> 690 MB; with hot keys, at 1 GB of input CPU 863 -> 872 s, shuffle 5.81 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -21,6 +21,9 @@ POPULARITY_PRIOR = Prior(7.0)
 # A view is engaged if it is more than this many times its article's smoothed mean dwell.
 ENGAGEMENT_FACTOR = 2.5
 
+# Items fall into this many groups by hash, a power of two. It bounds the broadcast of their floors.
+FLOOR_GROUPS = 65_536
+
 
 def dwell_totals(views: DataFrame, *key: str) -> DataFrame:
     """The ``dwell_sum`` and ``view_count`` of views by key."""
@@ -67,6 +70,21 @@ def popularity_by_day(daily_views: DataFrame, earlier: DataFrame | None = None)
     return add_to_popularity(running, earlier).drop("dwell_sum", "view_count")
 
 
+def _above_floors(views: DataFrame, thresholds: DataFrame, key: list[str]) -> DataFrame:
+    """The views above the lowest threshold in their item's group; no other can be engaged.
+
+    Thresholds grow with the catalog, but one floor per group can be broadcast at any size.
+    """
+    # The views are shuffled once only if all their uses filter alike. So null keys go here as they
+    # do in the join, and the group is a mask: for a remainder, Spark would add a null check.
+    for name in key:
+        thresholds = thresholds.where(F.isnotnull(name))
+    group = F.hash(*key).bitwiseAND(FLOOR_GROUPS - 1).alias("_group")
+    floors = thresholds.groupBy(group).agg(F.min("threshold").alias("_floor"))
+    floored = views.select("*", group).join(F.broadcast(floors), "_group")
+    return floored.where("dwell > _floor").select(views.columns)
+
+
 def engaged_views(
     views: DataFrame,
     *per: str,
@@ -77,14 +95,15 @@ def engaged_views(
     """The views above their item's ``threshold``: ``factor`` times its smoothed mean dwell.
 
     The mean is taken apart for each value of the ``per`` columns. It is aggregated and joined
-    back, because a window would send all views of a live story to one task. With ``among``, a
-    part of the views, only that part is joined; the means are still those of all.
+    back, because a window would send all views of a live story to one task. Most views are too
+    short to be engaged, and are dropped before that join's shuffle. With ``among``, a part of the
+    views, only that part is joined; the means are still those of all.
     """
     key = [*per, "item_id"]
     thresholds = add_to_popularity(dwell_totals(views, *key), prior=prior).select(
         *key, (factor * F.col("total_dwell") / F.col("total_count")).alias("threshold")
     )
-    candidates = views if among is None else among
+    candidates = _above_floors(views, thresholds, key) if among is None else among
     engaged = join_per_key(candidates, thresholds, key).where("dwell > threshold")
     return engaged.select(*views.columns, "threshold")
 

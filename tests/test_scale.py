@@ -81,6 +81,16 @@ def test_views_that_are_used_twice_are_read_once(strained, realistic):
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 
+@pytest.mark.parametrize("per", [(), ("folder_day",)])
+def test_short_views_are_not_shuffled_to_meet_their_thresholds(strained, tmp_path, per):
+    events = [event(f"d{n}", f"k{n % 7}-1", 2 if n % 10 else 60) for n in range(2_000)]
+    events = Tables(strained, write_tables(tmp_path, dwell_events=events)).events.read()
+    with stages_run(strained) as stages:
+        assert len(engagement.engaged_views(views.event_views(events, *per), *per).collect()) == 200
+    assert sum(stage.inputRecords() for stage in stages) == 2_000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * 2_000
+
+
 def test_the_cohort_is_picked_before_views_meet_their_thresholds(strained, realistic):
     tables = Tables(strained, realistic)
     engaged = recent_reading(tables).engaged(tables.cohort("b"))

@@ -69,6 +69,21 @@ def test_a_view_at_the_threshold_is_not_engaged(spark):
     )
 
 
+@pytest.mark.parametrize("groups", [1, 2, engagement.FLOOR_GROUPS])
+def test_engagement_does_not_depend_on_which_items_share_a_floor(spark, monkeypatch, groups):
+    monkeypatch.setattr(engagement, "FLOOR_GROUPS", groups)
+    dwells = {"short": [0, 0, 0, 9], "long": [20, 20, 20, 150], "below zero": [-9, -30]}
+    dwells |= {None: [0, 0, 90], "": [None, 0, 90], "untimed": [None], "nan": [math.nan, 90]}
+    rows = [(f"d{n}", item, dwell) for item in dwells for n, dwell in enumerate(dwells[item])]
+    rows = frame(spark, VIEWS, [*rows, (None, "short", 30), (None, "short", 30)])
+    engaged = engagement.engaged_views(rows)
+    assert_rows(engaged, engagement.engaged_views(rows, among=rows))
+    assert_rows(
+        engaged.drop("threshold"),
+        [("d3", "long", 150), ("d0", "below zero", -9), ("d2", "", 90), *[(None, "short", 30)] * 2],
+    )
+
+
 def test_a_preview_is_in_id_order(spark):
     rows = frame(spark, VIEWS, [("b", "a", 1), ("a", "z", 2), ("a", "b", 3)])
     assert_rows(views.head_views(rows), [("a", "b", 3)])
